@@ -15,7 +15,7 @@ MAX_POSTAL_CODE = 99_999_999
 MAX_MUNICIPALITY_CODE = 9_999_999
 
 _PLAIN_DIGITS = r"\A[0-9]++\z"
-_NUMBER = r"\A\s*+[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]++)?\s*+\z"
+NUMERIC_TEXT = r"\A\s*+[+-]?(?=\.?[0-9])[0-9]*+(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]++)?\s*+\z"
 _OVERFLOW_ZEROS = "0" * 20
 _LAST_PLACE = 1 << 30
 
@@ -62,7 +62,7 @@ def _checked_code(text: Column, what: str) -> Column:
 
 def _read_integer(text: Column, droppable_fraction: str) -> Column:
     integer = F.regexp_replace(_without_exponent(text), droppable_fraction, "")
-    plain = F.when(text.rlike(_PLAIN_DIGITS), text).when(text.rlike(_NUMBER), integer)
+    plain = F.when(text.rlike(_PLAIN_DIGITS), text).when(text.rlike(NUMERIC_TEXT), integer)
     return plain.try_cast("bigint")
 
 

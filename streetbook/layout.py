@@ -115,6 +115,15 @@ class Layout:
             STREETS: self.street_columns,
         }[role]
 
+    @property
+    def field_names(self) -> list[str]:
+        """Names by position, under which the records of all roles fit into one table."""
+        return [f"field_{i}" for i in range(max(len(self.columns(role)) for role in ROLES))]
+
+    def field_of(self, role: str, column: str) -> str:
+        """Which of :attr:`field_names` holds ``column`` in the files that have ``role``."""
+        return self.field_names[self.columns(role).index(column)]
+
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Layout:
         """The default layout with ``settings`` changed; dialects are nested mappings."""

@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetbook.functions.numbers import is_not_numeric
-from streetbook.layout import LOCALITIES, NEIGHBOURHOODS, ROLES, STREETS, Layout
-from streetbook.operators.relational import lookup, project_rename
+from streetbook.layout import LOCALITIES, NEIGHBOURHOODS, STREETS, Layout
+from streetbook.operators.relational import project_rename
 from streetbook.plans.postal.table import postal_rows, write_postal_csv
 from streetbook.plans.releases.contents import (
-    OK,
     archive_blocks,
+    archive_inventory,
+    chosen_entries,
     classify,
+    expected_fields,
     file_blocks,
     folder_blocks,
-    is_chosen,
     split_release,
     take_inventory,
     write_report,
@@ -48,23 +49,20 @@ class ParsedReleases:
         """Parse downloads. The ``carry`` columns of ``archives`` reappear in the inventory."""
         downloads = archives.select("archive_path", *carry, "archive_bytes")
         records = materialize(_parse(archive_blocks(downloads, layout), layout), "file_role")
-        return cls(records, _archive_inventory(records, layout, carry), layout)
+        return cls(records, archive_inventory(_entries(records, layout), layout, carry), layout)
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame, layout: Layout) -> ParsedReleases:
         """Parse releases that are already unpacked."""
         records = materialize(_parse(blocks.select("release", "path", "text"), layout), "file_role")
-        return cls(records, _inventory(records, layout), layout)
+        return cls(records, take_inventory(_entries(records, layout), layout), layout)
 
     def postal_rows(self, inventory: DataFrame) -> DataFrame:
         """``release`` and the postal columns, for the good releases among ``inventory``'s rows."""
-        good = inventory.where(F.col("status") == OK).select(
-            "release", "data_folder", "locality_file", "neighbourhood_file"
-        )
-        chosen = lookup(self.records.where("kept"), good, "release", "inner").where(is_chosen())
+        chosen = chosen_entries(self.records.where("kept"), inventory)
 
         def raw_table(role: str) -> DataFrame:
-            names = {_field(i): name for i, name in enumerate(self.layout.columns(role))}
+            names = dict(zip(self.layout.field_names, self.layout.columns(role)))
             of_role = chosen.where(F.col("file_role") == role)
             return project_rename(of_role, {"release": "release", **names})
 
@@ -74,7 +72,7 @@ class ParsedReleases:
 def check_archives(archives: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The inventory of each download, in one pass that stores nothing."""
     blocks = archive_blocks(archives.select("archive_path", "archive_bytes"), layout)
-    return _archive_inventory(_parse(blocks, layout), layout)
+    return archive_inventory(_entries(_parse(blocks, layout), layout), layout)
 
 
 def ingest_archives(
@@ -136,10 +134,6 @@ def ingest_extracted_releases(
     return ingest_files(read_table(spark, data_dir, "release_files"), folder, layout, single_file)
 
 
-def _field(position: int) -> str:
-    return f"field_{position}"
-
-
 def _parse(blocks: DataFrame, layout: Layout) -> DataFrame:
     """One row per record, with positional fields and whether it is ``kept``.
 
@@ -147,34 +141,21 @@ def _parse(blocks: DataFrame, layout: Layout) -> DataFrame:
     """
     entries = classify(blocks.drop("block_no"), layout)
     readable = entries.withColumn("text", F.when(F.col("file_role").isNotNull(), F.col("text")))
-    widths = {role: len(layout.columns(role)) for role in ROLES}
-    fits = (F.when(F.col("file_role") == r, F.array_size("fields") <= n) for r, n in widths.items())
-    fields = field_columns([_field(i) for i in range(max(widths.values()))], layout.input_dialect)
+    kept = F.coalesce(F.array_size("fields") <= expected_fields(layout), F.lit(False))
+    fields = field_columns(layout.field_names, layout.input_dialect)
     records = split_into_fields(readable, layout.input_dialect)
-    return records.select("*", F.coalesce(*fits, F.lit(False)).alias("kept"), *fields).drop("fields")
+    return records.select("*", kept.alias("kept"), *fields).drop("fields")
 
 
-def _inventory(records: DataFrame, layout: Layout, carry: Sequence[str] = ()) -> DataFrame:
-    role = F.col("file_role")
-    cep = F.col(_field(layout.street_columns.index("cep")))
-    mun_nu = F.col(_field(layout.locality_columns.index("mun_nu")))
-    code = F.when(~F.col("kept"), None).when(role == STREETS, cep).when(role == LOCALITIES, mun_nu)
-    bad_code = F.when(is_not_numeric(F.col("code")), F.col("code")).alias("bad_code")
-    entries = records.withColumn("code", code).select(
-        "release", *carry, "folder", "path", "file_role", bad_code
+def _entries(records: DataFrame, layout: Layout) -> DataFrame:
+    """The entries that ``records`` come from, each with the ``bad_code`` values found in it."""
+    role = F.when(F.col("kept"), F.col("file_role"))
+    code = F.when(role == STREETS, F.col(layout.field_of(STREETS, "cep"))).when(
+        role == LOCALITIES, F.col(layout.field_of(LOCALITIES, "mun_nu"))
     )
-    return take_inventory(entries.distinct(), layout, carry)
-
-
-def _archive_inventory(records: DataFrame, layout: Layout, carry: Sequence[str] = ()) -> DataFrame:
-    """The inventory, overruled where a download fails before its files are reached."""
-    inventory = _inventory(records, layout, [*carry, "inner_archive", "error"])
-    corrupt, hollow = F.col("error").isNotNull(), F.col("inner_archive").isNull()
-    status = F.when(corrupt, "corrupt").when(hollow, "no_inner_archive")
-    detail = F.when(corrupt, F.col("error")).when(hollow, f"no member matches {layout.inner_archive}")
-    return inventory.withColumns(
-        {"status": status.otherwise(F.col("status")), "detail": detail.otherwise(F.col("detail"))}
-    ).drop("error")
+    bad_code = F.when(is_not_numeric(F.col("code")), F.col("code"))
+    checked = records.withColumn("code", code).withColumn("bad_code", bad_code)
+    return checked.drop("kept", "code", *layout.field_names).distinct()
 
 
 def _publish(releases: ParsedReleases, output: str, single_file: bool) -> DataFrame:
