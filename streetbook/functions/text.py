@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +13,13 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # Accented letters, and the base letter of each.
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
-UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
+_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
+_UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
+# What folding replaces: those letters, every capital whose lower case is one of them or of a-z,
+# and the combining marks, which have no replacement and so are dropped.
+_CAPITALS = _ACCENTED.upper() + ascii_uppercase + "İ\N{KELVIN SIGN}"
+_FOLD_FROM = _ACCENTED + _CAPITALS + "".join(map(chr, range(0x300, 0x370)))
+_FOLD_TO = _UNACCENTED + _UNACCENTED + ascii_lowercase + "ik"
 
 
 def strip(text: Column) -> Column:
@@ -49,6 +55,5 @@ def fold(text: Column | str) -> Column:
     Case, accents (precomposed or combining) and punctuation are dropped. Text without a word
     folds to null.
     """
-    unmarked = F.regexp_replace(F.lower(text), r"[\x{300}-\x{36f}]", "")
-    words = F.regexp_replace(F.translate(unmarked, ACCENTED, UNACCENTED), "[^a-z0-9]+", " ")
-    return F.nullif(F.trim(words), F.lit(""))
+    words = F.regexp_extract_all(F.translate(text, _FOLD_FROM, _FOLD_TO), F.lit("[a-z0-9]+"), 0)
+    return F.nullif(F.array_join(words, " "), F.lit(""))

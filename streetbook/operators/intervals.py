@@ -23,13 +23,13 @@ def with_covering_values(
 
     ``points`` are distinct rows with the ``by`` columns and the integer ``at``. ``intervals`` have
     the ``by`` columns, the integers ``start`` (inclusive) and ``end`` (exclusive), and an orderable
-    ``value``. Each value counts once per point.
+    ``value``. Each value counts once per point, and a null in ``by`` matches nothing.
 
     Groups of at most ``direct_limit`` intervals are simply joined to their points. Larger ones go
     through a segment tree, which gives the same answer in near-linear work.
     """
     spans = intervals.where(F.col("start") < F.col("end")).select(*by, "start", "end", "value")
-    spans = materialize(with_group_size(spans.distinct(), by, "n_spans"))
+    spans = materialize(with_group_size(spans.distinct(), by, "n_spans")).dropna(subset=by)
     is_crowded = F.col("n_spans") > direct_limit
 
     covers = (F.col("start") <= F.col("at")) & (F.col("at") < F.col("end"))

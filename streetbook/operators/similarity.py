@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from streetbook.operators.relational import lookup, union_parts
 from streetbook.sources.scratch import materialize
 
-COMPARISONS_PER_TEXT = 64
+COMPARISONS_PER_TEXT = 128
+
+# A segment's number, how much longer the text is than the target, and how far the segment has moved.
+Alignment = tuple[int, int, int]
 
 
 def near_matches(
@@ -31,29 +34,30 @@ def near_matches(
 ) -> DataFrame:
     """All pairs of a ``probe`` and a ``target`` text of one group within ``max_distance`` edits.
 
-    Both inputs must be distinct. The result has the ``by`` columns, ``probe``, ``target`` and
-    their Levenshtein ``distance``. A block is compared once that takes at most
-    ``comparisons_per_text`` comparisons for each text in it; the setting affects speed only.
+    Both inputs must be distinct and cheap to read twice. The result has the ``by`` columns,
+    ``probe``, ``target`` and their Levenshtein ``distance``. A block is compared once that takes at
+    most ``comparisons_per_text`` comparisons for each text in it; the setting affects speed only.
     """
-    texts = union_parts(
-        [
-            probes.select(*by, F.col("probe").alias("text"), F.lit(True).alias("is_probe")),
-            targets.select(*by, F.col("target").alias("text"), F.lit(False).alias("is_probe")),
-        ]
-    )
-    crowded = texts.withColumns({"block": F.xxhash64(*by), "rest": F.col("text")})
-    settled = []
+    sides = [
+        rows.select(*by, text, F.xxhash64(*by).alias("block"), F.col(text).alias("rest"))
+        for rows, text in ((probes, "probe"), (targets, "target"))
+    ]
+    in_probe = _alignments(max_distance)
+    in_target = [(segment, 0, 0) for segment in range(max_distance + 1)]
+    pairs = []
     while True:
-        blocks = _split_by_segment(crowded, max_distance)
-        blocks = materialize(_mark_crowded(blocks, max_distance, comparisons_per_text))
-        settled.append(blocks.where(~F.col("crowded")))
-        crowded = blocks.where("crowded").drop("crowded")
+        sides = [_split(rows, a, max_distance) for rows, a in zip(sides, (in_probe, in_target))]
+        crowded = materialize(_crowded_blocks(*sides, max_distance, comparisons_per_text))
         if crowded.isEmpty():
-            return _compare(union_parts(settled), by, max_distance)
+            pairs.append(_compare(*sides, by, max_distance))
+            return union_parts(pairs).distinct()
+        settled = (lookup(rows, crowded, "block", "left_anti") for rows in sides)
+        pairs.append(_compare(*settled, by, max_distance))
+        sides = [materialize(lookup(rows, crowded, "block", "left_semi")) for rows in sides]
 
 
-def _alignments(k: int) -> list[tuple[int, int, int]]:
-    """Where a probe may hold a target's segment: its number, the surplus length and the shift.
+def _alignments(k: int) -> list[Alignment]:
+    """Where a probe may hold a target's segment.
 
     Some segment ``i`` survives with at most ``i`` edits before it and ``k - i`` after it.
     """
@@ -65,46 +69,36 @@ def _alignments(k: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _split_by_segment(texts: DataFrame, k: int) -> DataFrame:
+def _split(texts: DataFrame, alignments: Sequence[Alignment], k: int) -> DataFrame:
     """Send each text to one finer block per segment that it could share, and take that out."""
-    in_target = [[segment, 0, 0] for segment in range(k + 1)]
-    in_probe = [list(alignment) for alignment in _alignments(k)]
-    alignments = F.when(F.col("is_probe"), F.lit(in_probe)).otherwise(F.lit(in_target))
-    segment, surplus, shift = (F.col("alignment")[i] for i in range(3))
-
-    length = F.length("rest") - surplus
-    start, end = (F.floor(i * length / (k + 1)).cast("int") for i in (segment, segment + 1))
-    placed = texts.withColumn("alignment", F.explode(alignments)).withColumns(
-        {"target_length": length, "offset": start + shift, "size": end - start}
-    )
-    length, offset, size = F.col("target_length"), F.col("offset"), F.col("size")
-    shared = F.substring("rest", offset + 1, size)
+    choices = F.inline(F.expr(f"array({', '.join(map(str, alignments))})"))
+    segment, length = F.col("segment"), F.col("length") - F.col("surplus")
+    start, end = ((i * length / (k + 1)).cast("int") for i in (segment, segment + 1))
+    place, size = start + F.col("shift") + 1, end - start
     finer = {
-        "block": F.xxhash64("block", length, segment, shared),
-        "rest": F.overlay("rest", F.lit(""), offset + 1, size),
+        "block": F.xxhash64("block", length, segment, F.substring("rest", place, size)),
+        "rest": F.overlay("rest", F.lit(""), place, size),
     }
-    fits = (length >= 0) & (offset >= 0) & (offset + size <= length + surplus)
-    return placed.where(fits).withColumns(finer).select(*texts.columns)
-
-
-def _mark_crowded(texts: DataFrame, k: int, comparisons_per_text: int) -> DataFrame:
-    """Keep the blocks that have both sides, and flag those that need another cut."""
-    n_probes, n_targets = F.count_if("is_probe"), F.count_if(~F.col("is_probe"))
-    too_many = n_probes.cast("double") * n_targets > F.count("*") * comparisons_per_text
-    # Texts with at most k characters left are all within k edits, so comparing them wastes nothing.
-    divisible = F.max(F.when(~F.col("is_probe"), F.length("rest"))) > k
-    blocks = texts.groupBy("block").agg(
-        (too_many & divisible).alias("crowded"), F.least(n_probes, n_targets).alias("smaller_side")
+    return (
+        texts.withColumn("length", F.length("rest"))
+        .select("*", choices.alias("segment", "surplus", "shift"))
+        .where((length >= 0) & place.between(1, F.col("length") - size + 1))
+        .withColumns(finer)
+        .select(*texts.columns)
     )
-    return lookup(texts, blocks.where("smaller_side > 0").drop("smaller_side"), "block", "inner")
 
 
-def _compare(texts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    probes = texts.where("is_probe").select("block", *by, F.col("text").alias("probe"))
-    targets = texts.where(~F.col("is_probe")).select("block", *by, F.col("text").alias("target"))
-    return (
-        lookup(probes, targets, ["block", *by], "inner")
-        .select(*by, "probe", "target", F.levenshtein("probe", "target", k).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+def _crowded_blocks(probes: DataFrame, targets: DataFrame, k: int, per_text: int) -> DataFrame:
+    """The blocks that need another cut."""
+    # With at most k characters left, targets cannot be cut, and are within k edits of each other.
+    divisible = targets.select("block", (F.length("rest") > k).alias("divisible"))
+    n_probes, n_targets = F.count_if(F.col("divisible").isNull()), F.count_if("divisible")
+    is_crowded = n_probes.cast("double") * n_targets > F.count("*") * per_text
+    blocks = union_parts([probes.select("block"), divisible]).groupBy("block")
+    return blocks.agg(is_crowded.alias("is_crowded")).where("is_crowded").select("block")
+
+
+def _compare(probes: DataFrame, targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    pairs = lookup(probes.drop("rest"), targets.drop("rest"), ["block", *by], "inner")
+    distance = F.levenshtein("probe", "target", k).alias("distance")
+    return pairs.select(*by, "probe", "target", distance).where(F.col("distance") >= 0)

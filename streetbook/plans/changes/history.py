@@ -56,11 +56,8 @@ def streets_at_request_time(requests: DataFrame, versions: DataFrame) -> DataFra
     start = F.coalesce(F.unix_micros("valid_from"), F.lit(NO_LOWER_BOUND)).alias("start")
     end = F.coalesce(F.unix_micros("valid_to"), F.lit(NO_UPPER_BOUND)).alias("end")
     # A street's versions overlap only before its first change, so this leaves one label at a time.
-    periods = (
-        versions.where(F.col("cep").isNotNull())
-        .groupBy("cep", "log_nu", start, end)
-        .agg(F.struct("log_nu", F.min("logradouro").alias("logradouro")).alias("value"))
-    )
+    street = F.struct("log_nu", F.min("logradouro").alias("logradouro")).alias("value")
+    periods = versions.groupBy("cep", "log_nu", start, end).agg(street)
     return with_covering_values(moments.dropna().distinct(), periods, ["cep"]).select(
         "request_id", "cep", F.col("n_values").alias("n_streets"), "min_value.*"
     )
@@ -69,14 +66,9 @@ def streets_at_request_time(requests: DataFrame, versions: DataFrame) -> DataFra
 def code_redirects(versions: DataFrame) -> DataFrame:
     """Each retired code with the live code that its recodings lead to, or nulls if to none."""
     move = F.when(F.col("next_cep") != F.col("cep"), F.struct("valid_to", "ended_by", "next_cep"))
-    codes = materialize(
-        versions.where(F.col("cep").isNotNull())
-        .groupBy("cep")
-        .agg(
-            F.max(move)["next_cep"].alias("successor"),
-            F.bool_or(F.col("valid_to").isNull()).alias("is_live"),
-        )
-    )
+    successor = F.max(move)["next_cep"].alias("successor")
+    is_live = F.bool_or(F.col("valid_to").isNull() & F.col("cep").isNotNull()).alias("is_live")
+    codes = materialize(versions.groupBy("cep").agg(successor, is_live))
     retired = codes.where(~F.col("is_live") & F.col("successor").isNotNull())
     walks = follow_pointers(retired.select(F.col("cep").alias("node"), F.col("successor").alias("next")))
     ends = lookup(walks, codes.select(F.col("cep").alias("end"), "is_live"), "end")

@@ -44,14 +44,12 @@ def code_lookup(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
             sentinel_to_null(towns).withColumn("is_town", F.lit(True)),
         ]
     )
-    best = (
-        candidates.where(F.col("cep").between(1, MAX_POSTAL_CODE))
-        .groupBy("cep")
-        .agg(first_in_order("is_town", *_PREFERENCE).alias("best"))
-    )
-    level = F.when(F.col("best.is_town"), "locality").otherwise("street")
-    address = (f"best.{name}" for name in POSTAL_COLUMNS if name != "cep")
-    return best.select("cep", *address, level.alias("code_level"))
+    first = first_in_order("is_town", *_PREFERENCE, "cep").alias("first")
+    best = candidates.groupBy("cep").agg(first).select("first.*")
+    # Filtering the winners, not the candidates, keeps the scan from parsing each code again.
+    valid = best.where(F.col("cep").between(1, MAX_POSTAL_CODE))
+    level = F.when(F.col("is_town"), "locality").otherwise("street")
+    return valid.select(*POSTAL_COLUMNS, level.alias("code_level"))
 
 
 def known_codes(streets: DataFrame, localities: DataFrame) -> DataFrame:

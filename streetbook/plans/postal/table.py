@@ -31,6 +31,7 @@ POSTAL_TYPES = {
     "uf": "string",
 }
 POSTAL_COLUMNS = tuple(POSTAL_TYPES)
+POSTAL_HEADER = tuple(name.upper() for name in POSTAL_COLUMNS)
 POSTAL_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in POSTAL_TYPES.items())
 
 
@@ -104,7 +105,7 @@ def write_postal_csv(
     folder_by: Sequence[str] = (),
 ) -> None:
     """Replace the folder ``path`` with postal ``rows`` as CSV files, each with the header."""
-    names = {name: name for name in folder_by} | {name: name.upper() for name in POSTAL_COLUMNS}
+    names = {name: name for name in folder_by} | dict(zip(POSTAL_COLUMNS, POSTAL_HEADER))
     write_delimited(project_rename(rows, names), path, dialect, single_file, folder_by)
 
 
@@ -134,6 +135,6 @@ def export_postal_csv(
     dialect = OutputDialect()
     write_postal_csv(postal_rows(*read_release(spark, data_dir)), path, dialect, single_file)
     # No field holds a line feed and the first is a number, so only a header can equal the header.
-    header = dialect.separator.join(POSTAL_COLUMNS).upper()
+    header = dialect.separator.join(POSTAL_HEADER)
     records = spark.read.text(path, lineSep=dialect.record_end).toDF("csv_record")
     return records.where(F.col("csv_record") != header)

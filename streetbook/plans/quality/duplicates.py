@@ -28,12 +28,12 @@ def duplicate_clusters(streets: DataFrame) -> DataFrame:
     Ids with the same label are all linked to the smallest of them, and only that one is compared
     with other labels. Any number of copies therefore adds only as many links.
     """
-    entries = typed_streets(streets).select(
+    entries = materialize(typed_streets(streets).drop("cep"))
+    entries = entries.dropna(subset=["cod_localidade", "cod_bairro", "cod_logradouro"]).select(
         *_SITE, F.col("cod_logradouro").alias("id"), fold("logradouro").alias("label")
     )
-    entries = materialize(entries).dropna(subset=["cod_localidade", "cod_bairro", "id"])
-    entries = entries.where(F.length("label") >= MIN_LABEL_LENGTH)
     labels = materialize(entries.groupBy(*_SITE, "label").agg(F.min("id").alias("first_id")))
+    labels = labels.where(F.length("label") >= MIN_LABEL_LENGTH)
 
     def labels_as(text: str, street_id: str) -> DataFrame:
         return labels.withColumnsRenamed({"label": text, "first_id": street_id})
@@ -41,7 +41,7 @@ def duplicate_clusters(streets: DataFrame) -> DataFrame:
     probes, targets = labels_as("probe", "a"), labels_as("target", "b")
     near = near_matches(probes, targets, _SITE, max_distance=1).where("probe < target")
     near = lookup(lookup(near, probes, [*_SITE, "probe"]), targets, [*_SITE, "target"])
-    equal = lookup(entries, labels, [*_SITE, "label"]).select("id", "first_id").toDF("a", "b")
+    equal = lookup(entries, labels, [*_SITE, "label"], "inner").select("id", "first_id").toDF("a", "b")
 
     members = connected_components(near.select("a", "b").unionByName(equal))
     return with_group_size(members, ["component"], "cluster_size").withColumnsRenamed(

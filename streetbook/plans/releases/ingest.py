@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from streetbook.functions.numbers import is_not_numeric
 from streetbook.layout import LOCALITIES, NEIGHBOURHOODS, STREETS, Layout
 from streetbook.operators.relational import project_rename
-from streetbook.plans.postal.table import postal_rows, write_postal_csv
+from streetbook.plans.postal.table import POSTAL_HEADER, postal_rows, write_postal_csv
 from streetbook.plans.releases.contents import (
+    OK,
     archive_blocks,
     archive_inventory,
     chosen_entries,
@@ -29,7 +30,7 @@ from streetbook.plans.releases.contents import (
     take_inventory,
     write_report,
 )
-from streetbook.sources.delimited import field_columns, split_into_fields
+from streetbook.sources.delimited import add_header_only_files, field_columns, split_into_fields
 from streetbook.sources.scratch import materialize, output_folder
 from streetbook.sources.tables import read_table
 
@@ -164,4 +165,7 @@ def _publish(releases: ParsedReleases, output: str, single_file: bool) -> DataFr
     rows = materialize(releases.postal_rows(report))
     dialect = releases.layout.output_dialect
     write_postal_csv(rows, f"{output}/postal", dialect, single_file, folder_by=["release"])
+    good = report.where(F.col("status") == OK).select("release")
+    without_rows = good.join(rows.select("release").distinct(), "release", "left_anti")
+    add_header_only_files(without_rows, f"{output}/postal", POSTAL_HEADER, dialect)
     return rows

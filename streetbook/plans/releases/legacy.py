@@ -13,35 +13,42 @@ It is meant for consumers that still depend on that file's defects:
 
 from __future__ import annotations
 
-import re
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streetbook.functions.records import split_fields
-from streetbook.functions.text import decode_codes, one_line, strip
-from streetbook.layout import LOCALITIES, NEIGHBOURHOODS, ROLES, STREETS, Layout, OutputDialect
-from streetbook.operators.relational import lookup, union_parts
+from streetbook.functions.text import decode_codes, strip
+from streetbook.layout import LOCALITIES, NEIGHBOURHOODS, STREETS, Layout, OutputDialect
+from streetbook.operators.columns import flatten_newlines
+from streetbook.operators.partitioning import spread_by
+from streetbook.operators.relational import lookup
 from streetbook.plans.postal.cleaning import LOCALITY_KINDS
-from streetbook.plans.postal.table import POSTAL_COLUMNS
-from streetbook.plans.releases import legacy_types
-from streetbook.plans.releases.contents import (
-    OK,
-    archive_blocks,
-    archive_inventory,
-    chosen_entries,
-    expected_fields,
-    write_report,
+from streetbook.plans.postal.table import POSTAL_COLUMNS, POSTAL_HEADER
+from streetbook.plans.releases.contents import OK, archive_inventory, chosen_entries, write_report
+from streetbook.plans.releases.legacy_reading import legacy_blocks, legacy_rows
+from streetbook.plans.releases.legacy_types import (
+    CHUNK,
+    FILE,
+    Kind,
+    float_text,
+    guess_types,
+    is_integer,
+    parse_float,
+    shown,
 )
-from streetbook.plans.releases.legacy_types import Kind, as_filled, as_stacked, float_text, parse_float
-from streetbook.sources.delimited import field_columns
-from streetbook.sources.files import matches, role_of
 from streetbook.sources.scratch import materialize, output_folder
 from streetbook.sources.tables import read_table
 
-_FILE = ["release", "path"]
-_KEYS = {LOCALITIES: "locality_key", NEIGHBOURHOODS: "neighbourhood_key"}
+# The values that reach the output, and the field that each role has them in.
+_SOURCES = {
+    "code": {STREETS: "cep", LOCALITIES: "mun_nu"},
+    "kind": {STREETS: "tlo_tx", LOCALITIES: "loc_in_tipo_loc"},
+    "name": {STREETS: "log_no", LOCALITIES: "loc_no", NEIGHBOURHOODS: "bai_no"},
+    "complemento_logradouro": {STREETS: "log_complemento"},
+    "uf": {STREETS: "ufe_sg"},
+    "locality_key": {STREETS: "loc_nu", LOCALITIES: "loc_nu"},
+    "neighbourhood_key": {STREETS: "bai_nu_ini", NEIGHBOURHOODS: "bai_nu"},
+}
+_KEYS = ("locality_key", "neighbourhood_key")
 
 
 def write_legacy_files(archives: DataFrame, output: str, layout: Layout = Layout()) -> DataFrame:
@@ -51,24 +58,27 @@ def write_legacy_files(archives: DataFrame, output: str, layout: Layout = Layout
     ``unsupported``, for input whose legacy bytes cannot be vouched for: broken quoting, NUL
     characters, and columns of booleans or of integers beyond 64 bits.
 
-    All releases are parsed, typed and joined together. Only the last step handles a release in one
-    task, as one ordered file demands.
+    All releases are parsed, typed and joined together. Only numbering and writing the lines handle
+    a release in one task, as one ordered file demands.
     """
-    layout = _with_open_ended_patterns(layout)
-    blocks = materialize(_classified(archive_blocks(archives.select("archive_path", "archive_bytes"), layout), layout))
-    inventory = materialize(archive_inventory(blocks.withColumn("bad_code", F.lit(None).cast("string")), layout))
+    blocks = materialize(legacy_blocks(archives, layout))
+    inventory = materialize(archive_inventory(blocks, layout))
+    rows = materialize(legacy_rows(chosen_entries(blocks, inventory), layout))
+    typed = lookup(rows.dropna(subset="chunk"), guess_types(rows, layout), CHUNK)
+    values = materialize(_values(_named_cells(typed, layout)))
 
-    rows = _read_rows(chosen_entries(blocks, inventory), layout)
-    types = legacy_types.guess_types(rows, layout.field_names)
-    values = materialize(_values(lookup(rows.dropna(subset="chunk"), types, [*_FILE, "chunk"]), layout))
     facts = materialize(_release_facts(values))
-
-    report = write_report(_with_failures(inventory, facts), f"{output}/report")
-    good = lookup(values, facts.where(F.col("failure").isNull()).drop("failure"), "release", "inner")
-    lines = materialize(_lines(_joined(good), report.where(F.col("status") == OK), layout.output_dialect))
-    in_order = lines.repartition("release").sortWithinPartitions("release", "line_no").drop("line_no")
-    writer = in_order.write.mode("overwrite").options(partitionOverwriteMode="static")
-    writer.partitionBy("release").text(f"{output}/legacy", lineSep=layout.output_dialect.record_end)
+    outcomes = inventory.join(facts, "release", "left")
+    outcomes = outcomes.withColumn("status", F.coalesce("failure", "status"))
+    report = write_report(outcomes.select(*inventory.columns), f"{output}/report")
+
+    good = lookup(values, facts.where(F.col("failure").isNull()), "release", "inner")
+    dialect = layout.output_dialect
+    lines = materialize(_lines(_joined(good), report.where(F.col("status") == OK), dialect))
+    in_order = spread_by(lines, ["release"]).sortWithinPartitions("release", "line_no")
+    writer = in_order.drop("line_no").write.options(partitionOverwriteMode="static")
+    writer = writer.mode("overwrite").partitionBy("release")
+    writer.text(f"{output}/legacy", lineSep=dialect.record_end)
     return lines.withColumnRenamed("release", "archive_path")
 
 
@@ -80,163 +90,102 @@ def export_legacy_csv(
     return write_legacy_files(read_table(spark, data_dir, "release_archives"), folder, layout)
 
 
-def _with_open_ended_patterns(layout: Layout) -> Layout:
-    names = ("inner_archive", "data_folder", "data_file")
-    return replace(layout, **{name: f"(?:{getattr(layout, name)}).*" for name in names})
-
-
-def _classified(blocks: DataFrame, layout: Layout) -> DataFrame:
-    path, top = F.col("path"), F.substring_index("path", "/", 1)
-    folder = F.when(matches(top, layout.data_folder), top)
-    is_data_file = folder.isNotNull() & matches(path, "[^/]*/[^/]*") & matches(path, layout.data_file)
-    return blocks.withColumns({"folder": folder, "file_role": F.when(is_data_file, role_of(path, ROLES))})
-
-
-def _read_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """The kept records with their fields, ``row_no`` and ``chunk``; an empty file has a null row."""
-    dialect = layout.input_dialect
-    records = F.split("text", re.escape(dialect.record_end))
-    records = F.filter(records, lambda record: record.rlike("[^ \t]"))
-    blocks = blocks.select(
-        *_FILE,
-        "file_role",
-        "block_no",
-        F.transform(records, lambda record: split_fields(record, dialect)).alias("records"),
-        _has_unmodelled_syntax(F.col("text"), layout).alias("unmodelled"),
-    )
-    blocks = materialize(blocks)
-
-    # A file is as wide as its first record, and the surplus fields at the left become row labels.
-    first_width = F.min(F.when(F.size("records") > 0, F.struct("block_no", F.size(F.get("records", 0)).alias("n"))))
-    widths = blocks.groupBy(*_FILE).agg(first_width["n"].alias("width"))
-    width = F.greatest("width", expected_fields(layout))
-    kept = F.filter("records", lambda fields: F.size(fields) <= width)
-    blocks = lookup(blocks, widths, _FILE).withColumns({"width": width, "records": kept})
-
-    n_rows = F.size("records")
-    earlier = F.sum("n_rows").over(Window.partitionBy(*_FILE).orderBy("block_no")) - F.col("n_rows")
-    offsets = blocks.select(*_FILE, "block_no", n_rows.alias("n_rows")).withColumn("earlier", earlier)
-    rows = blocks.join(offsets, [*_FILE, "block_no"]).select("*", F.posexplode_outer("records").alias("index", "all_fields"))
-
-    row_no = F.col("earlier") + F.col("index")
-    shifted = F.slice("all_fields", F.col("width") - expected_fields(layout) + 1, expected_fields(layout))
-    return materialize(
-        rows.withColumn("fields", shifted).select(
-            *_FILE,
-            "file_role",
-            "unmodelled",
-            row_no.alias("row_no"),
-            F.floor(row_no / legacy_types.rows_per_chunk(F.col("width"))).alias("chunk"),
-            *field_columns(layout.field_names, dialect),
+def _named_cells(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The cells that reach the output under names common to all roles, each with ``<name>_type``."""
+    cells = {}
+    for name, sources in _SOURCES.items():
+        positions = (
+            F.when(F.col("file_role") == role, layout.columns(role).index(column))
+            for role, column in sources.items()
         )
-    )
-
-
-def _has_unmodelled_syntax(text: Column, layout: Layout) -> Column:
-    """Whether there is a NUL, or a field that opens a quote and does not end by closing it."""
-    dialect = layout.input_dialect
-    quote, end = re.escape(dialect.quote), re.escape(dialect.record_end)
-    ends = re.escape(dialect.separator) + end
-    closed = f"(?:[^{quote}{end}]++|{quote}{quote})*+{quote}(?![^{ends}])"
-    return text.rlike(rf"\x00|(?<![^{ends}]){quote}(?!{closed})")
-
-
-def _values(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The output texts, keys and ``code`` of each row, and the ``failure`` that it causes, if any."""
-    rows = rows.withColumn("position", F.struct("path", "row_no"))
-    unmodelled = F.col("unmodelled") | F.exists(F.map_values("types"), lambda t: t.kind == Kind.UNSUPPORTED)
-
-    def of_role(role: str, texts: dict[str, str], **others: Column) -> DataFrame:
-        filled = {new: as_filled(layout.field_of(role, old)) for new, old in texts.items()}
-        table = rows.where(F.col("file_role") == role).withColumns({**filled, **others})
-        flat = (one_line(F.col(name)).alias(name) for name in texts)
-        return table.select("release", "file_role", "position", unmodelled.alias("unmodelled"), *flat, *others)
-
-    label = F.concat_ws(" ", *(as_stacked(layout.field_of(STREETS, c)) for c in ("tlo_tx", "log_no")))
-    streets = of_role(
-        STREETS,
-        {
-            "code": "cep",
-            "complemento_logradouro": "log_complemento",
-            "uf": "ufe_sg",
-            "locality_key": "loc_nu",
-            "neighbourhood_key": "bai_nu_ini",
-        },
-        logradouro=F.replace(strip(label), F.lit("\n"), F.lit(" ")),
-        code_is_text=F.col("types")[layout.field_of(STREETS, "cep")]["kind"] == Kind.TEXT,
-    )
-    kind = decode_codes(F.col(layout.field_of(LOCALITIES, "loc_in_tipo_loc")), LOCALITY_KINDS)
-    localities = of_role(
-        LOCALITIES,
-        {"code": "mun_nu", "nome_localidade": "loc_no", "locality_key": "loc_nu"},
-        desc_localidade=F.coalesce(kind, F.lit("nan")),
-    )
-    neighbourhoods = of_role(NEIGHBOURHOODS, {"nome_bairro": "bai_no", "neighbourhood_key": "bai_nu"})
+        position = F.coalesce(*positions)
+        cells[name] = F.elt(position + 1, *layout.field_names)
+        cells[f"{name}_type"] = F.get("types", position)
+    return rows.withColumns(cells).select(*FILE, "row_no", "unmodelled", *cells)
+
+
+def _values(rows: DataFrame) -> DataFrame:
+    """Each row's texts and keys as they end up, and its ``code``, null if that stops the job."""
+    is_street = F.col("file_role") == STREETS
+    types = {name: F.col(f"{name}_type") for name in _SOURCES}
+    # A street's label is made before gaps are filled.
+    filled = {name: ~is_street if name in ("kind", "name") else F.lit(True) for name in _SOURCES}
+    label = F.when(is_street, strip(F.concat_ws(" ", "kind", "name"))).otherwise(F.col("name"))
+    texts = rows.withColumns({n: shown(F.col(n), types[n], filled[n]) for n in _SOURCES})
+    texts = flatten_newlines(texts.withColumn("name", label), exclude=FILE)
 
     # A number is cut to an integer, but a postal code that was left as text must spell one.
-    text = F.col("code")
-    from_float = F.when(~F.coalesce("code_is_text", F.lit(False)), parse_float(text))
-    code = F.when(legacy_types.is_integer(text), text.try_cast("bigint")).otherwise(from_float.try_cast("bigint"))
-    failure = F.when(F.col("unmodelled"), "unsupported").when(text.isNotNull() & code.isNull(), "bad_code")
-    return union_parts([streets, localities, neighbourhoods]).withColumns({"code": code, "failure": failure})
+    text, may_be_cut = F.col("code"), ~is_street | (types["code"].kind != Kind.TEXT)
+    cut = parse_float(F.when(may_be_cut, text)).try_cast("bigint")
+    code = F.when(is_integer(text), text.try_cast("bigint")).otherwise(cut)
+    odd_kind = F.lit(Kind.UNSUPPORTED).isin(*(types[name].kind for name in _SOURCES))
+    checked = texts.withColumns({"code": code, "unmodelled": F.col("unmodelled") | odd_kind})
+    return checked.drop(*types.values())
 
 
 def _release_facts(values: DataFrame) -> DataFrame:
-    """Per release its ``failure``, and for each key the roles whose column of it holds floats."""
-    float_roles = (
-        F.collect_set(F.when(~legacy_types.is_integer(F.col(key)) & F.col(key).isNotNull(), F.col("file_role"))).alias(f"float_{key}")
-        for key in _KEYS.values()
-    )
-    return values.groupBy("release").agg(F.max("failure").alias("failure"), *float_roles)
+    """Per release its ``failure``, and for each key the roles in which it is read as floats."""
 
+    def float_roles(key: str) -> Column:
+        is_float = F.col("file_role").isin(*_SOURCES[key]) & ~is_integer(F.col(key))
+        return F.collect_set(F.when(is_float, F.col("file_role"))).alias(f"float_{key}")
 
-def _with_failures(inventory: DataFrame, facts: DataFrame) -> DataFrame:
-    failed = inventory.join(facts.select("release", "failure"), "release", "left")
-    return failed.withColumn("status", F.coalesce("failure", "status")).drop("failure")
+    failure = F.when(F.bool_or("unmodelled"), "unsupported")
+    failure = failure.when(F.bool_or(F.col("code").isNull()), "bad_code")
+    return values.groupBy("release").agg(failure.alias("failure"), *map(float_roles, _KEYS))
 
 
 def _joined(values: DataFrame) -> DataFrame:
     """The postal columns and an ``order``. Keys are compared as floats if either side has one."""
 
     def comparable(key: str) -> Column:
-        text, float_roles = F.col(key), F.col(f"float_{key}")
-        integer = text.try_cast("bigint")
-        number = F.when(F.array_contains(float_roles, F.col("file_role")), parse_float(text))
-        unsigned_zero = number.otherwise(integer.cast("double")) + 0.0
-        return F.when(F.size(float_roles) > 0, unsigned_zero.cast("string")).otherwise(integer.cast("string"))
-
-    values = values.withColumns({key: comparable(key) for key in _KEYS.values()})
-
-    def of_role(role: str, *columns: Column | str) -> DataFrame:
-        position = F.col("position").alias(f"position_{role}")
-        return values.where(F.col("file_role") == role).select("release", position, *columns)
-
-    code = F.nullifzero("code")
-    streets = of_role(STREETS, code.alias("cep"), "logradouro", "complemento_logradouro", "uf", *_KEYS.values())
-    localities = of_role(LOCALITIES, "locality_key", "nome_localidade", "desc_localidade", code.alias("municipio_ibge"))
-    neighbourhoods = of_role(NEIGHBOURHOODS, "neighbourhood_key", "nome_bairro")
+        integer, float_roles = F.col(key).try_cast("bigint"), F.col(f"float_{key}")
+        is_float = F.array_contains(float_roles, F.col("file_role"))
+        number = F.when(is_float, parse_float(F.col(key))).otherwise(integer.cast("double"))
+        # Adding zero drops the sign of -0.0.
+        as_float = F.when(F.size(float_roles) > 0, (number + 0.0).cast("string"))
+        return as_float.otherwise(integer.cast("string"))
+
+    def of_role(role: str, *keep: str, **new: Column) -> DataFrame:
+        rows = keyed.where(F.col("file_role") == role).withColumns(new)
+        return rows.select("release", F.struct("path", "row_no").alias(f"at_{role}"), *keep, *new)
+
+    keyed = values.withColumns({key: comparable(key) for key in _KEYS})
+    name, code = F.col("name"), F.nullifzero("code")
+    kind = F.coalesce(decode_codes(F.col("kind"), LOCALITY_KINDS), F.lit("nan"))
+    streets = of_role(STREETS, *_KEYS, "complemento_logradouro", "uf", cep=code, logradouro=name)
+    localities = of_role(
+        LOCALITIES, "locality_key", nome_localidade=name, desc_localidade=kind, municipio_ibge=code
+    )
+    neighbourhoods = of_role(NEIGHBOURHOODS, "neighbourhood_key", nome_bairro=name)
     joined = lookup(streets, localities, ["release", "locality_key"])
     joined = lookup(joined, neighbourhoods, ["release", "neighbourhood_key"])
-    order = F.struct(*(f"position_{role}" for role in (STREETS, LOCALITIES, NEIGHBOURHOODS)))
+    order = F.struct(*(f"at_{role}" for role in (STREETS, LOCALITIES, NEIGHBOURHOODS)))
     return joined.select("release", order.alias("order"), *POSTAL_COLUMNS)
 
 
 def _lines(rows: DataFrame, releases: DataFrame, dialect: OutputDialect) -> DataFrame:
     """``line_no`` from 1 and ``csv_line`` for each of ``releases``: the header, then its rows."""
-    release = Window.partitionBy("release")
-    has_gap = {name: F.bool_or(F.col(name).isNull()).over(release) for name in ("cep", "municipio_ibge")}
-    rows = rows.withColumns({f"{name}_has_gap": gap for name, gap in has_gap.items()})
+    in_order = Window.partitionBy("release").orderBy("order")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def code_text(name: str) -> Column:
+        as_float = F.when(F.col(f"{name}_has_gap"), F.col(name).cast("double"))
+        return F.coalesce(float_text(as_float), F.col(name).cast("string"))
 
     def field(name: str) -> Column:
-        value, quote = F.col(name), F.lit(dialect.quote)
-        if name in has_gap:
-            text = F.when(F.col(f"{name}_has_gap"), float_text(value.cast("double")))
-            return F.coalesce(text, value.cast("string"), F.lit(""))
-        quoted = F.concat(quote, F.replace(value, quote, F.lit(dialect.quote * 2)), quote)
-        needs_quotes = value.contains(dialect.separator) | value.contains(dialect.quote)
-        return F.coalesce(F.when(needs_quotes, quoted), value, F.lit(""))
-
-    line_no = (F.row_number().over(release.orderBy("order")).cast("bigint") + 1).alias("line_no")
+        text, quote = F.col(name), F.lit(dialect.quote)
+        quoted = F.concat(quote, F.replace(text, quote, F.lit(dialect.quote * 2)), quote)
+        needs_quotes = text.contains(dialect.separator) | text.contains(dialect.quote)
+        return F.coalesce(F.when(needs_quotes, quoted), text, F.lit(""))
+
+    codes = ("cep", "municipio_ibge")
+    gaps = {f"{name}_has_gap": F.bool_or(F.isnull(name)).over(whole_file) for name in codes}
     line = F.concat_ws(dialect.separator, *map(field, POSTAL_COLUMNS)).alias("csv_line")
-    header = releases.select("release", F.lit(1), F.lit(dialect.separator.join(POSTAL_COLUMNS).upper()))
-    return rows.select("release", line_no, line).union(header)
+    header = F.lit(dialect.separator.join(POSTAL_HEADER))
+    return (
+        rows.withColumns({**gaps, "line_no": F.row_number().over(in_order).cast("bigint") + 1})
+        .withColumns({name: code_text(name) for name in codes})
+        .select("release", "line_no", line)
+        .union(releases.select("release", F.lit(1), header))
+    )

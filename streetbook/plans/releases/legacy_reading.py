@@ -1,0 +1,85 @@
+"""Finding and reading a release's files with the defects that the legacy CSV shows."""
+
+from __future__ import annotations
+
+import re
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from streetbook.functions.records import split_fields
+from streetbook.layout import ROLES, InputDialect, Layout
+from streetbook.operators.relational import lookup
+from streetbook.plans.releases.contents import archive_blocks, expected_fields
+from streetbook.plans.releases.legacy_types import FILE, rows_per_chunk
+from streetbook.sources.delimited import field_columns
+from streetbook.sources.files import matches, role_of
+from streetbook.sources.scratch import materialize
+
+
+def legacy_blocks(archives: DataFrame, layout: Layout) -> DataFrame:
+    """Classified blocks, where a name may go on after its pattern and folders count for a role."""
+    patterns = ("inner_archive", "data_folder", "data_file")
+    layout = replace(layout, **{name: f"(?:{getattr(layout, name)}).*" for name in patterns})
+    path, top = F.col("path"), F.substring_index("path", "/", 1)
+    folder = F.when(matches(top, layout.data_folder), top)
+    is_data_file = folder.isNotNull() & matches(path, f"[^/]*/(?!.*/){layout.data_file}")
+    blocks = archive_blocks(archives.select("archive_path", "archive_bytes"), layout)
+    return blocks.withColumns(
+        {"folder": folder, "file_role": F.when(is_data_file, role_of(path, ROLES))}
+    )
+
+
+def legacy_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """The kept records with positional fields, ``row_no`` and ``chunk``.
+
+    An empty file has one row without them. ``unmodelled`` marks text that pandas would split in
+    ways not reproduced here.
+    """
+    blocks = _kept_records(blocks, layout)
+    n_rows = F.col("n_rows")
+    earlier = F.sum(n_rows).over(Window.partitionBy(*FILE).orderBy("block_no")) - n_rows
+    sizes = blocks.select(*FILE, "block_no", F.size("records").alias("n_rows"))
+    placed = lookup(blocks, sizes.withColumn("earlier", earlier), [*FILE, "block_no"])
+
+    rows = placed.select("*", F.posexplode_outer("records").alias("index", "all_fields"))
+    fields = F.slice("all_fields", F.col("shift") + 1, F.col("width"))
+    row_no = F.col("earlier") + F.col("index")
+    return rows.withColumn("fields", fields).select(
+        *FILE,
+        "unmodelled",
+        row_no.alias("row_no"),
+        F.floor(row_no / rows_per_chunk(F.col("width"))).alias("chunk"),
+        *field_columns(layout.field_names, layout.input_dialect),
+    )
+
+
+def _kept_records(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """Each block's ``records`` as arrays of fields.
+
+    Line feeds are ordinary text, and only records of spaces and tabs are blank. A file has the
+    ``width`` of its first record if that is over-long, and then its columns ``shift`` to the right.
+    """
+    dialect = layout.input_dialect
+    lines = F.filter(F.split("text", re.escape(dialect.record_end)), lambda r: r.rlike("[^ \t]"))
+    records = F.transform(lines, lambda record: split_fields(record, dialect)).alias("records")
+    unmodelled = _has_unmodelled_syntax(F.col("text"), dialect).alias("unmodelled")
+    blocks = materialize(blocks.select(*FILE, "block_no", records, unmodelled))
+
+    n_fields = F.array_size(F.get("records", 0))
+    first = F.min_by(n_fields, F.when(n_fields.isNotNull(), F.col("block_no")))
+    width = F.greatest(first, expected_fields(layout))
+    files = blocks.groupBy(*FILE).agg(
+        width.alias("width"), (width - expected_fields(layout)).alias("shift")
+    )
+    kept = F.filter("records", lambda fields: F.size(fields) <= F.col("width"))
+    return lookup(blocks, materialize(files), FILE).withColumn("records", kept)
+
+
+def _has_unmodelled_syntax(text: Column, dialect: InputDialect) -> Column:
+    """Whether there is a NUL, or a field that opens a quote and does not end by closing it."""
+    quote, end = re.escape(dialect.quote), re.escape(dialect.record_end)
+    ends = re.escape(dialect.separator) + end
+    closed = f"(?:[^{quote}{end}]++|{quote}{quote})*+{quote}(?![^{ends}])"
+    return text.rlike(rf"\x00|(?<![^{ends}]){quote}(?!{closed})")

@@ -1,24 +1,32 @@
 """The column types that pandas 2 guesses when it reads and stacks release files.
 
-The legacy CSV shows these guesses: a note ``007`` comes out as ``007``, ``7`` or ``7.0`` depending on
-the other values in its column. A guess is an aggregate over a column, so it is computed here as
+The legacy CSV shows these guesses: a note ``007`` comes out as ``007``, ``7`` or ``7.0``, depending
+on the other values in its column. A guess is an aggregate over a column, so it is computed here as
 one, and joined back to the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import warnings
 from enum import IntEnum
+from functools import reduce
+from io import StringIO
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetbook.functions.numbers import NUMERIC_TEXT
+from streetbook.layout import Layout
+from streetbook.operators.partitioning import spread_by
+from streetbook.plans.releases.contents import expected_fields
+from streetbook.sources.scratch import materialize
+from streetbook.sources.tables import text_schema
+
+FILE = ["release", "file_role", "path"]
+CHUNK = [*FILE, "chunk"]
 
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
-# Up to fifteen digits, a whole number is exact as a float and is printed without an exponent.
-_SMALL_WHOLE = r"\A\s*\+?[0-9]{1,15}(?:\.0)?\s*\z"
 
 
 class Kind(IntEnum):
@@ -32,36 +40,24 @@ class Kind(IntEnum):
 
 
 def is_integer(text: Column) -> Column:
+    """Whether ``text`` spells an integer of at most 64 bits."""
     return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
 
 
-def kind_of(cell: Column) -> Column:
-    """The :class:`Kind` of a cell. Booleans and integers beyond 64 bits are not modelled."""
-    return (
-        F.when(cell.isNull(), Kind.MISSING)
-        .when(is_integer(cell), Kind.INTEGER)
-        .when(cell.rlike(rf"{_INTEGER}|(?i:\A(?:true|false)\z)"), Kind.UNSUPPORTED)
-        .when(cell.rlike(rf"{NUMERIC_TEXT}|(?i:\A[+-]?inf(?:inity)?\z)"), Kind.DECIMAL)
-        .otherwise(Kind.TEXT)
-    )
-
-
 def rows_per_chunk(n_columns: Column) -> Column:
     """How many rows pandas reads, and guesses types for, at a time."""
     return F.pow(F.lit(2), F.ceil(F.log2(F.floor((1 << 20) / n_columns))) - 1).cast("bigint")
 
 
 def parse_float(text: Column) -> Column:
-    """``text`` as pandas reads a float, NaN if it is none. Its parser drifts from 16 digits on."""
+    """``text`` as pandas reads a float, or null. Its parser drifts from sixteen digits on."""
 
     @F.pandas_udf("double")
     def parse(texts: pd.Series) -> pd.Series:
         with_a_float = pd.concat([texts, pd.Series(["0.5"])], ignore_index=True)
         return pd.to_numeric(with_a_float, errors="coerce")[:-1]
 
-    is_easy = text.rlike(_SMALL_WHOLE)
-    value = F.when(is_easy, text.try_cast("double")).otherwise(parse(F.when(~is_easy, text)))
-    return F.coalesce(value, F.lit(float("nan")))
+    return parse(text)
 
 
 def float_text(value: Column) -> Column:
@@ -71,77 +67,88 @@ def float_text(value: Column) -> Column:
     def show(values: pd.Series) -> pd.Series:
         return values.astype(object).map(repr, na_action="ignore").astype("string")
 
-    is_easy = value.between(1, 1e15) & (value % 1 == 0)
-    whole = F.concat(value.try_cast("bigint").cast("string"), F.lit(".0"))
-    return F.when(is_easy, whole).otherwise(show(F.when(~is_easy, value)))
+    return show(value)
 
 
-def guess_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ``release``, ``path`` and ``chunk``, a map ``types`` from column name to its guess.
+def guess_types(rows: DataFrame, layout: Layout) -> DataFrame:
+    """For each :data:`CHUNK`, the array ``types`` with a guess for each field.
 
-    ``rows`` has a single row with a null chunk for an empty file. A guess has the chunk's ``kind``,
+    In ``rows`` an empty file is a single row with a null chunk. A guess has the chunk's ``kind``,
     whether its numbers are floats once the files are ``stacked``, and whether the whole column is
     of floats once its gaps are ``filled``.
     """
-    summaries = (
-        F.struct(F.max(kind_of(F.col(name))).alias("kind"), (F.count(name) > 0).alias("has_value")).alias(name)
-        for name in columns
+    fields = layout.field_names
+    kinds = F.array(*(F.max(_kind_of(F.col(name))) for name in fields)).alias("kinds")
+    counts = F.array(*(F.count(name) for name in fields)).alias("n_values")
+    chunks = materialize(rows.groupBy(*CHUNK).agg(kinds, counts))
+
+    def guess(kind: Column, position: Column) -> Column:
+        stacked = kind.isin(Kind.MISSING, Kind.DECIMAL) | F.get("stacked", position)
+        filled = F.get("filled", position)
+        return F.struct(kind.alias("kind"), stacked.alias("stacked"), filled.alias("filled"))
+
+    stacked = lookup(chunks, _stacked_files(chunks, layout), FILE, "inner")
+    return stacked.select(*CHUNK, F.transform("kinds", guess).alias("types"))
+
+
+def shown(cell: Column, guess: Column, filled: Column) -> Column:
+    """The text that a cell ends up as, given the ``guess`` for its field.
+
+    A gap reads ``nan``. Where gaps are ``filled`` it is zero instead, and infinity reads ``nan``.
+    """
+    integer = F.when(guess.kind <= Kind.MISSING, cell.try_cast("bigint"))
+    decimal = parse_float(F.when(guess.kind == Kind.DECIMAL, cell))
+    as_float = guess.stacked | (filled & guess.filled)
+    printed = float_text(F.when(as_float, F.coalesce(integer.cast("double"), decimal)))
+    return F.coalesce(
+        F.regexp_replace(printed, r"\Ainf", F.when(filled, "nan").otherwise("inf")),
+        integer.cast("string"),
+        cell,
+        F.when(~filled, "nan").when(guess.filled, "0.0").otherwise("0"),
     )
-    place = ["release", "file_role", "path", "chunk"]
-    chunks = rows.groupBy(*place).agg(*summaries).unpivot(place, None, "name", "summary")
-    chunks = chunks.select(*place, "name", "summary.*")
-
-    # These windows see one row per 65,536 records of a single archive.
-    kind, path = F.when(F.col("chunk").isNotNull(), F.col("kind")), F.col("path")
-    chunks = chunks.withColumn("file_kind", F.max(kind).over(Window.partitionBy("release", "path", "name")))
-    column = Window.partitionBy("release", "file_role", "name")
-    file_kind = F.col("file_kind")
-    is_float_file = file_kind.isin(Kind.MISSING, Kind.DECIMAL)
-
-    def first_file(condition: Column) -> Column:
-        return F.min(F.when(condition, path)).over(column)
-
-    def precedes(early: Column, late: Column) -> Column:
-        """Null stands for a file that never comes."""
-        return early.isNotNull() & (late.isNull() | (early < late))
-
-    # Files are stacked in path order. Integers that meet floats become floats. Text, or an empty
-    # file that meets integers, makes a column of objects, in which later values keep their type.
-    first_float, first_text = first_file(is_float_file), first_file(file_kind == Kind.TEXT)
-    first_integer, first_empty = first_file(file_kind == Kind.INTEGER), first_file(file_kind.isNull())
-    meeting = F.when(first_integer < first_empty, first_empty).when(first_empty < first_integer, first_integer)
-    objects_from = F.least(first_text, F.when(precedes(meeting, first_float), meeting))
-    promoted = precedes(path, objects_from) & precedes(first_float, objects_from)
-    stacked = kind.isin(Kind.MISSING, Kind.DECIMAL) | is_float_file | promoted
-
-    # Filling gaps turns a column of objects that are all numbers back into a numeric one.
-    has_float = F.count_if(is_float_file & F.col("has_value")).over(column) > 0
-    filled = first_text.isNull() & first_float.isNotNull() & (objects_from.isNull() | has_float)
-
-    guess = F.struct(kind.alias("kind"), stacked.alias("stacked"), filled.alias("filled"))
-    types = F.map_from_entries(F.collect_list(F.struct("name", "guess"))).alias("types")
-    return chunks.withColumn("guess", guess).groupBy("release", "path", "chunk").agg(types)
-
-
-def as_stacked(name: str) -> Column:
-    """The text of a cell, given ``types``, before gaps are filled: a gap reads ``nan``."""
-    return F.coalesce(_shown(name, F.col("types")[name]["stacked"]), F.lit("nan"))
-
-
-def as_filled(name: str) -> Column:
-    """The text of a cell once gaps have become zero, and positive infinity a gap."""
-    guess = F.col("types")[name]
-    text = _shown(name, guess["stacked"] | guess["filled"], infinity="nan")
-    return F.coalesce(text, F.when(guess["filled"], "0.0").otherwise("0"))
-
-
-def _shown(name: str, as_float: Column, infinity: str = "inf") -> Column:
-    cell, kind = F.col(name), F.col("types")[name]["kind"]
-    is_decimal = kind == Kind.DECIMAL
-    integer = cell.try_cast("bigint")
-    number = F.when(is_decimal, parse_float(F.when(is_decimal, cell))).otherwise(integer.cast("double"))
+
+
+def _kind_of(cell: Column) -> Column:
+    """Booleans and integers beyond 64 bits are not modelled."""
     return (
-        F.when(cell.isNull() | (kind == Kind.TEXT), cell)
-        .when(as_float, F.regexp_replace(float_text(number), r"\Ainf", infinity))
-        .otherwise(integer.cast("string"))
+        F.when(cell.isNull(), Kind.MISSING)
+        .when(is_integer(cell), Kind.INTEGER)
+        .when(cell.rlike(rf"{_INTEGER}|(?i:\A(?:true|false)\z)"), Kind.UNSUPPORTED)
+        .when(cell.rlike(rf"{NUMERIC_TEXT}|(?i:\A[+-]?inf(?:inity)?\z)"), Kind.DECIMAL)
+        .otherwise(Kind.TEXT)
     )
+
+
+def _stacked_files(chunks: DataFrame, layout: Layout) -> DataFrame:
+    """For each file with rows, which fields are floats once ``stacked`` and once ``filled``.
+
+    How types mix when files are stacked depends on their order, on empty files and even on the
+    neighbouring columns. So each file is reduced to one stand-in record of the same types, and
+    pandas itself stacks those.
+    """
+
+    def stand_in(position: int) -> Column:
+        kind, n_values = F.max(F.col("kinds")[position]), F.sum(F.col("n_values")[position])
+        sample = F.when(kind == Kind.INTEGER, "1").when(kind <= Kind.DECIMAL, "1.0").otherwise("x")
+        return F.when(n_values == 0, "NA").otherwise(sample)
+
+    def stack(files: pd.DataFrame) -> pd.DataFrame:
+        files = files.sort_values("path")
+        names = range(files["n_fields"].iloc[0])
+        tables = (pd.read_csv(StringIO(record), names=names) for record in files["record"])
+        with warnings.catch_warnings(action="ignore", category=FutureWarning):
+            table = reduce(lambda upper, lower: pd.concat([upper, lower]), tables)
+            filled = [dtype.kind == "f" for dtype in table.fillna(0).dtypes]
+        floats = [[isinstance(cell, float) for cell in row] for row in table.to_numpy(object)]
+        with_rows = files[files["record"] != ""].drop(columns=["record", "n_fields"])
+        stacked = pd.Series(floats, with_rows.index, object)
+        return with_rows.assign(stacked=stacked, filled=stacked.map(lambda _: filled))
+
+    n_fields = expected_fields(layout)
+    samples = F.slice(F.array(*map(stand_in, range(len(layout.field_names)))), 1, n_fields)
+    record = F.when(F.count("chunk") > 0, F.array_join(samples, ",")).otherwise("")
+    files = chunks.groupBy(*FILE).agg(record.alias("record"), n_fields.alias("n_fields"))
+    # A group is the file list of one archive, which one task has held before.
+    groups = spread_by(files, ["release", "file_role"]).groupBy("release", "file_role")
+    schema = f"{text_schema(FILE)}, stacked array<boolean>, filled array<boolean>"
+    return groups.applyInPandas(stack, schema)

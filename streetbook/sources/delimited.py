@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from streetbook.functions.records import (
@@ -15,6 +16,7 @@ from streetbook.functions.records import (
     split_records,
 )
 from streetbook.layout import InputDialect, OutputDialect
+from streetbook.operators.partitioning import cluster_for_writing
 
 
 def read_text(spark: SparkSession, source: str | list[str], dialect: InputDialect) -> DataFrame:
@@ -90,10 +92,22 @@ def write_delimited(
     if single_file:
         rows = rows.repartition(*folder_by) if folder_by else rows.repartition(1)
     elif folder_by:
-        rows = rows.hint("rebalance", *map(F.col, folder_by))
-    rows.write.options(partitionOverwriteMode="static").partitionBy(*folder_by).csv(
-        path,
-        mode="overwrite",
+        rows = cluster_for_writing(rows, folder_by)
+    _csv_writer(rows, dialect, folder_by).mode("overwrite").csv(path)
+
+
+def add_header_only_files(
+    folders: DataFrame, path: str, header: Sequence[str], dialect: OutputDialect = OutputDialect()
+) -> None:
+    """Give each row of ``folders`` a subfolder of ``path`` that holds a table without records."""
+    if dialect.header and not folders.isEmpty():
+        names = folders.withColumns({name: F.lit(name) for name in header})
+        _csv_writer(names, replace(dialect, header=False), folders.columns).mode("append").csv(path)
+
+
+def _csv_writer(rows: DataFrame, dialect: OutputDialect, folder_by: Sequence[str]) -> DataFrameWriter:
+    return rows.write.partitionBy(*folder_by).options(
+        partitionOverwriteMode="static",
         sep=dialect.separator,
         encoding=dialect.encoding,
         lineSep=dialect.record_end,

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetbook.operators.partitioning import cluster_for_writing
 from streetbook.operators.relational import lookup
 from streetbook.sources.filesystem import OwnFolder, StoragePath
 from streetbook.sources.scratch import materialize, write_table
@@ -49,7 +50,8 @@ class StoredTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table's first rows. It exists only once all of them are written."""
-        write_table(self._clustered(self._with_bucket(rows)), self._data, self.partition_column)
+        clustered = cluster_for_writing(self._with_bucket(rows), [self.partition_column])
+        write_table(clustered, self._data, self.partition_column)
         self._note.write_note("")
 
     def upsert(self, updates: DataFrame, version: Sequence[str]) -> None:
@@ -112,7 +114,7 @@ class StoredTable:
         staged.remove()
 
     def _publish(self, staged_name: str) -> None:
-        rows = self._clustered(self._load(f"{self.path}/{staged_name}"))
+        rows = cluster_for_writing(self._load(f"{self.path}/{staged_name}"), [self.partition_column])
         writer = rows.write.options(partitionOverwriteMode="dynamic")
         writer.parquet(self._data, "overwrite", self.partition_column)
         self._note.write_note("")
@@ -133,7 +135,3 @@ class StoredTable:
         # At most ``buckets`` numbers, which as literals keep the scan away from the other folders.
         numbers = [row[0] for row in partitions.collect()]
         return rows.where(F.col(self.partition_column).isin(numbers))
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition, while a large partition is still written by many tasks."""
-        return rows.hint("rebalance", F.col(self.partition_column))

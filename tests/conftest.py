@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from streetbook.session import build_session
-from tests.support import settings_changed
+from tests.odd_tables import odd_tables
+from tests.support import settings_changed, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the tables of :mod:`tests.odd_tables`."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small inputs spread over tasks and joined by shuffle, as large ones would be."""

@@ -1,0 +1,161 @@
+"""The legacy CSV: files worked out by hand, and its type guessing against pandas itself."""
+
+from __future__ import annotations
+
+import io
+import random
+
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from streetbook.layout import STREET_COLUMNS, STREETS, Layout
+from streetbook.operators.relational import lookup
+from streetbook.plans.releases.legacy import export_legacy_csv, write_legacy_files
+from streetbook.plans.releases.legacy_reading import legacy_rows
+from streetbook.plans.releases.legacy_types import CHUNK, guess_types, shown
+from streetbook.sources.delimited import text_blocks
+from streetbook.sources.scratch import materialize
+from tests import release_model as model
+from tests.sample_release import HEADER, archive_row, download, release_files, written_files
+from tests.support import assert_same_rows, frame, table_rows
+
+
+def small_release(
+    streets: bytes, towns: bytes = b"1@SP@Vila@@1@M@@V@3500001", quarters: bytes = b"5@SP@1@Centro"
+) -> dict[str, bytes]:
+    names = ("LOG_LOGRADOURO_SP.TXT", "LOG_LOCALIDADE.TXT", "LOG_BAIRRO.TXT")
+    return {f"Delimitado/{name}": data for name, data in zip(names, (streets, towns, quarters))}
+
+
+STREET = b"1@SP@1@5@@Um@casa@1001000@Rua"
+LINE = "1001000;Rua Um;casa;Centro;Vila;MUNICIPIO;3500001;SP"
+SAMPLE_LINES = [
+    "69900001.0;Rua do Cais;0;Porto;Rio Claro;nan;1200002.0;AC",
+    "69900002.0;nan Perdida;0;;;;;AC",
+    "1001000.0;Praça da Fé;- lado ímpar;Centro;São Teste;MUNICIPIO;3500001.0;SP",
+    *['13000001.0;Rua Um;"km 1; fundos";Jardim;Vila Alta;DISTRITO;;SP'] * 2,
+    "1002000.0;Rua Curta;0;Centro;São Teste;MUNICIPIO;3500001.0;SP",
+    ";Rua Sem Código;a@b;Centro;São Teste;MUNICIPIO;3500001.0;SP",
+]
+PHANTOM = [";nan nan;0;;;;;0"]
+
+# Releases made up for the test, each with its lines or with the reason why it has no file.
+CASES = {
+    "cr": (release_files(decoys=False), SAMPLE_LINES),
+    "crlf": (
+        release_files("\r\n", decoys=False),
+        SAMPLE_LINES[:2] + PHANTOM + SAMPLE_LINES[2:] + PHANTOM,
+    ),
+    "nothing missing": (small_release(STREET), [LINE]),
+    "no streets": (small_release(b""), []),
+    "backup": (
+        small_release(STREET) | {"Delimitado/LOG_LOGRADOURO_SP.TXT.bak": STREET},
+        [LINE, LINE],
+    ),
+    "numeric notes": (
+        small_release(STREET.replace(b"casa", b"007") + b"\r" + STREET.replace(b"casa", b"")),
+        [LINE.replace("casa", "7.0"), LINE.replace("casa", "0.0")],
+    ),
+    "quotes and line feeds": (
+        small_release(STREET.replace(b"casa", b'"a ""b""\nc"')),
+        [LINE.replace("casa", '"a ""b"" c"')],
+    ),
+    "missing and unreadable keys match": (
+        small_release(
+            STREET.replace(b"@1@5@", b"@@x@"),
+            towns=b"0@SP@Vila@@1@M@@V@3500001",
+            quarters=b"y@SP@1@Centro\r7@SP@1@Outro\rz@SP@1@Porto",
+        ),
+        [LINE, LINE.replace("Centro", "Porto")],
+    ),
+    "long keys differ as integers": (
+        small_release(
+            STREET.replace(b"@5@", b"@90000000000000001@"), quarters=b"90000000000000002@@@Centro"
+        ),
+        [LINE.replace("Centro", "")],
+    ),
+    "long keys collide as floats": (
+        small_release(
+            STREET.replace(b"@5@", b"@90000000000000001@"),
+            quarters=b"90000000000000002@@@Centro\r1.5@@@Outro",
+        ),
+        [LINE],
+    ),
+    "shifted": (small_release(STREET, quarters=b"9@5@SP@1@Centro@Ctr"), [LINE]),
+    "fraction": (small_release(STREET.replace(b"1001000", b"1001000.9")), [LINE]),
+    "text code": (small_release(STREET.replace(b"1001000", b"s/cep")), "bad_code"),
+    "open quote": (small_release(STREET.replace(b"casa", b'"casa')), "unsupported"),
+    "booleans": (small_release(STREET.replace(b"casa", b"true")), "unsupported"),
+    "folder takes the role": (
+        {f"Localidade_{path}": data for path, data in small_release(STREET).items()},
+        "no_neighbourhoods",
+    ),
+}
+
+
+def test_files_are_written_byte_for_byte(spark, tmp_path, many_partitions):
+    rows = [archive_row(name, download(files)) for name, (files, _) in CASES.items()]
+    write_legacy_files(frame(spark, "release_archives", rows), str(tmp_path))
+
+    outcomes = {name: outcome for name, (_, outcome) in CASES.items()}
+    assert written_files(tmp_path / "legacy") == {
+        name: ["".join(f"{line}\n" for line in [HEADER, *lines]).encode()]
+        for name, lines in outcomes.items()
+        if isinstance(lines, list)
+    }
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/report").where("status != 'ok'").select("release", "status"),
+        [(name, status) for name, status in outcomes.items() if isinstance(status, str)],
+    )
+
+
+def test_the_result_holds_the_lines_of_each_file_in_order(spark, data_root, tmp_path):
+    lines = export_legacy_csv(spark, str(data_root / "sf0.01"), str(tmp_path))
+    expected = {}
+    for path, _, line in sorted(lines.collect()):
+        expected[path] = expected.get(path, b"") + f"{line}\n".encode()
+    assert expected
+    assert written_files(tmp_path / "legacy") == {path: [data] for path, data in expected.items()}
+
+
+def random_street_files(seed: int) -> list[bytes]:
+    """A few tiny files whose columns mix integers, decimals, gaps and text."""
+    chance = random.Random(seed)
+    pools = [["007", " 5", "+3", "90000000020000687"], ["", "NA"], ["1.50", "1e3", "inf"], ["x"]]
+    files = []
+    for _ in range(chance.randint(1, 4)):
+        columns = [sum(chance.choices(pools, [5, 2, 1, 1], k=2), []) for _ in STREET_COLUMNS]
+        records = ("@".join(map(chance.choice, columns)) for _ in range(chance.randint(0, 3)))
+        files.append("\r".join(records).encode())
+    return files
+
+
+@pytest.mark.filterwarnings("ignore::FutureWarning", "ignore::pandas.errors.DtypeWarning")
+def test_cells_read_as_they_do_in_pandas(spark, data_root):
+    releases = {f"random {seed}": random_street_files(seed) for seed in range(300)}
+    releases["chunks"] = [b"01@02@03@04\r" * 65_537 + b"x@1.5@@05"]
+    for name, files in model.by_release(table_rows(data_root / "sf0.1", "release_files")).items():
+        releases[name] = [content for path, content in files.items() if "LOGRADOURO" in path]
+
+    expected = []
+    options = {"sep": "@", "encoding": "latin-1", "lineterminator": "\r", "on_bad_lines": "skip"}
+    for name, files in releases.items():
+        table = None
+        for content in files:
+            part = pd.read_csv(io.BytesIO(content), names=STREET_COLUMNS, **options)
+            table = pd.concat([table, part], ignore_index=True)
+        for filled in (False, True) if files else ():
+            cells = table.fillna(0).replace(float("inf"), float("nan")) if filled else table
+            for row in cells.astype(str).values.tolist():
+                expected += [(name, filled, position, text) for position, text in enumerate(row)]
+
+    files = [(n, STREETS, f"{i:03}", c) for n, cs in releases.items() for i, c in enumerate(cs)]
+    schema = "release string, file_role string, path string, content binary"
+    blocks = text_blocks(frame(spark, schema, files), Layout().input_dialect, size=2000)
+    rows = materialize(legacy_rows(blocks, Layout()))
+    typed = lookup(rows.dropna(subset="chunk"), guess_types(rows, Layout()), CHUNK)
+    cells = typed.select("*", F.posexplode(F.array(*Layout().field_names)).alias("position", "cell"))
+    both_ways = cells.withColumn("filled", F.explode(F.lit([False, True])))
+    text = shown(F.col("cell"), F.get("types", "position"), F.col("filled"))
+    assert_same_rows(both_ways.select("release", "filled", "position", text), expected)
