@@ -34,4 +34,5 @@ def stretch_holds(stretch: Column, number: Column) -> Column:
     """Whether a house ``number`` lies within a parsed stretch; null if either is null."""
     within = number.between(stretch["first_no"], F.coalesce(stretch["last_no"], number))
     other_side = F.when(number % 2 == 0, "odd").otherwise("even")
-    return F.when(stretch.isNotNull() & number.isNotNull(), within & (stretch["side"] != other_side))
+    holds = within & (stretch["side"] != other_side)
+    return F.when(stretch.isNotNull() & number.isNotNull(), holds)

@@ -87,7 +87,9 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent has no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "node"))
-    degrees = ends.groupBy("node").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("n"))
+    degrees = ends.groupBy("node").agg(
+        F.max("has_parent").alias("has_parent"), F.count("*").alias("n")
+    )
     return degrees.where("has_parent = 1 AND n > 1").isEmpty()
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetbook.operators.crowds import crowded_groups
 from streetbook.operators.ordered import SortedRows
-from streetbook.operators.relational import lookup, union_parts, with_group_size
+from streetbook.operators.relational import lookup, union_parts
 from streetbook.sources.scratch import materialize
 
 NO_LOWER_BOUND = -(1 << 63)
@@ -17,44 +18,49 @@ DIRECT_JOIN_LIMIT = 256
 
 
 def with_covering_values(
-    points: DataFrame, intervals: DataFrame, by: Sequence[str], direct_limit: int = DIRECT_JOIN_LIMIT
+    points: DataFrame, intervals: DataFrame, by: Sequence[
+        str
+    ], direct_limit: int = DIRECT_JOIN_LIMIT
 ) -> DataFrame:
     """Add to each point the ``n_values`` and the ``min_value`` of the intervals that cover it.
 
-    ``points`` are distinct rows with the ``by`` columns and the integer ``at``. ``intervals`` have
-    the ``by`` columns, the integers ``start`` (inclusive) and ``end`` (exclusive), and an orderable
-    ``value``. Each value counts once per point, and a null in ``by`` matches nothing.
+    ``points`` have the ``by`` columns and the integer ``at``; equal ones give one row.
+    ``intervals`` have the ``by`` columns, the integers ``start`` (inclusive) and ``end``
+    (exclusive), and an orderable ``value``. Each value counts once per point. A null value does
+    not count, and a null in ``by`` matches nothing.
 
     Groups of at most ``direct_limit`` intervals are simply joined to their points. Larger ones go
     through a segment tree, which gives the same answer in near-linear work.
     """
     spans = intervals.where(F.col("start") < F.col("end")).select(*by, "start", "end", "value")
-    spans = materialize(with_group_size(spans.distinct(), by, "n_spans")).dropna(subset=by)
-    is_crowded = F.col("n_spans") > direct_limit
-
-    covers = (F.col("start") <= F.col("at")) & (F.col("at") < F.col("end"))
-    values = F.collect_set(F.when(covers, F.col("value")))
-    answered = (
-        lookup(points, spans.where(~is_crowded), by)
-        .groupBy(*points.columns)
-        .agg(F.size(values).cast("bigint").alias("n_values"), F.array_min(values).alias("min_value"))
-    )
-    crowded = spans.where(is_crowded)
-    if crowded.isEmpty():
-        return answered
-
-    places = lookup(points, crowded.select(*by).distinct(), by, "left_semi").select(*by, "at")
-    from_tree = _cover_by_segment_tree(places.distinct(), _without_overlaps(crowded, by), by)
-    return lookup(answered, from_tree, [*by, "at"]).select(
+    spans = materialize(spans.distinct()).dropna(subset=[*by, "value"])
+    crowded = crowded_groups(spans, by, direct_limit)
+    if crowded is None:
+        return _cover_by_join(points, spans, by)
+
+    answered = materialize(_cover_by_join(points, lookup(spans, crowded, by, "left_anti"), by))
+    places = lookup(answered, crowded, by, "left_semi").select(*by, "at").distinct()
+    pieces = _without_overlaps(lookup(spans, crowded, by, "left_semi"), by)
+    return lookup(answered, _cover_by_segment_tree(places, pieces, by), [*by, "at"]).select(
         *points.columns,
         F.coalesce("n_covering", "n_values").alias("n_values"),
         F.coalesce("smallest", "min_value").alias("min_value"),
     )
 
 
+def _cover_by_join(points: DataFrame, spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    covers = (F.col("start") <= F.col("at")) & (F.col("at") < F.col("end"))
+    values = F.collect_set(F.when(covers, F.col("value")))
+    n_values = F.size(values).cast("bigint").alias("n_values")
+    min_value = F.array_min(values).alias("min_value")
+    return lookup(points, spans, by).groupBy(*points.columns).agg(n_values, min_value)
+
+
 def _without_overlaps(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     """Recut the intervals of each value so that they cover the same places, but none twice."""
-    bounds = spans.select(*by, "value", F.posexplode(F.array("end", "start")).alias("opens", "start"))
+    bounds = spans.select(
+        *by, "value", F.posexplode(F.array("end", "start")).alias("opens", "start")
+    )
     steps = bounds.groupBy(*by, "value", "start").agg(F.sum(2 * F.col("opens") - 1).alias("step"))
     # The steps of each value add up to zero, so one running total serves all of them.
     pieces = (

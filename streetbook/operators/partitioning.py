@@ -11,17 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark does not cut files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# So little that it does no harm if one task should get all of it.
+_SMALL_BYTES = 32 << 20
 
 
 def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hash-partition ``rows``, over all cores even if they are few."""
-    return rows.repartition(_cores(rows), *columns) if _is_small(rows) else rows.repartition(*columns)
+    if _is_small(rows):
+        return rows.repartition(_cores(rows), *columns)
+    return rows.repartition(*columns)
 
 
 def cluster_for_writing(rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
-    """Arrange ``rows`` so that a folder gets few files, yet a large one is written by many tasks."""
+    """Arrange ``rows`` so that a folder gets few files, yet a large one has many writers."""
     if _is_small(rows):
         return rows.repartition(_cores(rows), *folder_by)
     return rows.hint("rebalance", *map(F.col, folder_by))
@@ -33,4 +35,4 @@ def _cores(rows: DataFrame) -> int:
 
 def _is_small(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < _cores(rows) * _SMALLEST_SPLIT_BYTES
+    return int(str(estimate)) < _SMALL_BYTES

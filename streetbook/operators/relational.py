@@ -46,7 +46,9 @@ def with_group_size(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return lookup(rows, rows.groupBy(*by).agg(F.count("*").alias(name)), by)
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Spark applies the limit in every task before it shuffles, so a large group never meets in one

@@ -5,8 +5,8 @@ target into ``k + 1`` segments, and any text within ``k`` edits contains one of
 close to its place. Texts are compared only if they share such a segment.
 
 Street names share long parts (``avenida professor``), so one segment can still gather a crowd. Two
-texts stay within ``k`` edits when their shared segment is taken out, so a crowded block is cut again
-by what is left of its texts, until every block is small. No candidate is ever dropped.
+texts stay within ``k`` edits when their shared segment is taken out, so a crowded block is cut
+again by what is left of its texts, until every block is small. No candidate is ever dropped.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from streetbook.operators.relational import lookup, union_parts
 from streetbook.sources.scratch import materialize
 
-COMPARISONS_PER_TEXT = 128
+COMPARISONS_PER_TEXT = 64
 
-# A segment's number, how much longer the text is than the target, and how far the segment has moved.
+# A segment's number, how much longer the text is than the target, and how far it has moved.
 Alignment = tuple[int, int, int]
 
 
@@ -38,9 +38,11 @@ def near_matches(
     ``probe``, ``target`` and their Levenshtein ``distance``. A block is compared once that takes at
     most ``comparisons_per_text`` comparisons for each text in it; the setting affects speed only.
     """
+    # A block is known by a 64-bit hash of its group and segments, which keeps shuffled rows narrow.
+    group = F.xxhash64(*by, *map(F.isnull, by)).alias("block")
     sides = [
-        rows.select(*by, text, F.xxhash64(*by).alias("block"), F.col(text).alias("rest"))
-        for rows, text in ((probes, "probe"), (targets, "target"))
+        probes.select(*by, "probe", group, F.col("probe").alias("rest")),
+        targets.select("target", group, F.col("target").alias("rest")),
     ]
     in_probe = _alignments(max_distance)
     in_target = [(segment, 0, 0) for segment in range(max_distance + 1)]
@@ -56,6 +58,22 @@ def near_matches(
         sides = [materialize(lookup(rows, crowded, "block", "left_semi")) for rows in sides]
 
 
+def with_closest_text(
+    rows: DataFrame, listed: DataFrame, by: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
+    """The ``rows`` whose ``text`` is near a ``listed`` one of their group, with the closest.
+
+    That is added as ``target``, with its ``distance``; of equally close ones it is the smallest.
+    """
+    probes = materialize(rows.select(*by, F.col(text).alias("probe")).distinct())
+    closest = (
+        near_matches(probes, listed.withColumnRenamed(text, "target"), by, max_distance)
+        .groupBy(*by, F.col("probe").alias(text))
+        .agg(F.min(F.struct("distance", "target")).alias("best"))
+    )
+    return lookup(rows, closest.select(*by, text, "best.*"), [*by, text], "inner")
+
+
 def _alignments(k: int) -> list[Alignment]:
     """Where a probe may hold a target's segment.
 
@@ -99,6 +117,6 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, k: int, per_text: int
 
 
 def _compare(probes: DataFrame, targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    pairs = lookup(probes.drop("rest"), targets.drop("rest"), ["block", *by], "inner")
-    distance = F.levenshtein("probe", "target", k).alias("distance")
-    return pairs.select(*by, "probe", "target", distance).where(F.col("distance") >= 0)
+    pairs = probes.drop("rest").join(targets.drop("rest"), "block")
+    distance = F.when(F.expr("probe = target"), 0).otherwise(F.levenshtein("probe", "target", k))
+    return pairs.select(*by, "probe", "target", distance.alias("distance")).where("distance >= 0")

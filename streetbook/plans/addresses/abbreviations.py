@@ -23,7 +23,8 @@ def abbreviations(streets: DataFrame, min_streets: int = MIN_STREETS) -> DataFra
         F.split(fold("log_no_abrev"), " ").alias("short_word"),
         F.split(fold(F.concat_ws(" ", "tlo_tx", "log_no")), " ").alias("full_word"),
     )
-    aligned = F.when(F.size("short_word") == F.size("full_word"), F.arrays_zip("short_word", "full_word"))
+    same_count = F.size("short_word") == F.size("full_word")
+    aligned = F.when(same_count, F.arrays_zip("short_word", "full_word"))
     words = names.select("log_nu", F.inline(aligned))
     counts = materialize(
         words.where(F.length("short_word") < F.length("full_word"))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streetbook.operators.relational import lookup, union_parts, with_group_size
+from streetbook.operators.crowds import crowded_groups
+from streetbook.operators.relational import lookup, union_parts
 from streetbook.plans.addresses.requests import (
     folded_postal_rows,
     normalized_requests,
     requested_codes,
 )
 from streetbook.plans.postal.code_lookup import code_lookup
-from streetbook.plans.postal.table import POSTAL_COLUMNS, postal_rows
+from streetbook.plans.postal.table import POSTAL_COLUMNS
 from streetbook.sources.scratch import materialize
 from streetbook.sources.tables import read_release, read_table
 
@@ -49,34 +52,33 @@ def nearest_codes(requests: DataFrame, addresses: DataFrame) -> DataFrame:
             "above": F.last("address", ignorenulls=True).over(sector.orderBy(F.desc("cep"))),
         }
     )
-    above_is_closer = F.col("above.nearest_cep") - F.col("cep") < F.col("cep") - F.col("below.nearest_cep")
+    above_is_closer = F.expr("above.nearest_cep - cep < cep - below.nearest_cep")
     nearest = F.when(above_is_closer, F.col("above")).otherwise(F.coalesce("below", "above"))
     unknown = neighbours.where(F.col("address").isNull()).select("cep", nearest.alias("nearest"))
     return lookup(codes, unknown, "cep", "inner").select("request_id", "cep", "nearest.*")
 
 
 def address_agreement(
-    requests: DataFrame, postal: DataFrame, direct_limit: int = DIRECT_COMPARISON_LIMIT
+    requests: DataFrame, folded: DataFrame, direct_limit: int = DIRECT_COMPARISON_LIMIT
 ) -> DataFrame:
-    """For each request with a listed code, which of its parts agree with that code's best row.
+    """For each request whose code ``folded`` has, which parts agree with that code's best row.
 
     A code with up to ``direct_limit`` rows is compared with each of them. For a code with more,
     one row is kept per value of each subset of the parts, and a request meets only the rows for
     its own sixteen subsets. The best row's agreeing parts are such a subset, so the answer is the
     same.
     """
-    typed = normalized_requests(requests).select("request_id", "cep", F.struct(*_PARTS).alias("typed"))
-    listed = folded_postal_rows(postal).select("cep", F.struct(*_PARTS).alias("listed")).distinct()
-    listed = materialize(with_group_size(listed, ["cep"], "n_rows")).where(F.col("cep").isNotNull())
-    is_crowded = F.col("n_rows") > direct_limit
-
-    pairs = lookup(typed, listed.where(~is_crowded), "cep", "inner")
-    crowded = listed.where(is_crowded)
-    if not crowded.isEmpty():
-        stand_ins = _per_subset(crowded, "listed").groupBy("cep", "subset").agg(F.min("listed").alias("listed"))
-        asking = lookup(typed, crowded.select("cep").distinct(), "cep", "left_semi")
-        by_subset = lookup(_per_subset(asking, "typed"), stand_ins, ["cep", "subset"], "inner")
-        pairs = union_parts([pairs, by_subset])
+    parts = F.struct(*_PARTS)
+    typed = normalized_requests(requests).select("request_id", "cep", parts.alias("typed"))
+    listed = materialize(folded.select("cep", parts.alias("listed"))).dropna(subset="cep")
+    crowded = crowded_groups(listed, ["cep"], direct_limit)
+    if crowded is None:
+        pairs = lookup(typed, listed, "cep", "inner")
+    else:
+        typed = materialize(typed)
+        direct = lookup(typed, lookup(listed, crowded, "cep", "left_anti"), "cep", "inner")
+        in_crowds = (lookup(rows, crowded, "cep", "left_semi") for rows in (typed, listed))
+        pairs = direct.unionByName(_pairs_by_subset(*in_crowds))
 
     flags = F.struct(*(_agrees(part).alias(f"{part}_ok") for part in _PARTS))
     best = pairs.groupBy("request_id", "cep").agg(F.max(flags).alias("flags"))
@@ -98,17 +100,21 @@ def nearest_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the typed state, locality, street and neighbourhood against the typed postal code."""
     requests = read_table(spark, data_dir, "address_requests")
-    return address_agreement(requests, postal_rows(*read_release(spark, data_dir)))
+    return address_agreement(requests, folded_postal_rows(*read_release(spark, data_dir)))
 
 
 def _agrees(part: str) -> Column:
     return F.coalesce(F.col("typed")[part] == F.col("listed")[part], F.lit(False))
 
 
+def _pairs_by_subset(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    keys = ["cep", "subset"]
+    stand_ins = _per_subset(listed, "listed").groupBy(*keys).agg(F.min("listed").alias("listed"))
+    return lookup(_per_subset(typed, "typed"), stand_ins, keys, "inner").drop("subset")
+
+
 def _per_subset(rows: DataFrame, address: str) -> DataFrame:
     """One row per ``subset`` of the address's parts: their values, with null for the others."""
-    subsets = (
-        F.array(*(F.when(F.lit(bool(mask >> i & 1)), F.col(address)[p]) for i, p in enumerate(_PARTS)))
-        for mask in range(1 << len(_PARTS))
-    )
-    return rows.withColumn("subset", F.explode(F.array_distinct(F.array(*subsets))))
+    choices = product(*((F.col(address)[part], F.lit(None)) for part in _PARTS))
+    subsets = F.array(*(F.array(*values) for values in choices))
+    return rows.withColumn("subset", F.explode(F.array_distinct(subsets)))

@@ -9,9 +9,8 @@ from streetbook.functions.stretches import parse_stretch
 from streetbook.functions.typed_input import MAX_HOUSE_NUMBER
 from streetbook.operators.intervals import NO_LOWER_BOUND, NO_UPPER_BOUND, with_covering_values
 from streetbook.operators.relational import lookup
-from streetbook.operators.similarity import near_matches
+from streetbook.operators.similarity import with_closest_text
 from streetbook.plans.addresses.requests import folded_postal_rows, normalized_requests
-from streetbook.plans.postal.table import postal_rows
 from streetbook.sources.scratch import materialize
 from streetbook.sources.tables import read_release, read_table
 
@@ -27,8 +26,9 @@ _SIDE_OFFSETS = {"even": 0, "odd": MAX_HOUSE_NUMBER + 1}
 
 def number_ranges(streets: DataFrame) -> DataFrame:
     """Each distinct street id and complement that is a stretch, with its bounds and side."""
-    pairs = streets.select("log_nu", "log_complemento").where(F.col("log_complemento").contains("- "))
-    parsed = pairs.distinct().withColumn("stretch", parse_stretch(F.col("log_complemento")))
+    complement = F.col("log_complemento")
+    pairs = streets.select("log_nu", complement).where(complement.contains("- ")).distinct()
+    parsed = pairs.withColumn("stretch", parse_stretch(complement))
     return parsed.dropna(subset="stretch").select("log_nu", "log_complemento", "stretch.*")
 
 
@@ -45,11 +45,15 @@ def served_intervals(rows: DataFrame) -> DataFrame:
     """
 
     def interval(start: Column | int, end: Column | int) -> Column:
-        return F.struct(F.lit(start).cast("bigint").alias("start"), F.lit(end).cast("bigint").alias("end"))
+        return F.struct(
+            F.lit(start).cast("bigint").alias("start"), F.lit(end).cast("bigint").alias("end")
+        )
 
     first, last = F.col("stretch.first_no"), F.coalesce("stretch.last_no", F.lit(MAX_HOUSE_NUMBER))
     sides = (
-        F.when(F.col("stretch.side").isin(side, "both"), interval(first + offset, last + offset + 1))
+        F.when(
+            F.col("stretch.side").isin(side, "both"), interval(first + offset, last + offset + 1)
+        )
         for side, offset in _SIDE_OFFSETS.items()
     )
     whole_street = F.array(interval(NO_LOWER_BOUND, NO_UPPER_BOUND))
@@ -58,14 +62,9 @@ def served_intervals(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(served)).dropna(subset="start")
 
 
-def codes_by_address(requests: DataFrame, postal: DataFrame) -> DataFrame:
-    """For each request, the number of codes that fit its address, and the code if there is one."""
-    listed = folded_postal_rows(postal).select(
-        *_STREET,
-        F.col("cep").alias("value"),
-        parse_stretch(F.col("complemento_logradouro")).alias("stretch"),
-    )
-    listed = materialize(listed).dropna(subset=[*_STREET, "value"])
+def codes_by_address(requests: DataFrame, folded: DataFrame) -> DataFrame:
+    """For each request, how many codes of ``folded`` fit its address, and the code if one does."""
+    listed = folded.select(*_STREET, F.col("cep").alias("value"), "stretch")
     typed = normalized_requests(requests).select(
         "request_id", *_STREET, place_on_street(F.col("house_number")).alias("at")
     )
@@ -77,33 +76,20 @@ def codes_by_address(requests: DataFrame, postal: DataFrame) -> DataFrame:
     )
 
 
-def closest_streets(requests: DataFrame, postal: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Each request with the closest street of its locality within ``max_edits``. Exact."""
-    typed = materialize(normalized_requests(requests).select("request_id", *_STREET)).dropna()
-    listed = materialize(folded_postal_rows(postal).select(*_STREET).distinct()).dropna()
-    closest = closest_spellings(typed, listed, _PLACE, "street", max_edits)
-    return lookup(typed, closest, _STREET, "inner").select(
-        "request_id", F.col("target").alias("matched_street"), F.col("distance").alias("edit_distance")
-    )
-
-
-def closest_spellings(
-    typed: DataFrame, listed: DataFrame, by: list[str], name: str, max_edits: int
+def closest_streets(
+    requests: DataFrame, folded: DataFrame, max_edits: int = MAX_EDITS
 ) -> DataFrame:
-    """Each typed ``name`` with the closest listed one of its group: ``target`` and ``distance``.
+    """Each request with the closest street that ``folded`` has in its locality. Exact."""
+    listed = materialize(folded.select(*_STREET).distinct()).dropna()
+    exact = listed.withColumns({"matched_street": F.col("street"), "edit_distance": F.lit(0)})
+    typed = normalized_requests(requests).select("request_id", *_STREET)
+    typed = materialize(lookup(typed, exact, _STREET)).dropna(subset=_STREET)
 
-    ``listed`` must be distinct. Only the spellings that it lacks go through the similarity join.
-    """
-    targets = listed.select(*by, name, F.col(name).alias("target"))
-    spellings = materialize(lookup(typed.select(*by, name).distinct(), targets, [*by, name]))
-    exact = spellings.dropna(subset="target").withColumn("distance", F.lit(0))
-    misspelt = spellings.where(F.col("target").isNull()).withColumnRenamed(name, "probe")
-    nearest = (
-        near_matches(misspelt, targets, by, max_edits)
-        .groupBy(*by, F.col("probe").alias(name))
-        .agg(F.min(F.struct("distance", "target")).alias("best"))
-    )
-    return exact.unionByName(nearest.select(*by, name, "best.*"))
+    # Only the spellings that are not listed go through the similarity join.
+    misspelt = typed.where(F.col("matched_street").isNull())
+    corrected = with_closest_text(misspelt, listed, _PLACE, "street", max_edits)
+    as_typed = typed.select("request_id", "matched_street", "edit_distance").dropna()
+    return as_typed.union(corrected.select("request_id", "target", "distance"))
 
 
 def street_number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +100,12 @@ def street_number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the postal code of each typed address from its state, locality, street and number."""
     requests = read_table(spark, data_dir, "address_requests")
-    return codes_by_address(requests, postal_rows(*read_release(spark, data_dir)))
+    return codes_by_address(requests, folded_postal_rows(*read_release(spark, data_dir)))
 
 
-def fuzzy_match_streets(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+def fuzzy_match_streets(
+    spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS
+) -> DataFrame:
     """Match misspelt typed streets to the closest official street of their locality."""
     requests = read_table(spark, data_dir, "address_requests")
-    return closest_streets(requests, postal_rows(*read_release(spark, data_dir)), max_edits)
+    return closest_streets(requests, folded_postal_rows(*read_release(spark, data_dir)), max_edits)

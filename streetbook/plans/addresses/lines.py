@@ -19,7 +19,6 @@ from streetbook.functions.text import fold
 from streetbook.functions.typed_input import house_number, typed_postal_code
 from streetbook.operators.relational import lookup
 from streetbook.plans.addresses.requests import folded_postal_rows
-from streetbook.plans.postal.table import postal_rows
 from streetbook.sources.scratch import materialize
 from streetbook.sources.tables import read_release, read_table
 
@@ -56,7 +55,7 @@ def split_lines(requests: DataFrame, names: DataFrame) -> DataFrame:
 
 def parse_address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split one-line addresses into street, number, neighbourhood, locality, state and code."""
-    names = folded_postal_rows(postal_rows(*read_release(spark, data_dir)))
+    names = folded_postal_rows(*read_release(spark, data_dir))
     return split_lines(read_table(spark, data_dir, "address_requests"), names)
 
 
@@ -83,11 +82,12 @@ def _listed_phrases(lines: DataFrame, names: DataFrame) -> DataFrame:
         F.collect_set(F.size(F.split("phrase", " "))).alias("lengths")
     )
     words = lines.select("request_id", F.posexplode("words").alias("index", "word"))
+    span = F.struct((F.col("index") + 1).alias("start"), "length")
     tries = (
         lookup(words, lengths, "word", "inner")
-        .select("request_id", (F.col("index") + 1).alias("start"), F.explode("lengths").alias("length"))
+        .withColumn("length", F.explode("lengths"))
         .groupBy("request_id")
-        .agg(F.collect_list(F.struct("start", "length")).alias("tries"))
+        .agg(F.collect_list(span).alias("tries"))
     )
 
     def phrase_of(span: Column) -> Column:
@@ -96,9 +96,10 @@ def _listed_phrases(lines: DataFrame, names: DataFrame) -> DataFrame:
         return F.struct(span.start.alias("start"), end, phrase.alias("phrase"))
 
     fitting = F.filter("tries", lambda span: span.start + span.length <= F.size("words") + 1)
-    phrases = lines.join(tries, "request_id").select("request_id", F.inline(F.transform(fitting, phrase_of)))
-    found = lookup(phrases, vocabulary, "phrase", "inner")
-    return found.groupBy("request_id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("hits"))
+    each_phrase = F.inline(F.transform(fitting, phrase_of))
+    phrases = lines.join(tries, "request_id").select("request_id", each_phrase)
+    hits = F.collect_list(F.struct("kind", "start", "end")).alias("hits")
+    return lookup(phrases, vocabulary, "phrase", "inner").groupBy("request_id").agg(hits)
 
 
 def _find_locality(lines: DataFrame) -> DataFrame:
@@ -159,7 +160,9 @@ def _find_street(lines: DataFrame) -> DataFrame:
     )
     # Digits within a listed name, as in "rodovia br 101", are not the house number.
     lines = lines.withColumn("named_until", F.coalesce(_longest_end("street", start, limit), start))
-    closing = _hits("neighbourhood", lambda hit: (hit.start >= F.col("named_until")) & (hit.end == limit))
+    closing = _hits(
+        "neighbourhood", lambda hit: (hit.start >= F.col("named_until")) & (hit.end == limit)
+    )
     lines = lines.withColumn("named_from", F.coalesce(F.array_min(closing["start"]), limit))
     free = F.filter("numbers", lambda at: (at >= F.col("named_until")) & (at < F.col("named_from")))
     lines = lines.withColumn("number_at", F.array_max(free)).withColumns(
@@ -190,4 +193,6 @@ def _is_listed(kind: str) -> Column:
 
 def _text(start: Column | str, end: str) -> Column:
     start = F.col(start) if isinstance(start, str) else start
-    return F.when(start < F.col(end), F.array_join(F.slice("words", start, F.col(end) - start), " "))
+    return F.when(
+        start < F.col(end), F.array_join(F.slice("words", start, F.col(end) - start), " ")
+    )

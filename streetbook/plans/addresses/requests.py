@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetbook.functions.stretches import parse_stretch
 from streetbook.functions.text import fold
 from streetbook.functions.typed_input import house_number, typed_postal_code
+from streetbook.plans.postal.table import postal_rows
 from streetbook.sources.tables import read_table
 
 
@@ -25,18 +29,28 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
 
 def requested_codes(requests: DataFrame) -> DataFrame:
     """``request_id`` and ``cep`` of :func:`normalized_requests`, without reading the names."""
-    return requests.select("request_id", typed_postal_code(F.col("typed_cep")).alias("cep")).distinct()
-
-
-def folded_postal_rows(postal: DataFrame) -> DataFrame:
-    """The postal table with its names folded, under the column names of a normalised request."""
-    names = {
-        "logradouro": "street",
-        "nome_bairro": "neighbourhood",
-        "nome_localidade": "locality",
-        "uf": "uf",
-    }
-    return postal.withColumns({old: fold(old) for old in names}).withColumnsRenamed(names)
+    code = typed_postal_code(F.col("typed_cep")).alias("cep")
+    return requests.select("request_id", code).distinct()
+
+
+def folded_postal_rows(
+    streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The postal table with its names folded, under the column names of a normalised request.
+
+    Place names are folded before the joins, once per place rather than once per street.
+    """
+    neighbourhoods = neighbourhoods.withColumn("bai_no", fold("bai_no"))
+    localities = localities.withColumn("loc_no", fold("loc_no"))
+    return postal_rows(streets, neighbourhoods, localities, carry=carry).select(
+        *carry,
+        "cep",
+        fold("logradouro").alias("street"),
+        F.col("nome_bairro").alias("neighbourhood"),
+        F.col("nome_localidade").alias("locality"),
+        fold("uf").alias("uf"),
+        parse_stretch(F.col("complemento_logradouro")).alias("stretch"),
+    )
 
 
 def frequent_codes(requests: DataFrame, min_share: float) -> DataFrame:

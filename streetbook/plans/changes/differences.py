@@ -16,7 +16,8 @@ from streetbook.sources.tables import read_release, read_table
 
 def count_in_both(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row of two tables with how often each has it: ``n_before``, ``n_after``."""
-    both = before.withColumn("is_old", F.lit(True)).unionByName(after.withColumn("is_old", F.lit(False)))
+    old, new = before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))
+    both = old.unionByName(new)
     return both.groupBy(*before.columns).agg(
         F.count_if("is_old").alias("n_before"), F.count_if(~F.col("is_old")).alias("n_after")
     )
@@ -33,7 +34,7 @@ def street_differences(prior_streets: DataFrame, streets: DataFrame) -> DataFram
     )
     # Most streets are equal in both releases, so only the others are compared column by column.
     differing = rows.where(F.col("in_old") != F.col("in_new")).select(street_id).distinct()
-    rows = lookup(rows, differing, street_id, "left_semi")
+    rows = lookup(rows, differing, street_id, "inner")
 
     keys = [street_id, "in_old", "in_new"]
     as_text = [F.col(name).cast("string") for name in rows.columns if name not in keys]
@@ -62,7 +63,7 @@ def stored_postal_table(
 
 
 def refresh_stored_table(table: StoredTable, rows: DataFrame, changes_path: str) -> DataFrame:
-    """Make ``table`` equal ``rows``, rewriting only the buckets that differ, and return the changes.
+    """Make ``table`` equal ``rows``, rewriting only the buckets that differ; return the changes.
 
     The change file says for each affected row how often it occurred and how often it must occur,
     so applying it twice does no harm. It is written before the table is touched, and a run that
@@ -97,7 +98,9 @@ def refresh_postal_table(
     streets, neighbourhoods, localities = read_release(spark, data_dir)
     table = stored_postal_table(spark, folder, buckets)
     if not table.exists():
-        prior = postal_rows(read_table(spark, data_dir, "prior_streets"), neighbourhoods, localities)
+        prior = postal_rows(
+            read_table(spark, data_dir, "prior_streets"), neighbourhoods, localities
+        )
         table.create(prior.withColumn("live", F.lit(True)))
     current = postal_rows(streets, neighbourhoods, localities)
     return refresh_stored_table(table, current, f"{folder}/postal_changes")

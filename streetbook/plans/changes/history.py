@@ -40,7 +40,7 @@ def street_versions(streets: DataFrame, changes: DataFrame) -> DataFrame:
     first_change = F.min(F.struct(*(F.col(c).alias(new) for c, new in _FROM_NEXT_CHANGE.items())))
     firsts = timeline.rows.groupBy("log_nu").agg(first_change.alias("first"))
 
-    base = streets.where(F.col("log_nu").isNotNull()).select("log_nu", *_code_and_label(F.col("cep")))
+    base = streets.dropna(subset="log_nu").select("log_nu", *_code_and_label(F.col("cep")))
     changed = timeline.add_next(_FROM_NEXT_CHANGE, within=["log_nu"]).rows.where("opens")
     unchanged = lookup(base.distinct(), firsts.select("log_nu", "first.*"), "log_nu")
     return union_parts([changed, unchanged]).select(*HISTORY_COLUMNS, "ended_by", "next_cep")
@@ -70,7 +70,7 @@ def code_redirects(versions: DataFrame) -> DataFrame:
     is_live = F.bool_or(F.col("valid_to").isNull() & F.col("cep").isNotNull()).alias("is_live")
     codes = materialize(versions.groupBy("cep").agg(successor, is_live))
     retired = codes.where(~F.col("is_live") & F.col("successor").isNotNull())
-    walks = follow_pointers(retired.select(F.col("cep").alias("node"), F.col("successor").alias("next")))
+    walks = follow_pointers(retired.select("cep", "successor").toDF("node", "next"))
     ends = lookup(walks, codes.select(F.col("cep").alias("end"), "is_live"), "end")
     return ends.select(
         F.col("node").alias("old_cep"),

@@ -28,10 +28,11 @@ def inherited_municipalities(localities: DataFrame) -> DataFrame:
         own_code.alias("code"), F.when(own_code.isNull(), F.min("parent")).alias("next")
     )
     places = materialize(places).where(F.col("node").isNotNull())
-    walks = lookup(follow_pointers(places), places.select(F.col("node").alias("end"), "code"), "end")
+    codes = places.select(F.col("node").alias("end"), "code")
+    walks = lookup(follow_pointers(places), codes, "end")
 
-    resolved = F.col("code").isNotNull()
-    outcome = F.when(resolved, "resolved").when(F.col("end").isNull(), "cycle").otherwise("dead_end")
+    resolved, endless = F.col("code").isNotNull(), F.col("end").isNull()
+    outcome = F.when(resolved, "resolved").when(endless, "cycle").otherwise("dead_end")
     return walks.select(
         F.col("node").alias("cod_localidade"),
         outcome.alias("outcome"),

@@ -41,7 +41,7 @@ def distinct_estimates(streets: DataFrame) -> DataFrame:
 
 
 def neighbourhood_size_percentiles(streets: DataFrame) -> DataFrame:
-    """Per state, the median, upper percentiles and maximum of distinct streets per neighbourhood."""
+    """Per state, the median, upper percentiles and maximum of streets per neighbourhood."""
     sizes = typed_streets(streets).distinct().groupBy("uf", "cod_bairro").count().dropna()
     percentiles = F.percentile_approx("count", list(_PERCENTILES.values()), _RANK_ACCURACY)
     return sizes.groupBy("uf").agg(

@@ -52,7 +52,9 @@ def code_ranges(streets: DataFrame) -> DataFrame:
         .add_running_totals({"range_no": starts_range.cast("bigint")})
     )
     ranges = numbered.rows.groupBy("range_no", "cod_localidade").agg(
-        F.min("cep").alias("first_cep"), F.max("cep").alias("last_cep"), F.count("*").alias("n_codes")
+        F.min("cep").alias("first_cep"), F.max("cep").alias("last_cep"), F.count("*").alias(
+            "n_codes"
+        )
     )
     return ranges.select("first_cep", "last_cep", "cod_localidade", "n_codes")
 

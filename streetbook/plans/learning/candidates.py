@@ -11,18 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.functions.stretches import parse_stretch
 from streetbook.functions.text import fold
 from streetbook.operators.intervals import with_covering_values
 from streetbook.operators.relational import lookup, union_parts
-from streetbook.plans.addresses.by_street import (
-    MAX_EDITS,
-    closest_spellings,
-    place_on_street,
-    served_intervals,
-)
+from streetbook.operators.similarity import with_closest_text
+from streetbook.plans.addresses.by_street import MAX_EDITS, place_on_street, served_intervals
 from streetbook.plans.addresses.requests import folded_postal_rows
-from streetbook.plans.postal.table import postal_rows
 from streetbook.sources.scratch import materialize
 
 _LOOKUPS = (
@@ -36,14 +30,16 @@ _LOOKUPS = (
 _PARTICLES = r"\b(?:d|da|das|de|do|dos) "
 
 
-def street_entries(streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame) -> DataFrame:
+def street_entries(
+    streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame
+) -> DataFrame:
     """The folded postal rows with ``log_nu``, an ``entry_id`` and the ``names`` that they go by.
 
     The names are the full and the short one, without the street type and without particles.
     """
     carried = ["log_nu", "log_no", "log_no_abrev", "log_sta_tlo"]
     with_id = streets.where(F.col("log_nu").isNotNull())
-    rows = folded_postal_rows(postal_rows(with_id, neighbourhoods, localities, carry=carried))
+    rows = folded_postal_rows(with_id, neighbourhoods, localities, carried)
     short = F.col("short")
     short_name = F.when(F.col("log_sta_tlo") == "N", short).otherwise(_after_first_word(short))
     entries = rows.withColumn("short", fold("log_no_abrev")).select(
@@ -53,7 +49,7 @@ def street_entries(streets: DataFrame, neighbourhoods: DataFrame, localities: Da
         "locality",
         "neighbourhood",
         "street",
-        parse_stretch(F.col("complemento_logradouro")).alias("stretch"),
+        "stretch",
         _without_particles(fold("log_no"), short_name).alias("names"),
     )
     return entries.distinct().withColumn("entry_id", F.xxhash64(*entries.columns))
@@ -73,7 +69,9 @@ def candidate_entries(addresses: DataFrame, entries: DataFrame) -> DataFrame:
     readings = union_parts([addresses, _with_listed_names(addresses, named_entries)])
     # A code already stands for one stretch, so there the house number need not agree.
     number = F.when(~F.col("by_code"), F.col("house_number"))
-    points = _per_lookup(readings).select("request_id", "block", place_on_street(number).alias("at"))
+    points = _per_lookup(readings).select(
+        "request_id", "block", place_on_street(number).alias("at")
+    )
     points = materialize(points.distinct())
 
     offers = _per_lookup(named_entries).select("block", "stretch", F.col("entry_id").alias("value"))
@@ -91,11 +89,10 @@ def _with_listed_names(addresses: DataFrame, named_entries: DataFrame) -> DataFr
     keys = ["locality", "name"]
     typed = addresses.withColumn("name", F.explode(F.array_distinct("names"))).dropna(subset=keys)
     listed = materialize(named_entries.select(*keys).dropna().distinct())
-    exact = lookup(typed, listed, keys, "left_semi")
-    misspelt = materialize(typed.join(exact, "request_id", "left_anti"))
-    corrections = closest_spellings(misspelt, listed, ["locality"], "name", MAX_EDITS)
-    corrected = lookup(misspelt, corrections, keys, "inner").withColumn("name", F.col("target"))
-    return exact.unionByName(corrected.select(*exact.columns))
+    exact = materialize(lookup(typed, listed, keys, "left_semi"))
+    misspelt = typed.join(exact, "request_id", "left_anti")
+    corrected = with_closest_text(misspelt, listed, ["locality"], "name", MAX_EDITS)
+    return exact.unionByName(corrected.withColumn("name", F.col("target")).select(*exact.columns))
 
 
 def _per_lookup(rows: DataFrame) -> DataFrame:

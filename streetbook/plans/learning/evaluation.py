@@ -19,7 +19,9 @@ def is_held_out(key: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_ONE_IN)) == 0
 
 
-def report_accuracy(held_out: DataFrame, truth: str, answer: str, baseline: Column, path: str) -> None:
+def report_accuracy(
+    held_out: DataFrame, truth: str, answer: str, baseline: Column, path: str
+) -> None:
     """Store and log how often the ``answer`` and the ``baseline`` equal the ``truth``."""
     accuracies = held_out.agg(
         F.count("*").alias("n_held_out"),

@@ -86,7 +86,9 @@ def _addresses(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Normalised requests, with the parts that they lack taken from their typed line."""
     fields, line = normalized_requests(requests), split_lines(requests, entries)
     parts = [name for name in fields.columns if name != "request_id"]
-    both = fields.join(line.select("request_id", F.struct(*parts).alias("line")), "request_id", "left")
+    both = fields.join(
+        line.select("request_id", F.struct(*parts).alias("line")), "request_id", "left"
+    )
     merged = both.select("request_id", *(F.coalesce(p, f"line.{p}").alias(p) for p in parts))
     return merged.withColumn("names", typed_names(F.col("street")))
 

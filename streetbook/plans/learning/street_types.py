@@ -30,9 +30,9 @@ def street_clues(streets: DataFrame) -> DataFrame:
         .agg(F.min(fold("tlo_tx")).alias("known_type"), evidence.alias("row"))
     )
     # A short name tends to begin with the abbreviated type, unless the flag says it is not used.
-    short_start = F.concat_ws(":", _first_word("row.log_no_abrev"), F.when(F.col("row.log_sta_tlo") == "N", "bare"))
+    bare = F.when(F.col("row.log_sta_tlo") == "N", "bare")
     clues = {
-        "short": short_start,
+        "short": F.concat_ws(":", _first_word("row.log_no_abrev"), bare),
         "name": _first_word("row.log_no"),
         "complement": _first_word("row.log_complemento"),
         "numbered": F.col("row.log_no").rlike("[0-9]").cast("string"),

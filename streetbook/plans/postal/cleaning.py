@@ -20,7 +20,7 @@ LOCALITY_KINDS = {"M": "MUNICIPIO", "D": "DISTRITO", "P": "POVOADO"}
 
 
 def typed_streets(streets: DataFrame, strict: bool = False, scope: Sequence[str] = ()) -> DataFrame:
-    """One typed row per raw street. If ``strict``, a postal code that is not numeric is an error."""
+    """One typed row per raw street. If ``strict``, a code that is not numeric is an error."""
     return streets.select(
         *scope,
         postal_code(F.col("cep"), strict).alias("cep"),

@@ -73,14 +73,15 @@ def postal_rows(
     :param scope: columns of all three tables that name a release; keys match within one only.
     :param carry: further columns of ``streets`` to keep.
     """
+    extras = [*scope, *carry]
     inputs = (
-        typed_streets(streets, scope=[*scope, *carry]),
+        typed_streets(streets, scope=extras),
         typed_neighbourhoods(neighbourhoods, scope=scope),
         typed_localities(localities, scope=scope),
     )
     streets, neighbourhoods, localities = (rows.distinct() if dedupe else rows for rows in inputs)
     joined = join_neighbourhoods(join_localities(streets, localities, scope), neighbourhoods, scope)
-    rows = sentinel_to_null(joined.select(*scope, *carry, *POSTAL_COLUMNS), exclude=[*scope, *carry])
+    rows = sentinel_to_null(joined.select(*extras, *POSTAL_COLUMNS), exclude=extras)
     rows = drop_empty_rows(rows, POSTAL_COLUMNS)
     return rows.withColumn("cep", postal_code_text(F.col("cep"))) if cep_as_text else rows
 

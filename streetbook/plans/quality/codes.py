@@ -23,7 +23,8 @@ def invalid_codes(streets: DataFrame, localities: DataFrame) -> DataFrame:
         for rows, name in ((streets, "cep"), (localities, "mun_nu"))
     )
     text, key = F.col("raw_value"), F.col("key")
-    highest = F.when(F.col("column_name") == "cep", MAX_POSTAL_CODE).otherwise(MAX_MUNICIPALITY_CODE)
+    is_postal = F.col("column_name") == "cep"
+    highest = F.when(is_postal, MAX_POSTAL_CODE).otherwise(MAX_MUNICIPALITY_CODE)
     faulty = texts.where(~F.coalesce(coerce_key(text).between(1, highest), F.lit(False)))
     problem = (
         F.when(coerce_code(text).isNull(), "not_numeric")

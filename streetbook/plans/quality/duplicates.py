@@ -13,7 +13,7 @@ from streetbook.plans.postal.cleaning import typed_streets
 from streetbook.sources.scratch import materialize
 from streetbook.sources.tables import read_table
 
-# Shorter labels, such as "rua a" and "rua b", differ by one character without being the same street.
+# Shorter labels, such as "rua a" and "rua b", are one edit apart without being the same street.
 MIN_LABEL_LENGTH = 10
 
 _SITE = ["cod_localidade", "cod_bairro", "complemento_logradouro"]
@@ -41,9 +41,9 @@ def duplicate_clusters(streets: DataFrame) -> DataFrame:
     probes, targets = labels_as("probe", "a"), labels_as("target", "b")
     near = near_matches(probes, targets, _SITE, max_distance=1).where("probe < target")
     near = lookup(lookup(near, probes, [*_SITE, "probe"]), targets, [*_SITE, "target"])
-    equal = lookup(entries, labels, [*_SITE, "label"], "inner").select("id", "first_id").toDF("a", "b")
+    equal = lookup(entries, labels, [*_SITE, "label"], "inner").select("id", "first_id")
 
-    members = connected_components(near.select("a", "b").unionByName(equal))
+    members = connected_components(near.select("a", "b").union(equal))
     return with_group_size(members, ["component"], "cluster_size").withColumnsRenamed(
         {"node": "cod_logradouro", "component": "cluster_id"}
     )

@@ -32,20 +32,19 @@ def orphan_keys(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
 def conflicting_keys(
     streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame
 ) -> DataFrame:
-    """Each key with several different cleaned rows, and the number of streets that it multiplies."""
-    versions = _places(neighbourhoods, localities).distinct()
-    conflicts = versions.groupBy(*_KEY).agg(F.count("*").alias("n_versions")).where("n_versions > 1")
-    usage = (
-        _per_dimension(typed_streets(streets).distinct(), "cod_localidade", "cod_bairro", "key_value")
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("n_streets"))
-    )
+    """Each key with several different cleaned rows, and how many streets it multiplies."""
+    versions = _places(neighbourhoods, localities).distinct().groupBy(*_KEY)
+    conflicts = versions.agg(F.count("*").alias("n_versions")).where("n_versions > 1")
+    cleaned = typed_streets(streets).distinct()
+    keys = _per_dimension(cleaned, "cod_localidade", "cod_bairro", "key_value")
+    usage = keys.groupBy(*_KEY).agg(F.count("*").alias("n_streets"))
     return conflicts.join(usage, _KEY, "left").fillna({"n_streets": 0})
 
 
 def unused_keys(streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame) -> DataFrame:
     """Each key that no street refers to, with the first of its names."""
-    names = _places(neighbourhoods, localities).groupBy(*_KEY).agg(F.min("name").alias("place_name"))
+    places = _places(neighbourhoods, localities)
+    names = places.groupBy(*_KEY).agg(F.min("name").alias("place_name"))
     return names.join(_keys_in_use(streets), _KEY, "left_anti")
 
 
@@ -69,7 +68,9 @@ def street_mismatches(
         key = coerce_key(F.col(neighbourhood_key)).alias("neighbourhood")
         return rows.select("*", locality_key, key)
 
-    of_streets = claims(keyed(streets, "bai_nu_ini"), locality_claims + neighbourhood_claims, "log_nu")
+    of_streets = claims(
+        keyed(streets, "bai_nu_ini"), locality_claims + neighbourhood_claims, "log_nu"
+    )
     of_places = union_parts(
         [
             claims(localities.select(state, locality_key), locality_claims),

@@ -27,4 +27,6 @@ def sample_streets_for_audit(
     spark: SparkSession, data_dir: str, rows_per_state: int = 100, seed: int = 0
 ) -> DataFrame:
     """Draw a repeatable random sample of postal rows from each state, for checking by hand."""
-    return stratified_sample(postal_rows(*read_release(spark, data_dir)), "uf", rows_per_state, seed)
+    return stratified_sample(
+        postal_rows(*read_release(spark, data_dir)), "uf", rows_per_state, seed
+    )

@@ -46,7 +46,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
 
 def repeated_downloads(archives: DataFrame) -> DataFrame:
-    """Each download with its digest, its feed's previous download, and whether the two are equal."""
+    """Each download with its digest, its feed's previous download, and whether they are equal."""
     digests = archives.select(
         "archive_path", "feed_id", "fetched_at", F.sha2("archive_bytes", 256).alias("sha256")
     )
@@ -78,12 +78,14 @@ def publish_feeds(archives: DataFrame, output: str, layout: Layout = Layout()) -
 
     current = _newest(inventory.where(F.col("status") == OK))
     versions = current.select("release", "feed_id", "fetched_at")
-    rows = lookup(releases.postal_rows(current), versions, "release").withColumn("live", F.lit(True))
+    rows = releases.postal_rows(current).withColumn("live", F.lit(True))
+    rows = lookup(rows, versions, "release")
     # The row that is not live records the version even of a snapshot without any street.
     snapshots = union_parts([rows, versions.withColumn("live", F.lit(False))])
+    snapshots = snapshots.withColumnRenamed("release", "archive_path")
 
     table = feed_table(archives.sparkSession, output)
-    table.upsert(snapshots.withColumnRenamed("release", "archive_path"), ["fetched_at", "archive_path"])
+    table.upsert(snapshots, version=["fetched_at", "archive_path"])
     return table.read().select("feed_id", "archive_path", *POSTAL_COLUMNS)
 
 
@@ -97,7 +99,7 @@ def unpack_release_archives(
     folder = output_folder(spark, output, "unpack_release_archives")
     members = archive_members(read_table(spark, data_dir, "release_archives"))
     members = write_table(members, f"{folder}/members")
-    corrupt = members.where(F.col("error").isNotNull()).select("archive_path", "inner_archive", "error")
+    corrupt = members.dropna(subset="error").select("archive_path", "inner_archive", "error")
     if n_corrupt := write_table(corrupt, f"{folder}/corrupt_archives").count():
         logger.warning("%d archive(s) are corrupt; see %s/corrupt_archives", n_corrupt, folder)
     return members.where(F.col("error").isNull()).drop("content", "error")

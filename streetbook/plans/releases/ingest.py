@@ -67,7 +67,9 @@ class ParsedReleases:
             of_role = chosen.where(F.col("file_role") == role)
             return project_rename(of_role, {"release": "release", **names})
 
-        return postal_rows(*map(raw_table, (STREETS, NEIGHBOURHOODS, LOCALITIES)), scope=["release"])
+        return postal_rows(
+            *map(raw_table, (STREETS, NEIGHBOURHOODS, LOCALITIES)), scope=["release"]
+        )
 
 
 def check_archives(archives: DataFrame, layout: Layout = Layout()) -> DataFrame:
@@ -97,9 +99,13 @@ def ingest_files(
 
 
 def ingest_folders(
-    spark: SparkSession, root: str, output: str, layout: Layout = Layout(), single_file: bool = False
+    spark: SparkSession,
+    root: str,
+    output: str,
+    layout: Layout = Layout(),
+    single_file: bool = False,
 ) -> DataFrame:
-    """Run the job on the releases unpacked in the subfolders of ``root``, with files of any size."""
+    """Run the job on the releases unpacked in the subfolders of ``root``, files of any size."""
     releases = ParsedReleases.from_blocks(folder_blocks(spark, root, layout), layout)
     return _publish(releases, output, single_file).withColumnRenamed("release", "release_name")
 

@@ -91,7 +91,7 @@ def export_legacy_csv(
 
 
 def _named_cells(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The cells that reach the output under names common to all roles, each with ``<name>_type``."""
+    """The cells that reach the output, named alike in all roles, each with ``<name>_type``."""
     cells = {}
     for name, sources in _SOURCES.items():
         positions = (

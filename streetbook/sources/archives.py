@@ -10,16 +10,18 @@ from pyspark.sql.types import StructType
 
 from streetbook.functions.records import BLOCK_SIZE
 from streetbook.sources import zip_members
+from streetbook.sources.files import path_below
+from streetbook.sources.filesystem import StoragePath
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(zip_members)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.zip`` files below ``folder``: ``archive_path``, ``fetched_at``, ``archive_bytes``."""
+    """The ``*.zip`` files below ``folder`` as downloads, named by their path within it."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.zip")
     return reader.load(folder, recursiveFileLookup=True).select(
-        F.col("path").alias("archive_path"),
+        path_below(F.col("_metadata.file_path"), StoragePath(spark, folder)).alias("archive_path"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("archive_bytes"),
     )

@@ -105,7 +105,9 @@ def add_header_only_files(
         _csv_writer(names, replace(dialect, header=False), folders.columns).mode("append").csv(path)
 
 
-def _csv_writer(rows: DataFrame, dialect: OutputDialect, folder_by: Sequence[str]) -> DataFrameWriter:
+def _csv_writer(
+    rows: DataFrame, dialect: OutputDialect, folder_by: Sequence[str]
+) -> DataFrameWriter:
     return rows.write.partitionBy(*folder_by).options(
         partitionOverwriteMode="static",
         sep=dialect.separator,

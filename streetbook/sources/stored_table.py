@@ -71,7 +71,9 @@ class StoredTable:
             .agg(F.max(F.struct(*version)).alias("stored_version"))
         )
         is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
-        newer = materialize(lookup(updates, newest, self.key).where(is_newer).drop("stored_version"))
+        newer = materialize(
+            lookup(updates, newest, self.key).where(is_newer).drop("stored_version")
+        )
         if not newer.isEmpty():
             touched = self._in_partitions_of(stored, newer)
             kept = lookup(touched, newer.select(self.key).distinct(), self.key, "left_anti")
@@ -114,7 +116,9 @@ class StoredTable:
         staged.remove()
 
     def _publish(self, staged_name: str) -> None:
-        rows = cluster_for_writing(self._load(f"{self.path}/{staged_name}"), [self.partition_column])
+        rows = cluster_for_writing(
+            self._load(f"{self.path}/{staged_name}"), [self.partition_column]
+        )
         writer = rows.write.options(partitionOverwriteMode="dynamic")
         writer.parquet(self._data, "overwrite", self.partition_column)
         self._note.write_note("")

@@ -67,7 +67,9 @@ def expand_batches(
 def _to_batch(source: pa.RecordBatch, parents: list[int], members: list[Member]) -> pa.RecordBatch:
     carried = source.drop_columns("content").take(parents)
     added = [pa.array(values, field.type) for field, values in zip(MEMBER_FIELDS, zip(*members))]
-    return pa.record_batch([*carried.columns, *added], [*carried.schema.names, *MEMBER_FIELDS.names])
+    return pa.record_batch(
+        [*carried.columns, *added], [*carried.schema.names, *MEMBER_FIELDS.names]
+    )
 
 
 def _members(

@@ -23,7 +23,9 @@ def sql_statements() -> dict[str, str]:
     }
 
     def with_sources(name: str) -> list[str]:
-        sources = [word for word in re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]) if word in texts]
+        sources = [
+            word for word in re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]) if word in texts
+        ]
         return [needed for source in sources for needed in with_sources(source)] + [name]
 
     def complete(name: str) -> str:

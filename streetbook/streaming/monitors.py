@@ -83,13 +83,18 @@ def keep_totals(totals: DataFrame, by: Sequence[str], output: str) -> DataFrame:
     Each batch appends only the groups that it changed to ``output/totals``.
     """
     table = f"{output}/totals"
-    run_available(totals, lambda rows, batch_id: write_batch(rows, table, batch_id), output, "update")
+    run_available(
+        totals, lambda rows, batch_id: write_batch(rows, table, batch_id), output, "update"
+    )
     updates = read_batches(totals.sparkSession, table, totals.schema.toDDL())
     return top_rows(updates, by, [F.desc("batch_id")], 1).select(*totals.columns)
 
 
 def stream_change_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count the stream of street changes: daily inserts, updates, deletes and late arrivals."""
     changes = stream_table(spark, data_dir, "street_changes", files_per_batch)
@@ -98,10 +103,15 @@ def stream_change_counts(
 
 
 def stream_unknown_code_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track the hourly share of unknown codes in incoming addresses, a sign of a stale table."""
     requests = stream_table(spark, data_dir, "address_requests", files_per_batch)
-    codes = known_codes(read_table(spark, data_dir, "streets"), read_table(spark, data_dir, "localities"))
+    codes = known_codes(
+        read_table(spark, data_dir, "streets"), read_table(spark, data_dir, "localities")
+    )
     folder = output_folder(spark, output, "stream_unknown_code_counts")
     return keep_totals(hourly_code_counts(requests, codes), ["hour_start"], folder)

@@ -19,7 +19,8 @@ STATES = ["SP", "SP", "SP", "sp", "SP ", "RJ", "\n", None]
 TOWNS = ["São Teste", "SAO  TESTE", "Vila\nAlta", "", None]
 QUARTERS = ["Centro", "centro", 'Jardim "Velho"; 2', "\n", None]
 NAMES = ["das Flores", "das Flôres", "das Floresta", "da Flores", "Doutor Um", "\xa0", "0", None]
-NOTES = [None] * 4 + ["- até 10", "- de 5 a 20 - lado par", "- LADO ÍMPAR", "- de 9 a 2", "a\rb", ""]
+STRETCHES = ["- até 10", "- de 5 a 20 - lado par", "- LADO ÍMPAR", "- de 9 a 2"]
+NOTES = [None] * 4 + [*STRETCHES, "a\rb", ""]
 
 STREET = {
     "log_nu": [*map(str, range(1, 60)), "01", "\n", None],
@@ -40,7 +41,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     chance = random.Random(seed)
 
     def rows(n: int, choices: Mapping[str, Sequence[Any]], id_column: str | None = None) -> list:
-        drawn = [{name: chance.choice(values) for name, values in choices.items()} for _ in range(n)]
+        drawn = [
+            {name: chance.choice(values) for name, values in choices.items()} for _ in range(n)
+        ]
         if id_column:
             drawn = [row | {id_column: number} for number, row in enumerate(drawn)]
         return drawn + chance.choices(drawn, k=n // 5)
@@ -55,7 +58,16 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     }
     requests = {
         "requested_at": times,
-        "typed_cep": [*CODES, None, "", "01000-002", "1000061", "01.001-500", "2000007", "99999999"],
+        "typed_cep": [
+            *CODES,
+            None,
+            "",
+            "01000-002",
+            "1000061",
+            "01.001-500",
+            "2000007",
+            "99999999",
+        ],
         "typed_street": ["Rua das Flores", "rua das florez", "R. das Flores", "PRACA", "🏠", None],
         "house_no": [1.0, 6.0, 10.0, 11.0, 20.0, 21.0, 0.0, 2.5, float("nan"), float("inf"), None],
         "typed_neighbourhood": QUARTERS,

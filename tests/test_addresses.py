@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from streetbook.plans.addresses.by_code import address_agreement
 from streetbook.plans.addresses.lines import parse_address_lines, split_lines
 from streetbook.plans.addresses.requests import folded_postal_rows, normalized_requests
-from streetbook.plans.postal.table import postal_rows
 from streetbook.sources.tables import read_release, read_table
 from streetbook.sql import sql_statements
 from tests.support import assert_same_rows, bag, frame, run_sql, table_rows
@@ -62,7 +61,7 @@ def test_fields_joined_into_a_line_are_recovered(spark, data_root):
     code = F.lpad(F.col("cep").cast("string"), 8, "0")
     line = F.concat_ws(" ", "street", "house_number", "neighbourhood", "locality", "uf", code)
 
-    names = folded_postal_rows(postal_rows(*read_release(spark, data)))
+    names = folded_postal_rows(*read_release(spark, data))
     parts = split_lines(truth.withColumn("typed_line", line), names).select(*truth.columns)
     expected = bag(truth)
     assert (bag(parts) & expected).total() >= 0.95 * expected.total()
@@ -76,5 +75,6 @@ def test_every_typed_line_gets_one_row(spark, odd_data):
 
 def test_crowded_codes_are_verified_like_any_other(spark, odd_data, many_partitions):
     requests = read_table(spark, odd_data, "address_requests")
-    flags = address_agreement(requests, postal_rows(*read_release(spark, odd_data)), direct_limit=8)
+    folded = folded_postal_rows(*read_release(spark, odd_data))
+    flags = address_agreement(requests, folded, direct_limit=8)
     assert_same_rows(flags, run_sql(sql_statements()["verify_addresses"], odd_data))

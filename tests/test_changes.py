@@ -65,8 +65,12 @@ def test_a_version_holds_from_its_change_until_just_before_the_next(spark, tmp_p
     code = 1001000
     streets = [{"log_nu": "a", "cep": str(code), "log_no": name} for name in ("old", None)]
     changes = [change(1, 2, "a", 5), change(2, 1, "b", code), change(3, 3, "b", None, "DEL")]
-    requests = [{"request_id": n, "requested_at": hour(n), "typed_cep": str(code)} for n in range(4)]
-    data = write_tables(tmp_path, streets=streets, street_changes=changes, address_requests=requests)
+    requests = [
+        {"request_id": n, "requested_at": hour(n), "typed_cep": str(code)} for n in range(4)
+    ]
+    data = write_tables(
+        tmp_path, streets=streets, street_changes=changes, address_requests=requests
+    )
     assert_same_rows(
         history.addresses_as_of(spark, data).drop("cep"),
         [(0, 1, "a", "old"), (1, 2, "a", "old"), (2, 1, "b", "v2"), (3, 0, None, None)],

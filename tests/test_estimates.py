@@ -49,7 +49,9 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, data):
         sizes, n = sizes_of[row.uf], len(sizes_of[row.uf])
         assert (row.n_neighbourhoods, row.max_size) == (n, sizes[-1])
         for q, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            assert estimate in [s for at, s in enumerate(sizes, 1) if abs(at - q * n) <= 0.01 * n + 1]
+            assert estimate in [
+                s for at, s in enumerate(sizes, 1) if abs(at - q * n) <= 0.01 * n + 1
+            ]
 
 
 def test_frequent_codes_are_all_found_and_counted(spark, data):

@@ -28,7 +28,9 @@ def test_street_types_beat_the_commonest_type(spark, data_root, tmp_path):
     report = spark.read.parquet(f"{tmp_path}/accuracy").first()
     assert tuple(report) == pytest.approx((len(held_out), accuracy, baseline))
 
-    new_street = frame(spark, "streets", [{"log_nu": "1", "log_no": "Nova", "log_no_abrev": "Av N"}])
+    new_street = frame(
+        spark, "streets", [{"log_nu": "1", "log_no": "Nova", "log_no_abrev": "Av N"}]
+    )
     saved = PipelineModel.load(f"{tmp_path}/model")
     assert saved.transform(street_clues(new_street)).first().predicted_type == "avenida"
 

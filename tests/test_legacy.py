@@ -104,8 +104,9 @@ def test_files_are_written_byte_for_byte(spark, tmp_path, many_partitions):
         for name, lines in outcomes.items()
         if isinstance(lines, list)
     }
+    report = spark.read.parquet(f"{tmp_path}/report")
     assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/report").where("status != 'ok'").select("release", "status"),
+        report.where("status != 'ok'").select("release", "status"),
         [(name, status) for name, status in outcomes.items() if isinstance(status, str)],
     )
 
@@ -155,7 +156,9 @@ def test_cells_read_as_they_do_in_pandas(spark, data_root):
     blocks = text_blocks(frame(spark, schema, files), Layout().input_dialect, size=2000)
     rows = materialize(legacy_rows(blocks, Layout()))
     typed = lookup(rows.dropna(subset="chunk"), guess_types(rows, Layout()), CHUNK)
-    cells = typed.select("*", F.posexplode(F.array(*Layout().field_names)).alias("position", "cell"))
+    cells = typed.select(
+        "*", F.posexplode(F.array(*Layout().field_names)).alias("position", "cell")
+    )
     both_ways = cells.withColumn("filled", F.explode(F.lit([False, True])))
     text = shown(F.col("cell"), F.get("types", "position"), F.col("filled"))
     assert_same_rows(both_ways.select("release", "filled", "position", text), expected)

@@ -22,10 +22,14 @@ INF, NAN = float("inf"), float("nan")
 
 
 def test_filling_and_blanking_respect_types(spark):
-    rows = frame(spark, "n bigint, x double, s string", [(None, NAN, None), (0, INF, "0"), (1, -INF, "")])
+    rows = frame(
+        spark, "n bigint, x double, s string", [(None, NAN, None), (0, INF, "0"), (1, -INF, "")]
+    )
     filled = columns.fill_missing(rows)
     assert_same_rows(filled, [(0, 0.0, "0"), (0, INF, "0"), (1, -INF, "")])
-    assert_same_rows(columns.infinity_to_null(filled), [(0, 0.0, "0"), (0, None, "0"), (1, -INF, "")])
+    assert_same_rows(
+        columns.infinity_to_null(filled), [(0, 0.0, "0"), (0, None, "0"), (1, -INF, "")]
+    )
     assert_same_rows(
         columns.sentinel_to_null(filled), [(None, None, "0"), (None, INF, "0"), (1, -INF, "")]
     )
@@ -39,7 +43,10 @@ def test_text_conversions_keep_nulls(spark):
 
 
 def test_union_projection_and_empty_rows(spark):
-    parts = [frame(spark, "a int, b int", [(1, 2), (None, None)]), frame(spark, "c int, a int", [(3, 4)])]
+    parts = [
+        frame(spark, "a int, b int", [(1, 2), (None, None)]),
+        frame(spark, "c int, a int", [(3, 4)]),
+    ]
     rows = relational.drop_empty_rows(relational.union_parts(parts))
     renamed = relational.project_rename(rows, {"c": "a", "a": "c"})
     assert renamed.columns == ["a", "c"]
@@ -87,7 +94,9 @@ def test_covering_values_equal_a_range_join(spark, direct_limit):
     intervals += [(0, NO_LOWER_BOUND, 7, 50), (1, NO_LOWER_BOUND, NO_UPPER_BOUND, 50)] * 2
     expected = []
     for n, g, at in points:
-        values = {v for h, start, end, v in intervals if g is not None and h == g and start <= at < end}
+        values = {
+            v for h, start, end, v in intervals if g is not None and h == g and start <= at < end
+        }
         expected.append((n, g, at, len(values), min(values, default=None)))
 
     actual = with_covering_values(

@@ -109,7 +109,9 @@ def test_selecting_routing_and_choosing_files(spark):
     selected = files.select_files(listing, r".*\.TXT", required=True)
     routed = files.route_files(selected, ROLES).drop("folder")
     assert_same_rows(routed, [(paths[0], "BAIRRO"), (paths[1], "LOCALIDADE")])
-    assert_same_rows(files.first_file(selected, ["folder"]).drop("folder"), [(paths[0],), (paths[2],)])
+    assert_same_rows(
+        files.first_file(selected, ["folder"]).drop("folder"), [(paths[0],), (paths[2],)]
+    )
     with pytest.raises(FileNotFoundError):
         files.select_files(listing, r".*\.txt", required=True)
 

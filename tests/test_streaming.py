@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, land_file, run_sql, table_rows
 
 
 def run_in_instalments(spark, job: str, source: Path | str, table: str, folder: Path):
-    """Deliver ``table`` shuffled, in overlapping files and two runs, of which the first is cut off."""
+    """Deliver ``table`` shuffled, in overlapping files and two runs, the first one cut off."""
     data, output = folder / "data", folder / "output"
     shutil.copytree(source, data, ignore=shutil.ignore_patterns(f"{table}.*"))
     data.chmod(0o700)
@@ -37,7 +37,10 @@ def run_in_instalments(spark, job: str, source: Path | str, table: str, folder:
 
 @pytest.mark.parametrize(
     ("job", "table"),
-    [("stream_change_counts", "street_changes"), ("stream_unknown_code_counts", "address_requests")],
+    [
+        ("stream_change_counts", "street_changes"),
+        ("stream_unknown_code_counts", "address_requests"),
+    ],
 )
 def test_counts(spark, odd_data, tmp_path, job, table):
     result = run_in_instalments(spark, job, odd_data, table, tmp_path)
@@ -46,7 +49,9 @@ def test_counts(spark, odd_data, tmp_path, job, table):
 
 def test_upserts_and_their_quarantine(spark, odd_data, tmp_path):
     sql = sql_statements()
-    result = run_in_instalments(spark, "stream_postal_upserts", odd_data, "street_changes", tmp_path)
+    result = run_in_instalments(
+        spark, "stream_postal_upserts", odd_data, "street_changes", tmp_path
+    )
     assert_same_rows(result, run_sql(sql["stream_postal_upserts"], odd_data))
     assert_same_rows(
         quarantine_table(spark, f"{tmp_path}/output").read().drop("reason"),
@@ -56,7 +61,9 @@ def test_upserts_and_their_quarantine(spark, odd_data, tmp_path):
 
 def test_each_archive_is_ingested_once(spark, data_root, tmp_path):
     source = data_root / "sf0.01"
-    ledger = run_in_instalments(spark, "stream_release_ingest", source, "release_archives", tmp_path)
+    ledger = run_in_instalments(
+        spark, "stream_release_ingest", source, "release_archives", tmp_path
+    )
 
     entries, stored = [], []
     for archive in table_rows(source, "release_archives"):
