@@ -11,28 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# So little that it does no harm if one task should get all of it.
-_SMALL_BYTES = 32 << 20
+# From this size on, adaptive execution makes enough tasks by itself.
+_LARGE_BYTES = 32 << 20
+_BYTES_WORTH_A_TASK = 64 << 10
 
 
 def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hash-partition ``rows``, over all cores even if they are few."""
-    if _is_small(rows):
-        return rows.repartition(_cores(rows), *columns)
+    """Hash-partition ``rows``, over several tasks even if they are few."""
+    if n_tasks := _tasks_if_small(rows):
+        return rows.repartition(n_tasks, *columns)
     return rows.repartition(*columns)
 
 
 def cluster_for_writing(rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
     """Arrange ``rows`` so that a folder gets few files, yet a large one has many writers."""
-    if _is_small(rows):
-        return rows.repartition(_cores(rows), *folder_by)
+    if n_tasks := _tasks_if_small(rows):
+        return rows.repartitionByRange(n_tasks, *folder_by, F.xxhash64(*rows.columns))
     return rows.hint("rebalance", *map(F.col, folder_by))
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < _SMALL_BYTES
+def _tasks_if_small(rows: DataFrame) -> int | None:
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(cores, 2 + size // _BYTES_WORTH_A_TASK) if size < _LARGE_BYTES else None

@@ -9,7 +9,7 @@ from streetbook.operators.relational import lookup
 from streetbook.plans.postal.cleaning import typed_streets
 from streetbook.plans.postal.table import POSTAL_SCHEMA, postal_rows
 from streetbook.sources.filesystem import StoragePath
-from streetbook.sources.scratch import materialize, output_folder, write_table
+from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
 from streetbook.sources.stored_table import DEFAULT_BUCKETS, StoredTable
 from streetbook.sources.tables import read_release, read_table
 
@@ -69,14 +69,15 @@ def refresh_stored_table(table: StoredTable, rows: DataFrame, changes_path: str)
     so applying it twice does no harm. It is written before the table is touched, and a run that
     finds nothing to do leaves it alone: a stop at any point cannot cost consumers their changes.
     """
-    rows = materialize(rows)
-    counts = count_in_both(table.read(), rows)
-    changes = materialize(counts.where(F.col("n_before") != F.col("n_after")))
-    if not changes.isEmpty():
-        write_table(changes, changes_path)
-        table.rebuild(rows.withColumn("live", F.lit(True)), changes)
-    elif not StoragePath(table.spark, changes_path).exists():
-        write_table(changes, changes_path)
+    with temporary_tables(table.spark):
+        rows = materialize(rows)
+        counts = count_in_both(table.read(), rows)
+        changes = materialize(counts.where(F.col("n_before") != F.col("n_after")))
+        if not changes.isEmpty():
+            write_table(changes, changes_path)
+            table.rebuild(rows.withColumn("live", F.lit(True)), changes)
+        elif not StoragePath(table.spark, changes_path).exists():
+            write_table(changes, changes_path)
     return table.spark.read.schema(changes.schema).parquet(changes_path)
 
 

@@ -17,7 +17,7 @@ from streetbook.sources.tables import read_table
 
 # The model has one weight per type and clue, so these bound its size however dirty the data is.
 MAX_TYPES = 256
-MAX_CLUES = 1024
+MAX_CLUES = 512
 MIN_STREETS_PER_CLUE = 5
 
 
@@ -29,16 +29,17 @@ def street_clues(streets: DataFrame) -> DataFrame:
         .groupBy("log_nu")
         .agg(F.min(fold("tlo_tx")).alias("known_type"), evidence.alias("row"))
     )
+    texts = {"short": "log_no_abrev", "name": "log_no", "complement": "log_complemento"}
+    # Any number is the same clue.
+    words = {
+        tag: F.split(F.regexp_replace(fold(f"row.{column}"), "[0-9]+", "9"), " ")
+        for tag, column in texts.items()
+    }
     # A short name tends to begin with the abbreviated type, unless the flag says it is not used.
     bare = F.when(F.col("row.log_sta_tlo") == "N", "bare")
-    clues = {
-        "short": F.concat_ws(":", _first_word("row.log_no_abrev"), bare),
-        "name": _first_word("row.log_no"),
-        "complement": _first_word("row.log_complemento"),
-        "numbered": F.col("row.log_no").rlike("[0-9]").cast("string"),
-    }
-    tagged = (F.concat_ws("=", F.lit(name), clue) for name, clue in clues.items())
-    return per_id.select("log_nu", "known_type", F.array(F.lit("street"), *tagged).alias("clues"))
+    opening = F.concat_ws("=", F.lit("opening"), F.get("short", 0), bare)
+    clues = F.concat(F.array(F.lit("street"), opening), *map(_tagged_words, texts))
+    return per_id.withColumns(words).select("log_nu", "known_type", clues.alias("clues"))
 
 
 def train_type_model(examples: DataFrame) -> PipelineModel | None:
@@ -99,5 +100,5 @@ def predict_street_type(
     return predicted_types(read_table(spark, data_dir, "streets"), folder, seed)
 
 
-def _first_word(text: str) -> Column:
-    return F.substring_index(fold(text), " ", 1)
+def _tagged_words(tag: str) -> Column:
+    return F.coalesce(F.transform(tag, lambda word: F.concat(F.lit(f"{tag}="), word)), F.array())

@@ -14,7 +14,7 @@ from streetbook.plans.postal.table import POSTAL_COLUMNS, POSTAL_SCHEMA
 from streetbook.plans.releases.contents import OK
 from streetbook.plans.releases.ingest import ParsedReleases
 from streetbook.sources.archives import expand_archives
-from streetbook.sources.scratch import materialize, output_folder, write_table
+from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
 from streetbook.sources.stored_table import StoredTable
 from streetbook.sources.tables import read_table
 
@@ -70,22 +70,15 @@ def publish_feeds(archives: DataFrame, output: str, layout: Layout = Layout()) -
     A feed keeps what it has if ``archives`` holds nothing good for it, or nothing newer.
     ``output/failed_feeds`` lists the feeds whose newest download failed, and why.
     """
-    releases = ParsedReleases.from_archives(archives, layout, carry=["feed_id", "fetched_at"])
-    inventory = materialize(releases.inventory)
-    failed = write_table(_newest(inventory).where(F.col("status") != OK), f"{output}/failed_feeds")
-    if n_failed := failed.count():
-        logger.warning("the newest download of %d feed(s) failed; see %s", n_failed, output)
-
-    current = _newest(inventory.where(F.col("status") == OK))
-    versions = current.select("release", "feed_id", "fetched_at")
-    rows = releases.postal_rows(current).withColumn("live", F.lit(True))
-    rows = lookup(rows, versions, "release")
-    # The row that is not live records the version even of a snapshot without any street.
-    snapshots = union_parts([rows, versions.withColumn("live", F.lit(False))])
-    snapshots = snapshots.withColumnRenamed("release", "archive_path")
-
     table = feed_table(archives.sparkSession, output)
-    table.upsert(snapshots, version=["fetched_at", "archive_path"])
+    with temporary_tables(archives.sparkSession):
+        releases = ParsedReleases.from_archives(archives, layout, carry=["feed_id", "fetched_at"])
+        inventory = materialize(releases.inventory)
+        failed = _newest(inventory).where(F.col("status") != OK)
+        if n_failed := write_table(failed, f"{output}/failed_feeds").count():
+            logger.warning("the newest download of %d feed(s) failed; see %s", n_failed, output)
+        current = materialize(_newest(inventory.where(F.col("status") == OK)))
+        table.upsert(materialize(_snapshots(releases, current)), ["fetched_at", "archive_path"])
     return table.read().select("feed_id", "archive_path", *POSTAL_COLUMNS)
 
 
@@ -118,6 +111,14 @@ def publish_latest_releases(
     return publish_feeds(read_table(spark, data_dir, "release_archives"), folder, layout)
 
 
+def _snapshots(releases: ParsedReleases, current: DataFrame) -> DataFrame:
+    versions = current.select("release", "feed_id", "fetched_at")
+    rows = releases.postal_rows(current).withColumn("live", F.lit(True))
+    # The row that is not live records the version even of a snapshot without any street.
+    parts = [lookup(rows, versions, "release"), versions.withColumn("live", F.lit(False))]
+    return union_parts(parts).withColumnRenamed("release", "archive_path")
+
+
 def _newest(inventory: DataFrame) -> DataFrame:
     newest_first = [F.desc("fetched_at"), F.desc("release")]
     return top_rows(inventory, ["feed_id"], newest_first, 1).drop("rank")

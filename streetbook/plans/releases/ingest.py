@@ -31,7 +31,7 @@ from streetbook.plans.releases.contents import (
     write_report,
 )
 from streetbook.sources.delimited import add_header_only_files, field_columns, split_into_fields
-from streetbook.sources.scratch import materialize, output_folder
+from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
 from streetbook.sources.tables import read_table
 
 
@@ -83,10 +83,13 @@ def ingest_archives(
 ) -> DataFrame:
     """Run the job on downloads (``archive_path``, ``archive_bytes``) and return their postal rows.
 
-    Each good release gets a folder of CSV files below ``output/postal``, and ``output/report``
-    says for every release what, if anything, stopped it. A run replaces both.
+    Each good release gets a folder of CSV files below ``output/postal``. ``output/postal_rows`` has
+    the same rows as one Parquet table, which unlike CSV tells null from empty text.
+    ``output/report`` says for every release what, if anything, stopped it. A run replaces all
+    three, and leaves nothing unpacked behind.
     """
-    rows = _publish(ParsedReleases.from_archives(archives, layout), output, single_file)
+    with temporary_tables(archives.sparkSession):
+        rows = _publish(ParsedReleases.from_archives(archives, layout), output, single_file)
     return rows.withColumnRenamed("release", "archive_path")
 
 
@@ -94,8 +97,7 @@ def ingest_files(
     files: DataFrame, output: str, layout: Layout = Layout(), single_file: bool = False
 ) -> DataFrame:
     """As :func:`ingest_archives`, on a table of unpacked files (``file_path``, ``file_bytes``)."""
-    releases = ParsedReleases.from_blocks(file_blocks(split_release(files), layout), layout)
-    return _publish(releases, output, single_file).withColumnRenamed("release", "release_name")
+    return _ingest_unpacked(file_blocks(split_release(files), layout), output, layout, single_file)
 
 
 def ingest_folders(
@@ -106,8 +108,7 @@ def ingest_folders(
     single_file: bool = False,
 ) -> DataFrame:
     """Run the job on the releases unpacked in the subfolders of ``root``, files of any size."""
-    releases = ParsedReleases.from_blocks(folder_blocks(spark, root, layout), layout)
-    return _publish(releases, output, single_file).withColumnRenamed("release", "release_name")
+    return _ingest_unpacked(folder_blocks(spark, root, layout), output, layout, single_file)
 
 
 def validate_releases(spark: SparkSession, data_dir: str, layout: Layout = Layout()) -> DataFrame:
@@ -165,10 +166,17 @@ def _entries(records: DataFrame, layout: Layout) -> DataFrame:
     return checked.drop("kept", "code", *layout.field_names).distinct()
 
 
+def _ingest_unpacked(
+    blocks: DataFrame, output: str, layout: Layout, single_file: bool
+) -> DataFrame:
+    with temporary_tables(blocks.sparkSession):
+        rows = _publish(ParsedReleases.from_blocks(blocks, layout), output, single_file)
+    return rows.withColumnRenamed("release", "release_name")
+
+
 def _publish(releases: ParsedReleases, output: str, single_file: bool) -> DataFrame:
     report = write_report(releases.inventory, f"{output}/report")
-    # CSV cannot tell null from empty text, so the caller gets the rows that the files were made of.
-    rows = materialize(releases.postal_rows(report))
+    rows = write_table(releases.postal_rows(report), f"{output}/postal_rows")
     dialect = releases.layout.output_dialect
     write_postal_csv(rows, f"{output}/postal", dialect, single_file, folder_by=["release"])
     good = report.where(F.col("status") == OK).select("release")

@@ -35,7 +35,7 @@ from streetbook.plans.releases.legacy_types import (
     parse_float,
     shown,
 )
-from streetbook.sources.scratch import materialize, output_folder
+from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
 from streetbook.sources.tables import read_table
 
 # The values that reach the output, and the field that each role has them in.
@@ -54,31 +54,19 @@ _KEYS = ("locality_key", "neighbourhood_key")
 def write_legacy_files(archives: DataFrame, output: str, layout: Layout = Layout()) -> DataFrame:
     """Write one legacy CSV per download below ``output/legacy``, and return the lines written.
 
-    ``output/report`` says why a release has no file. Besides the usual reasons there is
-    ``unsupported``, for input whose legacy bytes cannot be vouched for: broken quoting, NUL
-    characters, and columns of booleans or of integers beyond 64 bits.
+    ``output/lines`` holds them as a table, and ``output/report`` says why a release has no file.
+    Besides the usual reasons there is ``unsupported``, for input whose legacy bytes cannot be
+    vouched for: broken quoting, NUL characters, and columns of booleans or of oversized integers.
 
     All releases are parsed, typed and joined together. Only numbering and writing the lines handle
     a release in one task, as one ordered file demands.
     """
-    blocks = materialize(legacy_blocks(archives, layout))
-    inventory = materialize(archive_inventory(blocks, layout))
-    rows = materialize(legacy_rows(chosen_entries(blocks, inventory), layout))
-    typed = lookup(rows.dropna(subset="chunk"), guess_types(rows, layout), CHUNK)
-    values = materialize(_values(_named_cells(typed, layout)))
-
-    facts = materialize(_release_facts(values))
-    outcomes = inventory.join(facts, "release", "left")
-    outcomes = outcomes.withColumn("status", F.coalesce("failure", "status"))
-    report = write_report(outcomes.select(*inventory.columns), f"{output}/report")
-
-    good = lookup(values, facts.where(F.col("failure").isNull()), "release", "inner")
-    dialect = layout.output_dialect
-    lines = materialize(_lines(_joined(good), report.where(F.col("status") == OK), dialect))
+    with temporary_tables(archives.sparkSession):
+        lines = write_table(_legacy_lines(archives, layout, f"{output}/report"), f"{output}/lines")
     in_order = spread_by(lines, ["release"]).sortWithinPartitions("release", "line_no")
     writer = in_order.drop("line_no").write.options(partitionOverwriteMode="static")
     writer = writer.mode("overwrite").partitionBy("release")
-    writer.text(f"{output}/legacy", lineSep=dialect.record_end)
+    writer.text(f"{output}/legacy", lineSep=layout.output_dialect.record_end)
     return lines.withColumnRenamed("release", "archive_path")
 
 
@@ -90,6 +78,22 @@ def export_legacy_csv(
     return write_legacy_files(read_table(spark, data_dir, "release_archives"), folder, layout)
 
 
+def _legacy_lines(archives: DataFrame, layout: Layout, report_path: str) -> DataFrame:
+    blocks = materialize(legacy_blocks(archives, layout))
+    inventory = materialize(archive_inventory(blocks, layout))
+    rows = materialize(legacy_rows(chosen_entries(blocks, inventory), layout))
+    typed = lookup(rows.dropna(subset="chunk"), guess_types(rows, layout), CHUNK)
+    values = materialize(_values(_named_cells(typed, layout)))
+
+    facts = materialize(_release_facts(values))
+    outcomes = inventory.join(facts, "release", "left")
+    outcomes = outcomes.withColumn("status", F.coalesce("failure", "status"))
+    report = write_report(outcomes.select(*inventory.columns), report_path)
+
+    good = lookup(values, facts.where(F.col("failure").isNull()), "release", "inner")
+    return _lines(_joined(good), report.where(F.col("status") == OK), layout.output_dialect)
+
+
 def _named_cells(rows: DataFrame, layout: Layout) -> DataFrame:
     """The cells that reach the output, named alike in all roles, each with ``<name>_type``."""
     cells = {}

@@ -9,6 +9,9 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +20,8 @@ from streetbook.sources.filesystem import OwnFolder
 
 logger = logging.getLogger(__name__)
 
-_intermediates_by_application: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,12 +52,34 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts until the application ends."""
-    spark = rows.sparkSession
+    """Compute ``rows`` once into a table, and return it as stored.
+
+    It lasts until the enclosing :func:`temporary_tables` block ends, or else the application.
+    """
+    folder = _temporary_folder.get() or _application_folder(rows.sparkSession)
+    return write_table(rows, f"{folder}/{uuid4().hex}", *partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block when it ends. Write results before that."""
+    folder = _new_working_folder(spark)
+    outer = _temporary_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
-    if application not in _intermediates_by_application:
-        folder = OwnFolder(spark, f"{shared_folder(spark)}/intermediates-{uuid4().hex}")
+    if application not in _application_folders:
+        folder = _new_working_folder(spark)
         folder.remove_at_exit()
-        _intermediates_by_application[application] = folder.path
-    path = f"{_intermediates_by_application[application]}/{uuid4().hex}"
-    return write_table(rows, path, *partition_by)
+        _application_folders[application] = folder.path
+    return _application_folders[application]
+
+
+def _new_working_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/intermediates-{uuid4().hex}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streetbook.operators.partitioning import cluster_for_writing
 from streetbook.operators.relational import lookup
 from streetbook.sources.filesystem import OwnFolder, StoragePath
-from streetbook.sources.scratch import materialize, write_table
+from streetbook.sources.scratch import materialize, temporary_tables, write_table
 
 DEFAULT_BUCKETS = 16
 
@@ -60,24 +60,11 @@ class StoredTable:
         The rows that ``updates`` has for one key share their ``version`` columns; a key is deleted
         by a row that is not live. Applying updates twice, or in another order, changes nothing.
         """
-        if not self.exists():
+        if self.exists():
+            with temporary_tables(self.spark):
+                self._merge(materialize(self._with_bucket(updates)), version)
+        else:
             self.create(updates)
-            return
-        updates = materialize(self._with_bucket(updates))
-        stored = self._in_partitions_of(self._stored(), updates)
-        newest = (
-            stored.where(F.col(version[0]).isNotNull())
-            .groupBy(self.key)
-            .agg(F.max(F.struct(*version)).alias("stored_version"))
-        )
-        is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
-        newer = materialize(
-            lookup(updates, newest, self.key).where(is_newer).drop("stored_version")
-        )
-        if not newer.isEmpty():
-            touched = self._in_partitions_of(stored, newer)
-            kept = lookup(touched, newer.select(self.key).distinct(), self.key, "left_anti")
-            self._replace_partitions(kept.unionByName(newer))
 
     def rebuild(self, rows: DataFrame, changed_keys: DataFrame) -> None:
         """Make the table equal ``rows``, given that only the rows of ``changed_keys`` differ."""
@@ -107,6 +94,22 @@ class StoredTable:
                 raise ValueError(f"{self.path} is split by {column}, not {self.partition_column}")
         return stored
 
+    def _merge(self, updates: DataFrame, version: Sequence[str]) -> None:
+        stored = self._in_partitions_of(self._stored(), updates)
+        newest = (
+            stored.where(F.col(version[0]).isNotNull())
+            .groupBy(self.key)
+            .agg(F.max(F.struct(*version)).alias("stored_version"))
+        )
+        is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
+        newer = materialize(
+            lookup(updates, newest, self.key).where(is_newer).drop("stored_version")
+        )
+        if not newer.isEmpty():
+            touched = self._in_partitions_of(stored, newer)
+            kept = lookup(touched, newer.select(self.key).distinct(), self.key, "left_anti")
+            self._replace_partitions(kept.unionByName(newer))
+
     def _replace_partitions(self, rows: DataFrame) -> None:
         name = f"staged-{uuid4().hex}"
         staged = OwnFolder(self.spark, f"{self.path}/{name}")

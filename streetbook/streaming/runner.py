@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from streetbook.sources.filesystem import StoragePath
-from streetbook.sources.scratch import write_table
+from streetbook.sources.scratch import temporary_tables, write_table
 
 
 def run_available(
@@ -22,9 +22,14 @@ def run_available(
     new. A batch that was cut short comes again under the same id, and ``handle_batch`` must give
     the same result for it.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(stream.sparkSession):
+            handle_batch(batch, batch_id)
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle_batch)
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -92,8 +92,8 @@ def test_sorted_rows_cut_a_hot_group_into_slices(spark, as_if_large):
     assert largest_share_of_a_task(rows.where("next > id")) < 0.2
 
 
-@pytest.mark.parametrize(("n_rows", "is_split"), [(60_000, False), (6_000_000, True)])
-def test_only_large_folders_have_many_writers(spark, as_if_large, tmp_path, n_rows, is_split):
+@pytest.mark.parametrize("n_rows", [60_000, 6_000_000])
+def test_a_large_folder_is_written_by_many_tasks(spark, as_if_large, tmp_path, n_rows):
     rows = with_hot_key(spark, n_rows).withColumn("key", F.col("key") % 7)
     cluster_for_writing(rows, ["key"]).write.partitionBy("key").parquet(f"{tmp_path}/table")
-    assert (len(list(tmp_path.glob("table/key=0/part-*"))) > 1) == is_split
+    assert len(list(tmp_path.glob("table/key=0/part-*"))) > 1

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streetbook.layout import NEIGHBOURHOOD_COLUMNS, NULL_TOKENS, ROLES, InputDialect
 from streetbook.sources import delimited, files, scratch
 from streetbook.sources.archives import expand_archives
-from streetbook.sources.filesystem import OwnFolder
+from streetbook.sources.filesystem import OwnFolder, StoragePath
 from streetbook.sources.stored_table import StoredTable
 from tests import release_model as model
 from tests.support import assert_same_rows, frame, zipped
@@ -166,6 +166,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_temporary_tables_go_when_their_block_ends(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.temporary_tables(spark):
+        [file] = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
+        assert StoragePath(spark, file).exists()
+    assert not StoragePath(spark, file).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_the_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work/"}, sparkContext=context)
