@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streetbook.functions.building import column_function
+
 POSTAL_CODE_DIGITS = 8
 MAX_POSTAL_CODE = 99_999_999
 MAX_MUNICIPALITY_CODE = 9_999_999
@@ -20,6 +22,7 @@ _OVERFLOW_ZEROS = "0" * 20
 _LAST_PLACE = 1 << 30
 
 
+@column_function
 def coerce_key(text: Column) -> Column:
     """The value of ``text`` if it is a whole number that fits 64 bits, otherwise null.
 
@@ -28,26 +31,31 @@ def coerce_key(text: Column) -> Column:
     return _read_integer(text, droppable_fraction=r"\.0*+\z")
 
 
+@column_function
 def coerce_code(text: Column) -> Column:
     """The value of ``text`` cut toward zero; null if it is not numeric or exceeds 64 bits."""
     return _read_integer(text, droppable_fraction=r"\.[0-9]*")
 
 
+@column_function
 def is_not_numeric(text: Column) -> Column:
     """True where there is text but it gives no code."""
     return text.isNotNull() & coerce_code(text).isNull()
 
 
+@column_function
 def postal_code(text: Column, strict: bool = False) -> Column:
     """A postal code as an integer. Text that gives none is null, or an error if ``strict``."""
     return _checked_code(text, "postal code") if strict else coerce_code(text)
 
 
+@column_function
 def municipality_code(text: Column, strict: bool = False) -> Column:
     """An IBGE code as an integer. Text that gives none is null, or an error if ``strict``."""
     return _checked_code(text, "municipality code") if strict else coerce_code(text)
 
 
+@column_function
 def postal_code_text(code: Column) -> Column:
     """An integer postal code padded to eight digits. Longer and negative codes stay whole."""
     digits = code.cast("string")

@@ -11,6 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streetbook.functions.building import column_function
 from streetbook.layout import InputDialect
 
 BLOCK_SIZE = 1 << 20
@@ -42,9 +43,10 @@ def split_fields(record: Column, dialect: InputDialect) -> Column:
     return F.when(record.contains(dialect.quote), with_quotes).otherwise(F.split(record, separator))
 
 
-def field_value(field: Column, dialect: InputDialect) -> Column:
-    """What one field of :func:`split_fields` holds: unquoted text, or null for a null token."""
-    quote = dialect.quote
+@column_function
+def field_value(fields: Column, position: int, dialect: InputDialect) -> Column:
+    """One of :func:`split_fields` without its quotes; null for a null token or a short record."""
+    field, quote = F.get(fields, position), dialect.quote
     missing = [*dialect.null_tokens, *(quote + token + quote for token in dialect.null_tokens)]
     is_quoted = field.startswith(quote) & field.endswith(quote) & (field != quote)
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit(quote * 2), F.lit(quote))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streetbook.functions.building import column_function
+
 _NUMBER = "[0-9]{1,9}"
 _SPAN = f"- (?:at[éÉ] {_NUMBER}|de {_NUMBER} a {_NUMBER}|de {_NUMBER} ao fim)"
 _SIDE = "- lado (?:par|[íÍ]mpar)"
 _STRETCH = rf"(?i)\A *(?:{_SPAN}(?: {_SIDE})?|{_SIDE}) *\z"
 
 
+@column_function
 def parse_stretch(complement: Column) -> Column:
     """A struct of ``first_no``, ``last_no`` and ``side``, or null if the text is no stretch.
 

@@ -9,6 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streetbook.functions.building import column_function
+
 # Unicode white space, and the separators U+001C to U+001F.
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
@@ -22,22 +24,26 @@ _FOLD_FROM = _ACCENTED + _CAPITALS + "".join(map(chr, range(0x300, 0x370)))
 _FOLD_TO = _UNACCENTED + _UNACCENTED + ascii_lowercase + "ik"
 
 
+@column_function
 def strip(text: Column) -> Column:
     """``text`` without outer white space of any kind. Spark's ``trim`` removes spaces only."""
     return F.regexp_extract(text, rf"(?s)\A[{_WHITE_SPACE}]*+(.*[^{_WHITE_SPACE}])", 1)
 
 
+@column_function
 def street_label(kind: Column, name: Column) -> Column:
     """A street's type and name as a one-line label (``Rua Um``). Missing parts are left out."""
     label = F.replace(strip(F.concat_ws(" ", kind, name)), F.lit("\n"), F.lit(" "))
     return F.nullif(label, F.lit(""))
 
 
+@column_function
 def blank_lone_line_feed(text: Column) -> Column:
     """Empty text for a cell that is exactly one line feed, the remains of a CRLF record end."""
     return F.when(text == "\n", "").otherwise(text)
 
 
+@column_function
 def one_line(text: Column) -> Column:
     """``text`` with a space for each line feed. A lone line feed becomes empty text."""
     return F.replace(blank_lone_line_feed(text), F.lit("\n"), F.lit(" "))
@@ -49,7 +55,8 @@ def decode_codes(code: Column, meanings: Mapping[str, str]) -> Column:
     return F.try_element_at(table, code)
 
 
-def fold(text: Column | str) -> Column:
+@column_function
+def fold(text: Column) -> Column:
     """The form in which names are compared: words of a-z and 0-9, separated by single spaces.
 
     Case, accents (precomposed or combining) and punctuation are dropped. Text without a word

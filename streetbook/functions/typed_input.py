@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streetbook.functions.building import column_function
+
 MAX_HOUSE_NUMBER = 999_999_999
 
 
+@column_function
 def typed_postal_code(text: Column) -> Column:
     """The code in ``01.001-000`` or ``1001000``: seven or eight digits, not all zero; else null."""
     digits = F.regexp_extract(F.regexp_replace(text, "[ .-]", ""), r"\A(?!0+\z)[0-9]{7,8}\z", 0)
     return digits.try_cast("bigint")
 
 
+@column_function
 def house_number(number: Column) -> Column:
     """``number`` as an integer if it is whole and from 1 to 999999999, otherwise null."""
     valid = number.between(1, MAX_HOUSE_NUMBER) & (number % 1 == 0)

@@ -74,6 +74,7 @@ class InputDialect:
     null_tokens: tuple[str, ...] = NULL_TOKENS
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "null_tokens", tuple(self.null_tokens))
         marks = (self.separator, self.record_end, self.quote)
         if any(len(mark) != 1 for mark in marks) or len(set(marks)) != len(marks):
             raise ValueError("separator, record_end and quote must be three different characters")

@@ -18,9 +18,9 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
     """One row per request, with an integer code and house number and folded names."""
     return requests.select(
         "request_id",
-        typed_postal_code(F.col("typed_cep")).alias("cep"),
+        typed_postal_code("typed_cep").alias("cep"),
         fold("typed_street").alias("street"),
-        house_number(F.col("house_no")).alias("house_number"),
+        house_number("house_no").alias("house_number"),
         fold("typed_neighbourhood").alias("neighbourhood"),
         fold("typed_locality").alias("locality"),
         fold("typed_uf").alias("uf"),
@@ -29,7 +29,7 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
 
 def requested_codes(requests: DataFrame) -> DataFrame:
     """``request_id`` and ``cep`` of :func:`normalized_requests`, without reading the names."""
-    code = typed_postal_code(F.col("typed_cep")).alias("cep")
+    code = typed_postal_code("typed_cep").alias("cep")
     return requests.select("request_id", code).distinct()
 
 
@@ -49,7 +49,7 @@ def folded_postal_rows(
         F.col("nome_bairro").alias("neighbourhood"),
         F.col("nome_localidade").alias("locality"),
         fold("uf").alias("uf"),
-        parse_stretch(F.col("complemento_logradouro")).alias("stretch"),
+        parse_stretch("complemento_logradouro").alias("stretch"),
     )
 
 

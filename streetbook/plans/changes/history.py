@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetbook.functions.numbers import postal_code
@@ -28,19 +28,22 @@ def street_versions(streets: DataFrame, changes: DataFrame) -> DataFrame:
     The rows of ``streets`` are the versions before any change. Besides the history columns there
     are ``ended_by``, the id of the next change, and ``next_cep``, the code that it sets.
     """
+    code = F.nullifzero(postal_code("cep"))
+    label = street_label("tlo_tx", "log_no").alias("logradouro")
     opens = F.col("change_kind") != DELETE
     steps = usable_changes(changes).select(
         "log_nu",
         "change_id",
         F.col("changed_at").alias("valid_from"),
         opens.alias("opens"),
-        *_code_and_label(F.when(opens, F.col("cep"))),
+        F.when(opens, code).alias("cep"),
+        label,
     )
     timeline = SortedRows(steps.distinct(), ["log_nu", "valid_from", "change_id"])
     first_change = F.min(F.struct(*(F.col(c).alias(new) for c, new in _FROM_NEXT_CHANGE.items())))
     firsts = timeline.rows.groupBy("log_nu").agg(first_change.alias("first"))
 
-    base = streets.dropna(subset="log_nu").select("log_nu", *_code_and_label(F.col("cep")))
+    base = streets.dropna(subset="log_nu").select("log_nu", code.alias("cep"), label)
     changed = timeline.add_next(_FROM_NEXT_CHANGE, within=["log_nu"]).rows.where("opens")
     unchanged = lookup(base.distinct(), firsts.select("log_nu", "first.*"), "log_nu")
     return union_parts([changed, unchanged]).select(*HISTORY_COLUMNS, "ended_by", "next_cep")
@@ -50,7 +53,7 @@ def streets_at_request_time(requests: DataFrame, versions: DataFrame) -> DataFra
     """For each request with a time and a code: how many streets had it then, and the first."""
     moments = requests.select(
         "request_id",
-        typed_postal_code(F.col("typed_cep")).alias("cep"),
+        typed_postal_code("typed_cep").alias("cep"),
         F.unix_micros("requested_at").alias("at"),
     )
     start = F.coalesce(F.unix_micros("valid_from"), F.lit(NO_LOWER_BOUND)).alias("start")
@@ -99,10 +102,3 @@ def postal_code_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     streets = read_table(spark, data_dir, "streets")
     return street_versions(streets, read_table(spark, data_dir, "street_changes"))
-
-
-def _code_and_label(cep_text: Column) -> list[Column]:
-    return [
-        F.nullifzero(postal_code(cep_text)).alias("cep"),
-        street_label(F.col("tlo_tx"), F.col("log_no")).alias("logradouro"),
-    ]

@@ -19,9 +19,9 @@ def inherited_municipalities(localities: DataFrame) -> DataFrame:
     ``cycle`` if it comes back on itself.
     """
     typed = localities.select(
-        coerce_key(F.col("loc_nu")).alias("node"),
-        coerce_key(F.col("loc_nu_sub")).alias("parent"),
-        municipality_code(F.col("mun_nu")).alias("code"),
+        coerce_key("loc_nu").alias("node"),
+        coerce_key("loc_nu_sub").alias("parent"),
+        municipality_code("mun_nu").alias("code"),
     )
     own_code = F.min(F.when(F.col("code") > 0, F.col("code")))
     places = typed.groupBy("node").agg(
@@ -44,9 +44,9 @@ def inherited_municipalities(localities: DataFrame) -> DataFrame:
 
 def delivery_areas(streets: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Each neighbourhood with the smallest key and the size of the area that streets link it to."""
-    nodes = neighbourhoods.select(coerce_key(F.col("bai_nu")).alias("node")).dropna().distinct()
+    nodes = neighbourhoods.select(coerce_key("bai_nu").alias("node")).dropna().distinct()
     crossings = streets.select("bai_nu_ini", "bai_nu_fim").where(F.col("bai_nu_fim").isNotNull())
-    edges = crossings.select(*(coerce_key(F.col(end)) for end in crossings.columns)).toDF("a", "b")
+    edges = crossings.select(*(coerce_key(end) for end in crossings.columns)).toDF("a", "b")
     for end in edges.columns:
         edges = lookup(edges, nodes.toDF(end), end, "left_semi")
 

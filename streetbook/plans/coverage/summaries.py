@@ -64,7 +64,7 @@ def most_widespread_names(streets: DataFrame, per_state: int) -> DataFrame:
     names = streets.select(
         fold("ufe_sg").alias("uf"),
         fold("log_no").alias("street_name"),
-        coerce_key(F.col("loc_nu")).alias("locality"),
+        coerce_key("loc_nu").alias("locality"),
     )
     # Counting only complete rows, rather than filtering for them, folds each name once.
     complete = F.col("uf").isNotNull() & F.col("street_name").isNotNull()

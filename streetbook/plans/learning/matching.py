@@ -161,6 +161,6 @@ def _best_threshold(reviewed: DataFrame) -> float:
 
 def _answers_by_code(requests: DataFrame, streets: DataFrame) -> DataFrame:
     """The baseline: the smallest street id that has the typed code."""
-    code = postal_code(F.col("cep")).alias("cep")
+    code = postal_code("cep").alias("cep")
     first_street = streets.groupBy(code).agg(F.min("log_nu").alias("by_code")).dropna(subset="cep")
     return lookup(requested_codes(requests), first_street, "cep")

@@ -23,13 +23,13 @@ def typed_streets(streets: DataFrame, strict: bool = False, scope: Sequence[str]
     """One typed row per raw street. If ``strict``, a code that is not numeric is an error."""
     return streets.select(
         *scope,
-        postal_code(F.col("cep"), strict).alias("cep"),
-        street_label(F.col("tlo_tx"), F.col("log_no")).alias("logradouro"),
-        one_line(F.col("log_complemento")).alias("complemento_logradouro"),
-        one_line(F.col("ufe_sg")).alias("uf"),
-        one_line(F.col("log_nu")).alias("cod_logradouro"),
-        coerce_key(F.col("bai_nu_ini")).alias("cod_bairro"),
-        coerce_key(F.col("loc_nu")).alias("cod_localidade"),
+        postal_code("cep", strict).alias("cep"),
+        street_label("tlo_tx", "log_no").alias("logradouro"),
+        one_line("log_complemento").alias("complemento_logradouro"),
+        one_line("ufe_sg").alias("uf"),
+        one_line("log_nu").alias("cod_logradouro"),
+        coerce_key("bai_nu_ini").alias("cod_bairro"),
+        coerce_key("loc_nu").alias("cod_localidade"),
     )
 
 
@@ -37,9 +37,9 @@ def typed_neighbourhoods(neighbourhoods: DataFrame, scope: Sequence[str] = ()) -
     """One typed row per raw neighbourhood. Its locality is not joined on, and stays text."""
     return neighbourhoods.select(
         *scope,
-        coerce_key(F.col("bai_nu")).alias("cod_bairro"),
-        one_line(F.col("loc_nu")).alias("cod_localidade"),
-        one_line(F.col("bai_no")).alias("nome_bairro"),
+        coerce_key("bai_nu").alias("cod_bairro"),
+        one_line("loc_nu").alias("cod_localidade"),
+        one_line("bai_no").alias("nome_bairro"),
     )
 
 
@@ -49,9 +49,9 @@ def typed_localities(
     """One typed row per raw locality. If ``strict``, a code that is not numeric is an error."""
     return localities.select(
         *scope,
-        coerce_key(F.col("loc_nu")).alias("cod_localidade"),
-        one_line(F.col("loc_no")).alias("nome_localidade"),
-        municipality_code(F.col("mun_nu"), strict).alias("municipio_ibge"),
+        coerce_key("loc_nu").alias("cod_localidade"),
+        one_line("loc_no").alias("nome_localidade"),
+        municipality_code("mun_nu", strict).alias("municipio_ibge"),
         decode_codes(F.col("loc_in_tipo_loc"), LOCALITY_KINDS).alias("desc_localidade"),
     )
 

@@ -32,7 +32,7 @@ def code_lookup(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
     level ``locality``, unless some street carries it too.
     """
     towns = typed_localities(localities, scope=["cep", "ufe_sg"]).select(
-        postal_code(F.col("cep")).alias("cep"),
+        postal_code("cep").alias("cep"),
         "nome_localidade",
         "desc_localidade",
         "municipio_ibge",
@@ -55,7 +55,7 @@ def code_lookup(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
 def known_codes(streets: DataFrame, localities: DataFrame) -> DataFrame:
     """The ``cep`` values that :func:`code_lookup` has, with repeats, at the cost of two scans."""
     texts = union_parts([streets.select("cep"), localities.select("cep")])
-    codes = texts.select(postal_code(F.col("cep")).alias("cep"))
+    codes = texts.select(postal_code("cep").alias("cep"))
     return codes.where(F.col("cep").between(1, MAX_POSTAL_CODE))
 
 
@@ -66,4 +66,4 @@ def publish_code_lookup(spark: SparkSession, data_dir: str, output: str | None =
     """
     path = f"{output_folder(spark, output, 'publish_code_lookup')}/code_lookup"
     addresses = code_lookup(*read_release(spark, data_dir))
-    return write_table(addresses.withColumn("cep", postal_code_text(F.col("cep"))), path)
+    return write_table(addresses.withColumn("cep", postal_code_text("cep")), path)

@@ -16,7 +16,7 @@ STREET_SOURCES = ("streets", "prior_streets", "street_changes")
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw streets with an integer postal code and zero for every missing value."""
     streets = read_table(spark, data_dir, "streets")
-    return columns.fill_missing(streets.withColumn("cep", postal_code(F.col("cep"))))
+    return columns.fill_missing(streets.withColumn("cep", postal_code("cep")))
 
 
 def infinity_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def infinity_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed with an integer postal code and every other column as text."""
     changes = read_table(spark, data_dir, "street_changes")
-    return columns.stringify(changes.withColumn("cep", postal_code(F.col("cep"))), exclude=["cep"])
+    return columns.stringify(changes.withColumn("cep", postal_code("cep")), exclude=["cep"])
 
 
 def union_street_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,13 +83,13 @@ def postal_rows(
     joined = join_neighbourhoods(join_localities(streets, localities, scope), neighbourhoods, scope)
     rows = sentinel_to_null(joined.select(*extras, *POSTAL_COLUMNS), exclude=extras)
     rows = drop_empty_rows(rows, POSTAL_COLUMNS)
-    return rows.withColumn("cep", postal_code_text(F.col("cep"))) if cep_as_text else rows
+    return rows.withColumn("cep", postal_code_text("cep")) if cep_as_text else rows
 
 
 def check_codes(streets: DataFrame, localities: DataFrame, strict: bool = False) -> dict[str, int]:
     """Count and log the ``cep`` and ``mun_nu`` values that are not numeric; raise if ``strict``."""
     codes = union_parts([streets.select("cep"), localities.select("mun_nu")])
-    totals = codes.agg(*(F.count_if(is_not_numeric(F.col(c))).alias(c) for c in codes.columns))
+    totals = codes.agg(*(F.count_if(is_not_numeric(c)).alias(c) for c in codes.columns))
     counts = totals.first().asDict()
     message = "{cep} street cep and {mun_nu} mun_nu values are not numeric".format(**counts)
     if strict and any(counts.values()):

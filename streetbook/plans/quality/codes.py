@@ -22,18 +22,18 @@ def invalid_codes(streets: DataFrame, localities: DataFrame) -> DataFrame:
         rows.select(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")).dropna()
         for rows, name in ((streets, "cep"), (localities, "mun_nu"))
     )
-    text, key = F.col("raw_value"), F.col("key")
+    key = F.col("key")
     is_postal = F.col("column_name") == "cep"
     highest = F.when(is_postal, MAX_POSTAL_CODE).otherwise(MAX_MUNICIPALITY_CODE)
-    faulty = texts.where(~F.coalesce(coerce_key(text).between(1, highest), F.lit(False)))
+    faulty = texts.where(~F.coalesce(coerce_key("raw_value").between(1, highest), F.lit(False)))
     problem = (
-        F.when(coerce_code(text).isNull(), "not_numeric")
+        F.when(coerce_code("raw_value").isNull(), "not_numeric")
         .when(key.isNull(), "fraction")
         .when(key == 0, "zero")
         .otherwise("out_of_range")
     )
     counts = faulty.groupBy("column_name", "raw_value").agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("key", coerce_key(text)).select(
+    return counts.withColumn("key", coerce_key("raw_value")).select(
         "column_name", "raw_value", problem.alias("problem"), "n_rows"
     )
 

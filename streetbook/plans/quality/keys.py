@@ -53,7 +53,7 @@ def street_mismatches(
 ) -> DataFrame:
     """Each way in which a street id contradicts a locality or neighbourhood that it refers to."""
     state, locality, neighbourhood = F.col("ufe_sg"), F.col("locality"), F.col("neighbourhood")
-    locality_key = coerce_key(F.col("loc_nu")).alias("locality")
+    locality_key = coerce_key("loc_nu").alias("locality")
     locality_claims = [_claim("locality_state", locality, state)]
     neighbourhood_claims = [
         _claim("neighbourhood_state", neighbourhood, state),
@@ -65,7 +65,7 @@ def street_mismatches(
         return exploded.dropna(subset=["key_value", "value"])
 
     def keyed(rows: DataFrame, neighbourhood_key: str) -> DataFrame:
-        key = coerce_key(F.col(neighbourhood_key)).alias("neighbourhood")
+        key = coerce_key(neighbourhood_key).alias("neighbourhood")
         return rows.select("*", locality_key, key)
 
     of_streets = claims(
@@ -127,7 +127,7 @@ def _keys_in_use(streets: DataFrame) -> DataFrame:
     """Each spelling of a key in the streets with its count; a spelling is parsed only once."""
     spellings = _per_dimension(streets, "loc_nu", "bai_nu_ini", "raw_key")
     counts = spellings.groupBy("dimension", "raw_key").agg(F.count("*").alias("n_rows"))
-    return counts.withColumn("key_value", coerce_key(F.col("raw_key")))
+    return counts.withColumn("key_value", coerce_key("raw_key"))
 
 
 def _per_dimension(streets: DataFrame, locality: str, neighbourhood: str, name: str) -> DataFrame:

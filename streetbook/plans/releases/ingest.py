@@ -161,7 +161,7 @@ def _entries(records: DataFrame, layout: Layout) -> DataFrame:
     code = F.when(role == STREETS, F.col(layout.field_of(STREETS, "cep"))).when(
         role == LOCALITIES, F.col(layout.field_of(LOCALITIES, "mun_nu"))
     )
-    bad_code = F.when(is_not_numeric(F.col("code")), F.col("code"))
+    bad_code = F.when(is_not_numeric("code"), F.col("code"))
     checked = records.withColumn("code", code).withColumn("bad_code", bad_code)
     return checked.drop("kept", "code", *layout.field_names).distinct()
 

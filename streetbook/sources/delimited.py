@@ -54,7 +54,7 @@ def skip_bad_records(records: DataFrame, n_fields: int) -> DataFrame:
 
 def field_columns(names: Sequence[str], dialect: InputDialect) -> list[Column]:
     """The values of ``fields`` under positional ``names``; null where a record is short."""
-    return [field_value(F.get("fields", i), dialect).alias(name) for i, name in enumerate(names)]
+    return [field_value("fields", i, dialect).alias(name) for i, name in enumerate(names)]
 
 
 def parse_text(blocks: DataFrame, columns: Sequence[str], dialect: InputDialect) -> DataFrame:

@@ -20,7 +20,7 @@ from streetbook.sources.filesystem import OwnFolder
 
 logger = logging.getLogger(__name__)
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -73,7 +73,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    application = spark.sparkContext.applicationId, shared_folder(spark)
     if application not in _application_folders:
         folder = _new_working_folder(spark)
         folder.remove_at_exit()

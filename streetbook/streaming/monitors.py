@@ -60,7 +60,7 @@ def hourly_code_counts(requests: DataFrame, codes: DataFrame) -> DataFrame:
     typed = requests.where(F.col("requested_at").isNotNull()).select(
         "request_id",
         utc_hour_start("requested_at").alias("hour_start"),
-        typed_postal_code(F.col("typed_cep")).alias("cep"),
+        typed_postal_code("typed_cep").alias("cep"),
     )
     n_unknown = F.count_if(F.bit_get(F.zeroifnull("word"), bit_no) == 0)
     return (

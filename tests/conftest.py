@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 
 from streetbook.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import settings_changed, write_tables
+from tests.support import MANY_PARTITIONS, settings_changed, write_tables
+
+# Thousands of tiny queries never run long enough to repay the optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Not UTC and not a whole hour off it, so that any reliance on the zone shows.
@@ -44,10 +48,5 @@ def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep small inputs spread over tasks and joined by shuffle, as large ones would be."""
-    spread_out = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings_changed(spark, spread_out):
+    with settings_changed(spark, MANY_PARTITIONS):
         yield

@@ -6,7 +6,8 @@ import io
 import warnings
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,10 +16,17 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from streetbook.sources.tables import SCHEMAS
 
+# Settings that keep small inputs spread over tasks and joined by shuffle, as large ones would be.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -107,6 +115,20 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, compute: Callable) -> Iterator[dict[Any, Future]]:
+    """Start ``compute`` for the ``case`` of each selected test in the module, several at a time.
+
+    One small job leaves most cores idle, so this shortens a module several times over.
+    """
+    items = (item for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {(case := item.callspec.params["case"]): pool.submit(compute, case) for item in items}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from streetbook.jobs import JOBS
 from streetbook.sql import sql_statements
-from tests.support import assert_same_rows, run_sql
+from tests.support import MANY_PARTITIONS, assert_same_rows, run_ahead, run_sql
 
 STATEMENTS = {name: sql for name, sql in sql_statements().items() if name in JOBS}
 
 
-def assert_matches_statement(spark, name: str, data_dir: str) -> None:
-    result, expected = JOBS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
-    assert result.columns == expected.column_names
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_root, odd_data):
+    spread_out = spark.newSession()
+    for key, value in MANY_PARTITIONS.items():
+        spread_out.conf.set(key, value)
+    inputs = {"sample": (spark, str(data_root / "sf0.01")), "odd": (spread_out, odd_data)}
 
+    def both_results(case: tuple[str, str]):
+        name, (session, data_dir) = case[0], inputs[case[1]]
+        return JOBS[name](session, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_data(spark, data_root, name):
-    assert_matches_statement(spark, name, str(data_root / "sf0.01"))
+    with run_ahead(request, both_results) as futures:
+        yield futures
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_in_many_partitions(spark, odd_data, many_partitions, name):
-    assert_matches_statement(spark, name, odd_data)
+@pytest.mark.parametrize("case", list(product(STATEMENTS, ["sample", "odd"])), ids="-".join)
+def test_job_matches_its_statement(outcomes, case):
+    result, expected = outcomes[case].result()
+    assert result.column_names == expected.column_names
+    assert expected.num_rows > 0
+    assert_same_rows(result, expected)

@@ -5,12 +5,18 @@ from __future__ import annotations
 import pytest
 
 from streetbook.jobs import JOBS
-from tests.support import write_tables
+from tests.support import run_ahead, write_tables
 
 ROWS_WITHOUT_INPUT = {"profile_raw_columns": 25, "approx_distinct_coverage": 1}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, tmp_path, name):
-    rows = JOBS[name](spark, write_tables(tmp_path)).collect()
-    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tmp_path_factory):
+    data_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    with run_ahead(request, lambda name: JOBS[name](spark, data_dir).collect()) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("case", JOBS)
+def test_job_runs_on_empty_tables(outcomes, case):
+    assert len(outcomes[case].result()) == ROWS_WITHOUT_INPUT.get(case, 0)

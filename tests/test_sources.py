@@ -132,7 +132,9 @@ def test_upserts_keep_the_newest_version_and_touch_only_its_bucket(spark, tmp_pa
     table.upsert(updates(spark, ("a", 2, "x"), ("a", 2, "y"), ("b", 1, "late")), ["version"])
 
     assert_same_rows(table.read(), [*others, ("a", 2, "x"), ("a", 2, "y")])
-    assert len(files_before - set(tmp_path.glob("data/*/part-*"))) <= 2
+    rewritten = {file.parent for file in files_before ^ set(tmp_path.glob("data/*/part-*"))}
+    of_a_and_b = spark.read.parquet(f"{tmp_path}/data").where("id IN ('a', 'b')").collect()
+    assert rewritten == {tmp_path / f"data/bucket_of_8={row.bucket_of_8}" for row in of_a_and_b}
     assert not list(tmp_path.glob("staged-*"))
     with pytest.raises(ValueError, match="bucket_of_8"):
         StoredTable(spark, str(tmp_path), TABLE_SCHEMA, "id", buckets=4).read()
