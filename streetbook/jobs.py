@@ -7,8 +7,8 @@ from streetbook.plans.changes import differences, feed, history
 from streetbook.plans.coverage import areas, estimates, summaries
 from streetbook.plans.learning import matching, street_types
 from streetbook.plans.postal import cleaning, code_lookup, conversions, table
-from streetbook.plans.quality import codes, duplicates, keys, profile, reconcile, sample
-from streetbook.plans.releases import downloads, ingest, legacy, raw_files
+from streetbook.plans.quality import codes, duplicates, keys, overlaps, profile, reconcile, sample
+from streetbook.plans.releases import downloads, drift, ingest, legacy, raw_files
 from streetbook.streaming import monitors, releases, upserts
 
 JOBS = {
@@ -27,6 +27,7 @@ JOBS = {
         raw_files.load_neighbourhood_files,
         raw_files.quarantine_overlong_records,
         raw_files.audit_release_files,
+        drift.compare_feed_releases,
         table.build_postal_table,
         table.build_postal_table_keep_repeats,
         table.export_postal_csv,
@@ -54,6 +55,7 @@ JOBS = {
         reconcile.reconcile_row_counts,
         duplicates.duplicate_street_clusters,
         sample.sample_streets_for_audit,
+        overlaps.overlapping_stretches,
         summaries.postal_coverage_rollup,
         summaries.locality_code_ranges,
         summaries.top_street_names,

@@ -97,10 +97,10 @@ def _signals() -> dict[str, Column]:
     """What speaks for or against a ``listed`` street, given the ``typed`` address."""
     typed, listed = F.col("typed"), F.col("listed")
     name_pairs = [(typed.names[i], listed.names[j]) for i in range(2) for j in range(2)]
-    name_edits = F.least(*(F.levenshtein(a, b) for a, b in name_pairs))
+    name_edits = F.least(*(_edits(a, b, up_to=6) for a, b in name_pairs))
     name_likeness = 1 - F.least(F.try_divide(name_edits, F.length(typed.names[0])), F.lit(1))
-    code_edits = F.levenshtein(typed.cep.cast("string"), listed.cep.cast("string"))
-    locality_edits = F.levenshtein(typed.locality, listed.locality)
+    code_edits = _edits(typed.cep.cast("string"), listed.cep.cast("string"), up_to=2)
+    locality_edits = _edits(typed.locality, listed.locality, up_to=1)
     number_fits = stretch_holds(listed.stretch, typed.house_number)
     return {
         "same_code": code_edits == 0,
@@ -110,7 +110,7 @@ def _signals() -> dict[str, Column]:
         "same_name": name_edits == 0,
         "similar_name": name_edits <= 2,
         "other_name": name_edits > 2,
-        "name_likeness": name_likeness,
+        "name_likeness": F.when(name_edits <= 6, name_likeness),
         "similar_locality": locality_edits <= 1,
         "other_locality": locality_edits > 1,
         "same_state": typed.uf == listed.uf,
@@ -122,6 +122,11 @@ def _signals() -> dict[str, Column]:
     }
 
 
+def _edits(a: Column, b: Column, up_to: int) -> Column:
+    """The edit distance, or one more than ``up_to`` for texts that are further apart."""
+    return F.when(a == b, 0).otherwise(F.pmod(F.levenshtein(a, b, up_to), F.lit(up_to + 2)))
+
+
 def _compared(candidates: DataFrame, addresses: DataFrame, entries: DataFrame) -> DataFrame:
     """``request_id``, ``log_nu`` and the struct of ``signals``; one that cannot be told is zero."""
     typed = addresses.select("request_id", F.struct("*").alias("typed"))

@@ -7,7 +7,7 @@ import hashlib
 import pytest
 
 from streetbook.layout import Layout
-from streetbook.plans.releases import downloads, ingest
+from streetbook.plans.releases import downloads, drift, ingest
 from tests import release_model as model
 from tests.sample_release import (
     EXPECTED_CSV,
@@ -209,6 +209,23 @@ def test_published_feeds_match_the_model(spark, data_root):
     assert_same_rows(downloads.publish_latest_releases(spark, data), expected)
 
 
+def test_feed_drift_matches_the_model(spark, data_root, tmp_path):
+    archives = table_rows(data_root / "sf0.01", "release_archives")
+    shrinking = (download(release_files()), b"", download(with_street(b"")))
+    archives += [archive_row(f"shrinking {n}", data, at=n) for n, data in enumerate(shrinking)]
+    last_good, expected = {}, []
+    for row in sorted(archives, key=lambda row: (row["fetched_at"], row["archive_path"])):
+        _, status, table = model.ingest_archive(row["archive_bytes"])
+        if status == "ok":
+            feed, path, rows = row["feed_id"], row["archive_path"], bag(table)
+            previous, before = last_good.get(feed, (None, bag([])))
+            changes = (rows - before).total(), (before - rows).total()
+            expected.append((feed, path, previous, len(table), *changes))
+            last_good[feed] = path, rows
+    data = write_tables(tmp_path, release_archives=archives)
+    assert_same_rows(drift.compare_feed_releases(spark, data), expected)
+
+
 def test_later_runs_replace_only_feeds_with_something_newer_and_good(spark, tmp_path):
     full, one = download(release_files()), download(with_street(b"1@SP@1@10@@Um@@1001000@Rua"))
 
