@@ -2,7 +2,8 @@
 
 Numeric text is a decimal number in ASCII digits, with an optional sign, fraction, exponent and
 outer ASCII white space. It is read by moving the decimal point within the digits. Casts will not
-do: ``double`` loses the last digits of long ids and accepts ``12d``, and ``decimal`` rounds.
+do: ``double`` loses the last digits of long ids and accepts ``12d``, and ``decimal`` can carry a
+long fraction into the integer part.
 """
 
 from __future__ import annotations

@@ -34,7 +34,7 @@ def lookup(
     Adaptive execution broadcasts ``table`` if it turns out small, and otherwise splits the hot
     partitions of ``rows``. It can split them only if both sides come straight from a shuffle, which
     a plain join skips for a table that was just grouped by the key. Null-safe keys are hashed
-    differently from the grouping, so this join always qualifies.
+    differently from the grouping, so here that shuffle takes place.
     """
     keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]

@@ -11,8 +11,9 @@ from streetbook.functions.numbers import (
     coerce_code,
     coerce_key,
 )
-from streetbook.operators.relational import union_parts
+from streetbook.operators.relational import lookup, union_parts
 from streetbook.plans.postal.table import POSTAL_COLUMNS, postal_rows
+from streetbook.sources.scratch import materialize
 from streetbook.sources.tables import read_release
 
 
@@ -40,7 +41,10 @@ def invalid_codes(streets: DataFrame, localities: DataFrame) -> DataFrame:
 
 def shared_codes(postal: DataFrame) -> DataFrame:
     """Each code of several different postal rows, with how many labels and places they have."""
-    addresses = postal.where(F.col("cep").isNotNull()).groupBy(*POSTAL_COLUMNS).count()
+    # Few codes occur twice, so only their rows are shuffled and counted.
+    postal = materialize(postal)
+    repeated = postal.groupBy("cep").agg(F.count("cep").alias("n")).where("n > 1").select("cep")
+    addresses = lookup(postal, repeated, "cep", "inner").groupBy(*POSTAL_COLUMNS).count()
     # Wrapping a value in a struct makes null count as a value.
     counts = addresses.groupBy("cep").agg(
         F.sum("count").alias("n_rows"),

@@ -72,12 +72,8 @@ def publish_feeds(archives: DataFrame, output: str, layout: Layout = Layout()) -
     """
     table = feed_table(archives.sparkSession, output)
     with temporary_tables(archives.sparkSession):
-        releases = ParsedReleases.from_archives(archives, layout, carry=["feed_id", "fetched_at"])
-        inventory = materialize(releases.inventory)
-        failed = _newest(inventory).where(F.col("status") != OK)
-        if n_failed := write_table(failed, f"{output}/failed_feeds").count():
-            logger.warning("the newest download of %d feed(s) failed; see %s", n_failed, output)
-        current = materialize(_newest(inventory.where(F.col("status") == OK)))
+        releases = _parse_what_may_be_current(archives, layout, f"{output}/failed_feeds")
+        current = materialize(_newest(releases.inventory.where(F.col("status") == OK)))
         table.upsert(materialize(_snapshots(releases, current)), ["fetched_at", "archive_path"])
     return table.read().select("feed_id", "archive_path", *POSTAL_COLUMNS)
 
@@ -111,6 +107,25 @@ def publish_latest_releases(
     return publish_feeds(read_table(spark, data_dir, "release_archives"), folder, layout)
 
 
+def _parse_what_may_be_current(
+    archives: DataFrame, layout: Layout, report_path: str
+) -> ParsedReleases:
+    """Each feed's newest download, and its older ones only if that fails, which is reported."""
+    version = ["feed_id", "fetched_at"]
+    listing = archives.select(F.col("archive_path").alias("release"), *version)
+    newest = materialize(_newest(listing).select("release").toDF("archive_path"))
+    latest = archives.join(newest, "archive_path", "left_semi")
+    releases = ParsedReleases.from_archives(latest, layout, carry=version)
+
+    failed = write_table(releases.inventory.where(F.col("status") != OK), report_path)
+    if not (n_failed := failed.count()):
+        return releases
+    logger.warning("the newest download of %d feed(s) failed; see %s", n_failed, report_path)
+    of_failed_feeds = archives.join(failed, "feed_id", "left_semi")
+    older = of_failed_feeds.join(newest, "archive_path", "left_anti")
+    return releases.union(ParsedReleases.from_archives(older, layout, carry=version))
+
+
 def _snapshots(releases: ParsedReleases, current: DataFrame) -> DataFrame:
     versions = current.select("release", "feed_id", "fetched_at")
     rows = releases.postal_rows(current).withColumn("live", F.lit(True))

@@ -25,12 +25,11 @@ def feed_drift(archives: DataFrame, layout: Layout = Layout()) -> DataFrame:
     Repeated rows count. A feed's first download has no ``previous_path`` and adds all its rows.
     """
     releases = ParsedReleases.from_archives(archives, layout, carry=["feed_id", "fetched_at"])
-    inventory = materialize(releases.inventory)
     order = ["feed_id", "fetched_at", "release"]
-    good = SortedRows(inventory.where(F.col("status") == OK).select(*order), order)
+    good = SortedRows(releases.inventory.where(F.col("status") == OK).select(*order), order)
     steps = materialize(good.add_previous({"release": "previous_path"}, within=["feed_id"]).rows)
 
-    rows = materialize(releases.postal_rows(inventory))
+    rows = materialize(releases.postal_rows(releases.inventory))
     as_previous = rows.withColumnRenamed("release", "previous_path")
     rows_before = lookup(as_previous, steps, "previous_path", "inner").select(*rows.columns)
     gain = F.col("n_after") - F.col("n_before")

@@ -37,7 +37,7 @@ from streetbook.sources.tables import read_table
 
 @dataclass(frozen=True)
 class ParsedReleases:
-    """The stored ``records`` of many releases, and the ``inventory`` that judges each release."""
+    """The stored ``records`` of many releases, and the ``inventory`` with the status of each."""
 
     records: DataFrame
     inventory: DataFrame
@@ -50,13 +50,19 @@ class ParsedReleases:
         """Parse downloads. The ``carry`` columns of ``archives`` reappear in the inventory."""
         downloads = archives.select("archive_path", *carry, "archive_bytes")
         records = materialize(_parse(archive_blocks(downloads, layout), layout), "file_role")
-        return cls(records, archive_inventory(_entries(records, layout), layout, carry), layout)
+        inventory = archive_inventory(_entries(records, layout), layout, carry)
+        return cls(records, materialize(inventory), layout)
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame, layout: Layout) -> ParsedReleases:
         """Parse releases that are already unpacked."""
         records = materialize(_parse(blocks.select("release", "path", "text"), layout), "file_role")
-        return cls(records, take_inventory(_entries(records, layout), layout), layout)
+        return cls(records, materialize(take_inventory(_entries(records, layout), layout)), layout)
+
+    def union(self, other: ParsedReleases) -> ParsedReleases:
+        """These releases and the different ones of ``other``."""
+        records = self.records.unionByName(other.records)
+        return ParsedReleases(records, self.inventory.unionByName(other.inventory), self.layout)
 
     def postal_rows(self, inventory: DataFrame) -> DataFrame:
         """``release`` and the postal columns, for the good releases among ``inventory``'s rows."""

@@ -26,7 +26,7 @@ class StoredTable:
 
     Spark replaces partitions one after another, so a stop could leave an update half done. The new
     partitions are therefore staged first and named in a note, and whoever opens the table next
-    finishes a noted update. A table takes one writer at a time.
+    finishes a noted update. Only one job may use a table at a time.
     """
 
     spark: SparkSession
@@ -102,9 +102,8 @@ class StoredTable:
             .agg(F.max(F.struct(*version)).alias("stored_version"))
         )
         is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
-        newer = materialize(
-            lookup(updates, newest, self.key).where(is_newer).drop("stored_version")
-        )
+        compared = lookup(updates, newest, self.key)
+        newer = materialize(compared.where(is_newer).drop("stored_version"))
         if not newer.isEmpty():
             touched = self._in_partitions_of(stored, newer)
             kept = lookup(touched, newer.select(self.key).distinct(), self.key, "left_anti")
@@ -119,9 +118,8 @@ class StoredTable:
         staged.remove()
 
     def _publish(self, staged_name: str) -> None:
-        rows = cluster_for_writing(
-            self._load(f"{self.path}/{staged_name}"), [self.partition_column]
-        )
+        staged = self._load(f"{self.path}/{staged_name}")
+        rows = cluster_for_writing(staged, [self.partition_column])
         writer = rows.write.options(partitionOverwriteMode="dynamic")
         writer.parquet(self._data, "overwrite", self.partition_column)
         self._note.write_note("")

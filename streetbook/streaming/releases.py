@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streetbook.layout import Layout
 from streetbook.plans.postal.table import POSTAL_SCHEMA
 from streetbook.plans.releases.ingest import ParsedReleases
-from streetbook.sources.scratch import materialize, output_folder
+from streetbook.sources.scratch import output_folder
 from streetbook.sources.tables import stream_table
 from streetbook.streaming.runner import read_batches, run_available, write_batch
 
@@ -37,7 +37,7 @@ def ingest_archive_stream(archives: DataFrame, output: str, layout: Layout = Lay
             earlier = read_ledger(batch.sparkSession, output).where(F.col("batch_id") < batch_id)
             batch = batch.join(earlier, "archive_path", "left_anti")
         releases = ParsedReleases.from_archives(batch, layout)
-        inventory = materialize(releases.inventory)
+        inventory = releases.inventory
         rows = releases.postal_rows(inventory).withColumnRenamed("release", "archive_path")
         stored = write_batch(rows, f"{output}/postal", batch_id)
         write_batch(_ledger_entries(inventory, stored), f"{output}/ledger", batch_id)
