@@ -117,6 +117,7 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, k: int, per_text: int
 
 
 def _compare(probes: DataFrame, targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
-    pairs = probes.drop("rest").join(targets.drop("rest"), "block")
+    # The planner does not know that splitting multiplied both sides, and might broadcast one.
+    pairs = probes.drop("rest").join(targets.drop("rest").hint("merge"), "block")
     distance = F.when(F.expr("probe = target"), 0).otherwise(F.levenshtein("probe", "target", k))
     return pairs.select(*by, "probe", "target", distance.alias("distance")).where("distance >= 0")

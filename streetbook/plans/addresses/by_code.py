@@ -110,7 +110,9 @@ def _agrees(part: str) -> Column:
 def _pairs_by_subset(typed: DataFrame, listed: DataFrame) -> DataFrame:
     keys = ["cep", "subset"]
     stand_ins = _per_subset(listed, "listed").groupBy(*keys).agg(F.min("listed").alias("listed"))
-    return lookup(_per_subset(typed, "typed"), stand_ins, keys, "inner").drop("subset")
+    # The planner does not know that both sides have grown sixteenfold, and might broadcast one.
+    pairs = lookup(_per_subset(typed, "typed"), stand_ins.hint("merge"), keys, "inner")
+    return pairs.drop("subset")
 
 
 def _per_subset(rows: DataFrame, address: str) -> DataFrame:

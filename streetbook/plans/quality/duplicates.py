@@ -32,18 +32,13 @@ def duplicate_clusters(streets: DataFrame) -> DataFrame:
     entries = entries.dropna(subset=["cod_localidade", "cod_bairro", "cod_logradouro"]).select(
         *_SITE, F.col("cod_logradouro").alias("id"), fold("logradouro").alias("label")
     )
-    labels = materialize(entries.groupBy(*_SITE, "label").agg(F.min("id").alias("first_id")))
+    ids = F.min("id").alias("first_id"), (F.min("id") != F.max("id")).alias("is_shared")
+    labels = materialize(entries.groupBy(*_SITE, "label").agg(*ids))
     labels = labels.where(F.length("label") >= MIN_LABEL_LENGTH)
+    equal = lookup(entries, materialize(labels.where("is_shared")), [*_SITE, "label"], "inner")
 
-    def labels_as(text: str, street_id: str) -> DataFrame:
-        return labels.withColumnsRenamed({"label": text, "first_id": street_id})
-
-    probes, targets = labels_as("probe", "a"), labels_as("target", "b")
-    near = near_matches(probes, targets, _SITE, max_distance=1).where("probe < target")
-    near = lookup(lookup(near, probes, [*_SITE, "probe"]), targets, [*_SITE, "target"])
-    equal = lookup(entries, labels, [*_SITE, "label"], "inner").select("id", "first_id")
-
-    members = connected_components(near.select("a", "b").union(equal))
+    links = _links_between_near_labels(labels).union(equal.select("id", "first_id"))
+    members = connected_components(links)
     return with_group_size(members, ["component"], "cluster_size").withColumnsRenamed(
         {"node": "cod_logradouro", "component": "cluster_id"}
     )
@@ -52,3 +47,12 @@ def duplicate_clusters(streets: DataFrame) -> DataFrame:
 def duplicate_street_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster streets that a neighbourhood has under several ids and nearly the same spelling."""
     return duplicate_clusters(read_table(spark, data_dir, "streets"))
+
+
+def _links_between_near_labels(labels: DataFrame) -> DataFrame:
+    """The first ids ``a`` and ``b`` of any two labels of one site that are one edit apart."""
+    named = labels.select(*_SITE, "label", "first_id")
+    probes, targets = named.toDF(*_SITE, "probe", "a"), named.toDF(*_SITE, "target", "b")
+    near = materialize(near_matches(probes, targets, _SITE, max_distance=1).where("probe < target"))
+    with_a = lookup(near, probes, [*_SITE, "probe"], "inner")
+    return lookup(with_a, targets, [*_SITE, "target"], "inner").select("a", "b")

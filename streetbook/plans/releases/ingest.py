@@ -49,14 +49,15 @@ class ParsedReleases:
     ) -> ParsedReleases:
         """Parse downloads. The ``carry`` columns of ``archives`` reappear in the inventory."""
         downloads = archives.select("archive_path", *carry, "archive_bytes")
-        records = materialize(_parse(archive_blocks(downloads, layout), layout), "file_role")
+        blocks = classify(archive_blocks(downloads, layout), layout)
+        records = materialize(_parse(blocks, layout), "file_role")
         inventory = archive_inventory(_entries(records, layout), layout, carry)
         return cls(records, materialize(inventory), layout)
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame, layout: Layout) -> ParsedReleases:
-        """Parse releases that are already unpacked."""
-        records = materialize(_parse(blocks.select("release", "path", "text"), layout), "file_role")
+        """Parse the classified blocks of releases that are already unpacked."""
+        records = materialize(_parse(blocks, layout), "file_role")
         return cls(records, materialize(take_inventory(_entries(records, layout), layout)), layout)
 
     def union(self, other: ParsedReleases) -> ParsedReleases:
@@ -73,15 +74,14 @@ class ParsedReleases:
             of_role = chosen.where(F.col("file_role") == role)
             return project_rename(of_role, {"release": "release", **names})
 
-        return postal_rows(
-            *map(raw_table, (STREETS, NEIGHBOURHOODS, LOCALITIES)), scope=["release"]
-        )
+        tables = map(raw_table, (STREETS, NEIGHBOURHOODS, LOCALITIES))
+        return postal_rows(*tables, scope=["release"])
 
 
 def check_archives(archives: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The inventory of each download, in one pass that stores nothing."""
     blocks = archive_blocks(archives.select("archive_path", "archive_bytes"), layout)
-    return archive_inventory(_entries(_parse(blocks, layout), layout), layout)
+    return archive_inventory(_entries(_parse(classify(blocks, layout), layout), layout), layout)
 
 
 def ingest_archives(
@@ -103,7 +103,8 @@ def ingest_files(
     files: DataFrame, output: str, layout: Layout = Layout(), single_file: bool = False
 ) -> DataFrame:
     """As :func:`ingest_archives`, on a table of unpacked files (``file_path``, ``file_bytes``)."""
-    return _ingest_unpacked(file_blocks(split_release(files), layout), output, layout, single_file)
+    blocks = file_blocks(split_release(files).select("release", "path", "file_bytes"), layout)
+    return _ingest_unpacked(classify(blocks, layout), output, layout, single_file)
 
 
 def ingest_folders(
@@ -149,15 +150,14 @@ def ingest_extracted_releases(
 
 
 def _parse(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record, with positional fields and whether it is ``kept``.
+    """One row per record of classified blocks, with positional fields and whether it is ``kept``.
 
     Entries without a record keep a row as well, since the inventory has to see them.
     """
-    entries = classify(blocks.drop("block_no"), layout)
-    readable = entries.withColumn("text", F.when(F.col("file_role").isNotNull(), F.col("text")))
+    readable = blocks.withColumn("text", F.when(F.col("file_role").isNotNull(), F.col("text")))
     kept = F.coalesce(F.array_size("fields") <= expected_fields(layout), F.lit(False))
     fields = field_columns(layout.field_names, layout.input_dialect)
-    records = split_into_fields(readable, layout.input_dialect)
+    records = split_into_fields(readable.drop("block_no"), layout.input_dialect)
     return records.select("*", kept.alias("kept"), *fields).drop("fields")
 
 

@@ -11,6 +11,8 @@ from streetbook.sql import sql_statements
 from tests.support import MANY_PARTITIONS, assert_same_rows, run_ahead, run_sql
 
 STATEMENTS = {name: sql for name, sql in sql_statements().items() if name in JOBS}
+# Jobs that find nothing in sf0.01, where a comparison would prove nothing.
+SAMPLE_SIZES = {"overlapping_stretches": "sf0.1"}
 
 
 @pytest.fixture(scope="module")
@@ -18,10 +20,11 @@ def outcomes(request, spark, data_root, odd_data):
     spread_out = spark.newSession()
     for key, value in MANY_PARTITIONS.items():
         spread_out.conf.set(key, value)
-    inputs = {"sample": (spark, str(data_root / "sf0.01")), "odd": (spread_out, odd_data)}
 
     def both_results(case: tuple[str, str]):
-        name, (session, data_dir) = case[0], inputs[case[1]]
+        name, kind = case
+        sample = str(data_root / SAMPLE_SIZES.get(name, "sf0.01"))
+        session, data_dir = (spark, sample) if kind == "sample" else (spread_out, odd_data)
         return JOBS[name](session, data_dir).toArrow(), run_sql(STATEMENTS[name], data_dir)
 
     with run_ahead(request, both_results) as futures:

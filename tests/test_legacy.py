@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import random
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -156,9 +157,10 @@ def test_cells_read_as_they_do_in_pandas(spark, data_root):
     blocks = text_blocks(frame(spark, schema, files), Layout().input_dialect, size=2000)
     rows = materialize(legacy_rows(blocks, Layout()))
     typed = lookup(rows.dropna(subset="chunk"), guess_types(rows, Layout()), CHUNK)
-    cells = typed.select(
-        "*", F.posexplode(F.array(*Layout().field_names)).alias("position", "cell")
-    )
+    each_cell = F.posexplode(F.array(*Layout().field_names)).alias("position", "cell")
+    guess = F.get("types", "position").alias("guess")
+    cells = typed.select("*", each_cell).groupBy("release", "position", "cell", guess).count()
     both_ways = cells.withColumn("filled", F.explode(F.lit([False, True])))
-    text = shown(F.col("cell"), F.get("types", "position"), F.col("filled"))
-    assert_same_rows(both_ways.select("release", "filled", "position", text), expected)
+    text = shown(F.col("cell"), F.col("guess"), F.col("filled"))
+    counted = both_ways.withColumn("text", text).groupBy("release", "filled", "position", "text")
+    assert_same_rows(counted.sum("count"), [(*cell, n) for cell, n in Counter(expected).items()])
