@@ -70,8 +70,8 @@ def _layout(path: str) -> Layout:
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    print("".join(f"{name:32} {summary}\n" for name, summary in summaries.items()), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:
