@@ -51,11 +51,13 @@ def near_matches(
         sides = [_split(rows, a, max_distance) for rows, a in zip(sides, (in_probe, in_target))]
         crowded = materialize(_crowded_blocks(*sides, max_distance, comparisons_per_text))
         if crowded.isEmpty():
-            pairs.append(_compare(*sides, by, max_distance))
-            return union_parts(pairs).distinct()
+            pairs.append(_candidates(*sides, by, max_distance))
+            break
         settled = (lookup(rows, crowded, "block", "left_anti") for rows in sides)
-        pairs.append(_compare(*settled, by, max_distance))
+        pairs.append(_candidates(*settled, by, max_distance))
         sides = [materialize(lookup(rows, crowded, "block", "left_semi")) for rows in sides]
+    distance = F.levenshtein("probe", "target", max_distance)
+    return union_parts(pairs).distinct().withColumn("distance", distance).where("distance >= 0")
 
 
 def with_closest_text(
@@ -116,8 +118,9 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, k: int, per_text: int
     return blocks.agg(is_crowded.alias("is_crowded")).where("is_crowded").select("block")
 
 
-def _compare(probes: DataFrame, targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+def _candidates(probes: DataFrame, targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """The pairs of a block whose rests, shorter than the texts, are within ``k`` edits."""
     # The planner does not know that splitting multiplied both sides, and might broadcast one.
-    pairs = probes.drop("rest").join(targets.drop("rest").hint("merge"), "block")
-    distance = F.when(F.expr("probe = target"), 0).otherwise(F.levenshtein("probe", "target", k))
-    return pairs.select(*by, "probe", "target", distance.alias("distance")).where("distance >= 0")
+    others = targets.withColumnRenamed("rest", "other_rest").hint("merge")
+    is_near = (F.col("rest") == F.col("other_rest")) | (F.levenshtein("rest", "other_rest", k) >= 0)
+    return probes.join(others, "block").where(is_near).select(*by, "probe", "target")
