@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streetbook.operators import local_stars
 from streetbook.operators.relational import lookup, union_parts
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import materialize, temporary_tables
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(local_stars)
@@ -16,23 +16,26 @@ cloudpickle.register_pickle_by_value(local_stars)
 _JUMPS_PER_PASS = 3
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Each linked ``node`` of the undirected edges ``(a, b)``, with the smallest node of its group.
 
     That node is returned as ``component``. Loops and edges with a null end link nothing.
 
     Each pass applies the large-star and small-star steps of Kiveris et al. (SoCC 2014), which
-    never add edges and need no list of a node's neighbours. Around them every task contracts the
-    edges that it happens to hold, which saves most of the passes.
+    never add edges and need no list of a node's neighbours. Around them every task contracts
+    about ``edges_per_task`` edges by itself, which saves most of the passes.
     """
     links = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
-    links = materialize(_contract_within_tasks(links))
-    while not _forms_stars(links):
-        links = materialize(_contract_within_tasks(_small_star(_large_star(links))))
-    roots = links.select("parent").distinct().withColumn("node", F.col("parent"))
-    return links.unionByName(roots).withColumnRenamed("parent", "component")
+    with temporary_tables(edges.sparkSession) as keep:
+        links = materialize(links)
+        n_tasks = links.count() // edges_per_task + 1
+        links = _contract_within_tasks(links, n_tasks)
+        while not _forms_stars(links):
+            links = _contract_within_tasks(_small_star(_large_star(links)), n_tasks)
+        roots = links.select("parent").distinct().withColumn("node", F.col("parent"))
+        return keep(links.unionByName(roots).withColumnRenamed("parent", "component"))
 
 
 def follow_pointers(nodes: DataFrame) -> DataFrame:
@@ -80,8 +83,9 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _contract_within_tasks(links: DataFrame) -> DataFrame:
-    return links.distinct().mapInArrow(local_stars.contract_batches, links.schema)
+def _contract_within_tasks(links: DataFrame, n_tasks: int) -> DataFrame:
+    spread = links.distinct().coalesce(n_tasks)
+    return materialize(spread.mapInArrow(local_stars.contract_batches, links.schema))
 
 
 def _forms_stars(links: DataFrame) -> bool:

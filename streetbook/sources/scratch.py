@@ -9,9 +9,10 @@ from __future__ import annotations
 import logging
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,22 +57,30 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     It lasts until the enclosing :func:`temporary_tables` block ends, or else the application.
     """
-    folder = _temporary_folder.get() or _application_folder(rows.sparkSession)
-    return write_table(rows, f"{folder}/{uuid4().hex}", *partition_by)
+    return _materialize_in(_temporary_folder.get(), rows, *partition_by)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized within the block when it ends. Write results before that."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized within the block when it ends.
+
+    The block is given a function that materializes a result so that it outlasts the block.
+    """
     folder = _new_working_folder(spark)
+    keep = partial(_materialize_in, _temporary_folder.get())
     outer = _temporary_folder.set(folder.path)
     try:
-        yield
+        yield keep
     finally:
         _temporary_folder.reset(outer)
         folder.remove()
 
 
+def _materialize_in(folder: str | None, rows: DataFrame, *partition_by: str) -> DataFrame:
+    folder = folder or _application_folder(rows.sparkSession)
+    return write_table(rows, f"{folder}/{uuid4().hex}", *partition_by)
+
+
 def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId, shared_folder(spark)
     if application not in _application_folders:

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from streetbook.session import build_session
+from streetbook.session import build_session, settings_changed
 from tests.odd_tables import odd_tables
-from tests.support import MANY_PARTITIONS, settings_changed, write_tables
+from tests.support import MANY_PARTITIONS, write_tables
 
 # Thousands of tiny queries never run long enough to repay the optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

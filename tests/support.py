@@ -127,18 +127,3 @@ def run_ahead(request: pytest.FixtureRequest, compute: Callable) -> Iterator[dic
         yield {(case := item.callspec.params["case"]): pool.submit(compute, case) for item in items}
     finally:
         pool.shutdown(cancel_futures=True)
-
-
-@contextmanager
-def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -12,8 +12,9 @@ from streetbook.operators.ordered import SortedRows
 from streetbook.operators.partitioning import cluster_for_writing
 from streetbook.operators.relational import lookup, top_rows
 from streetbook.plans.postal.table import postal_rows
+from streetbook.session import settings_changed
 from streetbook.sources.tables import read_release
-from tests.support import final_plan, settings_changed
+from tests.support import final_plan
 
 # Thresholds under which a few thousand rows are treated as a cluster would treat billions.
 AS_IF_LARGE = {
