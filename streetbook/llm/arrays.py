@@ -1,0 +1,93 @@
+"""Hashing and grouping in flat NumPy arrays, which hold the items of many texts end to end."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+# The constants of the SplitMix64 generator.
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each integer. Different integers have different hashes."""
+    hashes = values.astype(np.uint64)
+    hashes += _STEP
+    for shift, scrambler in zip((30, 27), _SCRAMBLERS):
+        hashes ^= hashes >> shift
+        hashes *= scrambler
+    hashes ^= hashes >> 31
+    return hashes
+
+
+def combine(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of a hash and an integer."""
+    return mix(hashes * _STEP + values.astype(np.uint64, copy=False))
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``size`` consecutive hashes."""
+    n_windows = max(len(hashes) - size + 1, 0)
+    windows = hashes[:n_windows].copy()
+    for offset in range(1, size):
+        windows *= _STEP
+        windows += hashes[offset : offset + n_windows]
+    return windows
+
+
+def bytes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as an integer. Seven spare bytes must end ``data``."""
+    overlapping = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all the bytes of each span."""
+    lengths = ends - starts
+    hashes = mix(bytes_at(data, starts, lengths))
+    longer = np.flatnonzero(lengths > 8)
+    spans, steps = expand((lengths[longer] - 1) // 8)
+    spans, skipped = longer[spans], 8 * (steps + 1)
+    further = bytes_at(data, starts[spans] + skipped, lengths[spans] - skipped)
+    np.add.at(hashes, spans, combine(mix(further), skipped))
+    return combine(hashes, lengths)
+
+
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each of consecutive groups of these ``sizes`` starts, and where the last one ends."""
+    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+
+def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of consecutive groups of these ``sizes``: its group, and its place in it."""
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    return groups, np.arange(len(groups)) - bounds_of(sizes)[groups]
+
+
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key among the distinct keys, and one position of each distinct key."""
+    encoded = pa.array(keys).dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    positions = np.empty(len(encoded.dictionary), np.int64)
+    positions[numbers] = np.arange(len(keys))
+    return numbers, positions
+
+
+def counts_within(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash, how often it occurs in its group."""
+    numbers, _ = number_distinct(combine(hashes, groups))
+    return np.bincount(numbers)[numbers]
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Whether each of ``length`` positions lies in any of the half-open ranges."""
+    opened = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
+    return np.cumsum(opened[:length]) > 0
+
+
+def count_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many ``flags`` are set between each pair of neighbouring ``bounds``."""
+    return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))

@@ -1,0 +1,72 @@
+"""Running array code over columns of text, on a bounded number of bytes at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Working arrays are some tens of times as large as the text that they describe.
+PIECE_BYTES = 1 << 20
+
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
+
+def whole_text(text: Column | str) -> Column:
+    """``text`` as all operators read it: null is empty, and invalid UTF-8 is replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def pieces(rows: Rows, max_bytes: int = PIECE_BYTES) -> Iterator[Rows]:
+    """Consecutive slices of ``rows``, each at most ``max_bytes`` large or a single row."""
+    if rows.nbytes > max_bytes and len(rows) > 1:
+        yield from pieces(rows[: len(rows) // 2], max_bytes)
+        yield from pieces(rows[len(rows) // 2 :], max_bytes)
+    elif len(rows):
+        yield rows
+
+
+def computed(compute: Callable[..., Mapping[str, Any]], schema: str, *inputs: Column) -> Column:
+    """A struct with the fields of ``schema``, for which ``compute`` gives a value per row.
+
+    ``compute`` gets one Arrow array per input, a piece at a time. It must be deterministic; the
+    column is declared otherwise only to keep the optimizer from evaluating it once per use.
+    """
+    fields = list(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def compute_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for piece in pieces(batch):
+                values = compute(*piece.flatten())
+                arrays = [pa.array(values[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+
+    named = (column.alias(f"input_{i}") for i, column in enumerate(inputs))
+    return F.arrow_udf(compute_fields, schema).asNondeterministic()(F.struct(*named))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of ``struct`` as a column, in place of any column of the same name."""
+    name = unused_name(rows, "fields")
+    rows = rows.withColumn(name, struct)
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
+def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """One list per pair of neighbouring ``bounds``, with the ``values`` between them."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))

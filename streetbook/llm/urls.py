@@ -1,0 +1,25 @@
+"""The parts of a URL, as column expressions."""
+
+from __future__ import annotations
+
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+
+
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def url_host(url: Column | str) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, lower-cased; else empty."""
+    return ascii_lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
+
+
+def url_path(url: Column | str) -> Column:
+    """What follows the host up to ``?`` or ``#``; empty for null and for text without ``://``."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)

@@ -1,0 +1,81 @@
+"""The words of a batch of texts, found and hashed without a Python object per word."""
+
+from __future__ import annotations
+
+import string
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from streetbook.llm.arrays import span_hashes, window_hashes
+
+SPACE = ord(" ")
+
+
+def _alphabet(separators: str, lower_case: bool) -> bytes:
+    table = bytes(SPACE if chr(byte) in separators else byte for byte in range(256))
+    return table.lower() if lower_case else table
+
+
+def _ascii_except(characters: str) -> str:
+    return "".join(chr(code) for code in range(128) if chr(code) not in characters)
+
+
+# Ways to read words, as byte tables that turn separators into spaces. All but the first lower-case
+# A-Z. Characters beyond ASCII always belong to words.
+AS_WRITTEN = _alphabet(string.whitespace, lower_case=False)
+LOWER_CASED = _alphabet(string.whitespace, lower_case=True)
+ALPHANUMERIC = _alphabet(_ascii_except(string.ascii_letters + string.digits), lower_case=True)
+ALPHABETIC = _alphabet(_ascii_except(string.ascii_letters), lower_case=True)
+
+
+class Words:
+    """The words of ``texts``, none of which is null, numbered through all texts.
+
+    ``raw`` holds the UTF-8 of the texts, each after a line feed, and ``data`` the same bytes read
+    through ``alphabet``. ``starts`` and ``ends`` locate the words in both. Text ``i`` has the words
+    from ``bounds[i]`` and the bytes, its line feed included, from ``byte_bounds[i]``.
+    """
+
+    def __init__(self, texts: pa.StringArray, alphabet: bytes) -> None:
+        _, offsets, content = pc.binary_join_element_wise("", texts, "\n").buffers()
+        self.byte_bounds = np.frombuffer(offsets, np.int32, len(texts) + 1).astype(np.int64)
+        raw = content[: self.byte_bounds[-1]].to_pybytes() + b"\n" * 8
+        self.raw = np.frombuffer(raw, np.uint8)
+        self.data = np.frombuffer(raw.translate(alphabet), np.uint8)
+        in_word = self.data != SPACE
+        self._edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        self.starts, self.ends = self._edges[0::2].copy(), self._edges[1::2].copy()
+        self.bounds = np.searchsorted(self.starts, self.byte_bounds)
+        self.counts = np.diff(self.bounds)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The text that each word belongs to."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return span_hashes(self.data, self.starts, self.ends)
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of each run of ``size`` words within one text."""
+        hashes = window_hashes(self.hashes, size)
+        firsts = np.flatnonzero(self.owners[: len(hashes)] == self.owners[size - 1 :])
+        return firsts, hashes[firsts]
+
+    def spelled(self, firsts: np.ndarray, size: int) -> pa.StringArray:
+        """The runs of ``size`` words from each of ``firsts``, joined by single spaces."""
+        words_and_gaps = pa.StringArray.from_buffers(
+            len(self._edges) - 1,
+            pa.py_buffer(self._edges.astype(np.int32)),
+            pa.py_buffer(self.data),
+        )
+        columns = (words_and_gaps.take(2 * (firsts + offset)) for offset in range(size))
+        return pc.binary_join_element_wise(*columns, " ")
