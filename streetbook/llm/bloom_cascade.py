@@ -1,0 +1,101 @@
+"""Exact set membership as a column expression, by a cascade of Bloom filters.
+
+The first filter holds the listed keys, the second the other keys that pass the first, the third
+the listed keys that pass the second, and so on until no key is mistaken (Larisch et al., IEEE S&P
+2017). A key is listed if the first filter to refuse it is one of those for the other keys. That is
+exact for every key that the cascade was built over, at a few bytes per listed key.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.sources.scratch import materialize, temporary_tables
+
+# Enough for some ten million listed keys.
+MAX_CASCADE_BYTES = 32 << 20
+
+# After the first filter few keys are left, and few passes matter more than few bits.
+_LATER_ERROR_RATE = 1 / 16
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """One level of a cascade, with its bits in 64-bit ``words``."""
+
+    level: int
+    n_hashes: int
+    words: tuple[int, ...]
+
+    def might_contain(self, key: Column) -> Column:
+        # One text that the optimizer folds into an array is far cheaper than a literal per word.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+
+        def is_set(hash_no: Column) -> Column:
+            bit = _bit_of(key, self.level, hash_no, len(self.words))
+            return F.getbit(F.get(words, F.shiftright(bit, 6)), bit % 64) == 1
+
+        return F.forall(F.lit(list(range(self.n_hashes))), is_set)
+
+
+@dataclass(frozen=True)
+class BloomCascade:
+    """Filters that hold listed and other keys in turn."""
+
+    filters: tuple[BloomFilter, ...]
+
+    def contains(self, key: Column) -> Column:
+        """Whether ``key`` is listed. Null is not; a key unknown to the cascade may seem to be."""
+        listed = F.when(key.isNull(), False)
+        for bloom in self.filters:
+            listed = listed.when(~bloom.might_contain(key), bloom.level % 2 == 1)
+        return listed.otherwise(len(self.filters) % 2 == 1)
+
+
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> BloomCascade:
+    """A cascade that tells each ``key`` of ``listed`` from every other ``key`` of ``universe``.
+
+    Keys may repeat, and null keys are ignored. The universe is scanned twice and never shuffled:
+    the first filter is sized to let about as many other keys pass as there are listed ones. Each
+    filter's size is known before its bits are fetched, and a cascade over ``max_bytes`` is refused.
+    """
+    listed = listed.select("key", F.lit(True).alias("listed")).dropna()
+    keys = listed.union(universe.select("key", F.lit(False)).dropna())
+    n_held, n_keys = keys.agg(F.count_if("listed"), F.approx_count_distinct("key")).first()
+    held, error_rate = listed, min(0.5, n_held / max(n_keys, 1))
+
+    filters: list[BloomFilter] = []
+    with temporary_tables(keys.sparkSession):
+        while n_held:
+            n_hashes = math.ceil(-math.log2(error_rate))
+            n_words = math.ceil(n_held * n_hashes / math.log(2) / 64)
+            if 8 * (n_words + sum(len(bloom.words) for bloom in filters)) > max_bytes:
+                raise ValueError(f"the list needs a cascade of more than {max_bytes} bytes")
+            filters.append(_build_filter(held, len(filters), n_hashes, n_words))
+
+            keys = keys.where(filters[-1].might_contain(F.col("key")))
+            if len(filters) == 1:
+                keys = materialize(keys.groupBy("key").agg(F.max("listed").alias("listed")))
+            held = keys.where(F.col("listed") == (len(filters) % 2 == 0))
+            n_held, error_rate = held.count(), _LATER_ERROR_RATE
+    return BloomCascade(tuple(filters))
+
+
+def _build_filter(keys: DataFrame, level: int, n_hashes: int, n_words: int) -> BloomFilter:
+    hashes = keys.select("key", F.explode(F.lit(list(range(n_hashes)))).alias("hash_no"))
+    bits = hashes.select(_bit_of(F.col("key"), level, F.col("hash_no"), n_words).alias("bit"))
+    set_words = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
+    words = [0] * n_words
+    for position, word in set_words.collect():
+        words[position] = word
+    return BloomFilter(level, n_hashes, tuple(words))
+
+
+def _bit_of(key: Column, level: int, hash_no: Column, n_words: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(level), hash_no, key), F.lit(64 * n_words)).cast("int")
