@@ -1,0 +1,222 @@
+"""Identifying the languages of texts, which may mix several.
+
+Each language is a distribution over the hashed byte n-grams of words. A text is cut into segments
+of a few words, each taken to be in one language. Expectation-maximisation estimates the share of
+each language from the likelihoods of the segments, and a language joins the text's set only if it
+raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, TACL 2014). A uniform
+distribution competes with the learned ones, and takes the share of text in none of them.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import bounds_of, bytes_at, expand, mix, number_distinct
+from streetbook.llm.batches import computed, pieces, unused_name, whole_text, with_fields
+from streetbook.llm.words import ALPHABETIC, Words
+
+UNDETERMINED = "und"
+
+_ORDERS = (1, 2, 3, 4)
+_BUCKET_BITS = 16
+_N_BUCKETS = 1 << _BUCKET_BITS
+_UNSEEN_SHARE = 0.02
+_SEGMENT_BYTES = 48
+_MAX_SEGMENT_EVIDENCE = 50.0
+_EM_STEPS = 15
+
+
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """For each language and n-gram bucket, the log of its probability over the uniform one."""
+
+    languages: tuple[str, ...]
+    log_odds: np.ndarray
+
+
+def learn_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageProfiles:
+    """Count the n-grams of every ``text`` of ``labelled`` by its ``lang``.
+
+    Rows without a language or without words teach nothing, and repeated rows count repeatedly.
+    Tasks sum their counts before the shuffle, so a dominant language is no hot key. The profiles
+    take 256 KiB per language; more than ``max_languages`` are refused before anything is counted.
+    """
+    labelled = labelled.where(F.col("lang").isNotNull())
+    names = labelled.select("lang").distinct().limit(max_languages + 1).count()
+    if names > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
+
+    texts = labelled.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
+    partial = texts.mapInArrow(_count_ngrams, "lang string, bucket bigint, n double")
+    counted = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+
+    languages = counted["lang"].unique().sort()
+    counts = np.zeros((len(languages), _N_BUCKETS), np.float32)
+    rows = pc.index_in(counted["lang"], languages).to_numpy()
+    counts[rows, counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    odds = (1 - _UNSEEN_SHARE) * counts / counts.mean(axis=1, keepdims=True) + _UNSEEN_SHARE
+    return LanguageProfiles(tuple(languages.to_pylist()), np.log(odds))
+
+
+def identify_languages(
+    documents: DataFrame, profiles: LanguageProfiles, penalty: float = 4.0
+) -> DataFrame:
+    """Add the main language ``lang_pred`` of each whole ``text``, a ``score``, and its ``shares``.
+
+    ``shares`` maps the languages of the chosen set to their proportions of the text, and ``score``
+    is that of the main one. Where the set has one member, its share is its posterior probability.
+    ``penalty`` is the log-likelihood that a further language must gain, beyond the Bayesian
+    information criterion. Ties go to the language that sorts first.
+
+    A null text or one without a letter is ``und`` with score 0 and no shares, and so is every text
+    if no language was learned. Every row stays, and columns of the three names are replaced.
+    """
+    return with_fields(documents, _identified(profiles, penalty))
+
+
+def keep_languages(
+    documents: DataFrame,
+    profiles: LanguageProfiles,
+    wanted: Sequence[str] | None = None,
+    min_share: float = 0.5,
+    penalty: float = 4.0,
+) -> DataFrame:
+    """The rows of which at least ``min_share`` is in ``wanted`` languages, with their own columns.
+
+    By default all learned languages are wanted. Null texts and those without a letter go.
+    """
+    name = unused_name(documents, "shares")
+    accepted = list(profiles.languages if wanted is None else wanted)
+    shares = F.map_values(F.map_filter(name, lambda language, _: language.isin(accepted)))
+    share = F.aggregate(shares, F.lit(0.0), lambda total, part: total + part)
+    identified = documents.withColumn(name, _identified(profiles, penalty)["shares"])
+    return identified.where(share >= min_share).drop(name)
+
+
+def infer_mixtures(
+    log_likelihoods: np.ndarray, sizes: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and language: the share, zero outside the chosen set, and the log-likelihood alone.
+
+    ``log_likelihoods`` has a row per segment, and ``sizes`` the positive number of segments of each
+    text. The set starts as the best single language and grows in the order of the unrestricted
+    mixture's shares, until a language fails to pay its penalty.
+    """
+    relative = log_likelihoods - log_likelihoods.max(axis=1, keepdims=True)
+    relative = np.maximum(relative, -_MAX_SEGMENT_EVIDENCE)
+    alone = np.add.reduceat(relative, bounds_of(sizes)[:-1])
+    best = alone.max(axis=1)
+    one_hot = np.eye(alone.shape[1], dtype=bool)
+    chosen = one_hot[alone.argmax(axis=1)]
+    shares = chosen / np.exp(alone - best[:, None]).sum(axis=1, keepdims=True)
+
+    def fit(texts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        segments = np.repeat(np.isin(np.arange(len(sizes)), texts), sizes)
+        return _estimate_shares(np.exp(relative[segments]), sizes[texts], allowed)
+
+    # No mixture has a relative log-likelihood above zero, which settles most texts at once.
+    cost = penalty + 0.5 * np.log(sizes)
+    growing = np.flatnonzero(best + cost < 0)
+    unrestricted = np.zeros_like(alone)
+    unrestricted[growing] = fit(growing, np.ones_like(chosen[growing]))[0]
+    while len(growing):
+        next_best = np.where(chosen[growing], -1, unrestricted[growing]).argmax(axis=1)
+        trial = chosen[growing] | one_hot[next_best]
+        trial_shares, likelihood = fit(growing, trial)
+        pays = likelihood > best[growing] + cost[growing]
+        grown = growing[pays]
+        chosen[grown], shares[grown], best[grown] = trial[pays], trial_shares[pays], likelihood[pays]
+        growing = grown[(best[grown] + cost[grown] < 0) & ~chosen[grown].all(axis=1)]
+    return shares, alone
+
+
+def _estimate_shares(
+    likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shares of its ``allowed`` languages by EM, and its log-likelihood under them."""
+    firsts = bounds_of(sizes)[:-1]
+    shares = allowed / allowed.sum(axis=1, keepdims=True)
+    for _ in range(_EM_STEPS):
+        joint = likelihoods * np.repeat(shares, sizes, axis=0)
+        shares = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True), firsts) / sizes[:, None]
+    mixed = (likelihoods * np.repeat(shares, sizes, axis=0)).sum(axis=1)
+    return shares, np.add.reduceat(np.log(mixed), firsts)
+
+
+def _identified(profiles: LanguageProfiles, penalty: float) -> Column:
+    names = pa.array([*profiles.languages, UNDETERMINED])
+    n_languages = len(profiles.languages)
+
+    def identify(texts: pa.StringArray) -> dict:
+        shares = np.zeros((len(texts), n_languages))
+        main = np.full(len(texts), n_languages)
+        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        if n_languages and lettered.any():
+            segments = _segment_likelihoods(Words(texts.filter(lettered), ALPHABETIC), profiles)
+            found, alone = (values[:, :-1] for values in infer_mixtures(*segments, penalty))
+            shares[lettered] = np.minimum(found, 1)
+            main[lettered] = np.where(found.any(axis=1, keepdims=True), found, alone).argmax(axis=1)
+        bounds = pa.array(bounds_of(np.count_nonzero(shares, axis=1)), pa.int32())
+        members = np.nonzero(shares)
+        return {
+            "lang_pred": names.take(main),
+            "score": shares.max(axis=1, initial=0),
+            "shares": pa.MapArray.from_arrays(bounds, names.take(members[1]), shares[members]),
+        }
+
+    schema = "lang_pred string, score double, shares map<string, double>"
+    return computed(identify, schema, whole_text("text"))
+
+
+def _segment_likelihoods(words: Words, profiles: LanguageProfiles) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihoods by segment and language, the uniform one last, and segments per text."""
+    text_starts = words.byte_bounds[words.owners]
+    segment_starts = words.starts - (words.starts - text_starts) % _SEGMENT_BYTES
+    firsts = np.flatnonzero(np.diff(segment_starts, prepend=-1))
+
+    numbers, buckets, n_places = _ngram_buckets(words)
+    first_places = bounds_of(n_places)[:-1]
+    log_likelihoods = np.zeros((len(firsts), len(profiles.languages) + 1))
+    for language, log_odds in enumerate(profiles.log_odds):
+        by_word = np.add.reduceat(log_odds[buckets].sum(axis=0, dtype=float), first_places)
+        log_likelihoods[:, language] = np.add.reduceat(by_word[numbers], firsts)
+    # A byte takes part in this many n-grams, but is evidence only once.
+    return log_likelihoods / sum(_ORDERS), np.bincount(words.owners[firsts])
+
+
+def _ngram_buckets(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams of the distinct words, each taken with a space on either side.
+
+    Returns each word's number among them, the buckets by order and place, and places per word.
+    """
+    numbers, examples = number_distinct(words.hashes)
+    starts, ends = words.starts[examples] - 1, words.ends[examples] + 1
+    n_places = ends - starts - 1
+    owners, offsets = expand(n_places)
+    places = starts[owners] + offsets
+    longest = bytes_at(words.data, places, ends[owners] - places)
+    hashes = np.stack([mix(longest & np.uint64(256**order - 1)) for order in _ORDERS])
+    return numbers, (hashes >> (64 - _BUCKET_BITS)).view(np.int64), n_places
+
+
+def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = defaultdict(lambda: np.zeros(_N_BUCKETS))
+    for batch in batches:
+        for language in batch["lang"].unique():
+            for texts in pieces(batch["text"].filter(pc.equal(batch["lang"], language))):
+                numbers, buckets, n_places = _ngram_buckets(Words(texts, ALPHABETIC))
+                weights = np.tile(np.repeat(np.bincount(numbers), n_places), len(_ORDERS))
+                counts[language.as_py()] += np.bincount(buckets.ravel(), weights, _N_BUCKETS)
+    for language, totals in counts.items():
+        seen = np.flatnonzero(totals)
+        yield pa.record_batch(
+            {"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": totals[seen]}
+        )
