@@ -1,0 +1,214 @@
+"""Writing pages to WARC archives, and reading archives as a table of payload chunks.
+
+Each task streams its own archives to or from shared storage, through Arrow's file systems. A
+payload of any size is read as numbered chunks that carry its digest so far, so no record is ever
+held whole, and its digest and length come with its last chunk, without any grouping.
+"""
+
+from __future__ import annotations
+
+import base64
+import gzip
+import io
+import re
+import uuid
+import zlib
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
+from itertools import chain
+from typing import Any, BinaryIO
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from streetbook.llm.warc_format import MalformedArchive, read_chunks, write_record
+from streetbook.operators.relational import lookup
+from streetbook.sources.filesystem import StoragePath
+from streetbook.sources.scratch import materialize, temporary_tables, write_table
+
+RESPONSE, REVISIT = "response", "revisit"
+CHUNK_BYTES = 1 << 20
+
+_PAGE_ID_FIELD = "Page-ID"
+_REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_BATCH_BYTES = 4 << 20
+_ROW_OVERHEAD_BYTES = 1 << 10
+_CHUNKS = (
+    "archive string, record_no bigint, record_id string, record_type string, chunk_no bigint, "
+    "data binary, bytes_so_far bigint, digest_so_far string, is_last boolean, "
+    "fields map<string, string>, http_head binary, error string"
+)
+
+
+def write_warc(
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    archive_bytes: int = 256 << 20,
+    captured_at: datetime | None = None,
+) -> DataFrame:
+    """Write a record per row of ``page_id``, ``url`` and ``html``, and list the archives written.
+
+    Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
+    is a response and the others are revisits, which refer to it and hold no payload. Null html is
+    empty, a null url is ``about:blank``, and spaces and control characters in a url are escaped.
+    A page without an id is always a response. A repeated row is written again, with the same record
+    id. Other columns are ignored, and no rows give no archives.
+
+    An archive is closed once it has ``archive_bytes``. The result, ``archive`` and ``n_records``,
+    is also stored as the table ``manifest`` in ``folder``. It names the files of successful tasks
+    only, so read through it: a lost task can leave others behind.
+    """
+    spark = pages.sparkSession
+    target = StoragePath(spark, f"{folder}/archives").uri()
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    pages = pages.select("page_id", "url", payload.alias("payload")).withColumns(
+        {"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")}
+    )
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive, n_records in _write_archives(_records(batches, date), target, archive_bytes):
+            yield pa.record_batch({"archive": [archive], "n_records": [n_records]})
+
+    with temporary_tables(spark):
+        revisits = materialize(_revisits(pages.where(F.col("size") >= min_revisit_bytes)))
+        records = lookup(pages, revisits, ["page_id", "digest"])
+        written = records.mapInArrow(write, "archive string, n_records bigint")
+        return write_table(written, f"{folder}/manifest")
+
+
+def read_warc_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The payloads in each ``archive``, the URI of a plain or gzipped WARC file, cut into chunks.
+
+    A row has the ``archive``, ``record_no``, ``record_id`` and ``record_type``, its ``chunk_no``
+    from 0, at most ``chunk_bytes`` of ``data``, and the length and base32 SHA-1 of the payload up
+    to its end. The chunk that ``is_last`` also has the record's ``fields``, by lower-case name, and
+    its ``http_head``. An empty payload is one empty chunk.
+
+    A damaged archive gives the chunks before the damage, and then a row with only ``archive`` and
+    ``error``. Null and repeated URIs are passed over.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_CHUNKS))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_bytes = [], 0
+        for uri in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
+            for chunk in _archive_chunks(uri, chunk_bytes):
+                held.append({"archive": uri, **chunk})
+                n_bytes += len(chunk.get("data", b"")) + _ROW_OVERHEAD_BYTES
+                if n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, schema)
+                    held, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    # A name is a few bytes but stands for a large file, so each one gets about a task of its own.
+    names = archives.select("archive").dropna()
+    return names.repartition(max(names.count(), 1), "archive").distinct().mapInArrow(read, _CHUNKS)
+
+
+def archived_pages(chunks: DataFrame) -> DataFrame:
+    """A row per response and revisit in ``chunks``, with the size and digest of its full payload.
+
+    It has ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and
+    ``url``. A revisit takes size, digest and ``refers_to``, a page id, from the response that it
+    names; they are null if that is missing. A damaged archive, or a response that differs from its
+    stated SHA-1, fails the job.
+    """
+    stated = F.col("fields")["warc-payload-digest"]
+    differs = stated.startswith("sha1:") & (stated != F.concat(F.lit("sha1:"), "digest_so_far"))
+    wrong = F.when((F.col("record_type") == RESPONSE) & differs, "a payload has the wrong digest")
+    fault = F.concat("archive", F.lit(": "), F.coalesce("error", wrong))
+    wanted = F.col("is_last") & F.col("record_type").isin(RESPONSE, REVISIT)
+    records = materialize(
+        chunks.where(F.when(fault.isNull(), wanted).otherwise(F.raise_error(fault))).select(
+            _field(_PAGE_ID_FIELD).try_cast("bigint").alias("page_id"),
+            F.col("bytes_so_far").alias("payload_bytes"),
+            F.col("digest_so_far").alias("payload_digest"),
+            "record_type",
+            F.lit(None).cast("bigint").alias("refers_to"),
+            _field("WARC-Target-URI").alias("url"),
+            F.coalesce(_field("WARC-Refers-To"), "record_id").alias("response_id"),
+        )
+    )
+    responses = records.where(F.col("record_type") == RESPONSE)
+    payloads = responses.select(
+        "response_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to")
+    )
+    revisits = records.where(F.col("record_type") == REVISIT).drop(*payloads.columns[1:])
+    resolved = lookup(revisits, payloads.distinct(), "response_id")
+    return responses.unionByName(resolved).drop("response_id")
+
+
+def _field(name: str) -> Column:
+    return F.col("fields")[name.lower()]
+
+
+def _revisits(pages: DataFrame) -> DataFrame:
+    """Each ``page_id`` and ``digest`` that has an ``original``. No payload is shuffled for this."""
+    digests = materialize(pages.select("page_id", "digest"))
+    originals = digests.groupBy("digest").agg(F.max("page_id").alias("original"))
+    return lookup(digests, originals, "digest").where("page_id < original").distinct()
+
+
+def _records(
+    batches: Iterable[pa.RecordBatch], date: str
+) -> Iterator[tuple[dict[str, str], bytes, memoryview]]:
+    for batch in batches:
+        for page, payload in zip(batch.drop_columns("payload").to_pylist(), batch["payload"]):
+            is_revisit = page["original"] is not None
+            url = re.sub(r"[\x00-\x20\x7f]", lambda odd: quote(odd[0]), page["url"] or "")
+            fields = {
+                "WARC-Type": REVISIT if is_revisit else RESPONSE,
+                "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
+                "WARC-Date": date,
+                "WARC-Target-URI": url or "about:blank",
+                "WARC-Payload-Digest": f"sha1:{base64.b32encode(page['digest']).decode()}",
+                "Content-Type": "application/http; msgtype=response",
+            }
+            if page["page_id"] is not None:
+                fields[_PAGE_ID_FIELD] = str(page["page_id"])
+            if is_revisit:
+                fields["WARC-Profile"] = _REVISIT_PROFILE
+                fields["WARC-Refers-To"] = _record_id(page["original"], page["digest"])
+            body = memoryview(b"" if is_revisit else payload.as_buffer())
+            yield fields, _HTTP_HEAD.format(page["size"]).encode(), body
+
+
+def _record_id(page_id: int | None, digest: bytes) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest.hex()}').urn}>"
+
+
+def _write_archives(
+    records: Iterator[tuple], folder: str, archive_bytes: int
+) -> Iterator[tuple[str, int]]:
+    storage, path = FileSystem.from_uri(folder)
+    for first in records:
+        storage.create_dir(path)
+        name, n_records = f"{uuid.uuid4().hex}.warc.gz", 0
+        with storage.open_output_stream(f"{path}/{name}.open", None, CHUNK_BYTES) as archive:
+            for record in chain([first], records):
+                write_record(archive, *record, CHUNK_BYTES)
+                n_records += 1
+                if archive.tell() >= archive_bytes:
+                    break
+        storage.move(f"{path}/{name}.open", f"{path}/{name}")
+        yield f"{folder}/{name}", n_records
+
+
+def _archive_chunks(uri: str, chunk_bytes: int) -> Iterator[dict[str, Any]]:
+    storage, path = FileSystem.from_uri(uri)
+    with storage.open_input_stream(path, compression=None) as stream:
+        archive: BinaryIO = io.BufferedReader(stream, CHUNK_BYTES)
+        if archive.peek(2).startswith(b"\x1f\x8b"):
+            archive = gzip.GzipFile(fileobj=archive)
+        try:
+            yield from read_chunks(archive, chunk_bytes)
+        except (MalformedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            yield {"error": str(error)}

@@ -1,0 +1,99 @@
+"""Streaming WARC records (ISO 28500) to and from one open file, a chunk at a time."""
+
+from __future__ import annotations
+
+import base64
+import hashlib
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import Any, BinaryIO
+
+_LINE_END = b"\r\n"
+_MAX_HEADER_BYTES = 16 << 20
+_GZIP_MEMBER = 16 + zlib.MAX_WBITS
+_GZIP_LEVEL = 3
+
+
+class MalformedArchive(ValueError):
+    """The bytes are not a sequence of whole WARC records."""
+
+
+def write_record(
+    archive: BinaryIO, fields: Mapping[str, str], head: bytes, payload: memoryview, chunk_bytes: int
+) -> None:
+    """Append a record whose block is ``head`` and ``payload``, as a gzip member of its own."""
+    fields = {**fields, "Content-Length": len(head) + len(payload)}
+    header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+    compressor = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_MEMBER)
+    archive.write(compressor.compress(f"WARC/1.1\r\n{header}\r\n".encode() + head))
+    for start in range(0, len(payload), chunk_bytes):
+        archive.write(compressor.compress(payload[start : start + chunk_bytes]))
+    archive.write(compressor.compress(2 * _LINE_END) + compressor.flush())
+
+
+def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[dict[str, Any]]:
+    """The chunks of the payloads of all records of an uncompressed stream; at least one for each."""
+    record_no = 0
+    while version := archive.readline(64):
+        if not version.strip():
+            continue
+        if not version.startswith(b"WARC/"):
+            raise MalformedArchive(f"record {record_no} does not start with a WARC version")
+        fields = _parse_fields(_read_head(archive, _MAX_HEADER_BYTES))
+        if not fields.get("content-length", "").isdecimal():
+            raise MalformedArchive(f"record {record_no} has no length")
+        for chunk in _block_chunks(archive, fields, chunk_bytes):
+            yield {
+                "record_no": record_no,
+                "record_id": fields.get("warc-record-id"),
+                "record_type": fields.get("warc-type"),
+                **chunk,
+            }
+        record_no += 1
+
+
+def _block_chunks(
+    archive: BinaryIO, fields: dict[str, str], chunk_bytes: int
+) -> Iterator[dict[str, Any]]:
+    size, http_head = int(fields["content-length"]), None
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http_head = _read_head(archive, min(size, _MAX_HEADER_BYTES))
+        size -= len(http_head)
+
+    digest = hashlib.sha1(usedforsecurity=False)
+    for chunk_no, start in enumerate(range(0, max(size, 1), chunk_bytes)):
+        end = min(start + chunk_bytes, size)
+        data = archive.read(end - start)
+        if len(data) < end - start:
+            raise MalformedArchive("the archive ends within a record")
+        digest.update(data)
+        yield {
+            "chunk_no": chunk_no,
+            "data": data,
+            "bytes_so_far": end,
+            "digest_so_far": base64.b32encode(digest.digest()).decode(),
+            "is_last": end == size,
+            "fields": fields if end == size else None,
+            "http_head": http_head if end == size else None,
+        }
+
+
+def _read_head(archive: BinaryIO, limit: int) -> bytes:
+    """The lines up to and with the first empty one, or the ``limit`` bytes of a shorter block."""
+    head = bytearray()
+    while len(head) < limit:
+        line = archive.readline(limit - len(head))
+        if not line:
+            raise MalformedArchive("the archive ends within a header")
+        head += line
+        if line in (_LINE_END, b"\n"):
+            break
+    if len(head) == _MAX_HEADER_BYTES:
+        raise MalformedArchive("a header does not end")
+    return bytes(head)
+
+
+def _parse_fields(head: bytes) -> dict[str, str]:
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    pairs = (line.partition(":") for line in unfolded.split("\n"))
+    return {name.strip().lower(): value.strip(" \t\r") for name, colon, value in pairs if colon}
