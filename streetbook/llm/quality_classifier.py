@@ -1,0 +1,170 @@
+"""Scoring the quality of texts with a linear model that is trained without any true label.
+
+The label model of :mod:`weak_labels` gives each text a probability of being good. These soft labels
+train a logistic regression on hashed words and word shapes, which needs no labeller afterwards and
+also judges texts on which the labellers abstain. Tasks fit it on shards of the training rows, and
+their weights are averaged (Zhang, Duchi and Wainwright, JMLR 2013).
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+import string
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import combine, counts_within, mix
+from streetbook.llm.batches import computed, lists, whole_text, with_fields
+from streetbook.llm.text_statistics import text_counts
+from streetbook.llm.weak_labels import (
+    Labellers,
+    LabelModel,
+    fit_label_model,
+    prose_labellers,
+    votes_on,
+)
+from streetbook.llm.words import LOWER_CASED, Words
+
+logger = logging.getLogger(__name__)
+
+_FEATURE_BITS = 18
+_N_FEATURES = 1 << _FEATURE_BITS
+_ROWS_PER_SHARD = 2500
+_GRADIENT_STEPS = 150
+_RIDGE = 1e-4
+
+# The kinds of character that make up the shape of a word; all other bytes are of a further kind.
+_CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "#*$%&|<>@^~=+_\\")
+_KIND_OF_BYTE = np.array(
+    [sum(n for n, kind in enumerate(_CHARACTER_KINDS, 1) if chr(b) in kind) for b in range(256)]
+)
+
+
+@dataclass(frozen=True)
+class QualityScorer:
+    """A weight for each hashed feature and, last, the intercept, with the model that taught them."""
+
+    weights: np.ndarray
+    label_model: LabelModel
+
+
+class _Features(NamedTuple):
+    """A sparse matrix with a row per text."""
+
+    n_rows: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def probabilities(self, weights: np.ndarray) -> np.ndarray:
+        margins = np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        return (1 + np.tanh((margins + weights[-1]) / 2)) / 2
+
+
+def train_quality_scorer(
+    documents: DataFrame, labellers: Labellers = prose_labellers, max_training_rows: int = 50_000
+) -> QualityScorer:
+    """Fit the label model on every ``text``, and the scorer on its labels.
+
+    The scorer learns from all rows, or from about ``max_training_rows`` chosen by a hash of
+    ``doc_id`` and text if there are more. Repeated rows teach it once. Its size is fixed at 2 MiB,
+    and without any row it scores each text that has words 0.5.
+    """
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("lot"), "text")
+    votes = votes_on(F.col("counts"), labellers)
+    counted = texts.select(text_counts("text").alias("counts"))
+    label_model = fit_label_model(counted.select(votes.alias("votes")).select("votes.*"))
+    logger.info("estimated accuracies of the labellers: %s", label_model.accuracies())
+
+    n_rows = max(label_model.n_documents, 1)
+    n_shards = math.ceil(min(n_rows, max_training_rows) / _ROWS_PER_SHARD)
+    drawn = texts.where(F.pmod("lot", F.lit(n_rows)) < max_training_rows)
+    features = computed(_feature_lists, "columns array<int>, values array<float>", whole_text("text"))
+    examples = drawn.select("lot", text_counts("text").alias("counts"), features.alias("features"))
+    examples = examples.select("lot", label_model.posterior(votes).alias("label"), "features.*")
+    shard = F.pmod(F.xxhash64("lot"), F.lit(n_shards))
+    fitted = (
+        examples.dropDuplicates(["lot"])
+        .withColumn("shard", shard)
+        .groupBy("shard")
+        .applyInArrow(_fit_shard, "feature bigint, weight double")
+    )
+    summed = fitted.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(_N_FEATURES + 1)
+    weights[summed["feature"].to_numpy()] = summed["weight"].to_numpy() / n_shards
+    return QualityScorer(weights, label_model)
+
+
+def score_quality(documents: DataFrame, scorer: QualityScorer, min_score: float = 0.5) -> DataFrame:
+    """Add the probability ``score`` that each whole ``text`` is good, and whether it is ``kept``.
+
+    A text that is null or has no words scores 0. Every row stays, and columns of the two names are
+    replaced.
+    """
+    weights = scorer.weights
+
+    def score(texts: pa.StringArray) -> dict:
+        words = Words(texts, LOWER_CASED)
+        scores = _hashed_features(words).probabilities(weights) * (words.counts > 0)
+        return {"score": scores, "kept": scores >= min_score}
+
+    return with_fields(documents, computed(score, "score double, kept boolean", whole_text("text")))
+
+
+def _hashed_features(words: Words) -> _Features:
+    """The square roots of the shares of each word, each word shape and each kind of recurrence.
+
+    Each of the three families thus has length one, however long the text is.
+    """
+    first, last = (_KIND_OF_BYTE[words.raw[at]] for at in (words.starts, words.ends - 1))
+    shapes = first * 8 + last
+    in_text = combine(words.hashes, words.owners)
+    follows_itself = in_text == np.roll(in_text, 1)
+    pairs = combine(np.roll(in_text, 1), in_text)
+    openings = words.bounds[:-1][words.counts > 0]
+    follows_itself[openings], pairs[openings] = False, in_text[openings]
+    recurrences = 64 + 4 * follows_itself + np.minimum(counts_within(words.owners, pairs), 3)
+
+    hashes = np.stack([words.hashes, mix(shapes), mix(recurrences)])
+    cells = words.owners << _FEATURE_BITS | (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, columns = cells >> _FEATURE_BITS, cells & (_N_FEATURES - 1)
+    return _Features(len(words.counts), rows, columns, np.sqrt(counts / words.counts[rows]))
+
+
+def _feature_lists(texts: pa.StringArray) -> dict:
+    features = _hashed_features(Words(texts, LOWER_CASED))
+    bounds = np.searchsorted(features.rows, np.arange(len(texts) + 1))
+    return {
+        "columns": lists(bounds, features.columns.astype(np.int32)),
+        "values": lists(bounds, features.values.astype(np.float32)),
+    }
+
+
+def _fit_shard(examples: pa.Table) -> pa.Table:
+    """Minimise the cross-entropy with the soft labels, by Nesterov's accelerated gradient."""
+    examples = examples.sort_by("lot")
+    columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
+    features = _Features(
+        len(examples),
+        columns.value_parent_indices().to_numpy(),
+        columns.flatten().to_numpy().astype(np.int64),
+        values.flatten().to_numpy(),
+    )
+    labels = examples["label"].to_numpy()
+
+    weights = ahead = np.zeros(_N_FEATURES + 1)
+    for step in range(_GRADIENT_STEPS):
+        errors = (features.probabilities(ahead) - labels) / len(labels)
+        slopes = np.bincount(features.columns, features.values * errors[features.rows], _N_FEATURES)
+        # Rows have a squared length of four with the intercept, which makes a step of one safe.
+        previous, weights = weights, ahead - np.append(slopes, errors.sum()) - _RIDGE * ahead
+        ahead = weights + step / (step + 3) * (weights - previous)
+    used = np.flatnonzero(weights)
+    return pa.table({"feature": used, "weight": weights[used]})

@@ -1,0 +1,119 @@
+"""Counts over whole texts, and the measures of quality that are derived from them."""
+
+from __future__ import annotations
+
+import string
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import (
+    combine,
+    count_between,
+    counts_within,
+    covered,
+    number_distinct,
+    span_hashes,
+)
+from streetbook.llm.batches import computed, whole_text
+from streetbook.llm.words import AS_WRITTEN, Words
+
+_REPEAT_WINDOW = 5
+_SHORT_WORD_BYTES = 3
+_SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
+_UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
+_COUNTED_BYTES = {
+    "n_symbols": b"#*$%&|<>",
+    "n_punctuation": string.punctuation.encode(),
+    "n_capitals": string.ascii_uppercase.encode(),
+    "n_digits": string.digits.encode(),
+}
+_COUNTS = (
+    *("n_words", "word_chars", "n_short_words", "n_sentences", *_COUNTED_BYTES),
+    *("n_distinct_words", "n_top_word", "n_repeat_words", "n_lines", "n_dup_lines"),
+)
+
+# Each ratio with the two counts that it divides.
+_RATIOS = {
+    "mean_word_length": ("word_chars", "n_words"),
+    "symbol_share": ("n_symbols", "word_chars"),
+    "punctuation_share": ("n_punctuation", "word_chars"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "digit_share": ("n_digits", "word_chars"),
+    "short_word_share": ("n_short_words", "n_words"),
+    "sentences_per_word": ("n_sentences", "n_words"),
+    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "top_word_share": ("n_top_word", "n_words"),
+    "repeat_word_share": ("n_repeat_words", "n_words"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "words_per_line": ("n_words", "n_lines"),
+}
+
+
+def text_counts(text: Column | str) -> Column:
+    """A struct of counts over the whole ``text``; all are zero for null.
+
+    Words are what ASCII white space separates, and ``word_chars`` their code points. ``n_lines``
+    counts the lines that have a word, and ``n_dup_lines`` those equal to an earlier one.
+    ``n_repeat_words`` counts the words in any run of five that occurs twice or more, and
+    ``n_top_word`` how often the commonest word occurs. Words and lines are compared by 64-bit hash.
+    """
+    return computed(_count, ", ".join(f"{name} bigint" for name in _COUNTS), whole_text(text))
+
+
+def measures(counts: Column) -> dict[str, Column]:
+    """The length and the ratios of a struct of :func:`text_counts`; zero where undefined."""
+    ratios = {
+        name: counts[part] / F.greatest(counts[whole], F.lit(1))
+        for name, (part, whole) in _RATIOS.items()
+    }
+    return {"n_words": counts["n_words"].cast("double"), **ratios}
+
+
+def _count(texts: pa.StringArray) -> dict[str, np.ndarray]:
+    words = Words(texts, AS_WRITTEN)
+    raw, lengths = words.raw.tobytes(), words.ends - words.starts
+
+    def count_bytes(counted: bytes) -> np.ndarray:
+        table = np.bincount(np.frombuffer(counted, np.uint8), minlength=256).astype(bool)
+        return count_between(np.frombuffer(raw.translate(table), bool), words.byte_bounds)
+
+    word_bytes = np.bincount(words.owners, lengths, len(texts)).astype(np.int64)
+    ends_sentence = np.isin(words.raw[words.ends - 1], _SENTENCE_ENDS)
+    return {
+        "n_words": words.counts,
+        "word_chars": word_bytes - count_bytes(_UTF8_CONTINUATIONS),
+        "n_short_words": count_between(lengths <= _SHORT_WORD_BYTES, words.bounds),
+        "n_sentences": count_between(ends_sentence, words.bounds),
+        **{name: count_bytes(counted) for name, counted in _COUNTED_BYTES.items()},
+        **_count_repeats(words),
+        **_count_lines(words),
+    }
+
+
+def _count_repeats(words: Words) -> dict[str, np.ndarray]:
+    numbers, examples = number_distinct(combine(words.hashes, words.owners))
+    n_top_word = np.zeros_like(words.counts)
+    np.maximum.at(n_top_word, words.owners[examples], np.bincount(numbers))
+
+    firsts, windows = words.windows(_REPEAT_WINDOW)
+    repeated = firsts[counts_within(words.owners[firsts], windows) > 1]
+    in_repeat = covered(repeated, repeated + _REPEAT_WINDOW, len(words))
+    return {
+        "n_distinct_words": np.bincount(words.owners[examples], minlength=len(words.counts)),
+        "n_top_word": n_top_word,
+        "n_repeat_words": count_between(in_repeat, words.bounds),
+    }
+
+
+def _count_lines(words: Words) -> dict[str, np.ndarray]:
+    line_feeds = np.flatnonzero(words.raw == ord("\n"))
+    has_word = np.diff(np.searchsorted(words.starts, line_feeds)) > 0
+    starts, ends = line_feeds[:-1][has_word] + 1, line_feeds[1:][has_word]
+    owners = np.searchsorted(words.byte_bounds, starts) - 1
+    _, distinct = number_distinct(combine(span_hashes(words.raw, starts, ends), owners))
+    n_lines = np.bincount(owners, minlength=len(words.counts))
+    n_distinct = np.bincount(owners[distinct], minlength=len(words.counts))
+    return {"n_lines": n_lines, "n_dup_lines": n_lines - n_distinct}

@@ -1,0 +1,111 @@
+"""Heuristic labellers of text quality, and a model of how far each one can be trusted.
+
+No true label is needed. Where labellers overlap, their agreement shows their accuracy, which
+expectation-maximisation estimates (Dawid and Skene, 1979). It needs only the number of documents
+with each pattern of votes, so it runs on counts that Spark takes over the whole corpus.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.text_statistics import measures
+
+POOR, ABSTAIN, GOOD = -1, 0, 1
+
+# Bounds the table of vote patterns that is fetched at 3 ** 12 rows.
+MAX_LABELLERS = 12
+
+_EM_STEPS = 100
+# Votes by class, poor and good, that each labeller is credited with before any is counted. They
+# say that it is better than chance, which names the classes and steadies a small corpus.
+_PRIOR_VOTES = np.array([[2.0, 1.0, 0.25], [0.25, 1.0, 2.0]])
+
+Labellers = Callable[[Mapping[str, Column]], Mapping[str, Column]]
+
+
+def vote(poor: Column, good: Column) -> Column:
+    """A labeller that says poor, else good, and else abstains."""
+    return F.when(poor, POOR).when(good, GOOD).otherwise(ABSTAIN)
+
+
+def prose_labellers(text: Mapping[str, Column]) -> dict[str, Column]:
+    """Votes on whether a text is running prose, from its :func:`measures`.
+
+    Those that judge proportions of words abstain on texts too short to have any.
+    """
+    long = text["n_words"] >= 20
+
+    def within(measure: str, usual: tuple[float, float], credible: tuple[float, float]) -> Column:
+        value = text[measure]
+        return vote(long & ~value.between(*credible), long & value.between(*usual))
+
+    return {
+        "has_words": vote(text["n_words"] == 0, text["n_words"] >= 50),
+        "symbols": vote(text["symbol_share"] > 0.05, long & (text["symbol_share"] < 0.005)),
+        "punctuation": within("punctuation_share", (0.01, 0.07), (0.002, 0.11)),
+        "capitals": within("capital_share", (0.005, 0.06), (0.001, 0.15)),
+        "word_length": within("mean_word_length", (3.8, 6.5), (3.0, 7.0)),
+        "short_words": within("short_word_share", (0.2, 0.5), (0.1, 0.7)),
+        "sentences": within("sentences_per_word", (0.03, 0.15), (0.01, 0.3)),
+        "vocabulary": within("distinct_word_share", (0.55, 1.0), (0.2, 1.0)),
+        "top_word": within("top_word_share", (0.0, 0.12), (0.0, 0.22)),
+        "repetition": within("repeat_word_share", (0.0, 0.1), (0.0, 0.5)),
+    }
+
+
+def votes_on(counts: Column, labellers: Labellers) -> Column:
+    """A struct with the vote of each labeller on a struct of text counts."""
+    return F.struct(*(cast.alias(name) for name, cast in labellers(measures(counts)).items()))
+
+
+@dataclass(frozen=True)
+class LabelModel:
+    """The shares of poor and good texts, and each vote's probability by labeller and class."""
+
+    labellers: tuple[str, ...]
+    class_shares: np.ndarray
+    vote_probabilities: np.ndarray
+    n_documents: int
+
+    def accuracies(self) -> dict[str, float]:
+        """For each labeller, the estimated share of its votes that are right."""
+        joint = self.vote_probabilities * self.class_shares[:, None]
+        right, wrong = joint[:, 0, 0] + joint[:, 1, 2], joint[:, 0, 2] + joint[:, 1, 0]
+        return dict(zip(self.labellers, (right / (right + wrong)).tolist()))
+
+    def posterior(self, votes: Column) -> Column:
+        """The probability that a text with this struct of ``votes`` is good."""
+        evidence = np.log(self.vote_probabilities[:, 1] / self.vote_probabilities[:, 0])
+        log_odds = F.lit(float(np.log(self.class_shares[1] / self.class_shares[0])))
+        for name, by_vote in zip(self.labellers, evidence.tolist()):
+            log_odds += F.get(F.lit(by_vote), votes[name] - POOR)
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def fit_label_model(votes: DataFrame) -> LabelModel:
+    """Fit the model to all rows of ``votes``, which has a column of -1, 0 and 1 per labeller."""
+    if len(votes.columns) > MAX_LABELLERS:
+        raise ValueError(f"there are more than {MAX_LABELLERS} labellers")
+    patterns = votes.groupBy(*votes.columns).count().toArrow()
+    *cast, sizes = (column.to_numpy() for column in patterns.columns)
+    order = np.lexsort(cast)
+    cast, sizes = np.stack(cast, axis=1)[order], sizes[order]
+    one_hot = cast[:, :, None] == np.array([POOR, ABSTAIN, GOOD])
+
+    # Texts go wrong in different ways, each seen by a few labellers, so EM starts from suspicion.
+    suspicion = 1 - 0.3 ** (cast == POOR).sum(axis=1)
+    posteriors = np.stack([suspicion, 1 - suspicion], axis=1)
+    for _ in range(_EM_STEPS):
+        expected = posteriors * sizes[:, None]
+        class_shares = (expected.sum(axis=0) + 1) / (sizes.sum() + 2)
+        counted = np.einsum("plv,pc->lcv", one_hot, expected) + _PRIOR_VOTES
+        probabilities = counted / counted.sum(axis=2, keepdims=True)
+        joint = class_shares * np.exp(np.einsum("plv,lcv->pc", one_hot, np.log(probabilities)))
+        posteriors = joint / joint.sum(axis=1, keepdims=True)
+    return LabelModel(tuple(votes.columns), class_shares, probabilities, int(sizes.sum()))
