@@ -1,0 +1,73 @@
+"""Encoding texts as BPE token ids and decoding them, without a shuffle.
+
+Each task runs its texts through one streaming encoder or decoder, a fragment at a time, so the
+memory for the work does not depend on the length of a text or of a word. Results equal those of
+the ``tokenizers`` library, except for characters so new that its Unicode tables and Python's differ.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import bounds_of
+from streetbook.llm.batches import computed, lists, whole_text, with_fields
+from streetbook.llm.bpe_transducers import Decoder, Encoder
+from streetbook.llm.bpe_vocabulary import Vocabulary, parse_vocabulary
+
+_FRAGMENT_LENGTH = 1 << 15
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary in a tokenizer JSON file. Tasks get it broadcast, and never open the file."""
+    return parse_vocabulary(Path(path).read_text("utf-8"))
+
+
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
+    """Add the ``token_ids`` of each whole ``text``; none for a null or empty one.
+
+    No special tokens are added, but those spelled out in a text become their ids. With ``decoded``
+    the same pass adds that column as :func:`decode_tokens` would. Every row stays, and columns of
+    these names are replaced.
+    """
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary, vocabulary.decodes_bytes)
+
+    def encode(texts: pa.StringArray) -> dict:
+        packed = (b"".join(_transduce(encoder.feed, text)) for text in texts.to_pylist())
+        ids = [np.frombuffer(row, np.int32) for row in packed]
+        columns = {"token_ids": lists(bounds_of([len(row) for row in ids]), np.concatenate(ids))}
+        if decoded:
+            columns["decoded"] = ["".join(_transduce(decoder.feed, row)) for row in ids]
+        return columns
+
+    schema = "token_ids array<int>" + ", decoded string" * decoded
+    return with_fields(documents, computed(encode, schema, whole_text("text")))
+
+
+def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, as_text: bool = False) -> DataFrame:
+    """Add the ``token_ids`` of each row ``decoded``, special tokens included.
+
+    A tokenizer file without a decoder spells its tokens, with a space between them; ``as_text``
+    gives the normalised text instead. Null and unknown ids are skipped, and a null list is empty.
+    Every row stays, and a column ``decoded`` is replaced.
+    """
+    decoder = Decoder(vocabulary, as_text or vocabulary.decodes_bytes)
+
+    def decode(id_lists: pa.ListArray) -> dict:
+        ids = (row.values.fill_null(-1).to_numpy() for row in id_lists)
+        return {"decoded": ["".join(_transduce(decoder.feed, row)) for row in ids]}
+
+    token_ids = F.coalesce("token_ids", F.array()).cast("array<bigint>")
+    return with_fields(rows, computed(decode, "decoded string", token_ids))
+
+
+def _transduce(feed: Callable[[Any, bool], Any], whole: Sequence) -> Iterator:
+    for start in range(0, len(whole), _FRAGMENT_LENGTH):
+        end = start + _FRAGMENT_LENGTH
+        yield feed(whole[start:end], end >= len(whole))

@@ -1,0 +1,172 @@
+"""State machines that turn a stream of text into token ids and back, in constant memory."""
+
+from __future__ import annotations
+
+import codecs
+import unicodedata
+from array import array
+from itertools import pairwise, repeat
+
+import numpy as np
+import regex
+
+from streetbook.llm.bpe_vocabulary import Vocabulary
+
+# The word patterns look at most this many characters past a word to decide where it ends.
+_PATTERN_CONTEXT = 4
+_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORD_CHARS = 32
+
+
+class Encoder:
+    """Takes a text in fragments of any size, and gives each token as soon as it cannot change.
+
+    Between fragments it holds the possible start of a special token, the last character with its
+    combining marks, a few characters for the word pattern, and the bytes of the current word that
+    lie within the lookahead. Ids are given as packed 32-bit integers.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._words = regex.compile(vocabulary.word_pattern)
+        specials = sorted(vocabulary.special_ids, key=len, reverse=True)
+        self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
+        self._longest_special = max(map(len, specials), default=1)
+        self._merger = _Merger(vocabulary)
+        self._unsearched = self._unnormalized = self._unsplit = ""
+
+    def feed(self, fragment: str, final: bool = False) -> bytes:
+        """The ids that ``fragment`` settles. After the ``final`` one a new text begins."""
+        text = self._unsearched + fragment
+        settled = len(text) if final else max(len(text) - self._longest_special + 1, 0)
+        ids, start = [], 0
+        for special in self._specials.finditer(text):
+            if special.start() >= settled:
+                break
+            ids.append(self._feed_plain(text[start : special.start()], final=True))
+            ids.append(_packed([self._vocabulary.special_ids[special[0]]]))
+            start = special.end()
+        ids.append(self._feed_plain(text[start:settled], final))
+        self._unsearched = text[max(start, settled) :]
+        return b"".join(ids)
+
+    def held(self) -> int:
+        """How many characters and bytes are waiting for further input."""
+        waiting = self._unsearched, self._unnormalized, self._unsplit, self._merger.pending
+        return sum(map(len, waiting))
+
+    def _feed_plain(self, text: str, final: bool) -> bytes:
+        words, unfinished = self._split(self._normalize(text, final), final)
+        continued = b""
+        if words and self._merger.pending:
+            continued = self._merger.feed(words.pop(0), ends_word=True)
+        whole = b"".join(map(self._merger.__getitem__, words))
+        return continued + whole + self._merger.feed(unfinished, ends_word=False)
+
+    def _normalize(self, text: str, final: bool) -> str:
+        if self._vocabulary.composes:
+            text = unicodedata.normalize("NFC", self._unnormalized + text)
+            settled = len(text) if final else max(len(text) - 1, 0)
+            while 0 < settled < len(text) and unicodedata.combining(text[settled]):
+                settled -= 1
+            text, self._unnormalized = text[:settled], text[settled:]
+        # Tokenizers lower-case each character by itself, without the rule for a final sigma.
+        return text.replace("Σ", "σ").lower() if self._vocabulary.lower_cases else text
+
+    def _split(self, text: str, final: bool) -> tuple[list[str], str]:
+        """The words that have ended, and the start of one that is long and may go on."""
+        text, self._unsplit = self._unsplit + text, ""
+        if final:
+            return self._words.findall(text), ""
+        words, settled = [], max(len(text) - _PATTERN_CONTEXT, 0)
+        for word in self._words.finditer(text):
+            if word.end() > settled:
+                cut = max(word.start(), word.end() - _PATTERN_CONTEXT)
+                self._unsplit = text[cut:]
+                return words, text[word.start() : cut]
+            words.append(word[0])
+        self._unsplit = text[settled:]
+        return words, ""
+
+
+class Decoder:
+    """Takes token ids in runs of any size, and gives each character once its bytes are complete.
+
+    With ``as_text`` a token stands for its bytes and the end of a word for a space. Otherwise the
+    tokens are spelled as in the vocabulary, with a space between them. Null and unknown ids are
+    skipped, and bytes that are no UTF-8 become U+FFFD.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, as_text: bool) -> None:
+        if as_text:
+            suffix = vocabulary.word_end
+            tokens = zip(vocabulary.contents, vocabulary.spellings)
+            pieces = [data + b" " * bool(suffix and name.endswith(suffix)) for data, name in tokens]
+        else:
+            pieces = [f"{spelling} ".encode() for spelling in vocabulary.spellings]
+        self._pieces = np.array(pieces, object)
+        self._separates = bool(vocabulary.word_end) or not as_text
+        self._separator = b""
+        self._utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+
+    def feed(self, ids: np.ndarray, final: bool = False) -> str:
+        """The characters that ``ids`` complete. After the ``final`` run a new text begins."""
+        known = ids[(ids >= 0) & (ids < len(self._pieces))]
+        data = self._separator + b"".join(self._pieces[known].tolist())
+        self._separator = b""
+        if self._separates and data.endswith(b" "):
+            data, self._separator = data[:-1], b"" if final else b" "
+        return self._utf8.decode(data, final)
+
+
+class _Merger(dict):
+    """Merges the bytes of one word after another. As a mapping, it remembers short whole words."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        # The last byte is in doubt as well, since it has another id at the end of a word.
+        self._in_doubt = vocabulary.lookahead + 1
+        self._window = self._in_doubt + max(self._in_doubt, *map(len, vocabulary.contents))
+        self.pending = b""
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.feed(word, ends_word=True)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _REMEMBERED_WORD_CHARS:
+            self[word] = ids
+        return ids
+
+    def feed(self, characters: str, ends_word: bool) -> bytes:
+        data, start, ids = self.pending + characters.encode(), 0, []
+        while len(data) - start > self._window:
+            stable_until = start + self._window - self._in_doubt
+            for token in self._merge(data[start : start + self._window], ends_word=False):
+                end = start + len(self._vocabulary.contents[token])
+                if end > stable_until:
+                    break
+                ids.append(token)
+                start = end
+        self.pending = b"" if ends_word else data[start:]
+        return _packed(ids + self._merge(data[start:], ends_word) if ends_word else ids)
+
+    def _merge(self, data: bytes, ends_word: bool) -> list[int]:
+        """Apply the merge of the lowest rank, leftmost first, until none applies."""
+        vocabulary = self._vocabulary
+        rank_of, merged_ids = vocabulary.merge_ranks.get, vocabulary.merged_ids
+        no_merge = len(merged_ids)
+        tokens = [None, *map(vocabulary.byte_ids.__getitem__, data), None]
+        if ends_word:
+            tokens[-2] = vocabulary.last_byte_ids[data[-1]]
+        ranks = list(map(rank_of, pairwise(tokens), repeat(no_merge)))
+        while (rank := min(ranks)) != no_merge:
+            at = ranks.index(rank)
+            del tokens[at], ranks[at]
+            tokens[at] = merged = merged_ids[rank]
+            ranks[at - 1] = rank_of((tokens[at - 1], merged), no_merge)
+            ranks[at] = rank_of((merged, tokens[at + 1]), no_merge)
+        return tokens[1:-1]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()

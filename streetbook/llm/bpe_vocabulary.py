@@ -1,0 +1,134 @@
+"""A byte-level BPE vocabulary from a tokenizer file, with the lookahead that its merges need."""
+
+from __future__ import annotations
+
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+# The two ways of cutting text into words that can be streamed: with leading spaces, and without.
+_SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+_SPLIT_BARE_WORDS = {
+    "type": "Split",
+    "pattern": {"Regex": _BARE_WORDS},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """All that encoding and decoding need. Lists are indexed by byte, merge rank or token id."""
+
+    special_ids: dict[str, int]
+    composes: bool
+    lower_cases: bool
+    word_pattern: str
+    byte_ids: list[int]
+    last_byte_ids: list[int]
+    merge_ranks: dict[tuple[int, int], int]
+    merged_ids: list[int]
+    lookahead: int
+    spellings: list[str]
+    contents: list[bytes]
+    word_end: str
+    decodes_bytes: bool
+
+
+def parse_vocabulary(tokenizer_json: str) -> Vocabulary:
+    """Read the JSON of a byte-level BPE tokenizer. Settings that are not implemented are refused.
+
+    Truncation, padding and the post-processor, which only adds special tokens, are not used.
+    """
+    settings = json.loads(tokenizer_json)
+    model, added = settings["model"], settings.get("added_tokens", [])
+    _require(model["type"] == "BPE" and not any(map(model.get, _MODEL_OPTIONS)), "model")
+    _require(not any(token.get(key) for token in added for key in _TOKEN_OPTIONS), "added token")
+    decoder = (settings.get("decoder") or {}).get("type")
+    _require(decoder in (None, "ByteLevel"), "decoder")
+    pattern = _word_pattern(_steps(settings.get("pre_tokenizer"), "pretokenizers"))
+    normalizers = [
+        step["type"]
+        for step in _steps(settings.get("normalizer"), "normalizers")
+        if (step, pattern) != (_SQUEEZE_SPACES, _BARE_WORDS)
+    ]
+    _require(normalizers in ([], ["NFC"], ["Lowercase"], ["NFC", "Lowercase"]), "normalizer")
+
+    ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+    special_ids = {token["content"]: token["id"] for token in added}
+    by_id = {number: spelling for spelling, number in (ids | special_ids).items()}
+    spellings = [by_id.get(number, "") for number in range(max(by_id) + 1)]
+    letters = _byte_letters()
+    byte_of = {letter: byte for byte, letter in enumerate(letters)}
+    contents = [
+        spelling.encode()
+        if spelling in special_ids
+        else bytes(map(byte_of.__getitem__, spelling.removesuffix(word_end)))
+        for spelling in spellings
+    ]
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    return Vocabulary(
+        special_ids=special_ids,
+        composes="NFC" in normalizers,
+        lower_cases="Lowercase" in normalizers,
+        word_pattern=pattern,
+        byte_ids=[ids[letter] for letter in letters],
+        last_byte_ids=[ids[letter + word_end] for letter in letters],
+        merge_ranks={(left, right): rank for rank, (left, right, _) in enumerate(merges)},
+        merged_ids=[merged for *_, merged in merges],
+        lookahead=sufficient_lookahead(merges, list(map(len, contents))),
+        spellings=spellings,
+        contents=contents,
+        word_end=word_end,
+        decodes_bytes=decoder is not None,
+    )
+
+
+def sufficient_lookahead(merges: Iterable[tuple[int, int, int]], lengths: Sequence[int]) -> int:
+    """How many bytes back from the end of a word further bytes can change its tokens.
+
+    ``merges`` are ``(left, right, merged)`` by rank. Further bytes first put the token at the end in
+    doubt. A merge whose right token is in doubt puts its left token in doubt too, and with it all
+    that later merges make of that token. Doubt thus moves left at most one token per merge, along
+    a chain of rising ranks, and the longest chain bounds it (Berglund and van der Merwe, NCMA 2023).
+    """
+    reach: dict[int, int] = defaultdict(int)
+    used: set[int] = set()
+    for left, right, merged in merges:
+        _require(merged not in used, "order of merges")
+        used.update((left, right))
+        reach[left] = max(reach[left], lengths[left] + reach[right])
+        reach[merged] = max(reach[merged], reach[left])
+    return max(reach.values(), default=0)
+
+
+def _steps(stage: Mapping[str, Any] | None, key: str) -> list[Mapping[str, Any]]:
+    return [] if stage is None else stage.get(key, [stage])
+
+
+def _word_pattern(steps: Sequence[Mapping[str, Any]]) -> str:
+    *splits, last = steps or [{}]
+    _require(last.get("type") == "ByteLevel" and not last["add_prefix_space"], "pre-tokenizer")
+    own_pattern = last.get("use_regex", True)
+    _require(splits == ([] if own_pattern else [_SPLIT_BARE_WORDS]), "pre-tokenizer")
+    return _SPACED_WORDS if own_pattern else _BARE_WORDS
+
+
+def _byte_letters() -> list[str]:
+    """The character that spells each byte: itself if visible, else the next one from U+0100."""
+    spare = map(chr, range(256, 512))
+    characters = map(chr, range(256))
+    return [c if c.isprintable() and not c.isspace() else next(spare) for c in characters]
+
+
+def _require(supported: bool, part: str) -> None:
+    if not supported:
+        raise ValueError(f"the tokenizer has an unsupported {part}")
