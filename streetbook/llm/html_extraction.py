@@ -1,0 +1,62 @@
+"""Extracting the main text of web pages, through wrappers induced for each host."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.batches import computed, unused_name, whole_text, with_fields
+from streetbook.llm.page_trees import parse_page
+from streetbook.llm.urls import url_host
+from streetbook.llm.wrappers import dump_templates, induce_templates, load_templates, main_text
+from streetbook.operators.relational import lookup, top_rows
+from streetbook.sources.scratch import materialize
+
+_NO_TEMPLATES = "[]"
+
+
+def induce_wrappers(pages: DataFrame, pages_per_host: int = 16) -> DataFrame:
+    """The ``templates`` of each ``host`` whose pages share a layout, as JSON of bounded size.
+
+    They are fitted on at most ``pages_per_host`` pages, chosen by a hash of their ``url``. Each task
+    chooses before the shuffle, so a host with most of the pages costs no more than another. Pages
+    without a host or without ``html`` teach nothing, and copies of an article count once.
+    """
+    pages = pages.select(url_host("url").alias("host"), "url", whole_text("html").alias("html"))
+    usable = pages.where((F.col("host") != "") & (F.col("html") != ""))
+    examples = top_rows(usable, ["host"], [F.xxhash64("url"), "html"], pages_per_host)
+    wrappers = examples.groupBy("host").applyInArrow(_induce, "host string, templates string")
+    return materialize(wrappers.where(F.col("templates") != _NO_TEMPLATES))
+
+
+def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    """Add the main ``text`` of each whole ``html``, by default with wrappers induced from ``pages``.
+
+    The text is what the content slot of the host's template holds, without the template's constant
+    texts and without what the markup itself calls menus, adverts, forms, comments and the like.
+    Character references are decoded, and blocks and words are joined by single spaces.
+
+    A page whose ``url`` is null, or whose host has no template that fits, is read on its own. Null
+    html gives an empty text. Every row stays, and a column ``text`` is replaced.
+    """
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
+    host, templates = unused_name(pages, "host"), unused_name(pages, "templates")
+    wrappers = wrappers.select(F.col("host").alias(host), F.col("templates").alias(templates))
+    wrapped = lookup(pages.withColumn(host, url_host("url")), wrappers, host)
+    known = F.coalesce(templates, F.lit(_NO_TEMPLATES))
+    extracted = computed(_extract, "text string", whole_text("html"), known)
+    return with_fields(wrapped, extracted).drop(host, templates)
+
+
+def _induce(examples: pa.Table) -> pa.Table:
+    pages = map(parse_page, examples.sort_by("rank")["html"].to_pylist())
+    templates = dump_templates(induce_templates(pages))
+    return pa.table({"host": examples["host"][:1], "templates": [templates]})
+
+
+def _extract(htmls: pa.StringArray, wrappers: pa.StringArray) -> dict:
+    wrappers = wrappers.dictionary_encode()
+    templates = [load_templates(text) for text in wrappers.dictionary.to_pylist()]
+    pages = zip(htmls.to_pylist(), wrappers.indices.to_pylist())
+    return {"text": [main_text(parse_page(html), templates[number]) for html, number in pages]}

@@ -1,0 +1,173 @@
+"""A web page as a tree of its block elements, with inline markup dissolved into their text."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from html.parser import HTMLParser
+
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_NO_TEXT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title "
+    "video".split()
+)
+RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption".split())
+LISTS = frozenset("ul ol dl".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_BLOCKS = (RUNNING_TEXT | LISTS | _FURNITURE_TAGS).union(
+    "address article center details div fieldset figure hgroup main section summary".split(),
+    "table tbody td tfoot th thead tr".split(),
+)
+# The open elements that a start tag ends, besides a paragraph.
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+# Words in a class, id or role by which pages name what surrounds the article.
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
+    "navbar navigation newsletter notice popup promo related share sidebar social sponsor "
+    "sponsored subscribe widget".split()
+)
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Deeper elements give their text to the element at this depth.
+_MAX_DEPTH = 100
+
+
+@dataclass(eq=False)
+class Node:
+    """A block element, or a run of like paragraphs or list items.
+
+    ``label`` is the tag with its first class or its id, digits left out. ``furniture`` says that
+    the markup calls it a menu, an advert or the like. ``blocks`` are its own stretches of text, each
+    with its place in the page and its number of characters outside links.
+    """
+
+    tag: str
+    label: str
+    furniture: bool = False
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    children: list[Node] = field(default_factory=list)
+
+    def walk(self) -> Iterator[Node]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
+
+def parse_page(html: str) -> Node:
+    """The tree of any text, however broken its markup. Elements without text are left out."""
+    builder = _TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    return _condensed(builder.root)
+
+
+@dataclass
+class _Element:
+    tag: str
+    node: Node
+    depth: int
+    silent: bool = False
+    in_link: bool = False
+    in_article: bool = False
+
+
+class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.root = Node("body", "body")
+        self._open = [_Element("body", self.root, 0)]
+        self._places: dict[str, list[int]] = {}
+        self._text: list[str] = []
+        self._link_chars = self._n_blocks = 0
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _VOID or tag in ("html", "head", "body"):
+            self.handle_data(" " if tag in ("br", "hr") else "")
+            return
+        if tag in _BLOCKS:
+            self._end_block()
+            while (inner := self._open[-1]).node.tag in {"p", *_IMPLIED_ENDS.get(tag, ())}:
+                if inner.silent and inner.tag != inner.node.tag:
+                    break
+                self.handle_endtag(inner.node.tag)
+        self._places.setdefault(tag, []).append(len(self._open))
+        self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self._end_block()
+        if not self._places.get(tag):
+            return
+        place = self._places[tag][-1]
+        if self._open[place - 1].node is not self._open[-1].node:
+            self._end_block()
+        while len(self._open) > place:
+            self._places[self._open.pop().tag].pop()
+
+    def handle_data(self, data: str) -> None:
+        if not self._open[-1].silent:
+            self._text.append(data)
+            self._link_chars += len(data.strip()) if self._open[-1].in_link else 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![`` as a comment, as browsers do; the base class raises on unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
+    def close(self) -> None:
+        """Finish the page, without a tag or comment that its end cuts off."""
+        if re.match(r"<[a-zA-Z/!?]", self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._end_block()
+
+    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
+        outer = self._open[-1]
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
+        hints = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names)) | {tag} & _FURNITURE_TAGS
+        furniture = bool(hints - {"header"} if outer.in_article else hints)
+        invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
+        node, is_node = outer.node, tag in _BLOCKS and outer.depth < _MAX_DEPTH
+        if is_node:
+            label = ".".join([tag, *re.sub(r"\d", "", names).split()[:1]])
+            outer.node.children.append(node := Node(tag, label, furniture))
+        return _Element(
+            tag,
+            node,
+            outer.depth + is_node,
+            silent=bool(outer.silent or tag in _NO_TEXT or invisible or furniture and not is_node),
+            in_link=outer.in_link or (tag == "a" and "href" in attributes),
+            in_article=outer.in_article or tag == "article",
+        )
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._text).split()):
+            unlinked = max(len(text) - self._link_chars, 0)
+            self._open[-1].node.blocks.append((self._n_blocks, text, unlinked))
+            self._n_blocks += 1
+        self._text, self._link_chars = [], 0
+
+
+def _condensed(node: Node) -> Node:
+    """Drop empty elements and fold runs of like ones, so that long and short articles align."""
+    children, node.children = map(_condensed, node.children), []
+    for child in children:
+        if node.children and _continues(node.children[-1], child):
+            node.children[-1].blocks += child.blocks
+        elif child.blocks or child.children:
+            node.children.append(child)
+    return node
+
+
+def _continues(run: Node, node: Node) -> bool:
+    alike = (run.label, run.furniture) == (node.label, node.furniture)
+    return alike and node.tag in RUNNING_TEXT and not run.children and not node.children

@@ -1,0 +1,244 @@
+"""Inducing the templates of a site from some of its pages, and reading pages through them.
+
+The trees of the pages are aligned by simple tree matching (Yang, 1991) into one tree of slots. A
+text that most pages have in the same slot is template. The content is the innermost slot that holds
+most of the text that varies from page to page.
+"""
+
+from __future__ import annotations
+
+import json
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+
+from streetbook.llm.page_trees import LISTS, RUNNING_TEXT, Node
+
+_MAX_SLOTS = 500
+_SAME_TEMPLATE_SHARE = 0.5
+_SAME_ARTICLE_SHARE = 0.5
+_CONSTANT_SHARE = 0.6
+_CONTENT_SHARE = 0.6
+# A plain paragraph may recur by chance, so it is template only if this many pages all have it.
+_MIN_PAGES_FOR_PROSE = 6
+
+
+@dataclass(eq=False)
+class Slot:
+    """A node of a template, with the hashes of its ``constants``, the texts that never change."""
+
+    label: str
+    children: list[Slot] = field(default_factory=list)
+    constants: list[int] = field(default_factory=list)
+    is_content: bool = False
+
+
+Alignment = list[tuple[Slot, Node]]
+
+
+def match_trees(slot: Slot, node: Node) -> Alignment:
+    """The largest set of pairs of equal label that keeps parents and the order of siblings."""
+    if slot.label != node.label:
+        return []
+    # A cell has the number of pairs so far, the cell that it extends, and the pairs that it adds.
+    row = [(0, None, [])] * (len(node.children) + 1)
+    for inner_slot in slot.children:
+        above, row = row, row[:1]
+        for column, child in enumerate(node.children):
+            best = row[-1] if row[-1][0] >= above[column + 1][0] else above[column + 1]
+            pairs = match_trees(inner_slot, child)
+            size = above[column][0] + len(pairs)
+            row.append((size, above[column], pairs) if size > best[0] else best)
+    alignment, cell = [(slot, node)], row[-1]
+    while cell:
+        _, cell, pairs = cell
+        alignment += pairs
+    return alignment
+
+
+def induce_templates(pages: Iterable[Node]) -> list[Slot]:
+    """A template for each layout that two or more of ``pages`` with different articles share."""
+    inductions: list[_Induction] = []
+    for page in _different_articles(pages):
+        alignment = _best_alignment([induction.root for induction in inductions], page)
+        fitting = [each for each in inductions if alignment and each.root is alignment[0][0]]
+        if fitting:
+            fitting[0].add(alignment)
+        else:
+            inductions.append(_Induction(page))
+    return [induction.template() for induction in inductions if induction.n_pages > 1]
+
+
+def main_text(page: Node, templates: Sequence[Slot]) -> str:
+    """The text in the content slot of the template that fits best, without constants and furniture.
+
+    A page that fits none, or has nothing in that slot, is read as the only page of its site.
+    """
+    slots = {node: slot for slot, node in _best_alignment(templates, page)}
+    content = next((node for node, slot in slots.items() if slot.is_content), None)
+    if content is None:
+        content = _content_of(page, _Weights(page, slots, Counter()))
+    return " ".join(text for _, text in sorted(_varying_blocks(content, slots)))
+
+
+def dump_templates(templates: Sequence[Slot]) -> str:
+    """``templates`` as JSON."""
+    return json.dumps(templates, default=lambda slot: {k: v for k, v in vars(slot).items() if v})
+
+
+def load_templates(text: str) -> list[Slot]:
+    """The inverse of :func:`dump_templates`."""
+    return json.loads(text, object_hook=lambda fields: Slot(**fields))
+
+
+class _Induction:
+    """A template in the making: the union of the pages added so far, with their alignments."""
+
+    def __init__(self, page: Node) -> None:
+        self.root = Slot(page.label)
+        self._n_slots = 1
+        self._pages: dict[Node, dict[Node, Slot]] = {}
+        self.add([(self.root, page)])
+
+    @property
+    def n_pages(self) -> int:
+        return len(self._pages)
+
+    def add(self, alignment: Alignment) -> None:
+        """Add an aligned page. Its other nodes get new slots, outer ones first, while there is room."""
+        page, slots = alignment[0][1], {node: slot for slot, node in alignment}
+        self._pages[page] = slots
+        queue = [page]
+        for node in queue:
+            siblings, place = slots[node].children, 0
+            for child in node.children:
+                if child not in slots and self._n_slots < _MAX_SLOTS:
+                    slots[child] = Slot(child.label)
+                    siblings.insert(place, slots[child])
+                    self._n_slots += 1
+                if child in slots:
+                    place = siblings.index(slots[child], place) + 1
+                    queue.append(child)
+
+    def template(self) -> Slot:
+        support = Counter(
+            (slot, text_hash)
+            for slots in self._pages.values()
+            for node, slot in slots.items()
+            for text_hash in {_hash(text) for _, text, _ in node.blocks}
+        )
+        for (slot, text_hash), n_pages in support.items():
+            if slot.label in RUNNING_TEXT:
+                needed = max(_MIN_PAGES_FOR_PROSE, self.n_pages)
+            else:
+                needed = max(2, _CONSTANT_SHARE * self.n_pages)
+            if n_pages >= needed:
+                slot.constants.append(text_hash)
+
+        votes: Counter[Slot] = Counter()
+        for page, slots in self._pages.items():
+            weights = _Weights(page, slots, support)
+            if (content := _content_of(page, weights)) in slots and weights[content]:
+                votes[slots[content]] += weights[content]
+        for slot, _ in votes.most_common(1):
+            slot.is_content = True
+        return self.root
+
+
+class _Weights(dict):
+    """For each node, the characters below it that are no link, no furniture and on no other page."""
+
+    def __init__(self, page: Node, slots: dict[Node, Slot], support: Counter) -> None:
+        self._slots, self._support = slots, support
+        if not self._weigh(page, heed_markup=True):
+            self._weigh(page, heed_markup=False)
+
+    def _weigh(self, node: Node, heed_markup: bool) -> int:
+        self[node] = 0
+        if not node.furniture or not heed_markup and _holds_article(node):
+            slot = self._slots.get(node)
+            for _, text, unlinked in node.blocks:
+                shared = slot and (_hash(text) in slot.constants or self._is_shared(slot, text))
+                self[node] += 0 if shared else unlinked
+            self[node] += sum(self._weigh(child, heed_markup) for child in node.children)
+        return self[node]
+
+    def _is_shared(self, slot: Slot, text: str) -> bool:
+        return self._support[slot, _hash(text)] > 1
+
+
+def _holds_article(node: Node) -> bool:
+    """Whether this is a frame around the page, such as a form, that only looks like furniture."""
+    tags = {inner.tag for inner in node.walk()}
+    return "main" in tags or "h1" in tags and not tags.isdisjoint(("article", "p"))
+
+
+def _content_of(page: Node, weights: _Weights) -> Node:
+    """The heaviest article that the page declares, or else its innermost heavy container."""
+    articles = [node for node, weight in weights.items() if node.tag == "article" and weight]
+    titled = [article for article in articles if _has_title(article)]
+    heavy = [article for article in articles if weights[article] > _CONTENT_SHARE * weights[page]]
+    if titled or heavy:
+        return max(titled or heavy, key=weights.get)
+
+    node = page
+    while node.children:
+        inner = max(node.children, key=weights.get)
+        others = [child for child in node.children if child is not inner and weights[child]]
+        is_one_part = inner.label != "div" and any(other.label == inner.label for other in others)
+        loses_title = not _has_title(inner) and any(map(_has_title, others))
+        is_container = inner.tag not in RUNNING_TEXT | LISTS
+        if weights[inner] <= _CONTENT_SHARE * weights[node] or not is_container:
+            break
+        if is_one_part or loses_title or any(other.label == "p" for other in others):
+            break
+        node = inner
+    return node
+
+
+def _has_title(node: Node) -> bool:
+    return any(inner.tag == "h1" for inner in node.walk())
+
+
+def _varying_blocks(node: Node, slots: dict[Node, Slot]) -> Iterator[tuple[int, str]]:
+    constants = slots[node].constants if node in slots else ()
+    for place, text, _ in node.blocks:
+        if not constants or _hash(text) not in constants:
+            yield place, text
+    for child in node.children:
+        if not child.furniture and not _is_menu(child):
+            yield from _varying_blocks(child, slots)
+
+
+def _is_menu(node: Node) -> bool:
+    blocks = [block for inner in node.walk() for block in inner.blocks]
+    unlinked, total = sum(block[2] for block in blocks), sum(len(block[1]) for block in blocks)
+    return node.tag not in RUNNING_TEXT and unlinked < total / 4 and not _has_title(node)
+
+
+def _best_alignment(templates: Sequence[Slot], page: Node) -> Alignment:
+    """The largest alignment with a template, or none if it covers too little of either tree."""
+    alignment = max((match_trees(root, page) for root in templates), key=len, default=[])
+    smaller = min(map(_size, alignment[0])) if alignment else 0
+    return alignment if len(alignment) > _SAME_TEMPLATE_SHARE * smaller else []
+
+
+def _size(tree: Slot | Node) -> int:
+    return 1 + sum(map(_size, tree.children))
+
+
+def _different_articles(pages: Iterable[Node]) -> Iterator[Node]:
+    """Pass over copies of an earlier page's article, which would make that article look constant."""
+    earlier: list[set[str]] = []
+    for page in pages:
+        content = _content_of(page, _Weights(page, {}, Counter()))
+        texts = {text for _, text in _varying_blocks(content, {})}
+        most_shared = max((sum(map(len, texts & other)) for other in earlier), default=0)
+        if most_shared < _SAME_ARTICLE_SHARE * sum(map(len, texts)):
+            earlier.append(texts)
+            yield page
+
+
+def _hash(text: str) -> int:
+    return zlib.crc32(text.encode())
