@@ -1,0 +1,215 @@
+"""Finding and removing the text of benchmark items in training documents.
+
+Spark lists the word windows of the items. They are broadcast as a hash set, every window of every
+document is looked up in it, and each hit is verified on the words themselves. The documents are
+never shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+from typing import Literal, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import count_between, covered, expand
+from streetbook.llm.batches import computed, lists, pieces, unused_name, whole_text, with_fields
+from streetbook.llm.urls import ascii_lower
+from streetbook.llm.words import ALPHANUMERIC, Words
+from streetbook.sources.scratch import materialize
+
+WINDOW_WORDS = 10
+MAX_INDEX_BYTES = 128 << 20
+
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_LEAKS = f"n_words bigint, n_hit bigint, items array<string>, spans {_SPANS}"
+# What the index needs for a window besides its text and item: hash, offsets and slots.
+_ENTRY_OVERHEAD_BYTES = 48
+
+
+class _WindowSet(NamedTuple):
+    """Distinct windows with their items, in the order of their hashes."""
+
+    sizes: list[int]
+    hashes: np.ndarray
+    occupied: np.ndarray
+    windows: pa.StringArray
+    items: pa.ListArray
+
+
+def find_leaks(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    max_index_bytes: int = MAX_INDEX_BYTES,
+) -> DataFrame:
+    """Add what each whole ``text`` shares with the ``text`` of the ``benchmark`` items.
+
+    Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased. A window
+    is ``window_words`` consecutive words of an item, or all words of a shorter one. Of a document's
+    ``n_words``, ``n_hit`` lie in an occurrence of a window. ``spans`` has the runs of these words,
+    as ``start`` and ``end`` offsets into the UTF-8 bytes, and ``items`` the distinct ``item_id`` of
+    the windows, sorted as text.
+
+    Null texts have no words. An item with a null id hits words but is not listed. Every row stays,
+    and columns of the four names are replaced. The hash set is measured before it is fetched; one
+    over ``max_index_bytes`` is cut into shares of that size, and each takes a pass over the corpus.
+    """
+    name = unused_name(documents, "leaks")
+    scanned = _scan(documents, name, _item_windows(benchmark, window_words), max_index_bytes)
+    return with_fields(scanned, F.col(name)).drop(name)
+
+
+def decontaminate(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    remove: Literal["documents", "spans"] = "documents",
+    window_words: int = WINDOW_WORDS,
+    max_index_bytes: int = MAX_INDEX_BYTES,
+) -> DataFrame:
+    """``documents`` without what :func:`find_leaks` finds, with their own columns.
+
+    Either the contaminated rows are removed, or only the spans from their ``text``. All other
+    rows stay as they are, those with a null text included.
+    """
+    if remove not in ("documents", "spans"):
+        raise ValueError(f"cannot remove {remove!r}")
+    name = unused_name(documents, "leaks")
+    scanned = _scan(documents, name, _item_windows(benchmark, window_words), max_index_bytes)
+    spans = F.col(name)["spans"]
+    if remove == "documents":
+        return scanned.where(F.size(spans) == 0).drop(name)
+    text = F.when(F.size(spans) > 0, _without(whole_text("text"), spans)).otherwise(F.col("text"))
+    return scanned.withColumn("text", text).drop(name)
+
+
+def _without(text: Column, spans: Column) -> Column:
+    def kept_parts(data: Column) -> Column:
+        starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
+        ends = F.array_append(spans["start"], F.length(data).cast("bigint"))
+        parts = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
+        return F.array_join(parts.cast("array<string>"), "")
+
+    # The bytes are a lambda's argument so that they are made once, and not for every span.
+    return F.transform(F.array(text.cast("binary")), kept_parts)[0]
+
+
+def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
+    words = F.regexp_extract_all(ascii_lower(whole_text("text")), F.lit(_WORD), 0)
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), words.alias("words"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
+    windows = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, size), " "))
+    listed = items.select("item", F.explode(windows).alias("window"))
+    return listed.where(F.col("window") != "").distinct()
+
+
+def _scan(documents: DataFrame, name: str, windows: DataFrame, max_index_bytes: int) -> DataFrame:
+    entry_bytes = F.octet_length(F.concat_ws("", "window", "item")) + _ENTRY_OVERHEAD_BYTES
+    n_shares = math.ceil((windows.agg(F.sum(entry_bytes)).first()[0] or 1) / max_index_bytes)
+
+    nothing = F.struct(
+        F.array().cast("array<string>").alias("items"), F.array().cast(_SPANS).alias("spans")
+    )
+    documents = documents.withColumn(name, nothing)
+    for share in range(n_shares):
+        if share:
+            documents = materialize(documents)
+        entries = windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(n_shares)) == share)
+        documents = documents.withColumn(name, _add_leaks(F.col(name), entries))
+    return documents
+
+
+def _add_leaks(known: Column, entries: DataFrame) -> Column:
+    shared = entries.sparkSession.sparkContext.broadcast(tuple(_window_set(entries.toArrow())))
+
+    def scan(texts: pa.StringArray, known_items: pa.ListArray, known_spans: pa.ListArray) -> dict:
+        index, words = _WindowSet(*shared.value), Words(texts, ALPHANUMERIC)
+        hit = _words_in_spans(words, known_spans)
+        found = [(np.arange(len(texts)), known_items)]
+        for size in index.sizes:
+            firsts, entry_numbers = _occurrences(words, size, index)
+            hit |= covered(firsts, firsts + size, len(words))
+            owners, entry_numbers = np.unique([words.owners[firsts], entry_numbers], axis=1)
+            found.append((owners, index.items.take(entry_numbers)))
+        return {
+            "n_words": words.counts,
+            "n_hit": count_between(hit, words.bounds),
+            "items": _items_by_text(found, len(texts)),
+            "spans": _spans_of_words(words, hit),
+        }
+
+    return computed(scan, _LEAKS, whole_text("text"), known["items"], known["spans"])
+
+
+def _window_set(entries: pa.Table) -> _WindowSet:
+    grouped = entries.group_by("window").aggregate([("item", "list")])
+    windows, items = (grouped[name].combine_chunks() for name in ("window", "item_list"))
+    sizes = pc.count_substring(windows, " ").to_numpy() + 1
+    hashes = np.zeros(len(windows), np.uint64)
+    for size in np.unique(sizes):
+        parts = pieces(windows.filter(sizes == size))
+        hashed = [Words(part, ALPHANUMERIC).windows(size)[1] for part in parts]
+        hashes[sizes == size] = np.concatenate(hashed)
+
+    occupied = np.zeros(16 << len(hashes).bit_length(), bool)
+    occupied[_slots(hashes, occupied)] = True
+    order = np.argsort(hashes)
+    return _WindowSet(
+        np.unique(sizes).tolist(), hashes[order], occupied, windows.take(order), items.take(order)
+    )
+
+
+def _slots(hashes: np.ndarray, occupied: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (len(occupied) - 1)
+
+
+def _occurrences(words: Words, size: int, index: _WindowSet) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each occurrence of a window of ``size`` words, and the window's number."""
+    firsts, hashes = words.windows(size)
+    possible = index.occupied[_slots(hashes, index.occupied)]
+    firsts, hashes = firsts[possible], hashes[possible]
+    lowest = np.searchsorted(index.hashes, hashes)
+    hits, offsets = expand(np.searchsorted(index.hashes, hashes, "right") - lowest)
+    firsts, numbers = firsts[hits], lowest[hits] + offsets
+    if not len(hits):
+        return firsts, numbers
+    equal = pc.equal(words.spelled(firsts, size), index.windows.take(numbers))
+    verified = equal.to_numpy(zero_copy_only=False)
+    return firsts[verified], numbers[verified]
+
+
+def _items_by_text(found: list[tuple[np.ndarray, pa.ListArray]], n_texts: int) -> pa.ListArray:
+    pairs = pa.concat_tables(
+        pa.table({"text": np.repeat(owners, items.value_lengths()), "item": items.flatten()})
+        for owners, items in found
+    )
+    distinct = pairs.drop_null().group_by(["text", "item"], use_threads=False).aggregate([])
+    distinct = distinct.sort_by([("text", "ascending"), ("item", "ascending")])
+    bounds = np.searchsorted(distinct["text"].to_numpy(), np.arange(n_texts + 1))
+    return lists(bounds, distinct["item"].combine_chunks())
+
+
+def _spans_of_words(words: Words, hit: np.ndarray) -> pa.ListArray:
+    hits = np.flatnonzero(hit)
+    # Counting the texts along with the words leaves a gap between one text and the next.
+    spaced = hits + words.owners[hits]
+    firsts = hits[np.diff(spaced, prepend=-2) > 1]
+    lasts = hits[np.diff(spaced, append=np.iinfo(np.int64).max) > 1]
+    origins = words.byte_bounds[words.owners[firsts]] + 1
+    offsets = [words.starts[firsts] - origins, words.ends[lasts] - origins]
+    spans = pa.StructArray.from_arrays(offsets, ["start", "end"])
+    return lists(np.searchsorted(firsts, words.bounds), spans)
+
+
+def _words_in_spans(words: Words, spans: pa.ListArray) -> np.ndarray:
+    origins = np.repeat(words.byte_bounds[:-1] + 1, spans.value_lengths())
+    starts, ends = (
+        np.searchsorted(words.starts, origins + offsets.to_numpy())
+        for offsets in spans.flatten().flatten()
+    )
+    return covered(starts, ends, len(words))
