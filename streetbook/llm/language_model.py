@@ -1,0 +1,161 @@
+"""Scoring texts with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
+
+A token's probability is a mixture of the uniform distribution and the maximum-likelihood estimates
+of each order. The weights depend on the longest context that was seen and on how often, by powers
+of two. They are learned by expectation-maximisation on held-out counts: each training document in
+turn is deleted from the counts and predicted from the rest.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import counts_within
+from streetbook.llm.batches import whole_text
+from streetbook.llm.ngram_counts import Block, count_ngrams, map_blocks, token_blocks
+from streetbook.llm.tables import working_space
+from streetbook.operators.relational import union_parts
+
+MAX_ORDER = 3
+
+_COUNT_BUCKETS = 48
+# EM needs only the ratios of a held-out token's estimates. Rounded to this many powers of two, the
+# last of which stands for zero, they make a histogram whose size does not depend on the corpus.
+_RATIO_LEVELS = 16
+_EM_STEPS = 60
+
+
+@dataclass(frozen=True)
+class ScoredCorpus:
+    """The scores, and the weights by longest seen context, log2 of its count, and order from 0."""
+
+    scores: DataFrame
+    weights: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Totals:
+    """The size of the training texts."""
+
+    n_documents: int
+    n_tokens: int
+    n_distinct: int
+
+
+def score_with_ngrams(
+    documents: DataFrame, trains: Column, order: int = MAX_ORDER, block_bytes: int = 5 << 20
+) -> ScoredCorpus:
+    """Learn a model of ``order`` from the rows where ``trains`` holds, and score every ``text``.
+
+    Tokens are the words between ASCII white space, with A-Z lower-cased, and then an end mark; a
+    null or empty text has only that. Words and n-grams are compared by 64-bit hash. All unknown
+    words share one probability, so the model sums to one over the known tokens and one more.
+
+    The scores have a row for each row: ``doc_id``, ``held_out`` (``trains`` is false or null),
+    ``n_tokens``, ``n_known``, the ``train_tokens`` of the corpus, the log10 probability ``score``,
+    and for comparison the ``base_score`` of unigram counts with a half added. Repeated rows count
+    repeatedly, ids may be null or repeat, and other columns are ignored. Without training rows
+    every token is unknown and has probability one.
+    """
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be from 1 to {MAX_ORDER}")
+    documents = documents.select(
+        "doc_id", whole_text("text").alias("text"), F.coalesce(trains, F.lit(False)).alias("trains")
+    )
+    with working_space(documents.sparkSession) as keep:
+        blocks = token_blocks(documents, block_bytes)
+        n_tokens, *training = _sums(blocks, "n_tokens", "train_documents", "train_tokens")
+        by_order = [count_ngrams(blocks, n, n_tokens) for n in range(1, order + 1)]
+        totals = _Totals(*training, *_sums(by_order[0], "n_distinct"))
+        counts = union_parts(by_order)
+
+        cells = map_blocks(blocks, counts, partial(_held_out_cells, totals), "cell bigint, n bigint")
+        weights = _fit_weights(cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow(), order)
+
+        schema = (
+            f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
+            "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+        )
+        scores = keep(map_blocks(blocks, counts, partial(_score, totals, weights), schema))
+    return ScoredCorpus(scores, weights.reshape(order, _COUNT_BUCKETS, order + 1))
+
+
+def _sums(rows: DataFrame, *columns: str) -> list[int]:
+    return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]
+
+
+def _estimates(
+    block: Block, counts: list[np.ndarray], n_tokens: np.ndarray, n_documents: int, n_distinct: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's bucket, and its probability by each order from 0; zero for unseen contexts."""
+    contexts = [n_tokens, *(block.previous(shorter, n_documents) for shorter in counts[:-1])]
+    estimates = np.full((len(counts) + 1, len(block.tokens)), 1 / (n_distinct + 1))
+    buckets = np.zeros(len(block.tokens), np.int64)
+    for length, (count, context) in enumerate(zip(counts, contexts)):
+        estimates[length + 1] = count / np.maximum(context, 1)
+        if length:
+            magnitude = np.minimum(np.frexp(context)[1], _COUNT_BUCKETS) - 1
+            buckets = np.where(context > 0, length * _COUNT_BUCKETS + magnitude, buckets)
+    return buckets, estimates
+
+
+def _histogram_shape(order: int) -> tuple[int, ...]:
+    return (order * _COUNT_BUCKETS, *[_RATIO_LEVELS] * (order + 1))
+
+
+def _held_out_cells(totals: _Totals, block: Block, counts: list[np.ndarray]) -> pa.Table:
+    """The histogram of the training tokens, each predicted without its own document."""
+    rest = [
+        np.maximum(count - counts_within(block.owners, block.ngrams(order)), 0)
+        for order, count in enumerate(counts, 1)
+    ]
+    other_tokens = totals.n_tokens - block.lengths[block.owners]
+    buckets, ratios = _estimates(block, rest, other_tokens, totals.n_documents - 1, totals.n_distinct)
+    ratios /= ratios.max(axis=0)
+    levels = np.rint(-np.log2(np.maximum(ratios, 2.0 ** (1 - _RATIO_LEVELS)), dtype=np.float32))
+    cells = np.ravel_multi_index((buckets, *levels.astype(np.int8)), _histogram_shape(len(counts)))
+    cells, sizes = np.unique(cells[block.trains[block.owners]], return_counts=True)
+    return pa.table({"cell": cells, "n": sizes})
+
+
+def _fit_weights(histogram: pa.Table, order: int) -> np.ndarray:
+    """The weights by bucket and order. One token's worth of prior keeps each usable one positive."""
+    histogram = histogram.sort_by("cell")
+    shape = _histogram_shape(order)
+    buckets, *levels = np.unravel_index(histogram["cell"].to_numpy(), shape)
+    levels, sizes = np.stack(levels), histogram["n"].to_numpy()
+    ratios = np.where(levels < _RATIO_LEVELS - 1, 0.5**levels, 0)
+
+    usable = np.arange(order + 1)[:, None] <= np.arange(shape[0]) // _COUNT_BUCKETS + bool(len(sizes))
+    weights = prior = usable / usable.sum(axis=0)
+    for _ in range(_EM_STEPS):
+        joint = weights[:, buckets] * ratios
+        joint *= sizes / joint.sum(axis=0)
+        expected = prior + np.stack([np.bincount(buckets, share, shape[0]) for share in joint])
+        weights = expected / expected.sum(axis=0)
+    return weights.T
+
+
+def _score(totals: _Totals, weights: np.ndarray, block: Block, counts: list[np.ndarray]) -> pa.Table:
+    buckets, estimates = _estimates(
+        block, counts, np.array(totals.n_tokens), totals.n_documents, totals.n_distinct
+    )
+    mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
+    base = (counts[0] + 0.5) / (totals.n_tokens + 0.5 * (totals.n_distinct + 1))
+    return pa.table(
+        {
+            "doc_id": block.doc_ids,
+            "held_out": ~block.trains,
+            "n_tokens": block.lengths,
+            "n_known": np.add.reduceat(counts[0] > 0, block.firsts, dtype=np.int64),
+            "train_tokens": np.full(len(block.lengths), totals.n_tokens),
+            "base_score": np.add.reduceat(np.log10(base), block.firsts),
+            "score": np.add.reduceat(np.log10(mixed), block.firsts),
+        }
+    )

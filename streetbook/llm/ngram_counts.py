@@ -1,0 +1,169 @@
+"""Counting all n-grams of a corpus, and handing each document the counts of its own.
+
+The corpus is cut into blocks of a few megabytes of text. A block sends its distinct n-grams, with
+how often its training texts have them, to shards that each own a range of hashes. A shard adds them
+up and answers each block with the totals, in the order asked. So no count table is broadcast, and
+none is pruned. An n-gram is sent once per block however frequent it is, which leaves no hot key,
+and it travels as an array element, not as a row.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import bounds_of, combine, number_distinct
+from streetbook.llm.batches import lists, pieces
+from streetbook.llm.words import LOWER_CASED, Words
+from streetbook.sources.scratch import materialize
+
+_START, _END = np.uint64(0), np.uint64(1)
+_TOKENS_PER_SHARD = 500_000
+
+
+class Block:
+    """The tokens of some documents, as 64-bit hashes: the words of each, and then an end mark."""
+
+    def __init__(self, row: Mapping[str, pa.Array | pa.ChunkedArray]) -> None:
+        self.number = row["block"][0].as_py()
+        self.doc_ids = row["doc_ids"][0].values
+        self.trains = row["trains"][0].values.to_numpy(zero_copy_only=False)
+        self.lengths = row["lengths"][0].values.to_numpy()
+        self.firsts = bounds_of(self.lengths)[:-1]
+        self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        vocabulary = np.frombuffer(row["vocabulary"][0].as_buffer(), np.uint64)
+        self.tokens = vocabulary[_unpack(row["tokens"][0].as_buffer(), len(self.owners))]
+
+    def ngrams(self, order: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each token. Start marks precede a document."""
+        if order == 1:
+            return self.tokens
+        return combine(self.previous(self.ngrams(order - 1), _START), self.tokens)
+
+    def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
+        """For each token, the value of the token before it in its document."""
+        shifted = np.roll(values, 1)
+        shifted[self.firsts] = at_start
+        return shifted
+
+
+def token_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """Store the rows of ``doc_id``, ``text`` and ``trains`` as numbered blocks of tokens."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(_block_row, pieces(batch, block_bytes))
+
+    schema = (
+        f"doc_ids array<{documents.schema['doc_id'].dataType.simpleString()}>, "
+        "trains array<boolean>, lengths array<bigint>, vocabulary binary, tokens binary, "
+        "n_tokens bigint, train_tokens bigint, train_documents bigint"
+    )
+    blocks = documents.mapInArrow(cut, schema)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def count_ngrams(blocks: DataFrame, order: int, n_tokens: int) -> DataFrame:
+    """Store the training counts of each block's n-grams of one ``order``, for :func:`map_blocks`.
+
+    The sum of ``n_distinct`` is the number of distinct n-grams in the training texts.
+    """
+    n_shards = max(math.ceil(n_tokens / _TOKENS_PER_SHARD), 2)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield _questions(Block(batch.slice(row, 1)), order, n_shards)
+
+    questions = blocks.mapInArrow(
+        ask, "block bigint, shard bigint, ngrams array<bigint>, counts array<int>"
+    )
+    answers = questions.groupBy("shard").applyInArrow(
+        _answers, "block bigint, shard bigint, totals array<bigint>, n_distinct bigint"
+    )
+    return materialize(answers.withColumn("order", F.lit(order)))
+
+
+def map_blocks(
+    blocks: DataFrame,
+    counts: DataFrame,
+    compute: Callable[[Block, list[np.ndarray]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``compute`` with each block and, by order, the count of the n-gram at each token."""
+
+    def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block, by_order = Block(row), []
+        for order in sorted(answers["order"].unique().to_pylist()):
+            in_order = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
+            totals = pc.list_flatten(in_order["totals"]).to_numpy()
+            by_order.append(totals[np.unique(block.ngrams(order), return_inverse=True)[1]])
+        return compute(block, by_order)
+
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(with_counts, schema)
+
+
+def _block_row(documents: pa.RecordBatch) -> pa.RecordBatch:
+    words = Words(documents["text"], LOWER_CASED)
+    tokens = np.insert(words.hashes, words.bounds[1:], _END)
+    numbers, examples = number_distinct(tokens)
+    lengths, trains = words.counts + 1, documents["trains"].to_numpy(zero_copy_only=False)
+    everything = np.array([0, len(documents)])
+    return pa.record_batch(
+        {
+            "doc_ids": lists(everything, documents["doc_id"]),
+            "trains": lists(everything, trains),
+            "lengths": lists(everything, lengths),
+            "vocabulary": [tokens[examples].tobytes()],
+            "tokens": [_pack(numbers)],
+            "n_tokens": [len(tokens)],
+            "train_tokens": [lengths[trains].sum()],
+            "train_documents": [trains.sum()],
+        }
+    )
+
+
+def _questions(block: Block, order: int, n_shards: int) -> pa.RecordBatch:
+    ngrams, numbers = np.unique(block.ngrams(order), return_inverse=True)
+    counts = np.bincount(numbers[block.trains[block.owners]], minlength=len(ngrams))
+    shards, firsts = np.unique((ngrams >> 32) * np.uint64(n_shards) >> 32, return_index=True)
+    bounds = np.append(firsts, len(ngrams))
+    return pa.record_batch(
+        {
+            "block": np.full(len(shards), block.number),
+            "shard": shards.view(np.int64),
+            "ngrams": lists(bounds, ngrams.view(np.int64)),
+            "counts": lists(bounds, counts.astype(np.int32)),
+        }
+    )
+
+
+def _answers(questions: pa.Table) -> pa.Table:
+    numbers, _ = number_distinct(pc.list_flatten(questions["ngrams"]).to_numpy())
+    totals = np.bincount(numbers, pc.list_flatten(questions["counts"]).to_numpy()).astype(np.int64)
+    bounds = bounds_of(pc.list_value_length(questions["ngrams"]).to_numpy())
+    return pa.table(
+        {
+            "block": questions["block"],
+            "shard": questions["shard"],
+            "totals": lists(bounds, totals[numbers]),
+            "n_distinct": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
+        }
+    )
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress small numbers, with their like bytes side by side."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Buffer, length: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * length, "zstd"), np.uint8).reshape(4, -1)
+    return np.frombuffer(planes.T.tobytes(), "<u4")
