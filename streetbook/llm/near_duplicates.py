@@ -1,0 +1,255 @@
+"""Grouping documents that are copies or near copies of one another.
+
+Equal texts are reduced to one, and each distinct text gets Order MinHash sketches. The texts with
+one sketch form a bucket. Any two texts that share a bucket and are similar end in one class, yet
+the pairs of a bucket are never listed:
+
+1. Each text is aligned with two pivots of each of its buckets. That joins up a group of near
+   copies, however large, with a few alignments per text.
+2. Buckets that still hold several classes, such as those of a passage that many texts share, are
+   searched exactly by prefix filtering (Xiao et al., WWW 2008): similar texts must share one of
+   their rarest words. Only texts of different classes are paired.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.arrays import bounds_of
+from streetbook.llm.batches import computed, lists, whole_text
+from streetbook.llm.order_minhash import OrderMinHash, allowed_edits, are_similar, labelled_words
+from streetbook.llm.tables import working_space
+from streetbook.llm.words import ALPHANUMERIC, Words
+from streetbook.operators.graphs import connected_components
+from streetbook.operators.relational import lookup, top_rows
+from streetbook.sources.scratch import materialize
+
+SIMILARITY = 0.8
+
+_FREQUENCY_COUNTERS = 1 << 20
+
+
+def duplicate_classes(
+    documents: DataFrame, similarity: float = SIMILARITY, minhash: OrderMinHash = OrderMinHash()
+) -> DataFrame:
+    """The ``doc_id`` of each row with its ``class_id``, the smallest id among its near copies.
+
+    Two texts are linked if they share a sketch and one less their edit distance in words, over the
+    greater length, is at least ``similarity``. A class is all that links connect. Words are runs of
+    letters, digits and characters beyond ASCII, with A-Z lower-cased, and are compared by hash.
+
+    A null text is empty, and texts without words are linked only to equal texts. A repeated row is
+    repeated in the result. A null id is never the smallest unless the class has no other, and other
+    columns are ignored.
+    """
+    with working_space(documents.sparkSession) as keep:
+        rows = _classified(documents, similarity, minhash)
+        names = rows.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+        return keep(lookup(rows, names, "label").select("doc_id", "class_id"))
+
+
+def drop_near_duplicates(
+    documents: DataFrame, similarity: float = SIMILARITY, minhash: OrderMinHash = OrderMinHash()
+) -> DataFrame:
+    """One row of each of the :func:`duplicate_classes`, that of the smallest id, with its columns.
+
+    Exactly one stays even if the class has several rows of that id, or only null ids.
+    """
+    with working_space(documents.sparkSession) as keep:
+        rows = _classified(documents, similarity, minhash)
+        order = [F.col("doc_id").asc_nulls_last(), "row_key"]
+        keepers = keep(top_rows(rows, ["label"], order, 1).select("row_key"))
+    row = F.struct("*").alias("row")
+    return _rows_with_keys(documents.select(row, _row_key()), keepers).select("row.*")
+
+
+def _classified(documents: DataFrame, similarity: float, minhash: OrderMinHash) -> DataFrame:
+    """The ``doc_id`` and ``row_key`` of each row, with a ``label`` that its class shares."""
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
+    rows = _sketched_rows(documents, minhash)
+    texts = materialize(top_rows(rows, ["digest"], ["node"], 1).drop("doc_id", "rank"))
+    members = _bucket_members(texts)
+
+    involved = texts.select("row_key", "node").join(members.select("node").distinct(), "node")
+    compared = _rows_with_keys(documents.select("text", _row_key()), involved)
+    hashed = computed(_word_sequences, "words binary", whole_text("text"))
+    sequences = materialize(compared.select("node", hashed["words"].alias("words")))
+
+    labels = connected_components(_verified(_pivot_pairs(members, similarity), sequences, similarity))
+    further = _verified(_remaining_pairs(members, labels, sequences, similarity), sequences, similarity)
+    labels = connected_components(further.union(labels.select("node", "component")))
+
+    labelled = _with_label(texts.select("digest", "node"), labels)
+    classified = lookup(rows.select("doc_id", "row_key", "digest"), labelled, "digest")
+    return materialize(classified.select("doc_id", "row_key", "label"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).substr(1, 16)
+
+
+def _row_key() -> Column:
+    """What tells rows apart even where ids repeat, and spreads the copies of a text."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return F.concat(_digest(), doc_id.cast("binary")).alias("row_key")
+
+
+def _rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of ``rows`` for each ``row_key`` of ``keys``."""
+    return top_rows(rows.join(keys, "row_key"), ["row_key"], ["row_key"], 1)
+
+
+def _sketched_rows(documents: DataFrame, minhash: OrderMinHash) -> DataFrame:
+    def sketch(texts: pa.StringArray) -> dict:
+        words = Words(texts, ALPHANUMERIC)
+        bounds = bounds_of(minhash.n_sketches * (words.counts > 0))
+        sketches = minhash.sketches(words).view(np.int64).ravel()
+        return {"n_words": words.counts, "sketches": lists(bounds, sketches)}
+
+    sketched = computed(sketch, "n_words bigint, sketches array<bigint>", whole_text("text"))
+    rows = documents.select("doc_id", _row_key(), sketched.alias("sketched"))
+    return materialize(
+        rows.select(
+            "doc_id",
+            "row_key",
+            F.col("row_key").substr(1, 16).alias("digest"),
+            F.monotonically_increasing_id().alias("node"),
+            "sketched.*",
+        )
+    )
+
+
+def _bucket_members(texts: DataFrame) -> DataFrame:
+    """Each ``node`` of each ``bucket`` of two or more, with the bucket's ``size`` and pivots.
+
+    The shortest text is closest to what all share. The other pivot is drawn by lot, and so is
+    likely to be from the largest group of copies.
+    """
+    members = texts.select("node", "n_words", F.explode("sketches").alias("bucket"))
+    lot = F.shiftrightunsigned(F.xxhash64("node"), 32)
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.min_by("node", F.shiftleft("n_words", 32) + lot).alias("shortest"),
+        F.min("n_words").alias("shortest_words"),
+        F.min_by("node", lot).alias("drawn"),
+        F.min_by("n_words", lot).alias("drawn_words"),
+    )
+    return materialize(lookup(members, buckets.where("size > 1"), "bucket", "inner"))
+
+
+def _pivot_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    pivots = [
+        F.when(_can_overlap(F.least("n_words", n_words), "n_words", n_words, similarity), F.col(pivot))
+        for pivot, n_words in (("shortest", "shortest_words"), ("drawn", "drawn_words"))
+    ]
+    return members.select(F.col("node").alias("a"), F.explode(F.array(*pivots)).alias("b"))
+
+
+def _remaining_pairs(
+    members: DataFrame, labels: DataFrame, sequences: DataFrame, similarity: float
+) -> DataFrame:
+    """All pairs of texts that share a bucket, are of different classes, and may be similar."""
+    members = _with_label(members.where("size > 2").select("node", "n_words", "bucket"), labels)
+    mixed = (
+        members.groupBy("bucket", "label")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("n_classes"))
+        .where("n_classes > 1")
+    )
+    membership = F.struct("bucket", (F.col("label") == F.col("largest")).alias("in_largest"))
+    unsettled = materialize(
+        lookup(members, mixed, "bucket", "inner")
+        .groupBy("node", "label", "n_words")
+        .agg(F.collect_list(membership).alias("buckets"))
+        .join(sequences, "node")
+    )
+    rare = unsettled.withColumn("words", _rarest_words(unsettled, similarity))
+    postings = (
+        materialize(rare)
+        .select("*", F.inline("buckets"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .select(
+            F.xxhash64("bucket", "word").alias("key"),
+            *("node", "label", "n_words", "in_largest"),
+            (F.col("n_words") - F.col("place")).alias("words_left"),
+        )
+    )
+
+    # The largest class of a bucket is only looked up, so its own pairs are never even visited.
+    left = postings.where(~F.col("in_largest")).alias("left")
+    pairs = left.join(postings.alias("right"), "key")
+    once = F.col("right.in_largest") | (F.col("left.label") < F.col("right.label"))
+    most_shared = F.least("left.words_left", "right.words_left")
+    possible = _can_overlap(most_shared, "left.n_words", "right.n_words", similarity)
+    return pairs.where(once & possible).selectExpr("left.node AS a", "right.node AS b")
+
+
+def _can_overlap(most_shared: Column, n_first: str, n_second: str, similarity: float) -> Column:
+    return most_shared >= similarity * F.greatest(n_first, n_second) - 1e-6
+
+
+def _rarest_words(sequences: DataFrame, similarity: float) -> Column:
+    """As many of a text's numbered words, rarest first, as a similar text must share one of.
+
+    Any fixed order of the words is exact, so their frequencies need only be estimates.
+    """
+    partial = sequences.select("words").mapInArrow(_count_words, "counter bigint, n bigint")
+    counted = partial.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(_FREQUENCY_COUNTERS, np.float32)
+    frequencies[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def rarest(packed: pa.BinaryArray) -> dict:
+        prefixes = []
+        for words in map(labelled_words, _unpacked(packed)):
+            order = np.lexsort((words, frequencies[words % _FREQUENCY_COUNTERS]))
+            prefixes.append(words[order[: allowed_edits(len(words), similarity) + 1]])
+        bounds = bounds_of([len(prefix) for prefix in prefixes])
+        return {"words": lists(bounds, np.concatenate(prefixes).view(np.int64))}
+
+    return computed(rarest, "words array<bigint>", F.col("words"))["words"]
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(_FREQUENCY_COUNTERS, np.int64)
+    for batch in batches:
+        for words in map(labelled_words, _unpacked(batch["words"])):
+            counts[words % _FREQUENCY_COUNTERS] += 1
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"counter": used, "n": counts[used]})
+
+
+def _verified(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs ``(a, b)`` of different texts that banded alignment finds similar."""
+    pairs = pairs.where(F.col("a") != F.col("b"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = lookup(pairs, sequences.toDF(end, f"words_{end}"), end, "inner")
+
+    def align(firsts: pa.BinaryArray, seconds: pa.BinaryArray) -> dict:
+        both = zip(_unpacked(firsts), _unpacked(seconds))
+        return {"similar": [are_similar(first, second, similarity) for first, second in both]}
+
+    similar = computed(align, "similar boolean", F.col("words_a"), F.col("words_b"))["similar"]
+    return pairs.where(similar).select("a", "b")
+
+
+def _with_label(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = nodes.join(labels, "node", "left")
+    return labelled.withColumn("label", F.coalesce("component", "node")).drop("component")
+
+
+def _word_sequences(texts: pa.StringArray) -> dict:
+    words = Words(texts, ALPHANUMERIC)
+    sequences = np.split(words.hashes.astype(np.uint32), words.bounds[1:-1])
+    return {"words": [sequence.tobytes() for sequence in sequences]}
+
+
+def _unpacked(sequences: pa.BinaryArray) -> Iterator[np.ndarray]:
+    return (np.frombuffer(sequence.as_py(), np.uint32) for sequence in sequences)

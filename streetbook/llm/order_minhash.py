@@ -1,0 +1,137 @@
+"""Order MinHash sketches of word sequences, and the exact test of edit similarity behind them.
+
+A sketch is a few of a text's shingles, those with the smallest hashes, in the order in which the
+text has them. Repeats of a shingle are numbered, so that each can be drawn. Two texts thus share a
+sketch only if they share shingles, as often and in the same order, which ties the chance of it to
+their edit distance (Marçais et al., Bioinformatics 2019).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from streetbook.llm.arrays import combine, mix, window_hashes
+from streetbook.llm.words import Words
+
+_CELLS_AT_ONCE = 1 << 22
+_NARROW_SLACK = 14
+
+
+@dataclass(frozen=True)
+class OrderMinHash:
+    """Each text gets ``n_sketches`` sketches of ``n_minima`` shingles of ``shingle_words`` words.
+
+    With the defaults, two long texts share a sketch about nine times in ten if a fifth of their
+    words differ at random places, and all but always if a tenth do.
+    """
+
+    shingle_words: int = 5
+    n_minima: int = 2
+    n_sketches: int = 64
+
+    def sketches(self, words: Words) -> np.ndarray:
+        """A row of 64-bit sketch hashes for each text that has words."""
+        shingles, owners = self._shingles(words)
+        labelled = combine(shingles, occurrence_numbers(combine(shingles, owners)))
+        lots = (labelled >> 32).astype(np.uint32)
+        seeds = mix(np.arange(self.n_sketches))
+        permutations = seeds.astype(np.uint32)[:, None] | 1
+
+        bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
+        drawn = np.empty((len(bounds) - 1, self.n_sketches, self.n_minima), np.int64)
+        for places, start, end in zip(drawn, bounds, bounds[1:]):
+            at_once = max(_CELLS_AT_ONCE // (end - start), 1)
+            for first in range(0, self.n_sketches, at_once):
+                ranks = permutations[first : first + at_once] * lots[start:end]
+                for minimum in range(self.n_minima):
+                    smallest = ranks.argmin(axis=1)
+                    places[first : first + at_once, minimum] = start + smallest
+                    ranks[np.arange(len(ranks)), smallest] = np.iinfo(np.uint32).max
+
+        sketches = seeds
+        for places in np.moveaxis(np.sort(drawn, axis=2), 2, 0):
+            sketches = combine(sketches, shingles[places])
+        return sketches
+
+    def _shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles in order, with their texts. A text too short for one is its own shingle."""
+        shingles, present = np.zeros(len(words), np.uint64), np.zeros(len(words), bool)
+        firsts, hashes = words.windows(self.shingle_words)
+        shingles[firsts], present[firsts] = hashes, True
+        for short in np.flatnonzero((words.counts > 0) & (words.counts < self.shingle_words)):
+            first, end = words.bounds[short : short + 2]
+            shingles[first] = window_hashes(words.hashes[first:end], end - first)[0]
+            present[first] = True
+        return shingles[present], words.owners[present]
+
+
+def occurrence_numbers(keys: np.ndarray) -> np.ndarray:
+    """For each key, how often it has occurred before."""
+    order = np.argsort(keys, kind="stable")
+    places = np.arange(len(keys))
+    is_repeat = np.append(False, keys[order][1:] == keys[order][:-1])[: len(keys)]
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = places - np.maximum.accumulate(np.where(is_repeat, 0, places))
+    return numbers
+
+
+def labelled_words(words: np.ndarray) -> np.ndarray:
+    """A hash of each word with its occurrence number, which makes a set of a bag of words."""
+    return combine(mix(words), occurrence_numbers(words))
+
+
+def allowed_edits(n_words: int, similarity: float) -> int:
+    """The most edits at which a text and one that is no longer still have ``similarity``."""
+    return int((1 - similarity) * n_words + 1e-9)
+
+
+def are_similar(first: np.ndarray, second: np.ndarray, similarity: float) -> bool:
+    """Whether one less the edit distance over the greater length is at least ``similarity``."""
+    longer, shorter = (first, second) if len(first) >= len(second) else (second, first)
+    limit = allowed_edits(len(longer), similarity)
+    slack = (limit - (len(longer) - len(shorter))) // 2
+    if slack < 0 or len(longer) - _common_words(longer, shorter) > limit:
+        return False
+    # Near copies seldom stray far from the diagonal, so a narrow band settles most of them.
+    bands = sorted({min(slack, _NARROW_SLACK), slack})
+    return any(_aligns_in_band(longer, shorter, band, limit) for band in bands)
+
+
+def _common_words(first: np.ndarray, second: np.ndarray) -> int:
+    first, second = np.sort(first), np.sort(second)
+    earlier = np.arange(len(first)) - np.searchsorted(first, first)
+    available = np.searchsorted(second, first, "right") - np.searchsorted(second, first)
+    return np.count_nonzero(earlier < available)
+
+
+def _aligns_in_band(longer: np.ndarray, shorter: np.ndarray, slack: int, limit: int) -> bool:
+    """Whether ``limit`` edits suffice within ``slack`` diagonals of those between start and end.
+
+    A column of the band is held as the bits of two integers, which mark where the distance rises
+    and falls from one cell to the next (Myers, 1999; Hyyrö, 2003).
+    """
+    distance = len(longer) - len(shorter)
+    width = distance + 2 * slack + 1
+    band, last_diagonal = (1 << width) - 1, 1 << (slack + distance)
+    falls = (1 << slack) - 1
+    rises = band ^ falls
+    padding = np.full(slack, -1)
+    rows = np.lib.stride_tricks.sliding_window_view(np.hstack([padding, longer, padding]), width)
+
+    at_once = min(max(_CELLS_AT_ONCE // width, 1), len(shorter))
+    for start in range(0, len(shorter), at_once):
+        equal = rows[start : start + at_once] == shorter[start : start + at_once, None]
+        packed = np.packbits(equal, axis=1, bitorder="little")
+        for column in np.frombuffer(packed.tobytes(), f"S{packed.shape[1]}").tolist():
+            matches = int.from_bytes(column, "little")
+            level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+            if not level & last_diagonal:
+                distance += 1
+                if distance > limit:
+                    return False
+            grows = falls | band ^ (level | rises)
+            rises = rises & level | band ^ (level >> 1 | grows)
+            falls = level >> 1 & grows
+    return True
