@@ -1,0 +1,141 @@
+"""Learning an ordered list of threshold rules by sequential covering.
+
+Each rule is grown on two thirds of the examples that earlier rules leave, one condition at a time
+by information gain, and pruned on the other third (Fürnkranz and Widmer, ICML 1994). The list is
+applied as one Spark ``CASE`` expression.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from typing import TypeVar
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Values = TypeVar("Values", Column, np.ndarray)
+Examples = Mapping[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Condition:
+    """That a measure is above a threshold, or that it is not."""
+
+    measure: str
+    above: bool
+    threshold: float
+
+    def holds(self, measures: Mapping[str, Values]) -> Values:
+        values = measures[self.measure]
+        return values > self.threshold if self.above else values <= self.threshold
+
+    def __str__(self) -> str:
+        return f"{self.measure} {'>' if self.above else '<='} {self.threshold}"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A conjunction of conditions, for arrays and for columns alike."""
+
+    conditions: tuple[Condition, ...]
+
+    def holds(self, measures: Mapping[str, Values]) -> Values:
+        return reduce(and_, (condition.holds(measures) for condition in self.conditions))
+
+    def __str__(self) -> str:
+        return " AND ".join(map(str, self.conditions))
+
+
+@dataclass(frozen=True)
+class DecisionList:
+    """Rules for one class in the order of their learning. What none of them covers is the other."""
+
+    rules: tuple[Rule, ...]
+
+    def first_match(self, measures: Mapping[str, Column]) -> Column:
+        """The text of the first rule that holds, or null."""
+        first = F.when(F.lit(False), F.lit(None).cast("string"))
+        for rule in self.rules:
+            first = first.when(rule.holds(measures), str(rule))
+        return first
+
+
+def learn_decision_list(
+    examples: Examples, target: np.ndarray, min_precision: float = 0.75, min_support: float = 0.002
+) -> DecisionList:
+    """Rules that cover the ``examples`` for which ``target`` is true.
+
+    Learning ends with the first rule that is right for fewer than ``min_support`` of all examples,
+    has a Laplace-corrected precision below ``min_precision``, or is mostly wrong on its pruning
+    examples. Of equally good conditions the one on the earlier measure is taken.
+    """
+    rules: list[Rule] = []
+    left = np.ones(len(target), bool)
+    while (target & left).any():
+        prunes = (np.arange(len(target)) + len(rules)) % 3 == 2
+        grown = _grow(examples, target, left & ~prunes)
+        if not grown:
+            break
+        rule, worth = _prune(grown, examples, target, left & prunes)
+        covers = left & rule.holds(examples)
+        n_right = np.count_nonzero(covers & target)
+        precision = (n_right + 1) / (np.count_nonzero(covers) + 2)
+        if worth < 0 or precision < min_precision or n_right < min_support * len(target):
+            break
+        rules.append(rule)
+        left &= ~covers
+    return DecisionList(tuple(rules))
+
+
+def _grow(examples: Examples, target: np.ndarray, covers: np.ndarray) -> tuple[Condition, ...]:
+    conditions = []
+    while target[covers].any() and not target[covers].all():
+        splits = [
+            split
+            for name, values in examples.items()
+            for split in _best_splits(name, values[covers], target[covers])
+        ]
+        gain, condition = max(splits, key=lambda split: split[0], default=(0, None))
+        if gain <= 0:
+            break
+        conditions.append(condition)
+        covers = covers & condition.holds(examples)
+    return tuple(conditions)
+
+
+def _best_splits(
+    measure: str, values: np.ndarray, target: np.ndarray
+) -> list[tuple[float, Condition]]:
+    """The upper and the lower bound on ``measure`` with the largest FOIL gain, with that gain."""
+    levels, level_of = np.unique(values, return_inverse=True)
+    if len(levels) == 1:
+        return []
+    n_below = np.cumsum(np.bincount(level_of))[:-1]
+    right_below = np.cumsum(np.bincount(level_of, target))[:-1]
+    sides = {True: (target.sum() - right_below, len(target) - n_below), False: (right_below, n_below)}
+    splits = []
+    for above, (n_right, n_covered) in sides.items():
+        gains = n_right * np.log2(np.maximum(n_right, 1) / n_covered / target.mean())
+        cut = gains.argmax()
+        splits.append((gains[cut], Condition(measure, above, _between(*levels[cut : cut + 2]))))
+    return splits
+
+
+def _between(low: float, high: float) -> float:
+    """A number near the middle of the gap, with as few digits as will do."""
+    middle = (low + high) / 2
+    rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 17))
+    return next((x for x in rounded if abs(x - middle) <= (high - low) / 4 and x < high), float(low))
+
+
+def _prune(
+    grown: tuple[Condition, ...], examples: Examples, target: np.ndarray, prunes: np.ndarray
+) -> tuple[Rule, int]:
+    """The shortest start of ``grown`` with the most right less wrong matches, and that surplus."""
+    rules = [Rule(grown[:length]) for length in range(1, len(grown) + 1)]
+    worths = [np.where(target, 1, -1)[prunes & rule.holds(examples)].sum() for rule in rules]
+    return rules[np.argmax(worths)], max(worths)

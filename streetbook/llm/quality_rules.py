@@ -1,0 +1,80 @@
+"""Rejecting poor documents by readable rules that are learned from labelled ones."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from streetbook.llm.batches import unused_name, with_fields
+from streetbook.llm.decision_lists import DecisionList, learn_decision_list
+from streetbook.llm.text_statistics import measures, text_counts
+
+logger = logging.getLogger(__name__)
+
+MIN_WORDS = 10
+MAX_REPEAT_PERCENT = 20
+
+
+def learn_quality_rules(
+    documents: DataFrame, labels: DataFrame, max_examples: int = 50_000
+) -> DecisionList:
+    """Rules on the measures of ``text`` that pick out the documents whose ``quality`` is 0.
+
+    ``labels`` has ``doc_id`` and ``quality``. At most ``max_examples`` labelled documents, chosen
+    by a hash of their id, are measured and fetched, as a dozen numbers each. Labels with a null or
+    unknown id or a null quality are ignored, a document with both labels is good, and repeated
+    rows count once. The base rules of :func:`judge_quality` head the list, so the examples that
+    they cover are left out. Without further poor examples there are no rules.
+    """
+    verdicts = (
+        labels.select("doc_id", "quality")
+        .dropna()
+        .groupBy("doc_id")
+        .agg((F.max("quality") == 0).alias("poor"))
+        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    )
+    shuffled = (F.xxhash64("doc_id"), "doc_id")
+    chosen = verdicts.orderBy(*shuffled).limit(max_examples)
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    counted = labelled.select("doc_id", "poor", text_counts("text").alias("counts")).distinct()
+
+    columns = measures(F.col("counts"))
+    uncovered = counted.where(~_fails_base(F.col("counts")))
+    sample = uncovered.orderBy(*shuffled, "counts").limit(max_examples)
+    table = sample.select("poor", *(value.alias(name) for name, value in columns.items())).toArrow()
+    examples = {name: table[name].to_numpy() for name in columns}
+    rules = learn_decision_list(examples, table["poor"].to_numpy())
+    logger.info("quality rules from %d examples: %s", len(table), "; ".join(map(str, rules.rules)))
+    return rules
+
+
+def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
+    """Add the :func:`text_counts` of each ``text``, ``base_failed``, ``rule`` and ``kept``.
+
+    Whatever was learned, a text is ``base_failed`` if it has under ten words, as a null or empty
+    one has, or over a fifth of its words in repeated runs. ``rule`` is the first learned rule that
+    rejects the text, or null, and the text is ``kept`` if neither does. Every row stays, and
+    columns of these names are replaced.
+    """
+    name = unused_name(documents, "counts")
+    counted = with_fields(documents.withColumn(name, text_counts("text")), F.col(name))
+    return counted.withColumns(_verdict(F.col(name), rules)).drop(name)
+
+
+def keep_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
+    """The rows that :func:`judge_quality` keeps, with their own columns."""
+    name = unused_name(documents, "counts")
+    counted = documents.withColumn(name, text_counts("text"))
+    return counted.where(_verdict(F.col(name), rules)["kept"]).drop(name)
+
+
+def _fails_base(counts: Column) -> Column:
+    too_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
+    return (counts["n_words"] < MIN_WORDS) | too_repetitive
+
+
+def _verdict(counts: Column, rules: DecisionList) -> dict[str, Column]:
+    base_failed, rule = _fails_base(counts), rules.first_match(measures(counts))
+    return {"base_failed": base_failed, "rule": rule, "kept": ~base_failed & rule.isNull()}
