@@ -8,7 +8,7 @@ from streetbook.plans.coverage import areas, estimates, summaries
 from streetbook.plans.learning import matching, street_types
 from streetbook.plans.postal import cleaning, code_lookup, conversions, table
 from streetbook.plans.quality import codes, duplicates, keys, overlaps, profile, reconcile, sample
-from streetbook.plans.releases import downloads, drift, ingest, legacy, raw_files
+from streetbook.plans.releases import downloads, drift, ingest, raw_files
 from streetbook.streaming import monitors, releases, upserts
 
 JOBS = {
@@ -20,7 +20,6 @@ JOBS = {
         downloads.publish_latest_releases,
         downloads.detect_unchanged_releases,
         downloads.unpack_release_archives,
-        legacy.export_legacy_csv,
         raw_files.release_file_manifest,
         raw_files.load_street_files,
         raw_files.load_locality_files,
