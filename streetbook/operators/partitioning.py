@@ -1,7 +1,8 @@
-"""Keeping all cores busy on inputs that are too small for Spark to spread by itself.
+"""Spreading work whose cost does not follow its size in bytes.
 
-Spark sizes tasks by compressed bytes. A few megabytes of short, repetitive text thus end up in one
-task, although parsing them, or writing them to hundreds of folders, is work for many.
+Adaptive execution sizes tasks by compressed bytes. Short, repetitive text thus ends up in few
+tasks, although parsing it, or writing it to hundreds of folders, is work for many. These shuffles
+keep all of ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -11,26 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# From this size on, adaptive execution makes enough tasks by itself.
-_LARGE_BYTES = 32 << 20
-_BYTES_WORTH_A_TASK = 64 << 10
-
 
 def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Hash-partition ``rows``, over several tasks even if they are few."""
-    if n_tasks := _tasks_if_small(rows):
-        return rows.repartition(n_tasks, *columns)
-    return rows.repartition(*columns)
+    """Hash-partition ``rows`` over all shuffle partitions."""
+    return rows.repartition(_shuffle_partitions(rows), *columns)
 
 
 def cluster_for_writing(rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
-    """Arrange ``rows`` so that a folder gets few files, yet a large one has many writers."""
-    if n_tasks := _tasks_if_small(rows):
-        return rows.repartitionByRange(n_tasks, *folder_by, F.xxhash64(*rows.columns))
-    return rows.hint("rebalance", *map(F.col, folder_by))
+    """Arrange ``rows`` so that a folder gets few files, yet a large one has many writers.
+
+    The ranges come from a sample, so ``rows`` should be cheap to read twice.
+    """
+    return rows.repartitionByRange(_shuffle_partitions(rows), *folder_by, F.xxhash64(*rows.columns))
 
 
-def _tasks_if_small(rows: DataFrame) -> int | None:
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(cores, 2 + size // _BYTES_WORTH_A_TASK) if size < _LARGE_BYTES else None
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
