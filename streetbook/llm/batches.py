@@ -7,7 +7,7 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 # Working arrays are some tens of times as large as the text that they describe.
 PIECE_BYTES = 1 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5_000_000
+
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 
@@ -23,6 +25,16 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Batches of the default 64 MiB are held several times over outside the executors' heaps. The
+    setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def pieces(rows: Rows, max_bytes: int = PIECE_BYTES) -> Iterator[Rows]:
     """Consecutive slices of ``rows``, each at most ``max_bytes`` large or a single row."""
     if rows.nbytes > max_bytes and len(rows) > 1:
@@ -38,6 +50,7 @@ def computed(compute: Callable[..., Mapping[str, Any]], schema: str, *inputs: Co
     ``compute`` gets one Arrow array per input, a piece at a time. It must be deterministic; the
     column is declared otherwise only to keep the optimizer from evaluating it once per use.
     """
+    limit_batches(SparkSession.active())
     fields = list(to_arrow_schema(StructType.fromDDL(schema)))
 
     def compute_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
