@@ -7,22 +7,24 @@ the pairs of a bucket are never listed:
 1. Each text is aligned with two pivots of each of its buckets. That joins up a group of near
    copies, however large, with a few alignments per text.
 2. Buckets that still hold several classes, such as those of a passage that many texts share, are
-   searched exactly by prefix filtering (Xiao et al., WWW 2008): similar texts must share one of
-   their rarest words. Only texts of different classes are paired.
+   searched exactly within tasks by :mod:`prefix_search`, which returns only new links. A large
+   bucket is cut into blocks of bounded size. The blocks of its largest class never meet each other,
+   so only a crowd of texts that share much, yet are not similar, costs more than linear work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import bounds_of
+from streetbook.llm.arrays import bounds_of, mix
 from streetbook.llm.batches import computed, lists, whole_text
-from streetbook.llm.order_minhash import OrderMinHash, allowed_edits, are_similar, labelled_words
+from streetbook.llm.order_minhash import OrderMinHash, are_similar
+from streetbook.llm.prefix_search import connecting_links
 from streetbook.llm.tables import working_space
 from streetbook.llm.words import ALPHANUMERIC, Words
 from streetbook.operators.graphs import connected_components
@@ -30,12 +32,14 @@ from streetbook.operators.relational import lookup, top_rows
 from streetbook.sources.scratch import materialize
 
 SIMILARITY = 0.8
-
-_FREQUENCY_COUNTERS = 1 << 20
+BLOCK_WORDS = 600_000
 
 
 def duplicate_classes(
-    documents: DataFrame, similarity: float = SIMILARITY, minhash: OrderMinHash = OrderMinHash()
+    documents: DataFrame,
+    similarity: float = SIMILARITY,
+    minhash: OrderMinHash = OrderMinHash(),
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """The ``doc_id`` of each row with its ``class_id``, the smallest id among its near copies.
 
@@ -45,30 +49,35 @@ def duplicate_classes(
 
     A null text is empty, and texts without words are linked only to equal texts. A repeated row is
     repeated in the result. A null id is never the smallest unless the class has no other, and other
-    columns are ignored.
+    columns are ignored. ``block_words`` bounds what a task holds, and does not affect the result.
     """
     with working_space(documents.sparkSession) as keep:
-        rows = _classified(documents, similarity, minhash)
+        rows = _classified(documents, similarity, minhash, block_words)
         names = rows.groupBy("label").agg(F.min("doc_id").alias("class_id"))
         return keep(lookup(rows, names, "label").select("doc_id", "class_id"))
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: float = SIMILARITY, minhash: OrderMinHash = OrderMinHash()
+    documents: DataFrame,
+    similarity: float = SIMILARITY,
+    minhash: OrderMinHash = OrderMinHash(),
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """One row of each of the :func:`duplicate_classes`, that of the smallest id, with its columns.
 
     Exactly one stays even if the class has several rows of that id, or only null ids.
     """
     with working_space(documents.sparkSession) as keep:
-        rows = _classified(documents, similarity, minhash)
+        rows = _classified(documents, similarity, minhash, block_words)
         order = [F.col("doc_id").asc_nulls_last(), "row_key"]
         keepers = keep(top_rows(rows, ["label"], order, 1).select("row_key"))
     row = F.struct("*").alias("row")
     return _rows_with_keys(documents.select(row, _row_key()), keepers).select("row.*")
 
 
-def _classified(documents: DataFrame, similarity: float, minhash: OrderMinHash) -> DataFrame:
+def _classified(
+    documents: DataFrame, similarity: float, minhash: OrderMinHash, block_words: int
+) -> DataFrame:
     """The ``doc_id`` and ``row_key`` of each row, with a ``label`` that its class shares."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
@@ -76,14 +85,15 @@ def _classified(documents: DataFrame, similarity: float, minhash: OrderMinHash)
     texts = materialize(top_rows(rows, ["digest"], ["node"], 1).drop("doc_id", "rank"))
     members = _bucket_members(texts)
 
-    involved = texts.select("row_key", "node").join(members.select("node").distinct(), "node")
+    involved = texts.join(members.select("node").distinct(), "node")
     compared = _rows_with_keys(documents.select("text", _row_key()), involved)
     hashed = computed(_word_sequences, "words binary", whole_text("text"))
-    sequences = materialize(compared.select("node", hashed["words"].alias("words")))
+    sequences = materialize(compared.select("node", "sketches", hashed["words"].alias("words")))
 
-    labels = connected_components(_verified(_pivot_pairs(members, similarity), sequences, similarity))
-    further = _verified(_remaining_pairs(members, labels, sequences, similarity), sequences, similarity)
-    labels = connected_components(further.union(labels.select("node", "component")))
+    links = _verified(_pivot_pairs(members, similarity), sequences, similarity)
+    labels = connected_components(links).select("node", "component")
+    further = _remaining_links(_blocks_to_search(members, labels, block_words), sequences, similarity)
+    labels = connected_components(further.union(labels))
 
     labelled = _with_label(texts.select("digest", "node"), labels)
     classified = lookup(rows.select("doc_id", "row_key", "digest"), labelled, "digest")
@@ -144,85 +154,71 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    pivots = [
-        F.when(_can_overlap(F.least("n_words", n_words), "n_words", n_words, similarity), F.col(pivot))
-        for pivot, n_words in (("shortest", "shortest_words"), ("drawn", "drawn_words"))
-    ]
-    return members.select(F.col("node").alias("a"), F.explode(F.array(*pivots)).alias("b"))
+    def if_length_allows(pivot: str) -> Column:
+        lengths = "n_words", f"{pivot}_words"
+        return F.when(F.least(*lengths) >= similarity * F.greatest(*lengths) - 1e-6, F.col(pivot))
 
+    pivots = F.array(if_length_allows("shortest"), if_length_allows("drawn"))
+    return members.select(F.col("node").alias("a"), F.explode(pivots).alias("b"))
 
-def _remaining_pairs(
-    members: DataFrame, labels: DataFrame, sequences: DataFrame, similarity: float
-) -> DataFrame:
-    """All pairs of texts that share a bucket, are of different classes, and may be similar."""
+
+def _blocks_to_search(members: DataFrame, labels: DataFrame, block_words: int) -> DataFrame:
+    """Each ``node`` with its ``label`` and its ``places`` in the buckets that hold several classes.
+
+    Of a bucket's ``n_blocks``, the first ``n_mixed`` hold all but its largest class.
+    """
     members = _with_label(members.where("size > 2").select("node", "n_words", "bucket"), labels)
-    mixed = (
+    n_mixed = F.ceil((F.sum("n_words") - F.max("n_words")) / block_words)
+    buckets = (
         members.groupBy("bucket", "label")
-        .count()
+        .agg(F.sum("n_words").alias("n_words"))
         .groupBy("bucket")
-        .agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("n_classes"))
-        .where("n_classes > 1")
+        .agg(
+            F.max(F.struct("n_words", "label"))["label"].alias("largest"),
+            n_mixed.alias("n_mixed"),
+            (n_mixed + F.ceil(F.max("n_words") / block_words)).alias("n_blocks"),
+        )
+        .where("n_mixed > 0")
     )
-    membership = F.struct("bucket", (F.col("label") == F.col("largest")).alias("in_largest"))
-    unsettled = materialize(
-        lookup(members, mixed, "bucket", "inner")
-        .groupBy("node", "label", "n_words")
-        .agg(F.collect_list(membership).alias("buckets"))
-        .join(sequences, "node")
+    lot = F.xxhash64("node")
+    block = F.when(F.col("label") != F.col("largest"), F.pmod(lot, "n_mixed")).otherwise(
+        F.col("n_mixed") + F.pmod(lot, F.col("n_blocks") - F.col("n_mixed"))
     )
-    rare = unsettled.withColumn("words", _rarest_words(unsettled, similarity))
-    postings = (
-        materialize(rare)
-        .select("*", F.inline("buckets"))
-        .select("*", F.posexplode("words").alias("place", "word"))
-        .select(
-            F.xxhash64("bucket", "word").alias("key"),
-            *("node", "label", "n_words", "in_largest"),
-            (F.col("n_words") - F.col("place")).alias("words_left"),
-        )
+    place = F.struct("bucket", block.alias("block"), "n_mixed", "n_blocks")
+    placed = lookup(members, buckets, "bucket", "inner")
+    return placed.groupBy("node").agg(F.min("label").alias("label"), F.collect_list(place).alias("places"))
+
+
+def _remaining_links(placed: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
+    """Search each mixed block together with each later block of its bucket."""
+    n_met = F.when(F.col("block") < F.col("n_mixed"), F.col("n_blocks")).otherwise(F.col("n_mixed"))
+    met = F.array_remove(F.sequence(F.lit(0), n_met - 1), F.col("block"))
+    return (
+        placed.join(sequences, "node")
+        .select("node", "label", "words", "sketches", F.inline("places"))
+        .withColumn("met", F.explode(met))
+        .withColumns({"first": F.least("block", "met"), "second": F.greatest("block", "met")})
+        .groupBy("bucket", "first", "second")
+        .applyInArrow(lambda texts: _search_blocks(texts, similarity), "a bigint, b bigint")
     )
 
-    # The largest class of a bucket is only looked up, so its own pairs are never even visited.
-    left = postings.where(~F.col("in_largest")).alias("left")
-    pairs = left.join(postings.alias("right"), "key")
-    once = F.col("right.in_largest") | (F.col("left.label") < F.col("right.label"))
-    most_shared = F.least("left.words_left", "right.words_left")
-    possible = _can_overlap(most_shared, "left.n_words", "right.n_words", similarity)
-    return pairs.where(once & possible).selectExpr("left.node AS a", "right.node AS b")
-
-
-def _can_overlap(most_shared: Column, n_first: str, n_second: str, similarity: float) -> Column:
-    return most_shared >= similarity * F.greatest(n_first, n_second) - 1e-6
-
-
-def _rarest_words(sequences: DataFrame, similarity: float) -> Column:
-    """As many of a text's numbered words, rarest first, as a similar text must share one of.
-
-    Any fixed order of the words is exact, so their frequencies need only be estimates.
-    """
-    partial = sequences.select("words").mapInArrow(_count_words, "counter bigint, n bigint")
-    counted = partial.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(_FREQUENCY_COUNTERS, np.float32)
-    frequencies[counted["counter"].to_numpy()] = counted["n"].to_numpy()
-
-    def rarest(packed: pa.BinaryArray) -> dict:
-        prefixes = []
-        for words in map(labelled_words, _unpacked(packed)):
-            order = np.lexsort((words, frequencies[words % _FREQUENCY_COUNTERS]))
-            prefixes.append(words[order[: allowed_edits(len(words), similarity) + 1]])
-        bounds = bounds_of([len(prefix) for prefix in prefixes])
-        return {"words": lists(bounds, np.concatenate(prefixes).view(np.int64))}
 
-    return computed(rarest, "words array<bigint>", F.col("words"))["words"]
+def _search_blocks(texts: pa.Table, similarity: float) -> pa.Table:
+    nodes, labels, blocks = (texts[name].to_numpy() for name in ("node", "label", "block"))
+    sketches = texts["sketches"].combine_chunks().flatten().to_numpy().reshape(len(texts), -1)
+    bucket, n_sketches = texts["bucket"][0].as_py(), sketches.shape[1]
+    lots = (mix(nodes) >> 48).astype(np.int32)
+    # The pairs within a mixed block are due when it meets the first block of the largest class.
+    within_block = texts["second"][0] == texts["n_mixed"][0]
 
+    def is_due(text: int, others: np.ndarray) -> np.ndarray:
+        """Of all buckets and blocks that two texts share, one is drawn by lot to compare them."""
+        turns = (np.arange(n_sketches, dtype=np.int32) + lots[text] + lots[others, None]) % n_sketches
+        drawn = ((sketches[others] == sketches[text]) * (turns + 1)).argmax(axis=1)
+        return (sketches[text, drawn] == bucket) & (within_block | (blocks[others] != blocks[text]))
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_FREQUENCY_COUNTERS, np.int64)
-    for batch in batches:
-        for words in map(labelled_words, _unpacked(batch["words"])):
-            counts[words % _FREQUENCY_COUNTERS] += 1
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"counter": used, "n": counts[used]})
+    links = list(connecting_links(list(_unpacked(texts["words"])), labels, is_due, similarity))
+    return pa.table(list(nodes[np.array(links, int).reshape(-1, 2).T]), ["a", "b"])
 
 
 def _verified(pairs: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
@@ -230,7 +226,8 @@ def _verified(pairs: DataFrame, sequences: DataFrame, similarity: float) -> Data
     pairs = pairs.where(F.col("a") != F.col("b"))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for end in ("a", "b"):
-        pairs = lookup(pairs, sequences.toDF(end, f"words_{end}"), end, "inner")
+        words = sequences.select("node", "words").toDF(end, f"words_{end}")
+        pairs = lookup(pairs, words, end, "inner")
 
     def align(firsts: pa.BinaryArray, seconds: pa.BinaryArray) -> dict:
         both = zip(_unpacked(firsts), _unpacked(seconds))

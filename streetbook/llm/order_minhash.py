@@ -77,22 +77,25 @@ def occurrence_numbers(keys: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def labelled_words(words: np.ndarray) -> np.ndarray:
-    """A hash of each word with its occurrence number, which makes a set of a bag of words."""
-    return combine(mix(words), occurrence_numbers(words))
-
-
-def allowed_edits(n_words: int, similarity: float) -> int:
+def allowed_edits(n_words: int | np.ndarray, similarity: float) -> np.ndarray:
     """The most edits at which a text and one that is no longer still have ``similarity``."""
-    return int((1 - similarity) * n_words + 1e-9)
+    return np.int64((1 - similarity) * n_words + 1e-9)
 
 
 def are_similar(first: np.ndarray, second: np.ndarray, similarity: float) -> bool:
     """Whether one less the edit distance over the greater length is at least ``similarity``."""
     longer, shorter = (first, second) if len(first) >= len(second) else (second, first)
-    limit = allowed_edits(len(longer), similarity)
+    limit = int(allowed_edits(len(longer), similarity))
     slack = (limit - (len(longer) - len(shorter))) // 2
-    if slack < 0 or len(longer) - _common_words(longer, shorter) > limit:
+    if slack < 0:
+        return False
+    # What both begin or end with takes no edit.
+    for _ in range(2):
+        n_equal = np.append(longer[: len(shorter)] != shorter, True).argmax()
+        longer, shorter = longer[n_equal:][::-1], shorter[n_equal:][::-1]
+    if len(longer) <= limit:
+        return True
+    if len(longer) - _common_words(longer, shorter) > limit:
         return False
     # Near copies seldom stray far from the diagonal, so a narrow band settles most of them.
     bands = sorted({min(slack, _NARROW_SLACK), slack})

@@ -1,0 +1,78 @@
+"""Joining up the similar texts among those that one task holds, by prefix filtering.
+
+With each text's numbered words sorted from rare to common, two similar texts must share one of
+their first few (Xiao et al., WWW 2008). Only texts that do, that share enough words in all, and that
+are not yet connected are aligned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+
+from streetbook.llm.arrays import bounds_of, combine, expand, mix, number_distinct
+from streetbook.llm.order_minhash import allowed_edits, are_similar, occurrence_numbers
+
+
+def connecting_links(
+    texts: list[np.ndarray],
+    labels: np.ndarray,
+    is_due: Callable[[int, np.ndarray], np.ndarray],
+    similarity: float,
+) -> Iterator[tuple[int, int]]:
+    """As few pairs of ``texts`` as connect all similar ones among the pairs for which ``is_due``.
+
+    Texts of equal ``labels`` are connected already. Those of the commonest label are only looked up.
+    """
+    index = _PrefixIndex(texts, similarity)
+    classes = np.unique(labels, return_inverse=True)[1]
+    in_largest = classes == np.bincount(classes).argmax()
+    for text in np.flatnonzero(~in_largest):
+        others = index.sharing_prefix(text)
+        others = others[(in_largest[others] | (others > text)) & (classes[others] != classes[text])]
+        for other in index.sharing_enough(text, others[is_due(text, others)]) if len(others) else ():
+            if classes[other] != classes[text] and are_similar(texts[text], texts[other], similarity):
+                classes[classes == classes[text]] = classes[other]
+                yield text, other
+
+
+class _PrefixIndex:
+    def __init__(self, texts: list[np.ndarray], similarity: float) -> None:
+        self._lengths = np.array([len(text) for text in texts])
+        self._bounds = bounds_of(self._lengths)
+        self._edits = allowed_edits(self._lengths, similarity)
+        owners, places = expand(self._lengths)
+
+        words, _ = number_distinct(np.concatenate(texts))
+        repeats = occurrence_numbers(owners * len(words) + words)
+        numbered, examples = number_distinct(combine(mix(words), repeats))
+        rank_of = np.argsort(np.argsort(np.bincount(words)[words[examples]]))
+        self._ranks = np.sort(owners << 32 | rank_of[numbered]) & 0xFFFFFFFF
+        self._is_marked = np.zeros(len(examples), bool)
+
+        in_prefix = places <= self._edits[owners]
+        self._postings = owners[in_prefix][np.argsort(self._ranks[in_prefix])]
+        self._posting_bounds = bounds_of(np.bincount(self._ranks[in_prefix]))
+
+    def sharing_prefix(self, text: int) -> np.ndarray:
+        """The texts with a word of the prefix of ``text`` in their own."""
+        prefix = self._ranks[self._bounds[text] :][: self._edits[text] + 1]
+        return np.unique(self._postings[_ranges(self._posting_bounds, prefix)[1]])
+
+    def sharing_enough(self, text: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that have enough words in common with ``text``, the most first."""
+        own = self._ranks[self._bounds[text] : self._bounds[text + 1]]
+        owners, places = _ranges(self._bounds, others)
+        self._is_marked[own] = True
+        n_common = np.bincount(owners[self._is_marked[self._ranks[places]]], minlength=len(others))
+        self._is_marked[own] = False
+        longer = np.where(self._lengths[others] > self._lengths[text], others, text)
+        lacking = self._lengths[longer] - self._edits[longer] - n_common
+        return others[np.argsort(lacking)[: np.count_nonzero(lacking <= 0)]]
+
+
+def _ranges(bounds: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of the chosen ``groups``: which of them it is in, and its position."""
+    chosen, offsets = expand(bounds[groups + 1] - bounds[groups])
+    return chosen, bounds[groups][chosen] + offsets
