@@ -15,9 +15,12 @@ from dataclasses import dataclass, field
 
 from streetbook.llm.page_trees import LISTS, RUNNING_TEXT, Node
 
+# Elements that hold any part of a page, so that two of them need not be parts of one thing.
+_LAYOUT_LABELS = frozenset(["div", "table", "tr", "td"])
 _MAX_SLOTS = 500
 _SAME_TEMPLATE_SHARE = 0.5
 _SAME_ARTICLE_SHARE = 0.5
+_SAME_PAGE_SHARE = 0.9
 _CONSTANT_SHARE = 0.6
 _CONTENT_SHARE = 0.6
 # A plain paragraph may recur by chance, so it is template only if this many pages all have it.
@@ -186,7 +189,7 @@ def _content_of(page: Node, weights: _Weights) -> Node:
     while node.children:
         inner = max(node.children, key=weights.get)
         others = [child for child in node.children if child is not inner and weights[child]]
-        is_one_part = inner.label != "div" and any(other.label == inner.label for other in others)
+        is_one_part = inner.label in {other.label for other in others} - _LAYOUT_LABELS
         loses_title = not _has_title(inner) and any(map(_has_title, others))
         is_container = inner.tag not in RUNNING_TEXT | LISTS
         if weights[inner] <= _CONTENT_SHARE * weights[node] or not is_container:
@@ -233,9 +236,12 @@ def _different_articles(pages: Iterable[Node]) -> Iterator[Node]:
     earlier: list[set[str]] = []
     for page in pages:
         content = _content_of(page, _Weights(page, {}, Counter()))
-        texts = {text for _, text in _varying_blocks(content, {})}
+        # Unless the page marks its article, all its text is compared, of which much is template.
+        is_marked = content.tag == "article"
+        texts = {text for _, text in _varying_blocks(content if is_marked else page, {})}
         most_shared = max((sum(map(len, texts & other)) for other in earlier), default=0)
-        if most_shared < _SAME_ARTICLE_SHARE * sum(map(len, texts)):
+        same_share = _SAME_ARTICLE_SHARE if is_marked else _SAME_PAGE_SHARE
+        if most_shared < same_share * sum(map(len, texts)):
             earlier.append(texts)
             yield page
 
