@@ -18,9 +18,10 @@ DIRECT_JOIN_LIMIT = 256
 
 
 def with_covering_values(
-    points: DataFrame, intervals: DataFrame, by: Sequence[
-        str
-    ], direct_limit: int = DIRECT_JOIN_LIMIT
+    points: DataFrame,
+    intervals: DataFrame,
+    by: Sequence[str],
+    direct_limit: int = DIRECT_JOIN_LIMIT,
 ) -> DataFrame:
     """Add to each point the ``n_values`` and the ``min_value`` of the intervals that cover it.
 
@@ -50,10 +51,11 @@ def with_covering_values(
 
 def _cover_by_join(points: DataFrame, spans: DataFrame, by: Sequence[str]) -> DataFrame:
     covers = (F.col("start") <= F.col("at")) & (F.col("at") < F.col("end"))
-    values = F.collect_set(F.when(covers, F.col("value")))
+    values = F.collect_set("value")
     n_values = F.size(values).cast("bigint").alias("n_values")
     min_value = F.array_min(values).alias("min_value")
-    return lookup(points, spans, by).groupBy(*points.columns).agg(n_values, min_value)
+    covering = lookup(points, spans, by, "left", covers)
+    return covering.groupBy(*points.columns).agg(n_values, min_value)
 
 
 def _without_overlaps(spans: DataFrame, by: Sequence[str]) -> DataFrame:

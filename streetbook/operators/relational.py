@@ -25,11 +25,16 @@ def union_parts(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *conditions: Column,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    Null keys are equal; filter them from ``table`` where they should match nothing.
+    Null keys are equal; filter them from ``table`` where they should match nothing. Any further
+    ``conditions`` are tested within the join.
 
     Adaptive execution broadcasts ``table`` if it turns out small, and otherwise splits the hot
     partitions of ``rows``. It can split them only if both sides come straight from a shuffle, which
@@ -38,7 +43,8 @@ def lookup(
     """
     keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
-    return rows.join(table.withColumnsRenamed(keys), equal, how).drop(*keys.values())
+    joined = rows.join(table.withColumnsRenamed(keys), [*equal, *conditions], how)
+    return joined.drop(*keys.values())
 
 
 def with_group_size(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from streetbook.plans.addresses.requests import (
 )
 from streetbook.plans.postal.code_lookup import code_lookup
 from streetbook.plans.postal.table import POSTAL_COLUMNS
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_release, read_table
 
 CODES_PER_SECTOR = 1000
@@ -58,6 +58,7 @@ def nearest_codes(requests: DataFrame, addresses: DataFrame) -> DataFrame:
     return lookup(codes, unknown, "cep", "inner").select("request_id", "cep", "nearest.*")
 
 
+@keeps_only_result
 def address_agreement(
     requests: DataFrame, folded: DataFrame, direct_limit: int = DIRECT_COMPARISON_LIMIT
 ) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from streetbook.functions.numbers import coerce_key, municipality_code
 from streetbook.operators.graphs import connected_components, follow_pointers
 from streetbook.operators.relational import lookup, with_group_size
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_release, read_table
 
 
+@keeps_only_result
 def inherited_municipalities(localities: DataFrame) -> DataFrame:
     """Each locality with its own municipality code or that of its nearest ancestor.
 

@@ -13,7 +13,7 @@ from streetbook.functions.numbers import (
 )
 from streetbook.operators.relational import lookup, union_parts
 from streetbook.plans.postal.table import POSTAL_COLUMNS, postal_rows
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_release
 
 
@@ -39,6 +39,7 @@ def invalid_codes(streets: DataFrame, localities: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def shared_codes(postal: DataFrame) -> DataFrame:
     """Each code of several different postal rows, with how many labels and places they have."""
     # Few codes occur twice, so only their rows are shuffled and counted.

@@ -10,7 +10,7 @@ from streetbook.operators.graphs import connected_components
 from streetbook.operators.relational import lookup, with_group_size
 from streetbook.operators.similarity import near_matches
 from streetbook.plans.postal.cleaning import typed_streets
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_table
 
 # Shorter labels, such as "rua a" and "rua b", are one edit apart without being the same street.
@@ -19,6 +19,7 @@ MIN_LABEL_LENGTH = 10
 _SITE = ["cod_localidade", "cod_bairro", "complemento_logradouro"]
 
 
+@keeps_only_result
 def duplicate_clusters(streets: DataFrame) -> DataFrame:
     """Each street id that has a duplicate, with the smallest id and the size of its cluster.
 

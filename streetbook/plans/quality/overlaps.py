@@ -10,12 +10,13 @@ from streetbook.functions.typed_input import MAX_HOUSE_NUMBER
 from streetbook.operators.intervals import with_covering_values
 from streetbook.plans.addresses.by_street import place_on_street, served_intervals
 from streetbook.plans.addresses.requests import folded_postal_rows
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_release
 
 _STREET = ["uf", "locality", "street"]
 
 
+@keeps_only_result
 def contested_numbers(folded: DataFrame) -> DataFrame:
     """Each house number at which a stretch begins within another code's stretch of its street.
 

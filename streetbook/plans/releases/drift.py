@@ -15,10 +15,11 @@ from streetbook.operators.relational import lookup
 from streetbook.plans.changes.differences import count_in_both
 from streetbook.plans.releases.contents import OK
 from streetbook.plans.releases.ingest import ParsedReleases
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_table
 
 
+@keeps_only_result
 def feed_drift(archives: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Each good download with the postal rows it adds to and removes from the previous good one.
 

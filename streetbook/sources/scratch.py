@@ -12,7 +12,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,12 @@ from streetbook.sources.filesystem import OwnFolder
 
 logger = logging.getLogger(__name__)
 
+# Whatever the session says: replace the whole table, and mark it when it is complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -48,7 +55,7 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return it as stored."""
-    rows.write.options(partitionOverwriteMode="static").parquet(path, "overwrite", partition_by)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -76,6 +83,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         folder.remove()
 
 
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of DataFrames store its result, and remove all else that it materializes."""
+
+    @wraps(compute)
+    def stored(rows: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        with temporary_tables(rows.sparkSession) as keep:
+            return keep(compute(rows, *args, **options))
+
+    return stored
+
+
 def _materialize_in(folder: str | None, rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = folder or _application_folder(rows.sparkSession)
     return write_table(rows, f"{folder}/{uuid4().hex}", *partition_by)

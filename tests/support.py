@@ -75,6 +75,11 @@ def table_rows(data_dir: Path | str, table: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def data_files(folder: Path) -> dict[str, int]:
+    """The data files below ``folder``, with the time at which each was written."""
+    return {str(file): file.stat().st_mtime_ns for file in folder.rglob("part-*")}
+
+
 def bag(result: DataFrame | pa.Table | Iterable[tuple]) -> Counter[tuple]:
     """Rows with their multiplicity, in no order. Timestamps are UTC."""
     if isinstance(result, DataFrame):
