@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from streetbook.operators.relational import lookup
 from streetbook.plans.postal.cleaning import typed_streets
-from streetbook.plans.postal.table import POSTAL_SCHEMA, postal_rows
-from streetbook.sources.filesystem import StoragePath
-from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
-from streetbook.sources.stored_table import DEFAULT_BUCKETS, StoredTable
+from streetbook.plans.postal.table import POSTAL_COLUMNS, POSTAL_SCHEMA, postal_rows
+from streetbook.sources.scratch import output_folder
+from streetbook.sources.stored_table import COMPACT_AFTER, StoredTable
 from streetbook.sources.tables import read_release, read_table
 
 
@@ -55,30 +54,28 @@ def street_differences(prior_streets: DataFrame, streets: DataFrame) -> DataFram
     )
 
 
-def stored_postal_table(
-    spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS
-) -> StoredTable:
-    """The postal table that :func:`refresh_stored_table` maintains."""
-    return StoredTable(spark, f"{output}/postal_table", POSTAL_SCHEMA, key="cep", buckets=buckets)
+def read_stored_postal_table(spark: SparkSession, output: str) -> DataFrame:
+    """The postal table that :func:`refresh_stored_table` maintains, repeated rows included."""
+    copies = F.explode(F.sequence(F.lit(1), "n_after"))
+    return _counted_rows(spark, output).read().withColumn("copy", copies).select(*POSTAL_COLUMNS)
 
 
-def refresh_stored_table(table: StoredTable, rows: DataFrame, changes_path: str) -> DataFrame:
-    """Make ``table`` equal ``rows``, rewriting only the buckets that differ; return the changes.
+def refresh_stored_table(
+    first_rows: DataFrame, rows: DataFrame, output: str, compact_after: int = COMPACT_AFTER
+) -> DataFrame:
+    """Make ``output/postal_table``, which starts as ``first_rows``, equal ``rows``.
 
-    The change file says for each affected row how often it occurred and how often it must occur,
-    so applying it twice does no harm. It is written before the table is touched, and a run that
-    finds nothing to do leaves it alone: a stop at any point cannot cost consumers their changes.
+    Returns the changes: how often each affected row occurred and how often it must occur, so that
+    applying them twice does no harm. They are the table's next delta and also the change file for
+    consumers, so each refresh has its own, and no stop can update the table but lose its changes.
     """
-    with temporary_tables(table.spark):
-        rows = materialize(rows)
-        counts = count_in_both(table.read(), rows)
-        changes = materialize(counts.where(F.col("n_before") != F.col("n_after")))
-        if not changes.isEmpty():
-            write_table(changes, changes_path)
-            table.rebuild(rows.withColumn("live", F.lit(True)), changes)
-        elif not StoragePath(table.spark, changes_path).exists():
-            write_table(changes, changes_path)
-    return table.spark.read.schema(changes.schema).parquet(changes_path)
+    table, live = _counted_rows(rows.sparkSession, output), F.col("n_after") > 0
+    if not table.exists():
+        table.create(count_in_both(first_rows.limit(0), first_rows).withColumn("live", live))
+    counts = count_in_both(read_stored_postal_table(rows.sparkSession, output), rows)
+    changes = table.append(counts.where("n_before != n_after").withColumn("live", live))
+    table.compact(compact_after)
+    return changes.drop("live")
 
 
 def diff_street_releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,20 +85,21 @@ def diff_street_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_postal_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, output: str | None = None, compact_after: int = COMPACT_AFTER
 ) -> DataFrame:
     """Bring the stored postal table to the current release, and return the rows to add and remove.
 
-    ``output/postal_table`` starts from the previous release if it does not exist yet, and
-    ``output/postal_changes`` holds the changes.
+    The table starts from the previous release if it does not exist yet.
     """
-    folder = output_folder(spark, output, "refresh_postal_table")
-    streets, neighbourhoods, localities = read_release(spark, data_dir)
-    table = stored_postal_table(spark, folder, buckets)
-    if not table.exists():
-        prior = postal_rows(
-            read_table(spark, data_dir, "prior_streets"), neighbourhoods, localities
-        )
-        table.create(prior.withColumn("live", F.lit(True)))
-    current = postal_rows(streets, neighbourhoods, localities)
-    return refresh_stored_table(table, current, f"{folder}/postal_changes")
+    streets, *places = read_release(spark, data_dir)
+    return refresh_stored_table(
+        postal_rows(read_table(spark, data_dir, "prior_streets"), *places),
+        postal_rows(streets, *places),
+        output_folder(spark, output, "refresh_postal_table"),
+        compact_after,
+    )
+
+
+def _counted_rows(spark: SparkSession, output: str) -> StoredTable:
+    schema = f"{POSTAL_SCHEMA}, n_before bigint, n_after bigint"
+    return StoredTable(spark, f"{output}/postal_table", schema, POSTAL_COLUMNS)

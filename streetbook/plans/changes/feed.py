@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streetbook.layout import STREET_COLUMNS
 from streetbook.operators.relational import top_rows
 from streetbook.sources.scratch import output_folder
-from streetbook.sources.stored_table import DEFAULT_BUCKETS, StoredTable
+from streetbook.sources.stored_table import COMPACT_AFTER, StoredTable
 from streetbook.sources.tables import SCHEMAS, read_table
 
 INSERT, UPDATE, DELETE = "INS", "UPD", "DEL"
@@ -30,41 +30,36 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return last.withColumn("live", F.col("change_kind") != DELETE)
 
 
-def quarantine_table(spark: SparkSession, output: str) -> StoredTable:
-    """The unusable changes of all runs, each once, with the ``reason``."""
-    schema = f"{SCHEMAS['street_changes']}, reason string"
-    return StoredTable(spark, f"{output}/quarantine", schema, key="change_id", buckets=1)
-
-
 def quarantine_unusable(changes: DataFrame, output: str) -> None:
-    """Set the unusable ones of ``changes`` aside in :func:`quarantine_table`."""
+    """Append the unusable ones of ``changes``, with the ``reason``, to ``output/quarantine``."""
     unusable = changes.withColumn("reason", _why_unusable()).where(F.col("reason").isNotNull())
-    rows = unusable.distinct().withColumn("live", F.lit(True))
-    quarantine_table(changes.sparkSession, output).upsert(rows, ["received_at"])
+    unusable.distinct().write.parquet(f"{output}/quarantine", "append")
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The unusable changes of all runs, each once however often it was delivered."""
+    return spark.read.parquet(f"{output}/quarantine").distinct()
 
 
-def street_table(spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> StoredTable:
+def street_table(spark: SparkSession, output: str) -> StoredTable:
     """The raw streets with the id and time of the change that last decided each."""
     schema = f"{SCHEMAS['streets']}, last_change_id bigint, last_changed_at timestamp"
-    return StoredTable(spark, f"{output}/streets", schema, key="log_nu", buckets=buckets)
+    version = ["last_changed_at", "last_change_id"]
+    return StoredTable(spark, f"{output}/streets", schema, ["log_nu"], version)
 
 
 def merge_changes(
-    streets: DataFrame, changes: DataFrame, output: str, buckets: int = DEFAULT_BUCKETS
+    streets: DataFrame, changes: DataFrame, output: str, compact_after: int = COMPACT_AFTER
 ) -> DataFrame:
     """Merge ``changes`` into the table under ``output``, which starts as ``streets``; return it.
 
     An insert or update replaces all rows of its street and a delete removes them. The table
-    remembers deleted streets, so an older change that comes in a later run cannot revive one.
+    remembers deleted streets, so an older change that comes in a later run cannot revive one. A run
+    writes only its changes, and the table is rewritten once ``compact_after`` runs have piled up.
     """
-    table = street_table(streets.sparkSession, output, buckets)
+    table = street_table(streets.sparkSession, output)
     if not table.exists():
-        untouched = {
-            "last_change_id": F.lit(None).cast("bigint"),
-            "last_changed_at": F.lit(None).cast("timestamp"),
-            "live": F.lit(True),
-        }
-        table.create(streets.withColumns(untouched))
+        table.create(streets.withColumn("live", F.lit(True)))
     quarantine_unusable(changes, output)
     updates = last_changes(changes).select(
         *STREET_COLUMNS,
@@ -72,19 +67,20 @@ def merge_changes(
         F.col("changed_at").alias("last_changed_at"),
         "live",
     )
-    table.upsert(updates, ["last_changed_at", "last_change_id"])
+    table.append(updates)
+    table.compact(compact_after)
     return table.read().drop("last_changed_at")
 
 
 def merge_street_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, data_dir: str, output: str | None = None, compact_after: int = COMPACT_AFTER
 ) -> DataFrame:
     """Merge the change feed into ``output/streets``, and set unusable changes aside."""
     return merge_changes(
         read_table(spark, data_dir, "streets"),
         read_table(spark, data_dir, "street_changes"),
         output_folder(spark, output, "merge_street_changes"),
-        buckets,
+        compact_after,
     )
 
 

@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 
 from streetbook.functions.numbers import coerce_key, municipality_code, postal_code
 from streetbook.functions.text import decode_codes, one_line, street_label
+from streetbook.layout import LOCALITIES, NEIGHBOURHOODS, STREETS
 from streetbook.sources.tables import read_table
 
 # What the letters in a locality's ``loc_in_tipo_loc`` stand for.
 LOCALITY_KINDS = {"M": "MUNICIPIO", "D": "DISTRITO", "P": "POVOADO"}
 
+# The raw columns that the typed rows are made from.
+USED_COLUMNS = {
+    STREETS: "log_nu ufe_sg loc_nu bai_nu_ini log_no log_complemento cep tlo_tx".split(),
+    NEIGHBOURHOODS: "bai_nu loc_nu bai_no".split(),
+    LOCALITIES: "loc_nu loc_no loc_in_tipo_loc mun_nu".split(),
+}
+
 
 def typed_streets(streets: DataFrame, strict: bool = False, scope: Sequence[str] = ()) -> DataFrame:
     """One typed row per raw street. If ``strict``, a code that is not numeric is an error."""

@@ -17,32 +17,38 @@ from streetbook.sources.archives import expand_archives
 from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
 from streetbook.sources.stored_table import StoredTable
 from streetbook.sources.tables import read_table
+from streetbook.sources.zip_members import MEMBER_SCHEMA
 
 logger = logging.getLogger(__name__)
 
 
-def archive_members(archives: DataFrame) -> DataFrame:
-    """The files in each download, and in the archives that it holds, with their ``content``.
+def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
+    """Store the files of each download and of the archives in it, and return :func:`read_members`.
 
-    ``inner_archive`` is null for members of the download itself. An archive that cannot be
-    unpacked gives one row with its ``error`` in place of its members.
+    The downloads are read and inflated once. ``output/member_blocks`` gets all that came out of
+    them, and ``output/corrupt_archives`` those that turned out not to be whole.
     """
     downloads = archives.select("archive_path", F.col("archive_bytes").alias("content"))
-    inner_archives = (
-        expand_archives(downloads, r".*\.zip")
-        .where(F.col("content").isNotNull())
-        .select("archive_path", F.col("member_path").alias("inner_archive"), "content")
-    )
-    entries = expand_archives(union_parts([inner_archives, downloads]))
-    return entries.where(F.col("content").isNotNull() | F.col("error").isNotNull()).select(
-        "archive_path",
-        "inner_archive",
-        "member_path",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
-        "content",
-        "error",
-    )
+    entries = expand_archives(downloads, inner_pattern=r".*\.zip")
+    blocks = write_table(entries.dropna("all", subset=["content", "error"]), f"{output}/member_blocks")
+    corrupt = blocks.dropna(subset="error").select("archive_path", "inner_archive", "error")
+    if n_corrupt := write_table(corrupt, f"{output}/corrupt_archives").count():
+        logger.warning("%d archive(s) are corrupt; see %s/corrupt_archives", n_corrupt, output)
+    return read_members(archives.sparkSession, output)
+
+
+def read_members(spark: SparkSession, output: str) -> DataFrame:
+    """The stored files of all whole archives, as numbered blocks of ``content``.
+
+    ``inner_archive`` is null for members of the download itself. A file's last block has its
+    ``size_bytes`` and ``sha256``.
+    """
+    reader = spark.read.schema(f"archive_path string, {MEMBER_SCHEMA}")
+    corrupt = reader.parquet(f"{output}/corrupt_archives")
+    corrupt = corrupt.select("archive_path", F.col("inner_archive").alias("damaged"))
+    lies_within = F.col("damaged").isNull() | (F.col("damaged") == F.col("inner_archive"))
+    blocks = reader.parquet(f"{output}/member_blocks")
+    return lookup(blocks, corrupt, "archive_path", "left_anti", lies_within).drop("error")
 
 
 def repeated_downloads(archives: DataFrame) -> DataFrame:
@@ -59,9 +65,9 @@ def repeated_downloads(archives: DataFrame) -> DataFrame:
 
 
 def feed_table(spark: SparkSession, output: str) -> StoredTable:
-    """The current snapshot of every feed, one partition each."""
+    """The current snapshot of every feed."""
     schema = f"feed_id bigint, archive_path string, fetched_at timestamp, {POSTAL_SCHEMA}"
-    return StoredTable(spark, f"{output}/feeds", schema, key="feed_id")
+    return StoredTable(spark, f"{output}/feeds", schema, ["feed_id"], ["fetched_at", "archive_path"])
 
 
 def publish_feeds(archives: DataFrame, output: str, layout: Layout = Layout()) -> DataFrame:
@@ -73,25 +79,20 @@ def publish_feeds(archives: DataFrame, output: str, layout: Layout = Layout()) -
     table = feed_table(archives.sparkSession, output)
     with temporary_tables(archives.sparkSession):
         releases = _parse_what_may_be_current(archives, layout, f"{output}/failed_feeds")
-        current = materialize(_newest(releases.inventory.where(F.col("status") == OK)))
-        table.upsert(materialize(_snapshots(releases, current)), ["fetched_at", "archive_path"])
+        current = _newest(releases.inventory.where(F.col("status") == OK))
+        news = table.newer(current.withColumn("archive_path", F.col("release")))
+        table.append(_snapshots(releases, materialize(news)))
+    table.compact()
     return table.read().select("feed_id", "archive_path", *POSTAL_COLUMNS)
 
 
 def unpack_release_archives(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Expand every download and the archives inside it into the table ``output/members``.
-
-    ``output/corrupt_archives`` lists the archives that cannot be unpacked.
-    """
+    """Expand every download and the archives inside it into a stored table of member files."""
     folder = output_folder(spark, output, "unpack_release_archives")
-    members = archive_members(read_table(spark, data_dir, "release_archives"))
-    members = write_table(members, f"{folder}/members")
-    corrupt = members.dropna(subset="error").select("archive_path", "inner_archive", "error")
-    if n_corrupt := write_table(corrupt, f"{folder}/corrupt_archives").count():
-        logger.warning("%d archive(s) are corrupt; see %s/corrupt_archives", n_corrupt, folder)
-    return members.where(F.col("error").isNull()).drop("content", "error")
+    blocks = unpack_archives(read_table(spark, data_dir, "release_archives"), folder)
+    return blocks.where(F.col("sha256").isNotNull()).drop("block_no", "content")
 
 
 def detect_unchanged_releases(spark: SparkSession, data_dir: str) -> DataFrame:

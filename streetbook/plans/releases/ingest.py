@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetbook.functions.numbers import is_not_numeric
 from streetbook.layout import LOCALITIES, NEIGHBOURHOODS, STREETS, Layout
 from streetbook.operators.relational import project_rename
+from streetbook.plans.postal.cleaning import USED_COLUMNS
 from streetbook.plans.postal.table import POSTAL_HEADER, postal_rows, write_postal_csv
 from streetbook.plans.releases.contents import (
     OK,
@@ -24,9 +25,8 @@ from streetbook.plans.releases.contents import (
     chosen_entries,
     classify,
     expected_fields,
-    file_blocks,
     folder_blocks,
-    split_release,
+    table_blocks,
     take_inventory,
     write_report,
 )
@@ -70,7 +70,7 @@ class ParsedReleases:
         chosen = chosen_entries(self.records.where("kept"), inventory)
 
         def raw_table(role: str) -> DataFrame:
-            names = dict(zip(self.layout.field_names, self.layout.columns(role)))
+            names = {self.layout.field_of(role, column): column for column in USED_COLUMNS[role]}
             of_role = chosen.where(F.col("file_role") == role)
             return project_rename(of_role, {"release": "release", **names})
 
@@ -91,8 +91,8 @@ def ingest_archives(
 
     Each good release gets a folder of CSV files below ``output/postal``. ``output/postal_rows`` has
     the same rows as one Parquet table, which unlike CSV tells null from empty text.
-    ``output/report`` says for every release what, if anything, stopped it. A run replaces all
-    three, and leaves nothing unpacked behind.
+    ``output/report`` has every release's ``folder``, or what stopped it; it is empty until all
+    files are written. A run replaces all three, and leaves nothing unpacked behind.
     """
     with temporary_tables(archives.sparkSession):
         rows = _publish(ParsedReleases.from_archives(archives, layout), output, single_file)
@@ -103,8 +103,7 @@ def ingest_files(
     files: DataFrame, output: str, layout: Layout = Layout(), single_file: bool = False
 ) -> DataFrame:
     """As :func:`ingest_archives`, on a table of unpacked files (``file_path``, ``file_bytes``)."""
-    blocks = file_blocks(split_release(files).select("release", "path", "file_bytes"), layout)
-    return _ingest_unpacked(classify(blocks, layout), output, layout, single_file)
+    return _ingest_unpacked(table_blocks(files, layout), output, layout, single_file)
 
 
 def ingest_folders(
@@ -150,13 +149,15 @@ def ingest_extracted_releases(
 
 
 def _parse(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record of classified blocks, with positional fields and whether it is ``kept``.
+    """One row per record of classified blocks, with the fields in use and whether it is ``kept``.
 
     Entries without a record keep a row as well, since the inventory has to see them.
     """
     readable = blocks.withColumn("text", F.when(F.col("file_role").isNotNull(), F.col("text")))
     kept = F.coalesce(F.array_size("fields") <= expected_fields(layout), F.lit(False))
-    fields = field_columns(layout.field_names, layout.input_dialect)
+    used = {layout.field_of(role, name) for role, names in USED_COLUMNS.items() for name in names}
+    columns = zip(layout.field_names, field_columns(layout.field_names, layout.input_dialect))
+    fields = [column for name, column in columns if name in used]
     records = split_into_fields(readable.drop("block_no"), layout.input_dialect)
     return records.select("*", kept.alias("kept"), *fields).drop("fields")
 
@@ -181,11 +182,23 @@ def _ingest_unpacked(
 
 
 def _publish(releases: ParsedReleases, output: str, single_file: bool) -> DataFrame:
-    report = write_report(releases.inventory, f"{output}/report")
+    is_good, release_id = F.col("status") == OK, _release_id(F.col("release"))
+    folder = F.when(is_good, F.concat(F.lit("postal/release_id="), release_id))
+    report = releases.inventory.withColumn("folder", folder)
+    write_table(report.limit(0), f"{output}/report")
+
     rows = write_table(releases.postal_rows(report), f"{output}/postal_rows")
     dialect = releases.layout.output_dialect
-    write_postal_csv(rows, f"{output}/postal", dialect, single_file, folder_by=["release"])
-    good = report.where(F.col("status") == OK).select("release")
-    without_rows = good.join(rows.select("release").distinct(), "release", "left_anti")
-    add_header_only_files(without_rows, f"{output}/postal", POSTAL_HEADER, dialect)
+    named = rows.withColumn("release_id", release_id)
+    write_postal_csv(named, f"{output}/postal", dialect, single_file, folder_by=["release_id"])
+    without_rows = report.where(is_good).join(rows.select("release").distinct(), "release", "anti")
+    empty_folders = without_rows.select(release_id.alias("release_id"))
+    add_header_only_files(empty_folders, f"{output}/postal", POSTAL_HEADER, dialect)
+    write_report(report, f"{output}/report")
     return rows
+
+
+def _release_id(release: Column) -> Column:
+    """A name that any file system takes, however long or odd the release's is: its end and digest."""
+    readable = F.regexp_replace(F.right(release, F.lit(48)), "[^0-9A-Za-z.]+", "_")
+    return F.concat(readable, F.lit("-"), F.left(F.sha2(release, 256), F.lit(32)))

@@ -5,50 +5,58 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from streetbook.functions.records import BLOCK_SIZE
 from streetbook.sources import zip_members
 from streetbook.sources.files import path_below
 from streetbook.sources.filesystem import StoragePath
+from streetbook.sources.listing import is_hidden, list_files, read_listed
+from streetbook.sources.streams import expand_rows
 
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(zip_members)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.zip`` files below ``folder`` as downloads, named by their path within it."""
+    """The ``*.zip`` files below ``folder`` as downloads, named by their path within it.
+
+    Empty files and hidden names count like any other.
+    """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.zip")
-    return reader.load(folder, recursiveFileLookup=True).select(
+    found = reader.load(folder, recursiveFileLookup=True).select(
         path_below(F.col("_metadata.file_path"), StoragePath(spark, folder)).alias("archive_path"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("archive_bytes"),
     )
+    path = F.col("file_path")
+    passed_over = path.endswith(".zip") & (is_hidden(path) | (F.col("size_bytes") == 0))
+    others = read_listed(list_files(spark, folder).where(passed_over), folder)
+    return found.union(others.select("file_path", "modified_at", "content"))
 
 
 def expand_archives(
     archives: DataFrame,
     member_pattern: str = ".*",
+    inner_pattern: str | None = None,
+    first_inner_only: bool = False,
     record_end: bytes | None = None,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Replace each zip archive in the column ``content`` by its members, one level deep.
+    """Replace each zip archive in the column ``content`` by the blocks of its members, in one pass.
 
-    The other columns are carried along, followed by ``member_path``, ``block_no``, ``content`` and
-    ``error``. Every entry is listed, folders included, but only files whose whole path matches
-    ``member_pattern`` have content. Of entries with one path the last counts.
+    Other columns are carried along. Every entry has a row with its ``member_path``, folders
+    included; of entries with one path the last counts. Files whose whole path matches
+    ``member_pattern`` come as ``content`` in blocks numbered by ``block_no``, cut after a
+    ``record_end`` if one is given. The last block has the file's ``size_bytes`` and ``sha256``.
 
-    An archive is all or nothing: one that cannot be read completely, checksums included, gives a
-    single row with an ``error``. An empty or null archive gives a single row of nulls, so no input
-    row disappears.
+    Members that match ``inner_pattern``, or only the first of them by name, are expanded by the
+    same task. Their rows name them as ``inner_archive``.
 
-    With ``record_end``, a member is streamed as numbered blocks of whole records. It then never
-    has to fit in memory, and its blocks can go to different tasks.
+    Each archive, outer or inner, ends with a row without a path, so no input row disappears. If the
+    archive cannot be read completely, checksums included, that row has an ``error``, and whatever
+    came before it must be discarded.
     """
-    carried = [field for field in archives.schema if field.name != "content"]
-    schema = StructType([*carried, *from_arrow_schema(zip_members.MEMBER_FIELDS)])
-    expand = zip_members.expand_batches
-    return archives.mapInArrow(
-        lambda batches: expand(batches, member_pattern, record_end, block_size), schema
+    unzipper = zip_members.Unzipper(
+        member_pattern, inner_pattern, first_inner_only, record_end, block_size
     )
+    return expand_rows(archives, "content", unzipper.members, zip_members.MEMBER_SCHEMA)

@@ -19,23 +19,12 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def read_note(self) -> str:
-        """The text left by :meth:`write_note`; empty if the writer was stopped before it."""
-        if self._fs.getFileStatus(self._path).getLen() == 0:
-            return ""
-        stream = self._fs.open(self._path)
-        try:
-            return stream.readUTF()
-        finally:
-            stream.close()
-
-    def write_note(self, text: str) -> None:
-        """Keep a short text in this file."""
-        stream = self._fs.create(self._path, True)
-        try:
-            stream.writeUTF(text)
-        finally:
-            stream.close()
+    def complete_folders(self) -> list[str]:
+        """The names of the subfolders that a Spark job has finished writing."""
+        if not self.exists():
+            return []
+        folders = (entry.getPath() for entry in self._fs.listStatus(self._path))
+        return [folder.getName() for folder in folders if self._fs.exists(folder.suffix("/_SUCCESS"))]
 
 
 class OwnFolder(StoragePath):

@@ -1,142 +1,94 @@
-"""Parquet tables that jobs update in place, a partition at a time."""
+"""Parquet tables that are kept up to date by appending, so that an update costs what it changes."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetbook.operators.partitioning import cluster_for_writing
 from streetbook.operators.relational import lookup
-from streetbook.sources.filesystem import OwnFolder, StoragePath
-from streetbook.sources.scratch import materialize, temporary_tables, write_table
+from streetbook.sources.filesystem import StoragePath
+from streetbook.sources.scratch import write_table
 
-DEFAULT_BUCKETS = 16
+COMPACT_AFTER = 64
+
+_SNAPSHOT, _DELTA = "snapshot", "delta"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table under ``path/data``, partitioned by ``key`` or by ``buckets`` hash buckets of it.
+    """Numbered Parquet folders below ``path``: a snapshot, and the deltas appended since.
 
-    Besides the columns of ``schema`` each row has the flag ``live``. A row that is not live stands
-    for a deleted key or an emptied partition, and :meth:`read` leaves it out.
+    A key has the rows of its greatest ``version``, and among equal versions those of the latest
+    folder. So appending rows twice, or in another order, changes nothing. Besides the columns of
+    ``schema`` each row has the flag ``live``; one that is not live records a deletion.
 
-    Spark replaces partitions one after another, so a stop could leave an update half done. The new
-    partitions are therefore staged first and named in a note, and whoever opens the table next
-    finishes a noted update. Only one job may use a table at a time.
+    A folder counts once Spark has marked it as complete, and is never changed afterwards. One that
+    a stopped job left unfinished is written anew. Only one job may write a table at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: str
-    buckets: int | None = None
-
-    @property
-    def partition_column(self) -> str:
-        return self.key if self.buckets is None else f"bucket_of_{self.buckets}"
+    key: Sequence[str]
+    version: Sequence[str] = ()
 
     def exists(self) -> bool:
-        return self._note.exists()
+        return bool(self._current_folders())
 
     def read(self) -> DataFrame:
-        """The live rows; none before the table is created."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self._without_bucket(self._stored()).where("live").drop("live")
+        """The live rows; none before anything is written."""
+        return self._resolved().where("live").drop("live")
 
     def create(self, rows: DataFrame) -> None:
-        """Write the table's first rows. It exists only once all of them are written."""
-        clustered = cluster_for_writing(self._with_bucket(rows), [self.partition_column])
-        write_table(clustered, self._data, self.partition_column)
-        self._note.write_note("")
+        """Start the table from ``rows``, whose version may be null."""
+        self._write(rows, _SNAPSHOT)
+
+    def append(self, updates: DataFrame) -> DataFrame:
+        """Add ``updates``, in which a key has one version, and return them as stored."""
+        return self._write(updates, _DELTA)
+
+    def newer(self, updates: DataFrame) -> DataFrame:
+        """The ``updates`` whose version is above the stored one of their key."""
+        if not self.exists():
+            return updates
+        stored = F.struct(*(F.col("newest")[name].alias(name) for name in self.version))
+        return lookup(updates, self._newest(), self.key, "left_anti", stored >= F.struct(*self.version))
 
-    def upsert(self, updates: DataFrame, version: Sequence[str]) -> None:
-        """Replace all rows of each key in ``updates``, unless the stored ones are as new.
+    def compact(self, min_deltas: int = COMPACT_AFTER) -> None:
+        """Fold the deltas into a new snapshot if there are ``min_deltas`` of them.
 
-        The rows that ``updates`` has for one key share their ``version`` columns; a key is deleted
-        by a row that is not live. Applying updates twice, or in another order, changes nothing.
+        The folders before a snapshot are no longer read, and may be deleted at any time.
         """
-        if self.exists():
-            with temporary_tables(self.spark):
-                self._merge(materialize(self._with_bucket(updates)), version)
-        else:
-            self.create(updates)
-
-    def rebuild(self, rows: DataFrame, changed_keys: DataFrame) -> None:
-        """Make the table equal ``rows``, given that only the rows of ``changed_keys`` differ."""
-        partitions = self._with_bucket(changed_keys).select(self.partition_column).distinct()
-        placeholders = partitions.withColumn("live", F.lit(False))
-        contents = self._in_partitions_of(self._with_bucket(rows), partitions)
-        self._replace_partitions(contents.unionByName(placeholders, allowMissingColumns=True))
-
-    @property
-    def _data(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def _note(self) -> StoragePath:
-        return StoragePath(self.spark, f"{self.path}/_pending")
-
-    def _load(self, path: str) -> DataFrame:
-        bucket = "" if self.buckets is None else f", {self.partition_column} int"
-        return self.spark.read.schema(f"{self.schema}, live boolean{bucket}").parquet(path)
+        if sum(name.endswith(_DELTA) for name in self._current_folders()) >= min_deltas:
+            self.create(self._resolved())
+
+    def _current_folders(self) -> list[str]:
+        names = sorted(StoragePath(self.spark, self.path).complete_folders())
+        snapshots = [place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)]
+        return names[max(snapshots, default=0) :]
+
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        numbers = (int(name.partition("-")[0]) for name in self._current_folders())
+        number = max(numbers, default=-1) + 1
+        # Snapshot rows get no number, which ranks them below all deltas of the same version.
+        numbered = rows.withColumn("delta", F.lit(number if kind == _DELTA else None).cast("bigint"))
+        return write_table(numbered, f"{self.path}/{number:010}-{kind}").drop("delta")
 
     def _stored(self) -> DataFrame:
-        if unfinished := self._note.read_note():
-            self._publish(unfinished)
-        stored = self._load(self._data)
-        for column in stored.columns:
-            if column.startswith("bucket_of_") and column != self.partition_column:
-                raise ValueError(f"{self.path} is split by {column}, not {self.partition_column}")
-        return stored
-
-    def _merge(self, updates: DataFrame, version: Sequence[str]) -> None:
-        stored = self._in_partitions_of(self._stored(), updates)
-        newest = (
-            stored.where(F.col(version[0]).isNotNull())
-            .groupBy(self.key)
-            .agg(F.max(F.struct(*version)).alias("stored_version"))
-        )
-        is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
-        compared = lookup(updates, newest, self.key)
-        newer = materialize(compared.where(is_newer).drop("stored_version"))
-        if not newer.isEmpty():
-            touched = self._in_partitions_of(stored, newer)
-            kept = lookup(touched, newer.select(self.key).distinct(), self.key, "left_anti")
-            self._replace_partitions(kept.unionByName(newer))
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        name = f"staged-{uuid4().hex}"
-        staged = OwnFolder(self.spark, f"{self.path}/{name}")
-        rows.write.parquet(staged.path, "append")
-        self._note.write_note(name)
-        self._publish(name)
-        staged.remove()
-
-    def _publish(self, staged_name: str) -> None:
-        staged = self._load(f"{self.path}/{staged_name}")
-        rows = cluster_for_writing(staged, [self.partition_column])
-        writer = rows.write.options(partitionOverwriteMode="dynamic")
-        writer.parquet(self._data, "overwrite", self.partition_column)
-        self._note.write_note("")
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        if self.buckets is None:
-            return rows
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        return rows.withColumn(self.partition_column, bucket)
-
-    def _without_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows if self.buckets is None else rows.drop(self.partition_column)
-
-    def _in_partitions_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        partitions = others.select(self.partition_column).distinct()
-        if self.buckets is None:
-            return lookup(rows, partitions, self.partition_column, "left_semi")
-        # At most ``buckets`` numbers, which as literals keep the scan away from the other folders.
-        numbers = [row[0] for row in partitions.collect()]
-        return rows.where(F.col(self.partition_column).isin(numbers))
+        folders = [f"{self.path}/{name}" for name in self._current_folders()]
+        return self.spark.read.schema(f"{self.schema}, live boolean, delta bigint").parquet(*folders)
+
+    def _stamp(self) -> Column:
+        return F.struct(*self.version, "delta")
+
+    def _newest(self) -> DataFrame:
+        """The greatest stamp of each key that has been updated. The others are not shuffled."""
+        updated = self._stored().where(F.col([*self.version, "delta"][0]).isNotNull())
+        return updated.groupBy(*self.key).agg(F.max(self._stamp()).alias("newest"))
+
+    def _resolved(self) -> DataFrame:
+        outdated = self._stamp() < F.col("newest")
+        return lookup(self._stored(), self._newest(), self.key, "left_anti", outdated).drop("delta")

@@ -1,34 +1,28 @@
-"""Reading one zip archive within a task. Nothing is written to disk.
+"""Streaming the members of one zip archive, and of the archives in it, within a task.
 
-This module travels with the tasks that use it, so it imports nothing else from the package.
+Every entry is inflated once, which also tests its checksum. Nothing is written to disk.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import IO
-
-import pyarrow as pa
-
-MEMBER_FIELDS = pa.schema(
-    [
-        ("member_path", pa.string()),
-        ("block_no", pa.int32()),
-        ("content", pa.binary()),
-        ("error", pa.string()),
-    ]
-)
-Member = tuple[str | None, int | None, bytes | None, str | None]
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain, pairwise
+from typing import IO, NamedTuple
+
+from streetbook.sources.streams import read_blocks
 
-_READ_BYTES = 1 << 20
-_BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 10_000
+MEMBER_SCHEMA = (
+    "inner_archive string, member_path string, block_no int, content binary, "
+    "size_bytes bigint, sha256 string, error string"
+)
 
 # What zipfile and its codecs raise on damaged, encrypted or unsupported input. Anything else, such
 # as a lack of memory, says nothing about the archive and must fail the task.
@@ -45,71 +39,70 @@ _DAMAGE = (
 )
 
 
-def expand_batches(
-    batches: Iterable[pa.RecordBatch], pattern: str, record_end: bytes | None, block_size: int
-) -> Iterator[pa.RecordBatch]:
-    """Replace the ``content`` of each row by its members, in batches of bounded size."""
-    wanted = re.compile(pattern, re.DOTALL)
-    for batch in batches:
-        parents, members, size = [], [], 0
-        for parent, content in enumerate(batch.column("content")):
-            for member in _members(content.as_py(), wanted, record_end, block_size):
-                parents.append(parent)
-                members.append(member)
-                size += len(member[2] or b"")
-                if size >= _BATCH_BYTES or len(members) >= _BATCH_ROWS:
-                    yield _to_batch(batch, parents, members)
-                    parents, members, size = [], [], 0
-        if members:
-            yield _to_batch(batch, parents, members)
-
-
-def _to_batch(source: pa.RecordBatch, parents: list[int], members: list[Member]) -> pa.RecordBatch:
-    carried = source.drop_columns("content").take(parents)
-    added = [pa.array(values, field.type) for field, values in zip(MEMBER_FIELDS, zip(*members))]
-    return pa.record_batch(
-        [*carried.columns, *added], [*carried.schema.names, *MEMBER_FIELDS.names]
-    )
-
-
-def _members(
-    content: bytes | None, wanted: re.Pattern[str], record_end: bytes | None, block_size: int
-) -> Iterator[Member]:
-    try:
-        archive = None if content is None else _open_verified(content)
-    except _DAMAGE as damage:
-        yield None, None, None, str(damage) or type(damage).__name__
-        return
-    entries = {entry.filename: entry for entry in archive.infolist()} if archive else {}
-    if not entries:
-        yield None, None, None, None
-    for path, entry in entries.items():
-        if path.endswith("/") or not wanted.fullmatch(path):
-            yield path, 0, None, None
-        elif record_end is None:
-            yield path, 0, archive.read(entry), None
+class Member(NamedTuple):
+    """A row of ``MEMBER_SCHEMA``."""
+
+    inner_archive: str | None
+    member_path: str | None = None
+    block_no: int | None = None
+    content: bytes | None = None
+    size_bytes: int | None = None
+    sha256: str | None = None
+    error: str | None = None
+
+
+@dataclass(frozen=True)
+class Unzipper:
+    """The settings of :func:`streetbook.sources.archives.expand_archives`, applied to one archive."""
+
+    member_pattern: str
+    inner_pattern: str | None
+    first_inner_only: bool
+    record_end: bytes | None
+    block_size: int
+
+    def members(self, content: bytes | None, inner_archive: str | None = None) -> Iterator[Member]:
+        """The blocks of all members, and then a closing row with the ``error``, if there is one."""
+        try:
+            if content is not None:
+                yield from self._entries(zipfile.ZipFile(io.BytesIO(content)), inner_archive)
+        except _DAMAGE as damage:
+            yield Member(inner_archive, error=str(damage) or type(damage).__name__)
         else:
+            yield Member(inner_archive)
+
+    def _entries(self, archive: zipfile.ZipFile, inner_archive: str | None) -> Iterator[Member]:
+        counting = {entry.filename: entry for entry in archive.infolist()}
+        nested = self._inner_archives(counting) if inner_archive is None else set()
+        for entry in archive.infolist():
+            path = entry.filename
             with archive.open(entry) as stream:
-                for block_no, block in enumerate(_blocks(stream, record_end, block_size)):
-                    yield path, block_no, block, None
-
-
-def _open_verified(content: bytes) -> zipfile.ZipFile:
-    """Open an archive and read every entry to its end, which is where checksums are tested."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    for entry in archive.infolist():
-        with archive.open(entry) as stream:
-            while stream.read(_READ_BYTES):
-                pass
-    return archive
-
-
-def _blocks(stream: IO[bytes], record_end: bytes, block_size: int) -> Iterator[bytes]:
-    """Whole records, about ``block_size`` bytes at a time. An empty member is one empty block."""
-    pending = stream.read(block_size)
-    while following := stream.read(block_size):
-        records, end, unfinished = pending.rpartition(record_end)
-        if end:
-            yield records + end
-        pending = unfinished + following
-    yield pending
+                if counting[path] is entry and path in nested:
+                    # A zip is read from its end. It is hardly larger than the one that holds it.
+                    content = stream.read()
+                    yield from self._blocks(io.BytesIO(content), inner_archive, path)
+                    yield from self.members(content, path)
+                elif counting[path] is entry:
+                    yield from self._blocks(stream, inner_archive, path)
+                while stream.read(self.block_size):
+                    pass
+
+    def _inner_archives(self, paths: dict[str, zipfile.ZipInfo]) -> set[str]:
+        found = sorted(path for path in paths if _is_file_like(self.inner_pattern, path))
+        return set(found[:1] if self.first_inner_only else found)
+
+    def _blocks(self, stream: IO[bytes], inner_archive: str | None, path: str) -> Iterator[Member]:
+        if not _is_file_like(self.member_pattern, path):
+            yield Member(inner_archive, path, 0)
+            return
+        digest, size = hashlib.sha256(), 0
+        blocks = chain(read_blocks(stream, self.record_end, self.block_size), [None])
+        for block_no, (block, following) in enumerate(pairwise(blocks)):
+            digest.update(block)
+            size += len(block)
+            totals = (size, digest.hexdigest()) if following is None else ()
+            yield Member(inner_archive, path, block_no, block, *totals)
+
+
+def _is_file_like(pattern: str | None, path: str) -> bool:
+    return bool(pattern and not path.endswith("/") and re.fullmatch(pattern, path, re.DOTALL))

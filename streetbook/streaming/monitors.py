@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from streetbook.functions.times import MICROS_PER_HOUR, utc_clock, utc_hour_start
 from streetbook.functions.typed_input import typed_postal_code
-from streetbook.operators.relational import top_rows
 from streetbook.plans.changes.feed import DELETE, INSERT, UPDATE, usable_changes
 from streetbook.plans.postal.code_lookup import known_codes
 from streetbook.sources.scratch import materialize, output_folder
+from streetbook.sources.stored_table import StoredTable
 from streetbook.sources.tables import read_table, stream_table
-from streetbook.streaming.runner import read_batches, run_available, write_batch
+from streetbook.streaming.runner import run_available
 
 
 def daily_change_counts(changes: DataFrame) -> DataFrame:
@@ -82,12 +82,14 @@ def keep_totals(totals: DataFrame, by: Sequence[str], output: str) -> DataFrame:
 
     Each batch appends only the groups that it changed to ``output/totals``.
     """
-    table = f"{output}/totals"
-    run_available(
-        totals, lambda rows, batch_id: write_batch(rows, table, batch_id), output, "update"
-    )
-    updates = read_batches(totals.sparkSession, table, totals.schema.toDDL())
-    return top_rows(updates, by, [F.desc("batch_id")], 1).select(*totals.columns)
+    table = StoredTable(totals.sparkSession, f"{output}/totals", totals.schema.toDDL(), by)
+
+    def store(changed: DataFrame, _batch_id: int) -> None:
+        table.append(changed.withColumn("live", F.lit(True)))
+        table.compact()
+
+    run_available(totals, store, output, "update")
+    return table.read()
 
 
 def stream_change_counts(

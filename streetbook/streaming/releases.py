@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from streetbook.layout import Layout
 from streetbook.plans.postal.table import POSTAL_SCHEMA
 from streetbook.plans.releases.ingest import ParsedReleases
-from streetbook.sources.scratch import output_folder
+from streetbook.sources.scratch import materialize, output_folder
+from streetbook.sources.stored_table import StoredTable
 from streetbook.sources.tables import stream_table
 from streetbook.streaming.runner import read_batches, run_available, write_batch
 
 _LEDGER_SCHEMA = (
     "archive_path string, status string, detail string, "
-    "n_rows bigint, n_codes bigint, n_complete bigint"
+    "n_rows bigint, n_codes bigint, n_complete bigint, batch_id bigint"
 )
 _COMPLETE_ADDRESS = ("cep", "logradouro", "nome_bairro", "nome_localidade")
 
 
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """One row per archive seen so far: its status and what it added to the stored rows."""
-    return read_batches(spark, f"{output}/ledger", _LEDGER_SCHEMA)
+    return _ledger(spark, output).read()
 
 
 def read_ingested_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -33,14 +34,19 @@ def ingest_archive_stream(archives: DataFrame, output: str, layout: Layout = Lay
     """Append the rows of each new archive to ``output/postal`` exactly once; return the ledger."""
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
+        ledger = _ledger(batch.sparkSession, output)
         if batch_id > 0:
-            earlier = read_ledger(batch.sparkSession, output).where(F.col("batch_id") < batch_id)
-            batch = batch.join(earlier, "archive_path", "left_anti")
+            # Found by path alone, the few repeated deliveries are removed without moving any bytes.
+            earlier = ledger.read().where(F.col("batch_id") < batch_id).select("archive_path")
+            repeated = earlier.join(batch.select("archive_path"), "archive_path", "left_semi")
+            batch = batch.join(materialize(repeated), "archive_path", "left_anti")
         releases = ParsedReleases.from_archives(batch, layout)
         inventory = releases.inventory
         rows = releases.postal_rows(inventory).withColumnRenamed("release", "archive_path")
         stored = write_batch(rows, f"{output}/postal", batch_id)
-        write_batch(_ledger_entries(inventory, stored), f"{output}/ledger", batch_id)
+        stamp = {"batch_id": F.lit(batch_id).cast("bigint"), "live": F.lit(True)}
+        ledger.append(_ledger_entries(inventory, stored).withColumns(stamp))
+        ledger.compact()
 
     run_available(archives, ingest_batch, output)
     return read_ledger(archives.sparkSession, output)
@@ -59,6 +65,10 @@ def stream_release_ingest(
     return ingest_archive_stream(archives, folder, layout).drop("detail", "batch_id")
 
 
+def _ledger(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/ledger", _LEDGER_SCHEMA, ["archive_path"])
+
+
 def _ledger_entries(inventory: DataFrame, rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("archive_path").agg(
         F.count("*").alias("n_rows"),

@@ -6,9 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetbook.session import settings_changed
 from streetbook.sources.filesystem import StoragePath
 from streetbook.sources.scratch import temporary_tables, write_table
 
+# Streams that remember every id outgrow the default state store, which lives on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def run_available(
     stream: DataFrame,
@@ -27,13 +35,14 @@ def run_available(
         with temporary_tables(stream.sparkSession):
             handle_batch(batch, batch_id)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(run_batch)
-        .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with settings_changed(stream.sparkSession, _STATE_ON_DISK):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(run_batch)
+            .option("checkpointLocation", f"{output}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

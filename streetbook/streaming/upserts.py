@@ -9,7 +9,7 @@ from streetbook.operators.relational import union_parts
 from streetbook.plans.changes.feed import last_changes, quarantine_unusable
 from streetbook.plans.postal.table import POSTAL_SCHEMA, postal_rows
 from streetbook.sources.scratch import materialize, output_folder
-from streetbook.sources.stored_table import DEFAULT_BUCKETS, StoredTable
+from streetbook.sources.stored_table import COMPACT_AFTER, StoredTable
 from streetbook.sources.tables import read_table, stream_table
 from streetbook.streaming.runner import run_available
 
@@ -22,14 +22,15 @@ def upsert_change_stream(
     neighbourhoods: DataFrame,
     localities: DataFrame,
     output: str,
-    buckets: int = DEFAULT_BUCKETS,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Apply a stream of changes to ``output/postal``, and return the table's rows.
 
     The table keeps each street's last change, deletes included, and accepts only later ones. So
     the stream needs no state or watermark, and a change may be late or repeated without limit.
     """
-    table = StoredTable(changes.sparkSession, f"{output}/postal", _SCHEMA, "log_nu", buckets)
+    version = ["changed_at", "change_id"]
+    table = StoredTable(changes.sparkSession, f"{output}/postal", _SCHEMA, ["log_nu"], version)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         quarantine_unusable(batch, output)
@@ -37,7 +38,8 @@ def upsert_change_stream(
         rows = postal_rows(last.where("live"), neighbourhoods, localities, carry=[*_CHANGE, "live"])
         # The row that is not live records a change that leaves its street without postal rows.
         versions = last.select(*_CHANGE, F.lit(False).alias("live"))
-        table.upsert(union_parts([rows, versions]), ["changed_at", "change_id"])
+        table.append(union_parts([rows, versions]))
+        table.compact(compact_after)
 
     run_available(changes, apply_batch, output)
     return table.read().drop("changed_at")
@@ -47,7 +49,7 @@ def stream_postal_upserts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    compact_after: int = COMPACT_AFTER,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the stored postal rows of changed streets up to date from the stream of changes."""
@@ -56,5 +58,5 @@ def stream_postal_upserts(
         read_table(spark, data_dir, "neighbourhoods"),
         read_table(spark, data_dir, "localities"),
         output_folder(spark, output, "stream_postal_upserts"),
-        buckets,
+        compact_after,
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pathlib import Path
-from urllib.parse import unquote
+
+import pyarrow.parquet as pq
 
 from tests.support import hour, zipped
 
@@ -81,13 +82,14 @@ def file_rows(release: str, files: dict[str, bytes]) -> list[dict]:
     ]
 
 
-def written_files(folder: Path) -> dict[str, list[bytes]]:
-    """The contents of the files in each release's subfolder."""
+def written_files(output: Path) -> dict[str, list[bytes]]:
+    """The contents of the files in each folder of an ingest, by the release that its report names."""
+    report = pq.read_table(output / "report").drop_columns("detail").to_pylist()
+    releases = {output / row["folder"]: row["release"] for row in report if row["folder"]}
+    assert set(releases) == set(output.glob("postal/*/"))
     return {
-        unquote(release.name.removeprefix("release=")): [
-            part.read_bytes() for part in sorted(release.glob("part-*"))
-        ]
-        for release in folder.glob("release=*")
+        release: [part.read_bytes() for part in sorted(folder.glob("part-*"))]
+        for folder, release in releases.items()
     }
 
 

@@ -8,7 +8,7 @@ from streetbook.plans.changes import differences, feed, history
 from streetbook.sources.stored_table import StoredTable
 from streetbook.sources.tables import read_table
 from streetbook.sql import sql_statements
-from tests.support import assert_same_rows, hour, run_sql, write_tables
+from tests.support import assert_same_rows, data_files, frame, hour, run_sql, write_tables
 
 SQL = sql_statements()
 UNUSABLE = f"SELECT * FROM street_changes EXCEPT ({SQL['usable_changes']})"
@@ -23,23 +23,41 @@ def change(change_id: int, at: float, log_nu: str, cep: int | None, kind: str =
 def test_merging_newest_first_and_again_gives_the_same_table(spark, odd_data, tmp_path):
     streets, changes = (read_table(spark, odd_data, t) for t in ("streets", "street_changes"))
     for part in (changes.where(changes.changed_at > hour(50)), changes, changes):
-        merged = feed.merge_changes(streets, part, str(tmp_path), buckets=4)
+        merged = feed.merge_changes(streets, part, str(tmp_path), compact_after=2)
     assert_same_rows(merged, run_sql(SQL["merge_street_changes"], odd_data))
-    quarantined = feed.quarantine_table(spark, str(tmp_path)).read()
+    quarantined = feed.read_quarantine(spark, str(tmp_path))
     assert_same_rows(quarantined.drop("reason"), run_sql(UNUSABLE, odd_data))
 
 
-def test_a_stopped_refresh_loses_neither_rows_nor_changes(spark, odd_data, tmp_path, monkeypatch):
+def test_a_few_changes_leave_the_stored_files_untouched(spark, data_root, tmp_path):
+    data = str(data_root / "sf0.01")
+    feed.merge_street_changes(spark, data, str(tmp_path))
+    before = data_files(tmp_path)
+    changes = [change(-1 - n, 9000, str(n), 5, "UPD" if n else "???") for n in range(100)]
+    streets = read_table(spark, data, "streets")
+    merged = feed.merge_changes(streets, frame(spark, "street_changes", changes), str(tmp_path))
+
+    after = data_files(tmp_path)
+    assert before.items() < after.items()
+    assert spark.read.parquet(*after.keys() - before.keys()).count() == 100
+    assert merged.where("last_change_id < 0").count() == 99
+
+
+def test_a_stopped_refresh_loses_nothing_and_a_repeated_one_changes_nothing(
+    spark, odd_data, tmp_path, monkeypatch
+):
     def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_publish", stop)
+        patch.setattr(StoredTable, "append", stop)
         differences.refresh_postal_table(spark, odd_data, str(tmp_path))
     changes = differences.refresh_postal_table(spark, odd_data, str(tmp_path))
 
     assert_same_rows(changes, run_sql(SQL["refresh_postal_table"], odd_data))
-    stored = differences.stored_postal_table(spark, str(tmp_path)).read()
+    assert differences.refresh_postal_table(spark, odd_data, str(tmp_path), 2).isEmpty()
+    assert_same_rows(changes, run_sql(SQL["refresh_postal_table"], odd_data))
+    stored = differences.read_stored_postal_table(spark, str(tmp_path))
     assert_same_rows(stored, run_sql(SQL["build_postal_table"], odd_data))
 
 

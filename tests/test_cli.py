@@ -34,16 +34,20 @@ def test_a_job_runs_with_its_parameters(spark, tmp_path):
         cli.main(["run", "top_street_names", data, "--output", result])
 
 
-def test_ingest_writes_the_good_releases_and_then_fails_for_the_others(tmp_path):
+def test_ingest_writes_the_good_releases_and_then_fails_for_the_others(spark, tmp_path):
     landing, layout = tmp_path / "landing", tmp_path / "layout.json"
     (landing / "march").mkdir(parents=True)
     files = {path.replace("Delimitado", "Dados"): data for path, data in release_files().items()}
     (landing / "march" / "good.zip").write_bytes(download(files))
     (landing / "broken.zip").write_bytes(b"made up for the test, and not a zip")
+    (landing / "march" / "empty.zip").touch()
+    (landing / "_hidden.zip").write_bytes(download(files))
     layout.write_text(json.dumps({"data_folder": "Dados"}))
 
-    with pytest.raises(SystemExit, match=r"1 of 2 release\(s\) failed"):
+    with pytest.raises(SystemExit, match=r"2 of 4 release\(s\) failed"):
         cli.main(["ingest", str(landing), str(tmp_path), "--single-file", "--layout", str(layout)])
-    written = written_files(tmp_path / "postal")
-    assert list(written) == ["march/good.zip"]
+    written = written_files(tmp_path)
+    assert sorted(written) == ["_hidden.zip", "march/good.zip"]
+    report = spark.read.parquet(f"{tmp_path}/report").where("status = 'corrupt'")
+    assert_same_rows(report.select("release"), [("broken.zip",), ("march/empty.zip",)])
     assert csv_records(written["march/good.zip"]) == sorted(EXPECTED_CSV)

@@ -18,7 +18,7 @@ from tests.sample_release import (
     release_files,
     written_files,
 )
-from tests.support import assert_same_rows, bag, frame, table_rows, write_tables, zipped
+from tests.support import assert_same_rows, bag, data_files, frame, table_rows, write_tables, zipped
 
 STREET_FILES = ("Delimitado/LOG_LOGRADOURO_AC.TXT", "Delimitado/LOG_LOGRADOURO_SP.TXT")
 
@@ -68,7 +68,7 @@ def test_sample_release_gives_the_expected_files(spark, tmp_path):
     rows = [archive_row(path, download(release_files(end))) for path, end in ends.items()]
     ingest.ingest_archives(frame(spark, "release_archives", rows), str(tmp_path))
 
-    written = written_files(tmp_path / "postal")
+    written = written_files(tmp_path)
     assert {path: csv_records(parts) for path, parts in written.items()} == {
         path: sorted(EXPECTED_CSV) for path in ends
     }
@@ -91,7 +91,7 @@ def test_failed_releases_are_reported_and_leave_nothing(spark, tmp_path, many_pa
 
     with_rows = {"second inner damaged", "last entry counts"}
     assert {row.archive_path for row in rows.collect()} == with_rows
-    written = written_files(tmp_path / "postal")
+    written = written_files(tmp_path)
     assert {name for name, parts in written.items() if csv_records(parts)} == with_rows
     assert set(written) == {name for name, row in report.items() if row.status == "ok"}
 
@@ -102,16 +102,59 @@ def test_a_rerun_replaces_the_output(spark, tmp_path):
     for files in (first, second):
         ingest.ingest_files(frame(spark, "release_files", files), str(tmp_path), single_file=True)
 
-    written = written_files(tmp_path / "postal")
+    written = written_files(tmp_path)
     assert {name: len(parts) for name, parts in written.items()} == {"one": 1}
     assert csv_records(written["one"]) == sorted(EXPECTED_CSV)
 
 
+def test_a_release_of_any_name_is_written_beside_the_others(spark, tmp_path):
+    names = ["plain", "=ç%" * 333 + "1", "2" + "=ç%" * 333 + "1", ".."]
+    archives = [archive_row(name, download(release_files())) for name in names]
+    files = [row for name in names for row in file_rows(name, release_files())]
+    ingest.ingest_archives(frame(spark, "release_archives", archives), f"{tmp_path}/packed")
+    ingest.ingest_files(frame(spark, "release_files", files), f"{tmp_path}/unpacked")
+
+    for output in tmp_path.iterdir():
+        records = {name: csv_records(parts) for name, parts in written_files(output).items()}
+        assert records == dict.fromkeys(names, sorted(EXPECTED_CSV))
+
+
+def test_after_a_failed_write_no_report_claims_any_file(spark, tmp_path, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("disk full")
+
+    files = frame(spark, "release_files", file_rows("one", release_files()))
+    ingest.ingest_files(files, str(tmp_path))
+    monkeypatch.setattr(ingest, "write_postal_csv", fail)
+    with pytest.raises(OSError):
+        ingest.ingest_files(files, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/report").isEmpty()
+
+
+def test_a_street_file_of_many_blocks_passes_whole(spark, tmp_path):
+    codes = range(1_000_000, 1_080_000)
+    streets = "".join(f"{cep}@SP@1@10@@Número {cep}@@{cep}@Rua@S@R\r\n" for cep in codes)
+    content = streets.encode("latin-1")
+    archives = frame(spark, "release_archives", [archive_row("big", download(with_street(content)))])
+
+    rows = ingest.ingest_archives(archives, str(tmp_path)).select("cep", "logradouro")
+    assert_same_rows(rows, [(cep, f"Rua Número {cep}") for cep in codes])
+    members = downloads.unpack_archives(archives, str(tmp_path))
+    blocks = members.where(members.member_path == STREET_FILES[0]).orderBy("block_no").collect()
+    assert len(blocks) > 3 and b"".join(block.content for block in blocks) == content
+    assert blocks[-1].sha256 == hashlib.sha256(content).hexdigest()
+
+
 def test_folders_on_disk_are_read_like_the_table_of_files(spark, tmp_path):
     releases = {
         "localidade +50% ç": release_files("\r\n"),
         "empty quarters": release_files() | {"Delimitado/LOG_BAIRRO.TXT": b""},
         "incomplete": without("Delimitado/LOG_BAIRRO.TXT"),
+        "_hidden release": release_files(),
+        "hidden files": {
+            path.replace("/LOG_LOGRADOURO_", "/_LOG_LOGRADOURO_").replace("/LOG_B", "/.LOG_B"): data
+            for path, data in without().items()
+        },
     }
     root = tmp_path / "un packed"
     for name, files in releases.items():
@@ -121,7 +164,7 @@ def test_folders_on_disk_are_read_like_the_table_of_files(spark, tmp_path):
 
     rows = ingest.ingest_folders(spark, str(root), str(tmp_path / "out"))
     expected = [(n, *row) for n, files in releases.items() for row in model.ingest_files(files)[1]]
-    assert len(expected) == 2 * len(EXPECTED_CSV)
+    assert len(expected) == 4 * len(EXPECTED_CSV)
     assert_same_rows(rows, expected)
 
 
@@ -151,7 +194,7 @@ def test_layout_settings_are_honoured(spark, tmp_path):
     ingest.ingest_archives(frame(spark, "release_archives", [row]), str(tmp_path), layout)
 
     expected = '1001000,"Rua d\'Um|Dois, 3",,NA,São Teste,MUNICIPIO,3500001,SP\r\n'
-    assert written_files(tmp_path / "postal") == {"x": [expected.encode()]}
+    assert written_files(tmp_path) == {"x": [expected.encode()]}
 
 
 def test_downloads_match_the_model(spark, data_root):
@@ -193,7 +236,7 @@ def test_unpacking_lists_two_levels_and_reports_corrupt_archives(spark, data_roo
     data = write_tables(tmp_path / "data", release_archives=archives)
     assert_same_rows(downloads.unpack_release_archives(spark, data, str(tmp_path)), members)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/corrupt_archives").drop("error"), corrupt)
-    stored = spark.read.parquet(f"{tmp_path}/members")
+    stored = downloads.read_members(spark, str(tmp_path))
     assert stored.where("sha2(content, 256) = sha256").count() == len(members)
 
 
@@ -234,7 +277,7 @@ def test_later_runs_replace_only_feeds_with_something_newer_and_good(spark, tmp_
         return dict(bag(published.select("feed_id", "archive_path")))
 
     publish(*(archive_row(f"first {feed}", full, feed, at=5) for feed in range(1, 6)))
-    untouched = sorted((tmp_path / "feeds/data/feed_id=5").iterdir())
+    first_files = data_files(tmp_path / "feeds")
     second_run = (
         archive_row("newer", one, feed=1, at=6),
         archive_row("older", one, feed=2, at=4),
@@ -246,7 +289,10 @@ def test_later_runs_replace_only_feeds_with_something_newer_and_good(spark, tmp_
     )
     kept = {(feed, f"first {feed}"): len(EXPECTED_CSV) for feed in (2, 3, 5)}
     assert publish(*second_run) == kept | {(1, "newer"): 1, (6, "tie b"): 1}
-    assert sorted((tmp_path / "feeds/data/feed_id=5").iterdir()) == untouched
+    all_files = data_files(tmp_path / "feeds")
+    assert first_files.items() <= all_files.items()
+    added = spark.read.parquet(*all_files.keys() - first_files.keys())
+    assert_same_rows(added.select("feed_id").distinct(), [(1,), (4,), (6,)])
     failed = spark.read.parquet(f"{tmp_path}/failed_feeds").select("feed_id", "status")
     assert_same_rows(failed, [(3, "corrupt"), (7, "corrupt")])
 

@@ -8,13 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetbook.jobs import JOBS
+from streetbook.layout import Layout
 from streetbook.operators.ordered import SortedRows
 from streetbook.operators.partitioning import cluster_for_writing
 from streetbook.operators.relational import lookup, top_rows
 from streetbook.plans.postal.table import postal_rows
+from streetbook.plans.releases.contents import table_blocks
+from streetbook.plans.releases.downloads import unpack_archives
 from streetbook.session import settings_changed
-from streetbook.sources.tables import read_release
-from tests.support import final_plan
+from streetbook.sources.scratch import materialize
+from streetbook.sources.tables import read_release, read_table
+from tests.sample_release import file_rows, release_files
+from tests.support import final_plan, frame
 
 # Thresholds under which a few thousand rows are treated as a cluster would treat billions.
 AS_IF_LARGE = {
@@ -70,6 +75,28 @@ def test_inputs_are_not_scanned_again_for_a_second_use(spark, data_root, job, n_
     assert final_plan(JOBS[job](spark, str(data_root / "sf0.01"))).count("FileScan") == n_tables
 
 
+def test_archives_are_opened_in_one_pass_before_anything_is_shuffled(spark, data_root):
+    plan = final_plan(JOBS["validate_releases"](spark, str(data_root / "sf0.01")))
+    assert plan.count("MapInArrow") == 1
+    assert "Exchange" not in plan.partition("MapInArrow")[2]
+
+
+def test_unpacking_reads_each_archive_once(spark, data_root, tmp_path):
+    archives = read_table(spark, str(data_root / "sf0.01"), "release_archives")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda content: reads.add(1) or content, "binary")
+    unpack_archives(archives.withColumn("archive_bytes", counted("archive_bytes")), str(tmp_path)).count()
+    assert reads.value == archives.count()
+
+
+def test_stray_files_are_not_decoded(spark):
+    files = frame(spark, "release_files", file_rows("one", release_files()))
+    is_stray = F.col("file_path").rlike(r"\.bak$|/antigo/")
+    guarded = F.when(is_stray, F.raise_error("a stray file was read")).otherwise(F.col("file_bytes"))
+    blocks = table_blocks(materialize(files).withColumn("file_bytes", guarded), Layout())
+    assert len({block.path for block in blocks.collect()}) == files.count()
+
+
 def test_the_streets_of_a_large_city_are_split_among_tasks(spark, data_root, as_if_large):
     streets, neighbourhoods, localities = read_release(spark, str(data_root / "sf0.01"))
     city = F.when(F.crc32("log_nu") % 3 == 0, "1").otherwise(F.col("loc_nu"))

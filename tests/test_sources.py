@@ -16,7 +16,7 @@ from streetbook.sources.archives import expand_archives
 from streetbook.sources.filesystem import OwnFolder, StoragePath
 from streetbook.sources.stored_table import StoredTable
 from tests import release_model as model
-from tests.support import assert_same_rows, frame, zipped
+from tests.support import assert_same_rows, data_files, frame, zipped
 
 TABLE_SCHEMA = "id string, version int, value string"
 
@@ -84,6 +84,7 @@ def test_members_are_streamed_in_blocks_of_whole_records(spark):
         (1, "empty.txt", b"", False),
         (1, "skipped.bin", None, False),
         (1, "folder/", None, False),
+        (1, None, None, False),
         (2, None, None, False),
         (3, None, None, True),
     }
@@ -99,7 +100,8 @@ def test_no_damage_to_an_archive_fails_the_job(spark):
     ]
     rows = expand_archives(frame(spark, "id int, content binary", damaged)).collect()
     assert {row.id for row in rows} == {n for n, _ in damaged}
-    assert {row.content for row in rows} == {None, b"abc" * 50, b"d"}
+    corrupt = {row.id for row in rows if row.error}
+    assert {row.content for row in rows if row.id not in corrupt} == {None, b"abc" * 50, b"d"}
 
 
 def test_selecting_routing_and_choosing_files(spark):
@@ -121,46 +123,37 @@ def updates(spark, *rows: tuple):
     return frame(spark, TABLE_SCHEMA, rows).withColumn("live", F.col("value").isNotNull())
 
 
-def test_upserts_keep_the_newest_version_and_touch_only_its_bucket(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), TABLE_SCHEMA, "id", buckets=8)
+@pytest.fixture
+def table(spark, tmp_path) -> StoredTable:
+    return StoredTable(spark, str(tmp_path), TABLE_SCHEMA, ["id"], ["version"])
+
+
+def test_the_newest_version_counts_before_and_after_compaction(spark, table, tmp_path):
     assert table.read().isEmpty()
-    others = [(None, None, "no id"), *((str(n), None, "base") for n in range(40))]
+    others = [(None, None, "no id"), ("c", None, "twice"), ("c", None, "twice")]
     table.create(updates(spark, *others, ("a", None, "base"), ("b", None, "base")))
-    files_before = set(tmp_path.glob("data/*/part-*"))
+    base_files = data_files(tmp_path)
 
-    table.upsert(updates(spark, ("a", 2, "x"), ("a", 2, "y"), ("b", 2, None)), ["version"])
-    table.upsert(updates(spark, ("a", 2, "x"), ("a", 2, "y"), ("b", 1, "late")), ["version"])
+    newest = [("a", 2, "x"), ("a", 2, "x"), ("a", 2, "y")]
+    table.append(updates(spark, *newest, ("b", 2, None)))
+    for min_deltas in (9, 1, 9):
+        table.append(updates(spark, *newest, ("b", 1, "late")))
+        table.compact(min_deltas)
+        assert_same_rows(table.read(), others + newest)
+    assert base_files.items() < data_files(tmp_path).items()
+    read = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert read == {"0000000004-snapshot", "0000000005-delta"}
 
-    assert_same_rows(table.read(), [*others, ("a", 2, "x"), ("a", 2, "y")])
-    rewritten = {file.parent for file in files_before ^ set(tmp_path.glob("data/*/part-*"))}
-    of_a_and_b = spark.read.parquet(f"{tmp_path}/data").where("id IN ('a', 'b')").collect()
-    assert rewritten == {tmp_path / f"data/bucket_of_8={row.bucket_of_8}" for row in of_a_and_b}
-    assert not list(tmp_path.glob("staged-*"))
-    with pytest.raises(ValueError, match="bucket_of_8"):
-        StoredTable(spark, str(tmp_path), TABLE_SCHEMA, "id", buckets=4).read()
 
-
-def test_an_update_that_was_stopped_halfway_is_finished_later(spark, tmp_path, monkeypatch):
-    table = StoredTable(spark, str(tmp_path), TABLE_SCHEMA, "id", buckets=1)
+def test_an_update_that_was_stopped_counts_for_nothing_and_leaves_nothing(spark, table, tmp_path):
     table.create(updates(spark, ("a", 1, "old"), ("b", 1, "kept")))
+    table.append(updates(spark, ("b", 2, "half written")))
+    (tmp_path / "0000000001-delta" / "_SUCCESS").unlink()
+    assert_same_rows(table.read(), [("a", 1, "old"), ("b", 1, "kept")])
 
-    def stop_after_deleting_the_old_partition(*_):
-        for part in tmp_path.glob("data/*/part-*"):
-            part.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_publish", stop_after_deleting_the_old_partition)
-        table.upsert(updates(spark, ("a", 2, "new")), ["version"])
+    table.append(updates(spark, ("a", 2, "new")))
     assert_same_rows(table.read(), [("a", 2, "new"), ("b", 1, "kept")])
-
-
-def test_a_rebuild_can_empty_a_bucket(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), TABLE_SCHEMA, "id", buckets=4)
-    only_row = updates(spark, ("a", 1, "x"))
-    table.create(only_row)
-    table.rebuild(updates(spark), changed_keys=only_row)
-    assert table.read().isEmpty()
+    assert len(list(tmp_path.iterdir())) == 2
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -170,11 +163,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_only_temporary_tables_go_when_their_block_ends(spark):
     lasting = scratch.materialize(spark.range(3))
-    with scratch.temporary_tables(spark):
+    with scratch.temporary_tables(spark) as keep:
         [file] = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
+        kept = keep(spark.read.parquet(file))
         assert StoragePath(spark, file).exists()
     assert not StoragePath(spark, file).exists()
-    assert lasting.count() == 3
+    assert lasting.count() == kept.count() == 3
 
 
 def test_a_cluster_must_name_the_shared_folder():

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from streetbook.jobs import JOBS
-from streetbook.plans.changes.feed import quarantine_table
+from streetbook.plans.changes.feed import read_quarantine
 from streetbook.sql import sql_statements
 from streetbook.streaming.releases import read_ingested_rows
 from tests import release_model as model
@@ -45,6 +45,7 @@ def run_in_instalments(spark, job: str, source: Path | str, table: str, folder:
 def test_counts(spark, odd_data, tmp_path, job, table):
     result = run_in_instalments(spark, job, odd_data, table, tmp_path)
     assert_same_rows(result, run_sql(sql_statements()[job], odd_data))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output/checkpoint/offsets/0").read_text()
 
 
 def test_upserts_and_their_quarantine(spark, odd_data, tmp_path):
@@ -54,7 +55,7 @@ def test_upserts_and_their_quarantine(spark, odd_data, tmp_path):
     )
     assert_same_rows(result, run_sql(sql["stream_postal_upserts"], odd_data))
     assert_same_rows(
-        quarantine_table(spark, f"{tmp_path}/output").read().drop("reason"),
+        read_quarantine(spark, f"{tmp_path}/output").drop("reason"),
         run_sql(f"SELECT * FROM street_changes EXCEPT ({sql['usable_changes']})", odd_data),
     )
 
