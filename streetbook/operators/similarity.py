@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetbook.operators.relational import lookup, union_parts
@@ -60,20 +60,25 @@ def near_matches(
     return union_parts(pairs).distinct().withColumn("distance", distance).where("distance >= 0")
 
 
-def with_closest_text(
-    rows: DataFrame, listed: DataFrame, by: Sequence[str], text: str, max_distance: int
+def with_closest_texts(
+    rows: DataFrame,
+    listed: DataFrame,
+    by: Sequence[str],
+    text: str,
+    max_distance: int,
+    keep_ties: bool = True,
 ) -> DataFrame:
     """The ``rows`` whose ``text`` is near a ``listed`` one of their group, with the closest.
 
-    That is added as ``target``, with its ``distance``; of equally close ones it is the smallest.
+    That is added as ``target``, with its ``distance``. Equally close ones give a row each, or
+    without ``keep_ties`` only the smallest does.
     """
     probes = materialize(rows.select(*by, F.col(text).alias("probe")).distinct())
-    closest = (
-        near_matches(probes, listed.withColumnRenamed(text, "target"), by, max_distance)
-        .groupBy(*by, F.col("probe").alias(text))
-        .agg(F.min(F.struct("distance", "target")).alias("best"))
-    )
-    return lookup(rows, closest.select(*by, text, "best.*"), [*by, text], "inner")
+    near = near_matches(probes, listed.withColumnRenamed(text, "target"), by, max_distance)
+    order = ["distance"] if keep_ties else ["distance", "target"]
+    rank = F.rank().over(Window.partitionBy(*by, "probe").orderBy(*order))
+    closest = near.withColumn("rank", rank).where("rank = 1").drop("rank")
+    return lookup(rows, closest.withColumnRenamed("probe", text), [*by, text], "inner")
 
 
 def _alignments(k: int) -> list[Alignment]:

@@ -9,9 +9,9 @@ from streetbook.functions.stretches import parse_stretch
 from streetbook.functions.typed_input import MAX_HOUSE_NUMBER
 from streetbook.operators.intervals import NO_LOWER_BOUND, NO_UPPER_BOUND, with_covering_values
 from streetbook.operators.relational import lookup
-from streetbook.operators.similarity import with_closest_text
-from streetbook.plans.addresses.requests import folded_postal_rows, normalized_requests
-from streetbook.sources.scratch import materialize
+from streetbook.operators.similarity import with_closest_texts
+from streetbook.plans.addresses.requests import folded_postal_rows, normalize_addresses
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_release, read_table
 
 MAX_EDITS = 2
@@ -62,12 +62,12 @@ def served_intervals(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(served)).dropna(subset="start")
 
 
-def codes_by_address(requests: DataFrame, folded: DataFrame) -> DataFrame:
-    """For each request, how many codes of ``folded`` fit its address, and the code if one does."""
+@keeps_only_result
+def codes_by_address(addresses: DataFrame, folded: DataFrame) -> DataFrame:
+    """For each normalised request, how many codes of ``folded`` fit it, and the code if one does."""
     listed = folded.select(*_STREET, F.col("cep").alias("value"), "stretch")
-    typed = normalized_requests(requests).select(
-        "request_id", *_STREET, place_on_street(F.col("house_number")).alias("at")
-    )
+    at = place_on_street(F.col("house_number")).alias("at")
+    typed = addresses.select("request_id", *_STREET, at)
     fitting = with_covering_values(typed, served_intervals(listed), _STREET)
     return fitting.select(
         "request_id",
@@ -76,18 +76,19 @@ def codes_by_address(requests: DataFrame, folded: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def closest_streets(
-    requests: DataFrame, folded: DataFrame, max_edits: int = MAX_EDITS
+    addresses: DataFrame, folded: DataFrame, max_edits: int = MAX_EDITS
 ) -> DataFrame:
-    """Each request with the closest street that ``folded`` has in its locality. Exact."""
+    """Each normalised request with the closest street that ``folded`` has in its locality. Exact."""
     listed = materialize(folded.select(*_STREET).distinct()).dropna()
     exact = listed.withColumns({"matched_street": F.col("street"), "edit_distance": F.lit(0)})
-    typed = normalized_requests(requests).select("request_id", *_STREET)
+    typed = addresses.select("request_id", *_STREET)
     typed = materialize(lookup(typed, exact, _STREET)).dropna(subset=_STREET)
 
     # Only the spellings that are not listed go through the similarity join.
     misspelt = typed.where(F.col("matched_street").isNull())
-    corrected = with_closest_text(misspelt, listed, _PLACE, "street", max_edits)
+    corrected = with_closest_texts(misspelt, listed, _PLACE, "street", max_edits, keep_ties=False)
     as_typed = typed.select("request_id", "matched_street", "edit_distance").dropna()
     return as_typed.union(corrected.select("request_id", "target", "distance"))
 
@@ -99,13 +100,13 @@ def street_number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the postal code of each typed address from its state, locality, street and number."""
-    requests = read_table(spark, data_dir, "address_requests")
-    return codes_by_address(requests, folded_postal_rows(*read_release(spark, data_dir)))
+    typed = normalize_addresses(spark, data_dir)
+    return codes_by_address(typed, folded_postal_rows(*read_release(spark, data_dir)))
 
 
 def fuzzy_match_streets(
     spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS
 ) -> DataFrame:
     """Match misspelt typed streets to the closest official street of their locality."""
-    requests = read_table(spark, data_dir, "address_requests")
-    return closest_streets(requests, folded_postal_rows(*read_release(spark, data_dir)), max_edits)
+    typed = normalize_addresses(spark, data_dir)
+    return closest_streets(typed, folded_postal_rows(*read_release(spark, data_dir)), max_edits)

@@ -1,31 +1,40 @@
 """The streets that a typed address could mean.
 
-Any one part of an address may be wrong, so it is looked up by several combinations of its parts.
-Each lookup is exact: it tells how many streets fit, house number included, and names one of them.
-Streets that a combination cannot tell apart are told apart by a longer one, or not at all. The work
-per request is thus constant, even for the commonest name in the largest city.
+Any one part of an address may be wrong, so it is looked up by three anchors: its code, its name in
+its locality, and its name in its state. Every street under an anchor is compared with the address
+on the other parts and on the house number. A street is a candidate unless another one agrees on all
+the same parts and more, and it stands for others only if they agree on exactly the same parts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetbook.functions.stretches import stretch_holds
 from streetbook.functions.text import fold
-from streetbook.operators.intervals import with_covering_values
-from streetbook.operators.relational import lookup, union_parts
-from streetbook.operators.similarity import with_closest_text
+from streetbook.operators.crowds import crowded_groups
+from streetbook.operators.intervals import DIRECT_JOIN_LIMIT, with_covering_values
+from streetbook.operators.relational import lookup
+from streetbook.operators.similarity import with_closest_texts
+from streetbook.plans.addresses.by_code import CODES_PER_SECTOR
 from streetbook.plans.addresses.by_street import MAX_EDITS, place_on_street, served_intervals
 from streetbook.plans.addresses.requests import folded_postal_rows
 from streetbook.sources.scratch import materialize
 
-_LOOKUPS = (
-    ("cep",),
-    ("cep", "name"),
-    ("locality", "name"),
-    ("locality", "neighbourhood", "name"),
-    ("uf", "name"),
-)
+# Each anchor with the other parts that tell its streets apart.
+_ANCHORS = {
+    ("cep",): ("name", "kind", "neighbourhood", "locality", "uf"),
+    ("locality", "name"): ("cep", "sector", "kind", "neighbourhood", "uf"),
+    ("uf", "name"): ("cep", "sector", "kind", "neighbourhood", "locality"),
+}
+# An agreement has one bit for each of these parts, and then one for the house number.
+_N_PARTS = 5
+_NUMBER_FITS = 1 << _N_PARTS
+_PROBE = ["request_id", "anchor", "typed"]
 # Words that people put in or leave out at will.
 _PARTICLES = r"\b(?:d|da|das|de|do|dos) "
 
@@ -33,15 +42,16 @@ _PARTICLES = r"\b(?:d|da|das|de|do|dos) "
 def street_entries(
     streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame
 ) -> DataFrame:
-    """The folded postal rows with ``log_nu``, an ``entry_id`` and the ``names`` that they go by.
+    """The folded postal rows with ``log_nu``, an ``entry_id``, and their ``names`` and ``kinds``.
 
-    The names are the full and the short one, without the street type and without particles.
+    The names are the full and the short one, without the street type and without particles. The
+    kinds are the street type and its abbreviation.
     """
-    carried = ["log_nu", "log_no", "log_no_abrev", "log_sta_tlo"]
+    carried = ["log_nu", "log_no", "log_no_abrev", "log_sta_tlo", "tlo_tx"]
     with_id = streets.where(F.col("log_nu").isNotNull())
     rows = folded_postal_rows(with_id, neighbourhoods, localities, carried)
-    short = F.col("short")
-    short_name = F.when(F.col("log_sta_tlo") == "N", short).otherwise(_after_first_word(short))
+    short, has_kind = F.col("short"), ~F.col("log_sta_tlo").eqNullSafe("N")
+    short_name = F.when(has_kind, _after_first_word(short)).otherwise(short)
     entries = rows.withColumn("short", fold("log_no_abrev")).select(
         "log_nu",
         "cep",
@@ -51,58 +61,114 @@ def street_entries(
         "street",
         "stretch",
         _without_particles(fold("log_no"), short_name).alias("names"),
+        F.array(fold("tlo_tx"), F.when(has_kind, first_word(short))).alias("kinds"),
     )
     return entries.distinct().withColumn("entry_id", F.xxhash64(*entries.columns))
 
 
+def first_word(text: Column) -> Column:
+    return F.substring_index(text, " ", 1)
+
+
 def typed_names(street: Column) -> Column:
     """The two readings of a folded typed street: its first word is its type, or it is not."""
     return _without_particles(_after_first_word(street), street)
 
 
-def candidate_entries(addresses: DataFrame, entries: DataFrame) -> DataFrame:
-    """``request_id`` and ``entry_id`` of each candidate, and ``n_alike``, how many fit as well.
+def candidate_entries(
+    addresses: DataFrame, entries: DataFrame, direct_limit: int = 4 * DIRECT_JOIN_LIMIT
+) -> DataFrame:
+    """``request_id`` and ``entry_id`` of each candidate, and ``n_alike``, how many it stands for.
 
-    ``addresses`` are normalised requests with the ``names`` of :func:`typed_names`.
+    ``addresses`` are normalised requests with the ``names`` of :func:`typed_names`. An anchor with
+    at most ``direct_limit`` spellings of streets is joined to its addresses. A larger one is looked
+    up by each subset of the parts, which gives the same rows without pairing all with all.
     """
     named_entries = entries.withColumn("name", F.explode(F.array_distinct("names")))
-    readings = union_parts([addresses, _with_listed_names(addresses, named_entries)])
-    # A code already stands for one stretch, so there the house number need not agree.
-    number = F.when(~F.col("by_code"), F.col("house_number"))
-    points = _per_lookup(readings).select(
-        "request_id", "block", place_on_street(number).alias("at")
+    spellings = named_entries.withColumn("kind", F.explode(F.array_distinct("kinds")))
+    probes = materialize(
+        _per_anchor(_readings(addresses, named_entries), "typed", "request_id", "house_number")
     )
-    points = materialize(points.distinct())
+    offers = _per_anchor(spellings, "listed", "entry_id", "stretch")
+    offers = materialize(lookup(offers, probes.select("anchor").distinct(), "anchor", "left_semi"))
 
-    offers = _per_lookup(named_entries).select("block", "stretch", F.col("entry_id").alias("value"))
-    offers = lookup(offers, points.select("block").distinct(), "block", "left_semi")
-    return (
-        with_covering_values(points, served_intervals(offers), ["block"])
-        .where(F.col("n_values") > 0)
-        .groupBy("request_id", F.col("min_value").alias("entry_id"))
-        .agg(F.min("n_values").alias("n_alike"))
-    )
+    crowded = crowded_groups(offers, ["anchor"], direct_limit)
+    if crowded is None:
+        return _undominated(_agreements_by_join(probes, offers))
+    in_crowds = (lookup(rows, crowded, "anchor", "left_semi") for rows in (probes, offers))
+    joined = _agreements_by_join(probes, lookup(offers, crowded, "anchor", "left_anti"))
+    return _undominated(joined.unionByName(_agreements_by_subset(*in_crowds)))
 
 
-def _with_listed_names(addresses: DataFrame, named_entries: DataFrame) -> DataFrame:
-    """Each address once per reading of its street, with the closest ``name`` in its locality."""
+def _readings(addresses: DataFrame, named_entries: DataFrame) -> DataFrame:
+    """Each address with each ``name`` as typed, and if its locality has neither, all the closest."""
     keys = ["locality", "name"]
-    typed = addresses.withColumn("name", F.explode(F.array_distinct("names"))).dropna(subset=keys)
+    typed = addresses.withColumn("kind", first_word(F.col("street")))
+    typed = typed.withColumn("name", F.explode(F.array_distinct("names")))
     listed = materialize(named_entries.select(*keys).dropna().distinct())
-    exact = materialize(lookup(typed, listed, keys, "left_semi"))
-    misspelt = typed.join(exact, "request_id", "left_anti")
-    corrected = with_closest_text(misspelt, listed, ["locality"], "name", MAX_EDITS)
-    return exact.unionByName(corrected.withColumn("name", F.col("target")).select(*exact.columns))
-
-
-def _per_lookup(rows: DataFrame) -> DataFrame:
-    """One row per lookup whose parts are all there, with their hash as ``block``."""
-    blocks = []
-    for parts in _LOOKUPS:
-        complete = F.concat(*(F.col(part).cast("string") for part in parts)).isNotNull()
-        block = F.when(complete, F.xxhash64(F.lit(" ".join(parts)), *parts))
-        blocks.append(F.struct(block.alias("block"), F.lit("cep" in parts).alias("by_code")))
-    return rows.select("*", F.inline(F.array(*blocks))).dropna(subset="block")
+    exact = lookup(typed, listed, keys, "left_semi")
+    misspelt = materialize(typed.dropna(subset=keys).join(exact, "request_id", "left_anti"))
+    corrected = with_closest_texts(misspelt, listed, ["locality"], "name", MAX_EDITS)
+    return typed.unionByName(corrected.withColumn("name", F.col("target")).select(*typed.columns))
+
+
+def _per_anchor(rows: DataFrame, parts_name: str, *carried: str) -> DataFrame:
+    """A distinct row per complete ``anchor``, known by its hash, with the array of its other parts."""
+    rows = rows.withColumn("sector", F.floor(F.col("cep") / CODES_PER_SECTOR))
+    anchors = []
+    for keys, parts in _ANCHORS.items():
+        complete = F.concat(*(F.col(key).cast("string") for key in keys)).isNotNull()
+        anchor = F.when(complete, F.xxhash64(F.lit(" ".join(keys)), *keys))
+        values = F.array(*(F.when(F.col(part).isNotNull(), F.xxhash64(part)) for part in parts))
+        anchors.append(F.struct(anchor.alias("anchor"), values.alias(parts_name)))
+    return rows.select(*carried, F.inline(F.array(*anchors))).dropna(subset="anchor").distinct()
+
+
+def _agreements_by_join(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each probe with each ``agreement`` that some streets have, their number, and the first."""
+    tests = [F.col("typed")[part] == F.col("listed")[part] for part in range(_N_PARTS)]
+    tests.append(F.coalesce(stretch_holds(F.col("stretch"), F.col("house_number")), F.lit(True)))
+    agreement = reduce(add, (F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(tests)))
+    return (
+        lookup(probes, offers, "anchor", "inner")
+        .groupBy(*_PROBE, agreement.alias("agreement"))
+        .agg(F.count_distinct("entry_id").alias("n_values"), F.min("entry_id").alias("min_value"))
+    )
+
+
+def _agreements_by_subset(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """As :func:`_agreements_by_join`, but a street also counts under each subset of its agreement."""
+    agreement = F.col("agreement")
+
+    def per_subset(rows: DataFrame, parts: str, n_subsets: int) -> DataFrame:
+        chosen = F.transform(parts, lambda x, bit: F.when(F.getbit(agreement, bit) == 0, 0).otherwise(x))
+        subset = F.when(~F.exists(chosen, F.isnull), F.xxhash64("anchor", chosen))
+        subsets = rows.withColumn("agreement", F.explode(F.sequence(F.lit(0), F.lit(n_subsets - 1))))
+        return subsets.withColumn("subset", subset).dropna(subset="subset")
+
+    at = place_on_street(F.when(agreement >= _NUMBER_FITS, F.col("house_number")))
+    points = materialize(per_subset(probes, "typed", 2 * _NUMBER_FITS).withColumn("at", at))
+    spans = per_subset(offers, "listed", _NUMBER_FITS).withColumn("value", F.col("entry_id"))
+    covered = with_covering_values(points, served_intervals(spans), ["subset"])
+    return covered.where("n_values > 0").select(*_PROBE, "agreement", "n_values", "min_value")
+
+
+def _undominated(agreements: DataFrame) -> DataFrame:
+    def is_dominated(one: Column) -> Column:
+        bits = one["agreement"]
+        others = F.col("found")["agreement"]
+        return F.exists(others, lambda other: (other != bits) & (other.bitwiseAND(bits) == bits))
+
+    # A probe has at most 64 agreements.
+    found = F.collect_list(F.struct("agreement", "n_values", "min_value")).alias("found")
+    best = F.inline(F.filter("found", lambda one: ~is_dominated(one)))
+    return (
+        agreements.groupBy(*_PROBE)
+        .agg(found)
+        .select("request_id", best)
+        .groupBy("request_id", F.col("min_value").alias("entry_id"))
+        .agg(F.min("n_values").alias("n_alike"))
+    )
 
 
 def _after_first_word(text: Column) -> Column:

@@ -12,16 +12,23 @@ from pyspark.sql import functions as F
 from streetbook.functions.numbers import postal_code
 from streetbook.functions.stretches import stretch_holds
 from streetbook.operators.relational import lookup
+from streetbook.plans.addresses.by_code import CODES_PER_SECTOR
 from streetbook.plans.addresses.lines import split_lines
 from streetbook.plans.addresses.requests import normalized_requests, requested_codes
-from streetbook.plans.learning.candidates import candidate_entries, street_entries, typed_names
+from streetbook.plans.learning.candidates import (
+    candidate_entries,
+    first_word,
+    street_entries,
+    typed_names,
+)
 from streetbook.plans.learning.evaluation import is_held_out, report_accuracy
-from streetbook.sources.scratch import materialize, output_folder
+from streetbook.sources.scratch import keeps_only_result, materialize, output_folder
 from streetbook.sources.tables import read_release, read_table
 
 _THRESHOLDS = [step / 20 for step in range(1, 20)]
 
 
+@keeps_only_result
 def matched_addresses(
     requests: DataFrame,
     reviews: DataFrame,
@@ -105,8 +112,10 @@ def _signals() -> dict[str, Column]:
     return {
         "same_code": code_edits == 0,
         "similar_code": code_edits <= 2,
+        "same_sector": F.floor(typed.cep / CODES_PER_SECTOR) == F.floor(listed.cep / CODES_PER_SECTOR),
         "other_code": code_edits > 0,
         "same_label": typed.street == listed.street,
+        "same_type": F.array_contains(listed.kinds, first_word(typed.street)),
         "same_name": name_edits == 0,
         "similar_name": name_edits <= 2,
         "other_name": name_edits > 2,

@@ -1,93 +1,123 @@
-"""Predicting a street's type (rua, avenida, ...) to complete the labels that lack it."""
+"""Predicting a street's type (rua, avenida, ...) to complete the labels that lack it.
+
+The model is naive Bayes, kept as two tables of counts and applied by joins. It therefore knows
+every type and every clue that occurs, however many there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetbook.functions.text import fold
-from streetbook.operators.relational import first_in_order
+from streetbook.operators.relational import lookup
 from streetbook.plans.learning.evaluation import is_held_out, report_accuracy
-from streetbook.sources.scratch import materialize, output_folder
+from streetbook.sources.scratch import keeps_only_result, materialize, output_folder, write_table
 from streetbook.sources.tables import read_table
 
-# The model has one weight per type and clue, so these bound its size however dirty the data is.
-MAX_TYPES = 256
-MAX_CLUES = 512
-MIN_STREETS_PER_CLUE = 5
+# Each clue is also credited with this many streets of the usual mix of types, so rare ones say little.
+SMOOTHING_STREETS = 50
+
+
+@dataclass(frozen=True)
+class TypeModel:
+    """The ``share`` of each ``type``, and the ``evidence`` for it of each ``clue`` seen with it."""
+
+    types: DataFrame
+    evidence: DataFrame
+
+    @classmethod
+    def train(cls, known: DataFrame, clues: DataFrame, path: str) -> TypeModel:
+        """Count the ``clues`` of the streets whose ``known_type`` is given, and store the model."""
+        known = known.select("log_nu", F.col("known_type").alias("type"))
+        share = (F.count("*") / max(known.count(), 1)).alias("share")
+        types = write_table(known.groupBy("type").agg(share), f"{path}/types")
+        counts = lookup(clues, known, "log_nu", "inner").groupBy("clue", "type").count()
+        evidence = F.log1p(F.col("count") / (SMOOTHING_STREETS * F.col("share"))).alias("evidence")
+        weighed = lookup(counts, types, "type").select("clue", "type", evidence)
+        return cls(types, write_table(weighed, f"{path}/evidence"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TypeModel:
+        return cls(spark.read.parquet(f"{path}/types"), spark.read.parquet(f"{path}/evidence"))
+
+    def commonest(self) -> tuple[str | None, float]:
+        """The type with the largest share, and that share."""
+        return self.types.orderBy(F.desc("share"), "type").first() or (None, 0.0)
+
+    def predict(self, streets: DataFrame, clues: DataFrame) -> DataFrame:
+        """Add to each ``log_nu`` its likeliest ``predicted_type`` and that type's ``confidence``.
+
+        A type that was seen with none of a street's clues has only its share. Of these types just
+        the commonest can win, and together they weigh what the others' shares leave.
+        """
+        sums = (
+            lookup(clues, lookup(self.evidence, self.types, "type"), "clue", "inner")
+            .groupBy("log_nu", "type", "share")
+            .agg((F.sum("evidence") + F.log("share")).alias("score"))
+        )
+        scored = sums.groupBy("log_nu").agg(
+            F.max(F.struct("score", "type")).alias("best"),
+            F.collect_list("score").alias("scores"),
+            F.sum("share").alias("seen_share"),
+        )
+        usual_type, usual_share = self.commonest()
+        usual = F.struct(
+            F.log(F.lit(usual_share)).alias("score"), F.lit(usual_type).cast("string").alias("type")
+        )
+        top = F.col("best.score")
+        unseen = F.greatest(1 - F.zeroifnull("seen_share"), F.lit(0)) * F.exp(-top)
+        total = F.aggregate(F.coalesce("scores", F.array()), unseen, lambda s, x: s + F.exp(x - top))
+        return (
+            streets.join(scored, "log_nu", "left")
+            .withColumn("best", F.greatest("best", usual))
+            .select(
+                *streets.columns,
+                F.col("best.type").alias("predicted_type"),
+                F.least(F.zeroifnull(1 / total), F.lit(1.0)).alias("confidence"),
+            )
+        )
 
 
 def street_clues(streets: DataFrame) -> DataFrame:
-    """One row per street id with its ``known_type``, and ``clues`` from the other columns alone."""
-    evidence = first_in_order("log_no_abrev", "log_no", "log_complemento", "log_sta_tlo")
-    per_id = (
-        streets.where(F.col("log_nu").isNotNull())
-        .groupBy("log_nu")
-        .agg(F.min(fold("tlo_tx")).alias("known_type"), evidence.alias("row"))
-    )
+    """Each ``log_nu`` with every distinct ``clue`` that any of its rows gives, the type aside."""
     texts = {"short": "log_no_abrev", "name": "log_no", "complement": "log_complemento"}
     # Any number is the same clue.
     words = {
-        tag: F.split(F.regexp_replace(fold(f"row.{column}"), "[0-9]+", "9"), " ")
+        tag: F.coalesce(F.split(F.regexp_replace(fold(column), "[0-9]+", "9"), " "), F.array())
         for tag, column in texts.items()
     }
     # A short name tends to begin with the abbreviated type, unless the flag says it is not used.
-    bare = F.when(F.col("row.log_sta_tlo") == "N", "bare")
+    bare = F.when(F.col("log_sta_tlo") == "N", "bare")
     opening = F.concat_ws("=", F.lit("opening"), F.get("short", 0), bare)
-    clues = F.concat(F.array(F.lit("street"), opening), *map(_tagged_words, texts))
-    return per_id.withColumns(words).select("log_nu", "known_type", clues.alias("clues"))
-
-
-def train_type_model(examples: DataFrame) -> PipelineModel | None:
-    """A multinomial logistic regression from ``clues`` to ``predicted_type``; None without rows.
-
-    The labels of its last stage are the types, the commonest first.
-    """
-    counts = examples.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    counts = dict(counts.take(MAX_TYPES))
-    if not counts:
-        return None
-    types = list(counts)
-    min_streets = min(MIN_STREETS_PER_CLUE, sum(counts.values()))
-    vectorizer = CountVectorizer(
-        inputCol="clues", outputCol="features", vocabSize=MAX_CLUES, minDF=min_streets
-    ).fit(examples)
-
-    # Many streets show the same clues, so the optimiser iterates over weighted combinations.
-    label = (F.array_position(F.lit(types), F.col("known_type")) - 1).alias("label")
-    weighted = vectorizer.transform(examples).groupBy("features", label).count().where("label >= 0")
-    classifier = LogisticRegression(
-        family="multinomial", weightCol="count", regParam=1e-3, maxIter=20
-    ).fit(materialize(weighted))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-    return PipelineModel([vectorizer, classifier, names])
+    # A word that both names have is one clue, not two.
+    names = F.concat("name", F.filter("short", lambda _, place: place > 0))
+    clues = F.concat(F.array(opening), _tagged("name", names), _tagged("note", F.col("complement")))
+    rows = streets.where(F.col("log_nu").isNotNull()).withColumns(words)
+    return rows.select("log_nu", F.explode(clues).alias("clue")).distinct()
 
 
+@keeps_only_result
 def predicted_types(streets: DataFrame, output: str, seed: int = 0) -> DataFrame:
     """Train on four fifths of the streets with a type, and predict the type of every street.
 
     The model goes to ``output/model``, and its accuracy on the other fifth to ``output/accuracy``,
-    beside that of always answering the commonest type.
+    beside that of always answering the commonest type. Without any known type none is predicted.
     """
     has_type = F.col("known_type").isNotNull()
-    examples = street_clues(streets).withColumn("held_out", has_type & is_held_out("log_nu", seed))
-    examples = materialize(examples)
-    model = train_type_model(examples.where(has_type & ~F.col("held_out")))
-    if model is None:
-        unknown = {"predicted_type": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        return examples.drop("clues").withColumns(unknown)
-    model.write().overwrite().save(f"{output}/model")
-
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    predictions = model.transform(examples).select(
-        "log_nu", "known_type", "held_out", "predicted_type", confidence
+    ids = materialize(
+        streets.where(F.col("log_nu").isNotNull())
+        .groupBy("log_nu")
+        .agg(F.min(fold("tlo_tx")).alias("known_type"))
+        .withColumn("held_out", has_type & is_held_out("log_nu", seed))
     )
-    commonest = F.lit(model.stages[-1].getLabels()[0])
-    held_out = predictions.where("held_out")
+    clues = materialize(street_clues(streets))
+    model = TypeModel.train(ids.where(has_type & ~F.col("held_out")), clues, f"{output}/model")
+
+    predictions = materialize(model.predict(ids, clues))
+    held_out, commonest = predictions.where("held_out"), F.lit(model.commonest()[0])
     report_accuracy(held_out, "known_type", "predicted_type", commonest, f"{output}/accuracy")
     return predictions
 
@@ -100,5 +130,5 @@ def predict_street_type(
     return predicted_types(read_table(spark, data_dir, "streets"), folder, seed)
 
 
-def _tagged_words(tag: str) -> Column:
-    return F.coalesce(F.transform(tag, lambda word: F.concat(F.lit(f"{tag}="), word)), F.array())
+def _tagged(tag: str, words: Column) -> Column:
+    return F.transform(words, lambda word: F.concat(F.lit(f"{tag}="), word))

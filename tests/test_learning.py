@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 from statistics import mean
 
 import pytest
 from pyspark.ml import PipelineModel
 
+from streetbook.plans.addresses.requests import normalize_addresses
+from streetbook.plans.learning.candidates import candidate_entries, street_entries, typed_names
 from streetbook.plans.learning.matching import learn_address_matching
-from streetbook.plans.learning.street_types import predict_street_type, street_clues
+from streetbook.plans.learning.street_types import TypeModel, predict_street_type, street_clues
+from streetbook.sources.scratch import materialize
+from streetbook.sources.tables import read_release
 from streetbook.sql import sql_statements
 from tests.odd_tables import odd_tables
-from tests.support import bag, frame, run_sql, table_rows, write_tables
+from tests.support import assert_same_rows, bag, frame, run_sql, table_rows, write_tables
 
 
 def test_street_types_beat_the_commonest_type(spark, data_root, tmp_path):
@@ -31,8 +36,19 @@ def test_street_types_beat_the_commonest_type(spark, data_root, tmp_path):
     new_street = frame(
         spark, "streets", [{"log_nu": "1", "log_no": "Nova", "log_no_abrev": "Av N"}]
     )
-    saved = PipelineModel.load(f"{tmp_path}/model")
-    assert saved.transform(street_clues(new_street)).first().predicted_type == "avenida"
+    saved = TypeModel.load(spark, f"{tmp_path}/model")
+    assert saved.predict(new_street, street_clues(new_street)).first().predicted_type == "avenida"
+
+
+def test_every_one_of_many_separable_types_is_predicted_from_any_row_of_a_street(spark, tmp_path):
+    kinds = ["".join(letters) for letters in product("abcdefg", repeat=3)][:300]
+    streets = [
+        {"log_nu": f"{kind} {n}", **row}
+        for kind, n in product(kinds, range(30))
+        for row in ({"tlo_tx": kind, "log_no_abrev": "A"}, {"log_no_abrev": f"Z{kind} Nova"})
+    ]
+    rows = predict_street_type(spark, write_tables(tmp_path, streets=streets)).collect()
+    assert len(rows) == 9000 and all(row.predicted_type == row.known_type for row in rows)
 
 
 def test_held_out_types_change_no_prediction(spark, odd_data, tmp_path):
@@ -78,6 +94,39 @@ def test_matching_beats_trusting_the_code(spark, data_root, tmp_path):
     assert 0 < PipelineModel.load(f"{tmp_path}/model").stages[-1].getThreshold() < 1
 
 
+def test_namesakes_are_told_apart_by_their_type(spark, tmp_path):
+    kinds = {"Rua": "R", "Avenida": "Av", "Travessa": "Tv", "Alameda": "Al"}
+    names = ["Santos Dumont", "Rui Barbosa", "Castro Alves", "Tiradentes", "Sete de Setembro"]
+    place = {"ufe_sg": "SP", "loc_nu": "1", "bai_nu_ini": "10"}
+    typed_place = {"typed_uf": "SP", "typed_locality": "Teste", "typed_neighbourhood": "Centro"}
+    streets, requests, meant = [], [], []
+    for name, (kind, short) in product(names, kinds.items()):
+        texts = {"tlo_tx": kind, "log_no": name, "log_no_abrev": f"{short} {name}"}
+        streets.append({"log_nu": f"{kind} {name}", **place, **texts})
+        for typed in (f"{kind} {name}", f"{short}. {name}", f"{kind} {name}x"):
+            requests.append({"request_id": len(meant), "typed_street": typed, **typed_place})
+            meant.append((len(meant), f"{kind} {name}"))
+    data = write_tables(
+        tmp_path,
+        streets=streets,
+        localities=[{"loc_nu": "1", "loc_no": "Teste"}],
+        neighbourhoods=[{"bai_nu": "10", "bai_no": "Centro"}],
+        address_requests=requests,
+        address_reviews=meant[12:],
+    )
+    matches = learn_address_matching(spark, data).select("request_id", "matched_log_nu")
+    assert_same_rows(matches, meant)
+
+
+def test_crowded_anchors_give_the_same_candidates(spark, odd_data):
+    entries = materialize(street_entries(*read_release(spark, odd_data)))
+    addresses = normalize_addresses(spark, odd_data)
+    addresses = materialize(addresses.withColumn("names", typed_names(addresses.street)))
+    by_join, by_subset = (candidate_entries(addresses, entries, limit) for limit in (10**9, 2))
+    assert not by_join.isEmpty()
+    assert_same_rows(by_subset, by_join)
+
+
 def test_held_out_reviews_change_no_match(spark, odd_data, tmp_path):
     before = {row.request_id: row for row in learn_address_matching(spark, odd_data).collect()}
     held_out = {request_id for request_id, row in before.items() if row.held_out}
