@@ -1,8 +1,8 @@
 """Splitting addresses that were typed as one line.
 
-People separate the parts of an address in any way, or not at all, so punctuation is ignored. The
-names in the postal table are located in the line instead. They anchor the split, and what lies
-between the anchors is assigned by position, so that misspelt and unlisted names are found too.
+People separate the parts of an address in any way, or not at all, so the names in the postal table
+are located in the line first. They anchor the split. What lies between the anchors is assigned by
+its separators and its position, so that misspelt and unlisted names are found too.
 
 Two orders are understood: street, number, neighbourhood, locality, state; and locality, state,
 street, number, neighbourhood. The code may stand anywhere, and any part may be missing.
@@ -19,15 +19,17 @@ from streetbook.functions.text import fold
 from streetbook.functions.typed_input import house_number, typed_postal_code
 from streetbook.operators.relational import lookup
 from streetbook.plans.addresses.requests import folded_postal_rows
-from streetbook.sources.scratch import materialize
+from streetbook.sources.scratch import keeps_only_result, materialize
 from streetbook.sources.tables import read_release, read_table
 
 _KINDS = ("street", "neighbourhood", "locality", "uf")
 _CODE = r"(?i)(?:\bcep\W*+)?(?<![0-9])([0-9]{1,2}\.?[0-9]{3}-?[0-9]{3})(?![0-9])"
 # "nº 12" announces a house number and "s/n" the lack of one.
 _NUMBER_SIGNS = r"(?i)\b(?:s/n[º°o]?|n[º°]|n\.(?= ?[0-9]))(?!\p{L})"
+_SEPARATORS = r"[,;\n]|\s-\s"
 
 
+@keeps_only_result
 def split_lines(requests: DataFrame, names: DataFrame) -> DataFrame:
     """The parts of each ``typed_line``, in the columns of a normalised request.
 
@@ -60,15 +62,19 @@ def parse_address_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _words(requests: DataFrame) -> DataFrame:
-    """Each line's code, and its other words folded."""
+    """Each line's code, its other ``words`` folded, and the ``breaks`` where a new part starts."""
     lines = requests.select("request_id", "typed_line").dropna().distinct()
     line = F.translate("typed_line", "０１２３４５６７８９", "0123456789")
     rest = F.regexp_replace(F.regexp_replace(line, _CODE, " "), _NUMBER_SIGNS, " ")
-    return lines.select(
+    parts = F.transform(F.split(rest, _SEPARATORS), lambda part: F.split(fold(part), " "))
+    lines = lines.select(
         "request_id",
         typed_postal_code(F.regexp_extract(line, _CODE, 1)).alias("cep"),
-        F.coalesce(F.split(fold(rest), " "), F.array()).alias("words"),
+        F.array_compact(parts).alias("parts"),
     )
+    opens_part = F.flatten(F.transform("parts", lambda part: F.transform(part, lambda _, i: i == 0)))
+    breaks = F.array_compact(F.transform(opens_part, lambda opens, i: F.when(opens & (i > 0), i + 1)))
+    return lines.withColumns({"words": F.flatten("parts"), "breaks": breaks}).drop("parts")
 
 
 def _listed_phrases(lines: DataFrame, names: DataFrame) -> DataFrame:
@@ -116,7 +122,8 @@ def _find_locality(lines: DataFrame) -> DataFrame:
 
     def could_be_state(position: Column) -> Column:
         two_letters = F.try_element_at("words", position).rlike(r"\A[a-z]{2}\z")
-        return F.array_contains("states", position) | ((position == line_end - 1) & two_letters)
+        ends_part = (position == line_end - 1) | F.array_contains("breaks", position + 1)
+        return F.array_contains("states", position) | (ends_part & two_letters)
 
     # Streets are often named after towns, so a town counts only beside a state or at an end.
     def rated(hit: Column) -> Column:
@@ -131,15 +138,24 @@ def _find_locality(lines: DataFrame) -> DataFrame:
 
     listed = F.array_max(F.transform(_hits("locality"), rated))["hit"]
     state_at = F.when(could_be_state(F.greatest(line_end - 1, F.lit(1))), line_end - 1)
-    lines = lines.withColumn("listed", listed).withColumn(
-        "locality_end", F.coalesce("listed.end", state_at, F.array_min("states"), line_end)
+    # Where the street and its number follow a separator, all that precedes it is the place.
+    second_part = F.array_min("breaks")
+    street_follows = _longest_end("street", second_part, line_end).isNotNull() | (
+        F.array_min("numbers") > second_part
+    )
+    place_leads = street_follows & _longest_end("street", F.lit(1), line_end).isNull()
+    place_end = F.when(place_leads, second_part - could_be_state(second_part - 1).cast("int"))
+    lines = lines.withColumns({"listed": listed, "place_end": place_end}).withColumn(
+        "locality_end",
+        F.coalesce("listed.end", state_at, "place_end", F.array_min("states"), line_end),
     )
 
-    # An unlisted locality reaches back from the state to the last thing that was recognised.
+    # An unlisted locality reaches back from the state to a separator or to what was recognised.
     end = F.col("locality_end")
     after_number = F.array_max(F.filter("numbers", lambda at: at < end)) + 1
     recognised = F.greatest(
         after_number,
+        F.array_max(F.filter("breaks", lambda at: at < end)),
         _longest_end("neighbourhood", after_number, end),
         _longest_end("street", F.lit(1), end),
     )
@@ -165,10 +181,12 @@ def _find_street(lines: DataFrame) -> DataFrame:
     )
     lines = lines.withColumn("named_from", F.coalesce(F.array_min(closing["start"]), limit))
     free = F.filter("numbers", lambda at: (at >= F.col("named_until")) & (at < F.col("named_from")))
+    later = F.filter("breaks", lambda at: (at > start) & (at >= F.col("named_until")))
+    next_part = F.least(F.array_min(later), "named_from")
     lines = lines.withColumn("number_at", F.array_max(free)).withColumns(
         {
-            "street_end": F.coalesce(number_at, "named_from"),
-            "neighbourhood_start": F.coalesce(number_at + 1, "named_from"),
+            "street_end": F.coalesce(number_at, next_part),
+            "neighbourhood_start": F.coalesce(number_at + 1, next_part),
         }
     )
     # With no locality to close it, only a listed neighbourhood can be told from a remark.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from streetbook.plans.addresses.by_code import address_agreement
@@ -38,6 +39,13 @@ LINES = {
     "Rua das Flores 12 Centro São Teste SP" + " e depois" * 2000: (
         (None, *FLORES[:-1], " ".join(["e depois"] * 2000))
     ),
+    "10907247 manitrí-, Rua das Flores 1278": (
+        (10907247, "rua das flores", 1278, None, "manitri", None, None)
+    ),
+    "Vila Nova-XX, Beco Sem Nome 4": (None, "beco sem nome", 4, None, "vila nova", "xx", None),
+    "Beco Sem Nome - Fora do Mapa, Vila Nova/SP": (
+        (None, "beco sem nome", None, "fora do mapa", "vila nova", "sp", None)
+    ),
     "Rua Qualquer": (None, "rua qualquer", *NOTHING[2:]),
     "01001000": (1001000, *NOTHING[1:]),
     " 🏠 ": NOTHING,
@@ -67,6 +75,21 @@ def test_fields_joined_into_a_line_are_recovered(spark, data_root):
     assert (bag(parts) & expected).total() >= 0.95 * expected.total()
 
 
+@pytest.mark.parametrize("form", ["%1$s, %2$s - %3$s, %4$s/%5$s %6$s", "%6$s %4$s-%5$s, %1$s %2$s, %3$s"])
+def test_fields_as_typed_are_recovered_from_punctuated_lines(spark, data_root, form):
+    data = str(data_root / "sf0.01")
+    requests = read_table(spark, data, "address_requests").where("typed_line IS NULL").distinct()
+    truth = normalized_requests(requests)
+    number, code = F.col("house_number").cast("string"), F.lpad(F.col("cep").cast("string"), 8, "0")
+    fields = ("typed_street", number, "typed_neighbourhood", "typed_locality", "typed_uf", code)
+    line = F.format_string(form, *(F.coalesce(field, F.lit("")) for field in fields))
+
+    lines = requests.join(truth, "request_id").withColumn("typed_line", line)
+    parts = split_lines(lines, folded_postal_rows(*read_release(spark, data)))
+    expected = bag(truth)
+    assert (bag(parts.select(*truth.columns)) & expected).total() >= 0.97 * expected.total()
+
+
 def test_every_typed_line_gets_one_row(spark, odd_data):
     requests = table_rows(odd_data, "address_requests")
     with_line = {(row["request_id"],) for row in requests if row["typed_line"] is not None}
