@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -18,21 +18,22 @@ from streetbook.session import build_session
 from streetbook.sources.archives import read_archives
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("streetbook").setLevel(logging.INFO)
     options.command(options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="streetbook", description="Postal-code jobs on Spark.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="streetbook", description="Data jobs on Spark.")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.set_defaults(command=_run_job)
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", help="the folder that holds <table>.parquet")
     run.add_argument("--output", help="where a job that keeps tables or files puts them")
     run.add_argument("--result", help="write the result to this new Parquet folder, not the screen")
@@ -69,13 +70,13 @@ def _layout(path: str) -> Layout:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _list_jobs(_options: argparse.Namespace) -> None:
-    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+def _list_jobs(options: argparse.Namespace) -> None:
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in options.jobs.items()}
     print("".join(f"{name:32} {summary}\n" for name, summary in summaries.items()), end="")
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    job = JOBS[options.job]
+    job = options.jobs[options.job]
     given = {"output": options.output, "layout": options.layout, **dict(options.set)}
     parameters = {name: value for name, value in given.items() if value is not None}
     if unknown := sorted(set(parameters) - set(inspect.signature(job).parameters)):
