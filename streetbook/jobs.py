@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from streetbook.plans.addresses import abbreviations, by_code, by_street, lines, requests
+from streetbook.plans.addresses import (
+    abbreviations,
+    address_book,
+    by_code,
+    by_street,
+    lines,
+    requests,
+    suggestions,
+)
 from streetbook.plans.changes import differences, feed, history
-from streetbook.plans.coverage import areas, estimates, summaries
+from streetbook.plans.coverage import areas, estimates, sectors, summaries
 from streetbook.plans.learning import matching, street_types
-from streetbook.plans.postal import cleaning, code_lookup, conversions, table
+from streetbook.plans.postal import cleaning, code_lookup, completion, conversions, table
 from streetbook.plans.quality import codes, duplicates, keys, overlaps, profile, reconcile, sample
 from streetbook.plans.releases import downloads, drift, ingest, raw_files
 from streetbook.streaming import monitors, releases, upserts
@@ -38,6 +46,7 @@ JOBS = {
         conversions.stringify_columns,
         conversions.union_street_sources,
         code_lookup.publish_code_lookup,
+        completion.complete_postal_table,
         differences.diff_street_releases,
         differences.refresh_postal_table,
         feed.merge_street_changes,
@@ -60,6 +69,7 @@ JOBS = {
         summaries.top_street_names,
         areas.resolve_parent_municipality,
         areas.neighbourhood_components,
+        sectors.publish_sector_crosswalk,
         estimates.approx_distinct_coverage,
         estimates.approx_neighbourhood_sizes,
         by_street.street_number_ranges,
@@ -72,6 +82,8 @@ JOBS = {
         by_code.nearest_postal_code,
         abbreviations.mine_abbreviations,
         lines.parse_address_lines,
+        address_book.cleanse_address_book,
+        suggestions.publish_street_suggestions,
         street_types.predict_street_type,
         matching.learn_address_matching,
         releases.stream_release_ingest,

@@ -26,7 +26,7 @@ class SortedRows:
 
     def __init__(self, rows: DataFrame, order: Sequence[str]) -> None:
         self._order = list(order)
-        self._rows = materialize(
+        self._rows = self._slices = materialize(
             rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
         )
 
@@ -58,6 +58,23 @@ class SortedRows:
         self._rows = self._with_carried(totals, carried).withColumns(running).drop("_carried")
         return self
 
+    def add_nearest(
+        self, column: str, before: str, after: str, within: Sequence[str] = ()
+    ) -> SortedRows:
+        """Add the nearest value of ``column`` that is not null, at or ``before`` and at or ``after``.
+
+        ``within`` are leading order columns that make a group, beyond which nothing is sought.
+        """
+        known = F.when(F.col(column).isNotNull(), F.struct(*self._order, column))
+        for name, pick, direction in ((before, F.max, F.asc), (after, F.min, F.desc)):
+            edges = self._slices.groupBy(_SLICE).agg(pick(known).alias("edge"))
+            passed = Window.orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+            so_far = Window.partitionBy(_SLICE).orderBy(*map(direction, self._order))
+            rows = self._with_carried(edges, pick("edge").over(passed))
+            nearest = F.coalesce(pick(known).over(so_far), "_carried")
+            self._copy_from(rows, nearest, {column: name}, within)
+        return self
+
     def _add_neighbour(
         self, names: Mapping[str, str], within: Sequence[str], offset: int
     ) -> SortedRows:
@@ -68,14 +85,18 @@ class SortedRows:
         )
         rows = self._with_carried(edges, F.lead("edge", offset).over(Window.orderBy(_SLICE)))
         neighbour = F.coalesce(F.lead(payload, offset).over(self._in_slice(*within)), "_carried")
+        self._copy_from(rows, neighbour, names, within)
+        return self
 
+    def _copy_from(
+        self, rows: DataFrame, neighbour: Column, names: Mapping[str, str], within: Sequence[str]
+    ) -> None:
         same_group = F.lit(True)
         for key in within:
             same_group &= F.col("_neighbour")[key].eqNullSafe(F.col(key))
         copies = {new: F.when(same_group, F.col("_neighbour")[old]) for old, new in names.items()}
         rows = rows.withColumn("_neighbour", neighbour).withColumns(copies)
         self._rows = rows.drop("_neighbour", "_carried")
-        return self
 
     def _in_slice(self, *keys: str):
         return Window.partitionBy(_SLICE, *keys).orderBy(*self._order)

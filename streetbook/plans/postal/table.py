@@ -53,6 +53,20 @@ def join_neighbourhoods(
     return streets.join(neighbourhoods.drop("cod_localidade"), [*scope, "cod_bairro"], "left")
 
 
+def joined_rows(
+    streets: DataFrame,
+    neighbourhoods: DataFrame,
+    localities: DataFrame,
+    scope: Sequence[str] = (),
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`postal_rows` of tables that are already typed."""
+    extras = [*scope, *carry]
+    joined = join_neighbourhoods(join_localities(streets, localities, scope), neighbourhoods, scope)
+    rows = sentinel_to_null(joined.select(*extras, *POSTAL_COLUMNS), exclude=extras)
+    return drop_empty_rows(rows, POSTAL_COLUMNS)
+
+
 def postal_rows(
     streets: DataFrame,
     neighbourhoods: DataFrame,
@@ -73,16 +87,12 @@ def postal_rows(
     :param scope: columns of all three tables that name a release; keys match within one only.
     :param carry: further columns of ``streets`` to keep.
     """
-    extras = [*scope, *carry]
     inputs = (
-        typed_streets(streets, scope=extras),
+        typed_streets(streets, scope=[*scope, *carry]),
         typed_neighbourhoods(neighbourhoods, scope=scope),
         typed_localities(localities, scope=scope),
     )
-    streets, neighbourhoods, localities = (rows.distinct() if dedupe else rows for rows in inputs)
-    joined = join_neighbourhoods(join_localities(streets, localities, scope), neighbourhoods, scope)
-    rows = sentinel_to_null(joined.select(*extras, *POSTAL_COLUMNS), exclude=extras)
-    rows = drop_empty_rows(rows, POSTAL_COLUMNS)
+    rows = joined_rows(*(rows.distinct() if dedupe else rows for rows in inputs), scope, carry)
     return rows.withColumn("cep", postal_code_text("cep")) if cep_as_text else rows
 
 

@@ -13,6 +13,8 @@ from tests.support import MANY_PARTITIONS, assert_same_rows, run_ahead, run_sql
 STATEMENTS = {name: sql for name, sql in sql_statements().items() if name in JOBS}
 # Jobs that find nothing in sf0.01, where a comparison would prove nothing.
 SAMPLE_SIZES = {"overlapping_stretches": "sf0.1"}
+# Columns whose last digits depend on the order of addition.
+SUMS_OF_FRACTIONS = {"publish_sector_crosswalk": "share"}
 
 
 @pytest.fixture(scope="module")
@@ -36,4 +38,9 @@ def test_job_matches_its_statement(outcomes, case):
     result, expected = outcomes[case].result()
     assert result.column_names == expected.column_names
     assert expected.num_rows > 0
+    if inexact := SUMS_OF_FRACTIONS.get(case[0]):
+        order = [(name, "ascending") for name in result.column_names]
+        result, expected = result.sort_by(order), expected.sort_by(order)
+        assert result[inexact].to_pylist() == pytest.approx(expected[inexact].to_pylist(), rel=1e-12)
+        result, expected = result.drop_columns(inexact), expected.drop_columns(inexact)
     assert_same_rows(result, expected)

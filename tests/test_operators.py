@@ -154,8 +154,20 @@ def test_components_of_chains_stars_and_random_edges(spark, kind, name):
         group_of |= dict.fromkeys(merged, merged)
     expected = [(node, min(group)) for node, group in group_of.items() if len(group) > 1]
     useless = [(name(5000), name(5000)), (name(5001), None)]
-    actual = connected_components(frame(spark, f"a {kind}, b {kind}", edges * 2 + useless))
-    assert_same_rows(actual, expected)
+    rows = frame(spark, f"a {kind}, b {kind}", edges * 2 + useless)
+    assert_same_rows(connected_components(rows, edges_per_task=200), expected)
+
+
+def test_nearest_values_are_found_across_slices(spark, many_partitions):
+    known = {(0, 20): "a", (0, 250): "b", (1, 100): "c"}
+    rows = [(group, n, known.get((group, n))) for group in range(3) for n in range(300)]
+    ordered = SortedRows(frame(spark, "g int, n int, value string", rows), ["g", "n"])
+
+    def nearest(group: int, numbers: range) -> str | None:
+        return next((known[group, n] for n in numbers if (group, n) in known), None)
+
+    expected = [(g, n, v, nearest(g, range(n, -1, -1)), nearest(g, range(n, 300))) for g, n, v in rows]
+    assert_same_rows(ordered.add_nearest("value", "before", "after", ["g"]).rows, expected)
 
 
 def test_pointers_through_long_chains_cycles_and_dead_ends(spark):
