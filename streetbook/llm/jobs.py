@@ -117,6 +117,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        warc_round_trip,
+        page_texts,
+        document_languages,
+        quality_verdicts,
+        quality_scores,
+        language_model_scores,
+        near_duplicate_classes,
+        benchmark_leaks,
+        token_digests,
+    )
+}
+
+
 def default_tokenizer() -> str:
     """The tokenizer file in the folder that the environment names in ``TOKENIZER_DIR``."""
     if "TOKENIZER_DIR" not in os.environ:
