@@ -38,6 +38,8 @@ _N_FEATURES = 1 << _FEATURE_BITS
 _ROWS_PER_SHARD = 2500
 _GRADIENT_STEPS = 150
 _RIDGE = 1e-4
+# Shares are taken as if a text had this many more words, so that a few words are weak evidence.
+_PADDING_WORDS = 20
 
 # The kinds of character that make up the shape of a word; all other bytes are of a further kind.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".", ",;:", "!?", "#*$%&|<>@^~=+_\\")
@@ -80,7 +82,7 @@ def train_quality_scorer(
     votes = votes_on(F.col("counts"), labellers)
     counted = texts.select(text_counts("text").alias("counts"))
     label_model = fit_label_model(counted.select(votes.alias("votes")).select("votes.*"))
-    logger.info("estimated accuracies of the labellers: %s", label_model.accuracies())
+    logger.info("estimated accuracies of the labellers: %s", label_model.accuracies)
 
     n_rows = max(label_model.n_documents, 1)
     n_shards = math.ceil(min(n_rows, max_training_rows) / _ROWS_PER_SHARD)
@@ -92,6 +94,7 @@ def train_quality_scorer(
     fitted = (
         examples.dropDuplicates(["lot"])
         .withColumn("shard", shard)
+        .repartition(4 * n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(_fit_shard, "feature bigint, weight double")
     )
@@ -120,7 +123,7 @@ def score_quality(documents: DataFrame, scorer: QualityScorer, min_score: float
 def _hashed_features(words: Words) -> _Features:
     """The square roots of the shares of each word, each word shape and each kind of recurrence.
 
-    Each of the three families thus has length one, however long the text is.
+    Each of the three families thus has a length of at most one, however long the text is.
     """
     first, last = (_KIND_OF_BYTE[words.raw[at]] for at in (words.starts, words.ends - 1))
     shapes = first * 8 + last
@@ -135,7 +138,8 @@ def _hashed_features(words: Words) -> _Features:
     cells = words.owners << _FEATURE_BITS | (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = cells >> _FEATURE_BITS, cells & (_N_FEATURES - 1)
-    return _Features(len(words.counts), rows, columns, np.sqrt(counts / words.counts[rows]))
+    shares = counts / (words.counts[rows] + _PADDING_WORDS)
+    return _Features(len(words.counts), rows, columns, np.sqrt(shares))
 
 
 def _feature_lists(texts: pa.StringArray) -> dict:
@@ -151,20 +155,15 @@ def _fit_shard(examples: pa.Table) -> pa.Table:
     """Minimise the cross-entropy with the soft labels, by Nesterov's accelerated gradient."""
     examples = examples.sort_by("lot")
     columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
-    features = _Features(
-        len(examples),
-        columns.value_parent_indices().to_numpy(),
-        columns.flatten().to_numpy().astype(np.int64),
-        values.flatten().to_numpy(),
-    )
-    labels = examples["label"].to_numpy()
+    used, numbers = np.unique(columns.flatten().to_numpy(), return_inverse=True)
+    rows, labels = columns.value_parent_indices().to_numpy(), examples["label"].to_numpy()
+    features = _Features(len(labels), rows, numbers, values.flatten().to_numpy().astype(float))
 
-    weights = ahead = np.zeros(_N_FEATURES + 1)
+    weights = ahead = np.zeros(len(used) + 1)
     for step in range(_GRADIENT_STEPS):
         errors = (features.probabilities(ahead) - labels) / len(labels)
-        slopes = np.bincount(features.columns, features.values * errors[features.rows], _N_FEATURES)
-        # Rows have a squared length of four with the intercept, which makes a step of one safe.
+        slopes = np.bincount(features.columns, features.values * errors[rows])
+        # With the intercept a row's squared length is at most four, which makes a step of one safe.
         previous, weights = weights, ahead - np.append(slopes, errors.sum()) - _RIDGE * ahead
         ahead = weights + step / (step + 3) * (weights - previous)
-    used = np.flatnonzero(weights)
-    return pa.table({"feature": used, "weight": weights[used]})
+    return pa.table({"feature": np.append(used, _N_FEATURES), "weight": weights})

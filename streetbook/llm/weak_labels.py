@@ -24,7 +24,7 @@ MAX_LABELLERS = 12
 _EM_STEPS = 100
 # Votes by class, poor and good, that each labeller is credited with before any is counted. They
 # say that it is better than chance, which names the classes and steadies a small corpus.
-_PRIOR_VOTES = np.array([[2.0, 1.0, 0.25], [0.25, 1.0, 2.0]])
+_PRIOR_VOTES = np.array([[2.0, 0.25], [0.25, 2.0]])
 
 Labellers = Callable[[Mapping[str, Column]], Mapping[str, Column]]
 
@@ -66,25 +66,23 @@ def votes_on(counts: Column, labellers: Labellers) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The shares of poor and good texts, and each vote's probability by labeller and class."""
+    """How often each labeller is right, and the shares of poor and of good texts.
 
-    labellers: tuple[str, ...]
+    ``vote_probabilities`` are by labeller, class and vote, given that it votes. To abstain says
+    nothing, for labellers tend to do so together, on short texts of either class.
+    """
+
+    accuracies: dict[str, float]
     class_shares: np.ndarray
     vote_probabilities: np.ndarray
     n_documents: int
 
-    def accuracies(self) -> dict[str, float]:
-        """For each labeller, the estimated share of its votes that are right."""
-        joint = self.vote_probabilities * self.class_shares[:, None]
-        right, wrong = joint[:, 0, 0] + joint[:, 1, 2], joint[:, 0, 2] + joint[:, 1, 0]
-        return dict(zip(self.labellers, (right / (right + wrong)).tolist()))
-
     def posterior(self, votes: Column) -> Column:
         """The probability that a text with this struct of ``votes`` is good."""
         evidence = np.log(self.vote_probabilities[:, 1] / self.vote_probabilities[:, 0])
         log_odds = F.lit(float(np.log(self.class_shares[1] / self.class_shares[0])))
-        for name, by_vote in zip(self.labellers, evidence.tolist()):
-            log_odds += F.get(F.lit(by_vote), votes[name] - POOR)
+        for name, (if_poor, if_good) in zip(self.accuracies, evidence.tolist()):
+            log_odds += F.get(F.lit([if_poor, 0.0, if_good]), votes[name] - POOR)
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -96,7 +94,7 @@ def fit_label_model(votes: DataFrame) -> LabelModel:
     *cast, sizes = (column.to_numpy() for column in patterns.columns)
     order = np.lexsort(cast)
     cast, sizes = np.stack(cast, axis=1)[order], sizes[order]
-    one_hot = cast[:, :, None] == np.array([POOR, ABSTAIN, GOOD])
+    one_hot = cast[:, :, None] == np.array([POOR, GOOD])
 
     # Texts go wrong in different ways, each seen by a few labellers, so EM starts from suspicion.
     suspicion = 1 - 0.3 ** (cast == POOR).sum(axis=1)
@@ -108,4 +106,6 @@ def fit_label_model(votes: DataFrame) -> LabelModel:
         probabilities = counted / counted.sum(axis=2, keepdims=True)
         joint = class_shares * np.exp(np.einsum("plv,lcv->pc", one_hot, np.log(probabilities)))
         posteriors = joint / joint.sum(axis=1, keepdims=True)
-    return LabelModel(tuple(votes.columns), class_shares, probabilities, int(sizes.sum()))
+    right = np.trace(counted, axis1=1, axis2=2) / counted.sum(axis=(1, 2))
+    accuracies = dict(zip(votes.columns, right.tolist()))
+    return LabelModel(accuracies, class_shares, probabilities, int(sizes.sum()))

@@ -107,7 +107,7 @@ def test_em_recovers_the_accuracies_of_labellers_and_beats_their_majority(spark)
     rows = spark.createDataFrame(pa.table({**votes, "truth": truth}))
     model = fit_label_model(rows.drop("truth"))
 
-    assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
+    assert model.accuracies == pytest.approx(accuracies, abs=0.02)
     assert model.class_shares == pytest.approx([0.3, 0.7], abs=0.02)
     is_right = (model.posterior(F.struct(*votes)) > 0.5) == (F.col("truth") > 0)
     majority_is_right = (sum(votes.values()) >= 0) == (truth > 0)
