@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NO_TEXT = frozenset(
@@ -35,25 +36,40 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice popup promo related share sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+# Names such as "has-sidebar" describe an element, and do not say what it is.
+_DESCRIBING_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|[A-Z]+)(?=[0-9]?(?![a-z0-9]))")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{4,}")
+# Python refuses to read thousands of digits, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements give their text to the element at this depth.
 _MAX_DEPTH = 100
 
 
+class Block(NamedTuple):
+    """A stretch of text, its place in the page, and its number of characters outside links."""
+
+    place: int
+    text: str
+    n_unlinked: int
+
+
 @dataclass(eq=False)
 class Node:
     """A block element, or a run of like paragraphs or list items.
 
-    ``label`` is the tag with its first class or its id, digits left out. ``furniture`` says that
-    the markup calls it a menu, an advert or the like. ``blocks`` are its own stretches of text, each
-    with its place in the page and its number of characters outside links.
+    ``label`` is the tag with its first class or its id, serial numbers left out. ``furniture`` says
+    that the markup calls it a menu, an advert or the like. ``blocks`` are its own texts, and
+    ``n_chars`` the length of all text in and below it.
     """
 
     tag: str
     label: str
     furniture: bool = False
-    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
+    n_chars: int = 0
 
     def walk(self) -> Iterator[Node]:
         yield self
@@ -64,9 +80,11 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of any text, however broken its markup. Elements without text are left out."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
-    return _condensed(builder.root)
+    page = _condensed(builder.root)
+    _unmark_frames(page, _unmarked_chars(page))
+    return page
 
 
 @dataclass
@@ -132,13 +150,14 @@ class _TreeBuilder(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
-        hints = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names)) | {tag} & _FURNITURE_TAGS
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        words = map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names)))
+        hints = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
         furniture = bool(hints - {"header"} if outer.in_article else hints)
         invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         node, is_node = outer.node, tag in _BLOCKS and outer.depth < _MAX_DEPTH
         if is_node:
-            label = ".".join([tag, *re.sub(r"\d", "", names).split()[:1]])
+            label = ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]])
             outer.node.children.append(node := Node(tag, label, furniture))
         return _Element(
             tag,
@@ -152,7 +171,7 @@ class _TreeBuilder(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             unlinked = max(len(text) - self._link_chars, 0)
-            self._open[-1].node.blocks.append((self._n_blocks, text, unlinked))
+            self._open[-1].node.blocks.append(Block(self._n_blocks, text, unlinked))
             self._n_blocks += 1
         self._text, self._link_chars = [], 0
 
@@ -160,10 +179,13 @@ class _TreeBuilder(HTMLParser):
 def _condensed(node: Node) -> Node:
     """Drop empty elements and fold runs of like ones, so that long and short articles align."""
     children, node.children = map(_condensed, node.children), []
+    node.n_chars = sum(len(block.text) for block in node.blocks)
     for child in children:
+        node.n_chars += child.n_chars
         if node.children and _continues(node.children[-1], child):
             node.children[-1].blocks += child.blocks
-        elif child.blocks or child.children:
+            node.children[-1].n_chars += child.n_chars
+        elif child.n_chars:
             node.children.append(child)
     return node
 
@@ -171,3 +193,17 @@ def _condensed(node: Node) -> Node:
 def _continues(run: Node, node: Node) -> bool:
     alike = (run.label, run.furniture) == (node.label, node.furniture)
     return alike and node.tag in RUNNING_TEXT and not run.children and not node.children
+
+
+def _unmark_frames(node: Node, n_outside: int) -> None:
+    """What has the title and most of the text, as a form around a whole page has, is no furniture."""
+    for child in node.children:
+        if child.furniture and any(inner.tag in ("main", "h1") for inner in child.walk()):
+            child.furniture = child.tag == "header" or _unmarked_chars(child) <= 2 * n_outside
+        if not child.furniture:
+            _unmark_frames(child, n_outside)
+
+
+def _unmarked_chars(node: Node) -> int:
+    below = (_unmarked_chars(child) for child in node.children if not child.furniture)
+    return sum(block.n_unlinked for block in node.blocks) + sum(below)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from streetbook.llm.page_trees import LISTS, RUNNING_TEXT, Node
@@ -29,35 +29,47 @@ _MIN_PAGES_FOR_PROSE = 6
 
 @dataclass(eq=False)
 class Slot:
-    """A node of a template, with the hashes of its ``constants``, the texts that never change."""
+    """A node of a template: its usual ``n_chars``, and hashes of the texts that never change."""
 
     label: str
     children: list[Slot] = field(default_factory=list)
-    constants: list[int] = field(default_factory=list)
+    n_chars: int = 0
+    constants: Collection[int] = ()
     is_content: bool = False
 
+    def __post_init__(self) -> None:
+        self.constants = set(self.constants)
+
 
 Alignment = list[tuple[Slot, Node]]
 
 
 def match_trees(slot: Slot, node: Node) -> Alignment:
-    """The largest set of pairs of equal label that keeps parents and the order of siblings."""
+    """The largest set of pairs of equal label that keeps parents and the order of siblings.
+
+    Of equally large ones it is the one whose pairs are closest in their length of text.
+    """
+    return _match(slot, node)[1]
+
+
+def _match(slot: Slot, node: Node) -> tuple[float, Alignment]:
     if slot.label != node.label:
-        return []
-    # A cell has the number of pairs so far, the cell that it extends, and the pairs that it adds.
+        return 0, []
+    # A cell has the score so far, the cell that it extends, and the pairs that it adds.
     row = [(0, None, [])] * (len(node.children) + 1)
     for inner_slot in slot.children:
         above, row = row, row[:1]
         for column, child in enumerate(node.children):
             best = row[-1] if row[-1][0] >= above[column + 1][0] else above[column + 1]
-            pairs = match_trees(inner_slot, child)
-            size = above[column][0] + len(pairs)
-            row.append((size, above[column], pairs) if size > best[0] else best)
+            gain, pairs = _match(inner_slot, child)
+            score = above[column][0] + gain
+            row.append((score, above[column], pairs) if score > best[0] else best)
     alignment, cell = [(slot, node)], row[-1]
     while cell:
         _, cell, pairs = cell
         alignment += pairs
-    return alignment
+    closeness = min(slot.n_chars, node.n_chars) / max(slot.n_chars, node.n_chars, 1)
+    return row[-1][0] + 1 + closeness / (_MAX_SLOTS + 1), alignment
 
 
 def induce_templates(pages: Iterable[Node]) -> list[Slot]:
@@ -76,18 +88,26 @@ def induce_templates(pages: Iterable[Node]) -> list[Slot]:
 def main_text(page: Node, templates: Sequence[Slot]) -> str:
     """The text in the content slot of the template that fits best, without constants and furniture.
 
-    A page that fits none, or has nothing in that slot, is read as the only page of its site.
+    A page that fits none, has nothing in that slot or declares its article elsewhere is read as the
+    only page of its site.
     """
     slots = {node: slot for slot, node in _best_alignment(templates, page)}
     content = next((node for node, slot in slots.items() if slot.is_content), None)
-    if content is None:
-        content = _content_of(page, _Weights(page, slots, Counter()))
+    if content is None or content.tag != "article":
+        weights = _Weights(page, slots, Counter())
+        alone = _content_of(page, weights)
+        content = content if weights.get(content) and alone.tag != "article" else alone
     return " ".join(text for _, text in sorted(_varying_blocks(content, slots)))
 
 
 def dump_templates(templates: Sequence[Slot]) -> str:
     """``templates`` as JSON."""
-    return json.dumps(templates, default=lambda slot: {k: v for k, v in vars(slot).items() if v})
+
+    def fields(slot: Slot) -> dict:
+        values = vars(slot) | {"constants": sorted(slot.constants)}
+        return {name: value for name, value in values.items() if value}
+
+    return json.dumps(templates, default=fields, separators=(",", ":"))
 
 
 def load_templates(text: str) -> list[Slot]:
@@ -99,7 +119,7 @@ class _Induction:
     """A template in the making: the union of the pages added so far, with their alignments."""
 
     def __init__(self, page: Node) -> None:
-        self.root = Slot(page.label)
+        self.root = Slot(page.label, n_chars=page.n_chars)
         self._n_slots = 1
         self._pages: dict[Node, dict[Node, Slot]] = {}
         self.add([(self.root, page)])
@@ -109,7 +129,7 @@ class _Induction:
         return len(self._pages)
 
     def add(self, alignment: Alignment) -> None:
-        """Add an aligned page. Its other nodes get new slots, outer ones first, while there is room."""
+        """Add an aligned page. Its other nodes get slots while there is room, outer ones first."""
         page, slots = alignment[0][1], {node: slot for slot, node in alignment}
         self._pages[page] = slots
         queue = [page]
@@ -117,7 +137,7 @@ class _Induction:
             siblings, place = slots[node].children, 0
             for child in node.children:
                 if child not in slots and self._n_slots < _MAX_SLOTS:
-                    slots[child] = Slot(child.label)
+                    slots[child] = Slot(child.label, n_chars=child.n_chars)
                     siblings.insert(place, slots[child])
                     self._n_slots += 1
                 if child in slots:
@@ -137,7 +157,7 @@ class _Induction:
             else:
                 needed = max(2, _CONSTANT_SHARE * self.n_pages)
             if n_pages >= needed:
-                slot.constants.append(text_hash)
+                slot.constants.add(text_hash)
 
         votes: Counter[Slot] = Counter()
         for page, slots in self._pages.items():
@@ -150,31 +170,22 @@ class _Induction:
 
 
 class _Weights(dict):
-    """For each node, the characters below it that are no link, no furniture and on no other page."""
+    """For each node, the characters in it that are no link, no furniture and on no other page."""
 
     def __init__(self, page: Node, slots: dict[Node, Slot], support: Counter) -> None:
         self._slots, self._support = slots, support
-        if not self._weigh(page, heed_markup=True):
-            self._weigh(page, heed_markup=False)
+        self._weigh(page)
 
-    def _weigh(self, node: Node, heed_markup: bool) -> int:
+    def _weigh(self, node: Node) -> int:
         self[node] = 0
-        if not node.furniture or not heed_markup and _holds_article(node):
+        if not node.furniture:
             slot = self._slots.get(node)
-            for _, text, unlinked in node.blocks:
-                shared = slot and (_hash(text) in slot.constants or self._is_shared(slot, text))
-                self[node] += 0 if shared else unlinked
-            self[node] += sum(self._weigh(child, heed_markup) for child in node.children)
+            own = (b.n_unlinked for b in node.blocks if not (slot and self._recurs(slot, b.text)))
+            self[node] = sum(own) + sum(map(self._weigh, node.children))
         return self[node]
 
-    def _is_shared(self, slot: Slot, text: str) -> bool:
-        return self._support[slot, _hash(text)] > 1
-
-
-def _holds_article(node: Node) -> bool:
-    """Whether this is a frame around the page, such as a form, that only looks like furniture."""
-    tags = {inner.tag for inner in node.walk()}
-    return "main" in tags or "h1" in tags and not tags.isdisjoint(("article", "p"))
+    def _recurs(self, slot: Slot, text: str) -> bool:
+        return (text_hash := _hash(text)) in slot.constants or self._support[slot, text_hash] > 1
 
 
 def _content_of(page: Node, weights: _Weights) -> Node:
@@ -189,17 +200,23 @@ def _content_of(page: Node, weights: _Weights) -> Node:
     while node.children:
         inner = max(node.children, key=weights.get)
         others = [child for child in node.children if child is not inner and weights[child]]
-        is_one_part = inner.label in {other.label for other in others} - _LAYOUT_LABELS
-        loses_title = not _has_title(inner) and any(map(_has_title, others))
-        is_container = inner.tag not in RUNNING_TEXT | LISTS
-        if weights[inner] <= _CONTENT_SHARE * weights[node] or not is_container:
-            break
-        if is_one_part or loses_title or any(other.label == "p" for other in others):
+        if weights[inner] <= _CONTENT_SHARE * weights[node] or _is_one_part(inner, others):
             break
         node = inner
     return node
 
 
+def _is_one_part(node: Node, siblings: list[Node]) -> bool:
+    """Whether ``node`` is only a part of an article that goes on in its ``siblings``."""
+    labels = {sibling.label for sibling in siblings}
+    return (
+        node.tag in RUNNING_TEXT | LISTS
+        or node.label in labels - _LAYOUT_LABELS
+        or not labels.isdisjoint(("p", "h2"))
+        or (not _has_title(node) and any(map(_has_title, siblings)))
+    )
+
+
 def _has_title(node: Node) -> bool:
     return any(inner.tag == "h1" for inner in node.walk())
 
@@ -215,9 +232,8 @@ def _varying_blocks(node: Node, slots: dict[Node, Slot]) -> Iterator[tuple[int,
 
 
 def _is_menu(node: Node) -> bool:
-    blocks = [block for inner in node.walk() for block in inner.blocks]
-    unlinked, total = sum(block[2] for block in blocks), sum(len(block[1]) for block in blocks)
-    return node.tag not in RUNNING_TEXT and unlinked < total / 4 and not _has_title(node)
+    n_unlinked = sum(block.n_unlinked for inner in node.walk() for block in inner.blocks)
+    return node.tag not in RUNNING_TEXT and n_unlinked < node.n_chars / 4 and not _has_title(node)
 
 
 def _best_alignment(templates: Sequence[Slot], page: Node) -> Alignment:
@@ -232,7 +248,7 @@ def _size(tree: Slot | Node) -> int:
 
 
 def _different_articles(pages: Iterable[Node]) -> Iterator[Node]:
-    """Pass over copies of an earlier page's article, which would make that article look constant."""
+    """Pass over copies of an earlier page's article, which would make it look constant."""
     earlier: list[set[str]] = []
     for page in pages:
         content = _content_of(page, _Weights(page, {}, Counter()))
