@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
@@ -23,7 +24,12 @@ from streetbook.sources.scratch import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# The crawl policy, as verdict, host and path.
+# The default crawl policy: blocked domains, and rules that overrule them as verdict, host and path.
+BLOCKED_DOMAINS = tuple(
+    f"{site}.example.{ending}"
+    for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+    for ending in ("com", "net", "org")
+)
 URL_RULES = (
     (ALLOW, "org", "/"),
     (BLOCK, "example.org", "/es/"),
@@ -34,15 +40,24 @@ URL_RULES = (
 
 
 def url_verdicts(
-    spark: SparkSession, data_dir: str, rules: Sequence[Sequence[str]] = URL_RULES
+    spark: SparkSession,
+    data_dir: str,
+    blocklist: Sequence[str] = BLOCKED_DOMAINS,
+    rules: Sequence[Sequence[str]] = URL_RULES,
 ) -> DataFrame:
-    """Allow or block each page by the longest rule that fits its URL. Unlisted URLs are allowed."""
-    listed = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit([list(rule) for rule in rules]).cast("array<array<string>>")).alias("rule")
+    """Allow or block each page by the longest rule that fits its URL, or else by a blocklist."""
+
+    def table(values: Sequence, kind: str, name: str) -> DataFrame:
+        listed = F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+        return spark.range(1, numPartitions=1).select(F.explode(listed).alias(name))
+
+    fields = "rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path"
+    judged = judge_urls(
+        read_corpus(spark, data_dir, "pages"),
+        table(blocklist, "string", "domain"),
+        table(rules, "array<string>", "rule").selectExpr(*fields),
     )
-    table = listed.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
-    judged = judge_urls(read_corpus(spark, data_dir, "pages"), table)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed_domain")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

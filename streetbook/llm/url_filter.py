@@ -1,9 +1,9 @@
 """Allowing and blocking pages by their URL, in built-in expressions and without a join.
 
-A rule's key is its host followed by its path. A URL has a key for each way in which a rule could
-fit it: an end of its host followed by a start of its path. The keys of all URLs form the universe
-of a Bloom cascade, which then picks out exactly those that are rules. A second cascade, over the
-rules alone, tells those that block from those that allow.
+The key of a rule is its host followed by its path, and that of a listed domain is the domain. A URL
+has a key for each way in which these could fit it: an end of its host followed by a start of its
+path. The keys of all URLs form the universe of a Bloom cascade, which then picks out exactly those
+that are listed. A further cascade, over the rules alone, tells those that block from the others.
 """
 
 from __future__ import annotations
@@ -19,59 +19,57 @@ ALLOW, BLOCK = "allow", "block"
 
 def judge_urls(
     pages: DataFrame,
+    blocklist: DataFrame,
     rules: DataFrame,
-    unlisted: str = ALLOW,
     max_cascade_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits it, and a ``verdict``.
+    """Add to each ``url`` its ``host``, ``path``, ``listed_domain``, ``rule`` and ``verdict``.
 
-    ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains where
-    the URL's path starts with its own, so a rule with an empty or null path lists a whole domain.
-    The longest rule wins, then the one with the longer host, and ``block`` if it has both verdicts.
-    Rules without a host, with a path that does not start with ``/``, or with another verdict than
-    ``allow`` or ``block`` fit nothing.
+    Each ``domain`` of ``blocklist`` blocks itself and its subdomains. ``rules`` overrule that: one
+    gives its ``verdict`` to its ``host`` and subdomains where the URL's path starts with its
+    ``path``, which may be empty or null. The longest rule wins, then the one with the longer host,
+    and ``block`` if it has both verdicts. Entries without a host, with a path that does not start
+    with ``/``, or with another verdict than ``allow`` or ``block`` fit nothing.
 
-    A URL that no rule fits has a null ``rule`` and the verdict ``unlisted``. That includes null and
-    text without ``://``, whose host and path are empty. Every row stays, repeated or not, and
-    columns of the four names are replaced.
+    A URL that nothing fits is allowed. That includes null and text without ``://``, whose host and
+    path are empty. Every row stays, repeated or not, and columns of the five names are replaced.
     """
-    rules = _usable_rules(rules)
     pages = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    candidates = _candidates(rules)
+    domains = _keyed(blocklist.select(F.col("domain").alias("host"), F.lit("").alias("path")))
+    rules = _keyed(rules.select("host", "path", "verdict").where(rules.verdict.isin(ALLOW, BLOCK)))
+    found = {
+        "listed_domain": _longest_fit(pages, domains, max_cascade_bytes),
+        "rule": _longest_fit(pages, rules, max_cascade_bytes),
+    }
+    blocking = build_cascade(rules.where(rules.verdict == BLOCK), rules, max_cascade_bytes)
 
-    universe = pages.select(F.explode(candidates["key"]).alias("key"))
-    listed = build_cascade(rules, universe, max_cascade_bytes)
-    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, max_cascade_bytes)
-
-    fitting = F.filter(candidates, lambda candidate: listed.contains(candidate["key"]))
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), unlisted).when(blocking.contains(rule), BLOCK).otherwise(ALLOW)
-    return pages.withColumn("rule", F.array_max(fitting)["key"]).withColumn("verdict", verdict)
+    rule, is_listed = F.col("rule"), F.col("listed_domain").isNotNull()
+    blocked = F.when(rule.isNull(), is_listed).otherwise(blocking.contains(rule))
+    return pages.withColumns(found).withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
 
 
-def _usable_rules(rules: DataFrame) -> DataFrame:
+def _keyed(entries: DataFrame) -> DataFrame:
+    """The usable ``entries``, with their ``key`` and its ``shape``: labels, and length of path."""
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    usable = host.rlike("^[^/]+$") & ((path == "") | path.startswith("/"))
-    return rules.where(usable & F.col("verdict").isin(ALLOW, BLOCK)).select(
-        F.concat(host, path).alias("key"),
-        F.size(F.split(host, r"\.")).alias("n_labels"),
-        F.length(path).alias("path_length"),
-        "verdict",
-    )
+    usable = entries.where(host.rlike("^[^/]+$") & ((path == "") | path.startswith("/")))
+    shape = F.array(F.size(F.split(host, r"\.")), F.length(path))
+    return usable.withColumns({"key": F.concat(host, path), "shape": shape})
 
 
-def _candidates(rules: DataFrame) -> Column:
-    """The keys of a URL, in structs that sort by precedence.
+def _longest_fit(pages: DataFrame, entries: DataFrame, max_cascade_bytes: int) -> Column:
+    """The longest key of ``entries`` that fits the ``host`` and ``path`` of a row of ``pages``.
 
-    Only the numbers of labels and the path lengths that some rule has are tried. There are few of
-    these however long the list is, and a very long URL has no more keys than a short one.
+    Only the shapes that some entry has are tried. There are few of these however long the list is,
+    and a very long URL has no more keys than a short one.
     """
-    shapes = sorted(rules.select("n_labels", "path_length").distinct().collect())
+    shapes = sorted(row.shape for row in entries.select("shape").distinct().collect())
 
     def candidate(shape: Column) -> Column:
         host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
         key = F.concat(host, F.left("path", shape[1]))
         return F.struct(F.length(key), F.length(host), key.alias("key"))
 
-    literal = F.lit([list(shape) for shape in shapes]).cast("array<array<int>>")
-    return F.transform(literal, candidate)
+    candidates = F.transform(F.lit(shapes).cast("array<array<int>>"), candidate)
+    universe = pages.select(F.explode(candidates["key"]).alias("key"))
+    cascade = build_cascade(entries, universe, max_cascade_bytes)
+    return F.array_max(F.filter(candidates, lambda each: cascade.contains(each["key"])))["key"]

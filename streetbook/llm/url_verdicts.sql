@@ -14,10 +14,24 @@ urls AS (
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
             'abcdefghijklmnopqrstuvwxyz'
         ) AS host,
-        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        nullif(
+            regexp_extract(
+                '.' || host,
+                '\.((ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.example\.(com|net|org))$',
+                1
+            ),
+            ''
+        ) AS listed_domain
     FROM pages
 )
-SELECT page_id, urls.host, urls.path, best.rule, coalesce(best.verdict, 'allow') AS verdict
+SELECT
+    page_id,
+    urls.host,
+    urls.path,
+    best.rule,
+    coalesce(best.verdict, if(listed_domain IS NULL, 'allow', 'block')) AS verdict,
+    listed_domain
 FROM urls
 LEFT JOIN LATERAL (
     SELECT rules.host || rules.path AS rule, verdict

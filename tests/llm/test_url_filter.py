@@ -16,9 +16,11 @@ from tests.support import assert_same_rows, final_plan, frame
 RULES = "host string, path string, verdict string"
 
 
-def judge(spark, urls, rules, **options):
-    pages = frame(spark, "page_id bigint, url string", enumerate(urls))
-    return judge_urls(pages, frame(spark, RULES, rules), **options)
+def judge(spark, urls, rules, domains=()):
+    pages = with_clashes(frame(spark, "page_id bigint, url string", enumerate(urls)), "host", "key")
+    blocklist = frame(spark, "domain string", zip(domains))
+    judged = judge_urls(pages, blocklist, frame(spark, RULES, rules)).where("key = 'mine'")
+    return judged.drop("key")
 
 
 def test_a_cascade_is_exact_where_its_first_filter_is_not(spark):
@@ -50,21 +52,21 @@ def test_hosts_paths_and_precedence(spark):
         ("", "", "block"),
     ]
     cases = {
-        "HTTP://WWW.Example.ORG/es/Ñ?a=/b#c": ("www.example.org", "/es/Ñ", "example.org/es/", "block"),
+        "X://W.Example.ORG/es/Ñ?a=/b#c": ("w.example.org", "/es/Ñ", "example.org/es/", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
-        "http://example.org?/es/": ("example.org", "", None, "ask"),
-        "http://example.org:80/es/": ("example.org:80", "/es/", None, "ask"),
-        "x://É.net/a\nb://spam.test": ("É.net", "/a\nb://spam.test", None, "ask"),
+        "http://example.org?/es/": ("example.org", "", None, "allow"),
+        "http://example.org:80/es/": ("example.org:80", "/es/", None, "allow"),
+        "x://É.net/a\nb://spam.test": ("É.net", "/a\nb://spam.test", None, "allow"),
         "http://bc.a.test/long": ("bc.a.test", "/long", "bc.a.test/l", "block"),
         "http://both.test/": ("both.test", "/", "both.test/", "block"),
         "://spam.test": ("spam.test", "", "spam.test", "block"),
         "://" + "a." * 50_000 + "org/": ("a." * 50_000 + "org", "/", "org/", "allow"),
-        "example.org/es/": ("", "", None, "ask"),
-        "": ("", "", None, "ask"),
-        None: ("", "", None, "ask"),
+        "example.org/es/": ("", "", None, "allow"),
+        "": ("", "", None, "allow"),
+        None: ("", "", None, "allow"),
     }
-    judged = judge(spark, [*cases, *cases], rules * 2, unlisted="ask").drop("page_id")
+    judged = judge(spark, [*cases, *cases], rules * 2).drop("page_id", "listed_domain")
     assert_same_rows(judged, [(url, *outcome) for url, outcome in cases.items()] * 2)
 
 
@@ -78,17 +80,18 @@ def test_a_long_list_agrees_with_trying_every_rule(spark):
     rules = {place(): chance.choice(["allow", "block"]) for _ in range(400)}
     places = [place() for _ in range(3000)]
     urls = [f"https://{host}{path}" for host, path in places]
-    judged = judge(spark, urls, [(*rule, verdict) for rule, verdict in rules.items()])
+    domains = [host for host, _ in places[:60] if "." in host] + [None, ""]
+    judged = judge(spark, urls, [(*rule, verdict) for rule, verdict in rules.items()], domains)
 
     for (host, path), row in zip(places, in_order(judged, "page_id"), strict=True):
         fitting = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
         best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
-        assert (row["rule"], row["verdict"]) == (best and "".join(best), rules.get(best, "allow"))
+        domain = max((d for d in domains if f".{host}".endswith(f".{d}")), key=len, default=None)
+        assert (row["rule"], row["listed_domain"]) == (best and "".join(best), domain)
+        assert row["verdict"] == rules.get(best, "block" if domain else "allow")
     assert not re.search("Join|Exchange|Python|Arrow", final_plan(judged))
 
 
-def test_no_rules_no_pages_and_clashing_columns(spark):
-    assert judge(spark, [], [("org", "/", "block")]).count() == 0
-    pages = with_clashes(frame(spark, "url string", [("a://b/",)]), "key", "rule", "host", "verdict")
-    [row] = judge_urls(pages, frame(spark, RULES, [])).collect()
-    assert (row.key, row.rule, row.host, row.verdict) == ("mine", None, "b", "allow")
+def test_no_rules_and_no_pages(spark):
+    assert judge(spark, [], [("org", "/", "block")], ["org"]).count() == 0
+    assert_same_rows(judge(spark, ["a://b/"], []), [(0, "a://b/", "b", "/", None, None, "allow")])
