@@ -1,8 +1,8 @@
 """From raw documents to token ids: the corpus pipeline, stage by stage.
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept
-and ``sf_dir`` the folder with the corpus tables. All but the last return rows of ``docs`` unchanged,
-with all their columns, and every stage gives no rows for no rows.
+and ``sf_dir`` the folder with the corpus tables. All but the last return rows of ``docs`` as they
+are, with all their columns, and every stage gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from streetbook.sources.scratch import output_folder, write_table
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are at least half in the languages that the ``lang`` column teaches.
 
-    Null texts and those without a letter go. A null ``lang`` is no reason to go, but if no row
-    teaches a language, none is recognised and nothing stays.
+    Null texts and those without a letter go, while a null ``lang`` is no reason to. If no row
+    teaches a language, there is nothing to judge by and all stay.
     """
-    return keep_languages(docs, learn_languages(docs))
+    profiles = learn_languages(docs)
+    return keep_languages(docs, profiles) if profiles.languages else docs
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a ``benchmark`` item, or a shorter item.
+    """Drop the documents that hold ten words in a row of a ``benchmark`` item, or a shorter item.
 
     Null and empty texts stay, and repeated rows share their verdict.
     """
