@@ -61,7 +61,7 @@ class SortedRows:
     def add_nearest(
         self, column: str, before: str, after: str, within: Sequence[str] = ()
     ) -> SortedRows:
-        """Add the nearest value of ``column`` that is not null, at or ``before`` and at or ``after``.
+        """Add the nearest non-null ``column`` at or ``before``, and at or ``after``, each row.
 
         ``within`` are leading order columns that make a group, beyond which nothing is sought.
         """

@@ -52,10 +52,13 @@ def cleansed_addresses(
         )
     )
     doors = resolved.dropna().groupBy(*_DOOR).agg(F.min("request_id").alias("point_id"))
-    return lookup(resolved, doors, _DOOR).withColumn("point_id", F.coalesce("point_id", "request_id"))
+    points = lookup(resolved, doors, _DOOR)
+    return points.withColumn("point_id", F.coalesce("point_id", "request_id"))
 
 
-def cleanse_address_book(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cleanse_address_book(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Correct typed streets and codes, merge the entries for one door, and queue what is left.
 
     ``output/address_book`` gets the delivery points that have a code, ``output/review`` the
@@ -81,10 +84,10 @@ def _with_street_codes(addresses: DataFrame, folded: DataFrame) -> DataFrame:
     Each address is looked up twice in one join: among all codes, and ``only`` under its own.
     """
     only = F.explode(F.array_distinct(F.array(F.lit(0), F.zeroifnull("cep"))))
-    listed = folded.where(F.col("cep").between(1, MAX_POSTAL_CODE)).withColumn("value", F.col("cep"))
+    listed = folded.where(F.col("cep").between(1, MAX_POSTAL_CODE))
     fitting = with_covering_values(
         addresses.withColumn("at", place_on_street(F.col("house_number"))).withColumn("only", only),
-        served_intervals(listed.withColumn("only", only)),
+        served_intervals(listed.withColumn("value", F.col("cep")).withColumn("only", only)),
         [*_PLACE, "street", "only"],
     )
     single = F.when(F.col("n_values") == 1, F.col("min_value"))

@@ -64,7 +64,7 @@ def served_intervals(rows: DataFrame) -> DataFrame:
 
 @keeps_only_result
 def codes_by_address(addresses: DataFrame, folded: DataFrame) -> DataFrame:
-    """For each normalised request, how many codes of ``folded`` fit it, and the code if one does."""
+    """For each normalised request, how many codes of ``folded`` fit, and the code if one does."""
     listed = folded.select(*_STREET, F.col("cep").alias("value"), "stretch")
     at = place_on_street(F.col("house_number")).alias("at")
     typed = addresses.select("request_id", *_STREET, at)
@@ -80,7 +80,7 @@ def codes_by_address(addresses: DataFrame, folded: DataFrame) -> DataFrame:
 def closest_streets(
     addresses: DataFrame, folded: DataFrame, max_edits: int = MAX_EDITS
 ) -> DataFrame:
-    """Each normalised request with the closest street that ``folded`` has in its locality. Exact."""
+    """Each normalised request with the closest street of ``folded`` in its locality. Exact."""
     listed = materialize(folded.select(*_STREET).distinct()).dropna()
     exact = listed.withColumns({"matched_street": F.col("street"), "edit_distance": F.lit(0)})
     typed = addresses.select("request_id", *_STREET)

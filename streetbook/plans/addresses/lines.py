@@ -72,8 +72,8 @@ def _words(requests: DataFrame) -> DataFrame:
         typed_postal_code(F.regexp_extract(line, _CODE, 1)).alias("cep"),
         F.array_compact(parts).alias("parts"),
     )
-    opens_part = F.flatten(F.transform("parts", lambda part: F.transform(part, lambda _, i: i == 0)))
-    breaks = F.array_compact(F.transform(opens_part, lambda opens, i: F.when(opens & (i > 0), i + 1)))
+    opens = F.flatten(F.transform("parts", lambda part: F.transform(part, lambda _, i: i == 0)))
+    breaks = F.array_compact(F.transform(opens, lambda first, i: F.when(first & (i > 0), i + 1)))
     return lines.withColumns({"words": F.flatten("parts"), "breaks": breaks}).drop("parts")
 
 

@@ -16,7 +16,7 @@ _STREET = ["uf", "locality", "street"]
 
 
 def street_suggestions(addresses: DataFrame, folded: DataFrame, per_text: int) -> DataFrame:
-    """For each locality and ``typed_text``, the ``per_text`` most requested streets that it matches.
+    """For each locality and ``typed_text``, the ``per_text`` most requested matching streets.
 
     A text of three or more characters matches a street if it starts one of its words, and a shorter
     one if it is a whole word. ``addresses`` are the normalised requests that are counted.

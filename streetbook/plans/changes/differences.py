@@ -85,7 +85,10 @@ def diff_street_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_postal_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, compact_after: int = COMPACT_AFTER
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Bring the stored postal table to the current release, and return the rows to add and remove.
 

@@ -73,7 +73,10 @@ def merge_changes(
 
 
 def merge_street_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, compact_after: int = COMPACT_AFTER
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Merge the change feed into ``output/streets``, and set unusable changes aside."""
     return merge_changes(

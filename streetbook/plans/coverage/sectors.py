@@ -21,7 +21,7 @@ def sector_shares(streets: DataFrame, localities: DataFrame) -> DataFrame:
     municipality with the most codes ``is_main``; of several, the one with the smallest number.
     """
     raw = streets.select("cep", "loc_nu").union(localities.select("cep", "loc_nu"))
-    typed = raw.select(postal_code("cep").alias("cep"), coerce_key("loc_nu").alias("cod_localidade"))
+    typed = raw.select(postal_code("cep"), coerce_key("loc_nu")).toDF("cep", "cod_localidade")
     municipalities = inherited_municipalities(localities).dropna(subset="municipio_ibge")
     located = lookup(typed, municipalities, "cod_localidade", "inner")
     pairs = materialize(located.select("cep", "municipio_ibge").distinct())

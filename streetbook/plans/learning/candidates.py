@@ -101,7 +101,7 @@ def candidate_entries(
 
 
 def _readings(addresses: DataFrame, named_entries: DataFrame) -> DataFrame:
-    """Each address with each ``name`` as typed, and if its locality has neither, all the closest."""
+    """Each address with each typed ``name``, and with all closest ones if none is listed."""
     keys = ["locality", "name"]
     typed = addresses.withColumn("kind", first_word(F.col("street")))
     typed = typed.withColumn("name", F.explode(F.array_distinct("names")))
@@ -113,7 +113,7 @@ def _readings(addresses: DataFrame, named_entries: DataFrame) -> DataFrame:
 
 
 def _per_anchor(rows: DataFrame, parts_name: str, *carried: str) -> DataFrame:
-    """A distinct row per complete ``anchor``, known by its hash, with the array of its other parts."""
+    """A distinct row per complete ``anchor``, with the array of its other parts, all as hashes."""
     rows = rows.withColumn("sector", F.floor(F.col("cep") / CODES_PER_SECTOR))
     anchors = []
     for keys, parts in _ANCHORS.items():
@@ -137,13 +137,17 @@ def _agreements_by_join(probes: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _agreements_by_subset(probes: DataFrame, offers: DataFrame) -> DataFrame:
-    """As :func:`_agreements_by_join`, but a street also counts under each subset of its agreement."""
+    """As :func:`_agreements_by_join`, but a street counts under each subset of its agreement."""
     agreement = F.col("agreement")
 
+    def if_chosen(part: Column, bit: Column) -> Column:
+        return F.when(F.getbit(agreement, bit) == 1, part).otherwise(0)
+
     def per_subset(rows: DataFrame, parts: str, n_subsets: int) -> DataFrame:
-        chosen = F.transform(parts, lambda x, bit: F.when(F.getbit(agreement, bit) == 0, 0).otherwise(x))
+        chosen = F.transform(parts, if_chosen)
         subset = F.when(~F.exists(chosen, F.isnull), F.xxhash64("anchor", chosen))
-        subsets = rows.withColumn("agreement", F.explode(F.sequence(F.lit(0), F.lit(n_subsets - 1))))
+        each_subset = F.explode(F.sequence(F.lit(0), F.lit(n_subsets - 1)))
+        subsets = rows.withColumn("agreement", each_subset)
         return subsets.withColumn("subset", subset).dropna(subset="subset")
 
     at = place_on_street(F.when(agreement >= _NUMBER_FITS, F.col("house_number")))

@@ -107,12 +107,13 @@ def _signals() -> dict[str, Column]:
     name_edits = F.least(*(_edits(a, b, up_to=6) for a, b in name_pairs))
     name_likeness = 1 - F.least(F.try_divide(name_edits, F.length(typed.names[0])), F.lit(1))
     code_edits = _edits(typed.cep.cast("string"), listed.cep.cast("string"), up_to=2)
+    typed_sector, listed_sector = (F.floor(side.cep / CODES_PER_SECTOR) for side in (typed, listed))
     locality_edits = _edits(typed.locality, listed.locality, up_to=1)
     number_fits = stretch_holds(listed.stretch, typed.house_number)
     return {
         "same_code": code_edits == 0,
         "similar_code": code_edits <= 2,
-        "same_sector": F.floor(typed.cep / CODES_PER_SECTOR) == F.floor(listed.cep / CODES_PER_SECTOR),
+        "same_sector": typed_sector == listed_sector,
         "other_code": code_edits > 0,
         "same_label": typed.street == listed.street,
         "same_type": F.array_contains(listed.kinds, first_word(typed.street)),

@@ -17,7 +17,7 @@ from streetbook.plans.learning.evaluation import is_held_out, report_accuracy
 from streetbook.sources.scratch import keeps_only_result, materialize, output_folder, write_table
 from streetbook.sources.tables import read_table
 
-# Each clue is also credited with this many streets of the usual mix of types, so rare ones say little.
+# Each clue is credited with this many streets of the usual mix of types, so rare ones say little.
 SMOOTHING_STREETS = 50
 
 
@@ -69,7 +69,8 @@ class TypeModel:
         )
         top = F.col("best.score")
         unseen = F.greatest(1 - F.zeroifnull("seen_share"), F.lit(0)) * F.exp(-top)
-        total = F.aggregate(F.coalesce("scores", F.array()), unseen, lambda s, x: s + F.exp(x - top))
+        scores = F.coalesce("scores", F.array())
+        total = F.aggregate(scores, unseen, lambda so_far, score: so_far + F.exp(score - top))
         return (
             streets.join(scored, "log_nu", "left")
             .withColumn("best", F.greatest("best", usual))

@@ -15,7 +15,7 @@ from streetbook.functions.numbers import MAX_POSTAL_CODE
 from streetbook.operators.ordered import SortedRows
 from streetbook.operators.relational import lookup
 from streetbook.plans.postal.cleaning import typed_localities, typed_neighbourhoods, typed_streets
-from streetbook.plans.postal.table import joined_rows
+from streetbook.plans.postal.table import POSTAL_COLUMNS, joined_rows
 from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
 from streetbook.sources.tables import read_release
 
@@ -33,8 +33,8 @@ def with_inferred_keys(
     For locality and neighbourhood, ``_listed`` and ``_inferred`` columns say what the key is.
     """
     for place, table in zip(_KEYS, (localities, neighbourhoods)):
-        listed = table.select(_KEYS[place], F.lit(True).alias(f"{place}_listed")).dropna().distinct()
-        streets = lookup(streets, listed, _KEYS[place]).fillna(False, f"{place}_listed")
+        listed = table.select(_KEYS[place], F.lit(True).alias(f"{place}_listed")).dropna()
+        streets = lookup(streets, listed.distinct(), _KEYS[place]).fillna(False, f"{place}_listed")
     streets = materialize(streets)
 
     completed = lookup(streets, _agreed_keys(streets), ["uf", "cep"])
@@ -50,11 +50,12 @@ def complete_postal_table(
 ) -> DataFrame:
     """The postal table with unknown places taken from the streets with the nearest codes.
 
-    It replaces ``output/postal_table``. ``output/report`` counts the keys inferred and left unlisted.
+    It replaces ``output/postal_table``. ``output/report`` counts the inferred and unlisted keys.
     """
     folder = output_folder(spark, output, "complete_postal_table")
     streets, neighbourhoods, localities = read_release(spark, data_dir)
-    places = typed_neighbourhoods(neighbourhoods).distinct(), typed_localities(localities).distinct()
+    typed = typed_neighbourhoods(neighbourhoods), typed_localities(localities)
+    places = [table.distinct() for table in typed]
     flags = [f"{place}_inferred" for place in _KEYS]
     with temporary_tables(spark):
         completed = materialize(with_inferred_keys(typed_streets(streets).distinct(), *places))
@@ -63,8 +64,8 @@ def complete_postal_table(
             *(F.count_if(_stays_unlisted(place)).alias(f"n_{place}_unlisted") for place in _KEYS),
         )
         logger.info("completed keys: %s", write_table(report, f"{folder}/report").first().asDict())
-        rows = joined_rows(completed, *places, carry=flags)
-        return write_table(rows.select(*rows.drop(*flags).columns, *flags), f"{folder}/postal_table")
+        rows = joined_rows(completed, *places, carry=flags).select(*POSTAL_COLUMNS, *flags)
+        return write_table(rows, f"{folder}/postal_table")
 
 
 def _stays_unlisted(place: str) -> Column:

@@ -30,7 +30,8 @@ def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
     """
     downloads = archives.select("archive_path", F.col("archive_bytes").alias("content"))
     entries = expand_archives(downloads, inner_pattern=r".*\.zip")
-    blocks = write_table(entries.dropna("all", subset=["content", "error"]), f"{output}/member_blocks")
+    found = entries.dropna("all", subset=["content", "error"])
+    blocks = write_table(found, f"{output}/member_blocks")
     corrupt = blocks.dropna(subset="error").select("archive_path", "inner_archive", "error")
     if n_corrupt := write_table(corrupt, f"{output}/corrupt_archives").count():
         logger.warning("%d archive(s) are corrupt; see %s/corrupt_archives", n_corrupt, output)
@@ -67,7 +68,8 @@ def repeated_downloads(archives: DataFrame) -> DataFrame:
 def feed_table(spark: SparkSession, output: str) -> StoredTable:
     """The current snapshot of every feed."""
     schema = f"feed_id bigint, archive_path string, fetched_at timestamp, {POSTAL_SCHEMA}"
-    return StoredTable(spark, f"{output}/feeds", schema, ["feed_id"], ["fetched_at", "archive_path"])
+    version = ["fetched_at", "archive_path"]
+    return StoredTable(spark, f"{output}/feeds", schema, ["feed_id"], version)
 
 
 def publish_feeds(archives: DataFrame, output: str, layout: Layout = Layout()) -> DataFrame:

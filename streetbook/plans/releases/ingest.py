@@ -199,6 +199,6 @@ def _publish(releases: ParsedReleases, output: str, single_file: bool) -> DataFr
 
 
 def _release_id(release: Column) -> Column:
-    """A name that any file system takes, however long or odd the release's is: its end and digest."""
+    """The end and the digest of a name, which any file system takes however odd the name is."""
     readable = F.regexp_replace(F.right(release, F.lit(48)), "[^0-9A-Za-z.]+", "_")
     return F.concat(readable, F.lit("-"), F.left(F.sha2(release, 256), F.lit(32)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,10 @@ class StoragePath:
         """The absolute, percent-encoded form in which Spark reports file paths."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def arrow_uri(self) -> str:
+        """The form in which Arrow's file systems take the path, for opening it within a task."""
+        return re.sub(r"\As3a:", "s3:", self.uri())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -24,7 +30,7 @@ class StoragePath:
         if not self.exists():
             return []
         folders = (entry.getPath() for entry in self._fs.listStatus(self._path))
-        return [folder.getName() for folder in folders if self._fs.exists(folder.suffix("/_SUCCESS"))]
+        return [path.getName() for path in folders if self._fs.exists(path.suffix("/_SUCCESS"))]
 
 
 class OwnFolder(StoragePath):

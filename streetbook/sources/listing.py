@@ -32,7 +32,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     One task lists ``root`` itself, and its subfolders are shared out.
     """
-    uri = StoragePath(spark, root).uri()
+    uri = StoragePath(spark, root).arrow_uri()
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
     top = expand_rows(start, "folder", partial(_entries, uri, recursive=False), _ENTRY)
     folders = top.where(F.col("size_bytes").isNull()).select(F.col("file_path").alias("folder"))
@@ -47,8 +47,8 @@ def is_hidden(file_path: Column) -> Column:
 
 
 def read_listed(files: DataFrame, root: str, record_end: bytes | None = None) -> DataFrame:
-    """Add the ``content`` of each ``file_path``: whole, or in blocks of records with ``block_no``."""
-    read = partial(_contents, StoragePath(files.sparkSession, root).uri(), record_end)
+    """Add the ``content`` of each ``file_path``: whole, or in numbered blocks of records."""
+    read = partial(_contents, StoragePath(files.sparkSession, root).arrow_uri(), record_end)
     named = spread_by(files, ["file_path"]).withColumn("source", F.col("file_path"))
     return expand_rows(named, "source", read, "block_no int, content binary")
 

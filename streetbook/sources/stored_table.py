@@ -55,7 +55,8 @@ class StoredTable:
         if not self.exists():
             return updates
         stored = F.struct(*(F.col("newest")[name].alias(name) for name in self.version))
-        return lookup(updates, self._newest(), self.key, "left_anti", stored >= F.struct(*self.version))
+        is_known = stored >= F.struct(*self.version)
+        return lookup(updates, self._newest(), self.key, "left_anti", is_known)
 
     def compact(self, min_deltas: int = COMPACT_AFTER) -> None:
         """Fold the deltas into a new snapshot if there are ``min_deltas`` of them.
@@ -74,12 +75,14 @@ class StoredTable:
         numbers = (int(name.partition("-")[0]) for name in self._current_folders())
         number = max(numbers, default=-1) + 1
         # Snapshot rows get no number, which ranks them below all deltas of the same version.
-        numbered = rows.withColumn("delta", F.lit(number if kind == _DELTA else None).cast("bigint"))
-        return write_table(numbered, f"{self.path}/{number:010}-{kind}").drop("delta")
+        delta = F.lit(number if kind == _DELTA else None).cast("bigint")
+        folder = f"{self.path}/{number:010}-{kind}"
+        return write_table(rows.withColumn("delta", delta), folder).drop("delta")
 
     def _stored(self) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in self._current_folders()]
-        return self.spark.read.schema(f"{self.schema}, live boolean, delta bigint").parquet(*folders)
+        reader = self.spark.read.schema(f"{self.schema}, live boolean, delta bigint")
+        return reader.parquet(*folders)
 
     def _stamp(self) -> Column:
         return F.struct(*self.version, "delta")

@@ -53,7 +53,7 @@ class Member(NamedTuple):
 
 @dataclass(frozen=True)
 class Unzipper:
-    """The settings of :func:`streetbook.sources.archives.expand_archives`, applied to one archive."""
+    """The settings of :func:`archives.expand_archives`, applied to one archive."""
 
     member_pattern: str
     inner_pattern: str | None

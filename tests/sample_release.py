@@ -83,7 +83,7 @@ def file_rows(release: str, files: dict[str, bytes]) -> list[dict]:
 
 
 def written_files(output: Path) -> dict[str, list[bytes]]:
-    """The contents of the files in each folder of an ingest, by the release that its report names."""
+    """The files in each folder of an ingest, by the release that its report names."""
     report = pq.read_table(output / "report").drop_columns("detail").to_pylist()
     releases = {output / row["folder"]: row["release"] for row in report if row["folder"]}
     assert set(releases) == set(output.glob("postal/*/"))

@@ -75,7 +75,9 @@ def test_fields_joined_into_a_line_are_recovered(spark, data_root):
     assert (bag(parts) & expected).total() >= 0.95 * expected.total()
 
 
-@pytest.mark.parametrize("form", ["%1$s, %2$s - %3$s, %4$s/%5$s %6$s", "%6$s %4$s-%5$s, %1$s %2$s, %3$s"])
+@pytest.mark.parametrize(
+    "form", ["%1$s, %2$s - %3$s, %4$s/%5$s %6$s", "%6$s %4$s-%5$s, %1$s %2$s, %3$s"]
+)
 def test_fields_as_typed_are_recovered_from_punctuated_lines(spark, data_root, form):
     data = str(data_root / "sf0.01")
     requests = read_table(spark, data, "address_requests").where("typed_line IS NULL").distinct()

@@ -41,6 +41,6 @@ def test_job_matches_its_statement(outcomes, case):
     if inexact := SUMS_OF_FRACTIONS.get(case[0]):
         order = [(name, "ascending") for name in result.column_names]
         result, expected = result.sort_by(order), expected.sort_by(order)
-        assert result[inexact].to_pylist() == pytest.approx(expected[inexact].to_pylist(), rel=1e-12)
+        assert result[inexact].to_numpy() == pytest.approx(expected[inexact].to_numpy(), rel=1e-12)
         result, expected = result.drop_columns(inexact), expected.drop_columns(inexact)
     assert_same_rows(result, expected)

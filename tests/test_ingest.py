@@ -135,7 +135,8 @@ def test_a_street_file_of_many_blocks_passes_whole(spark, tmp_path):
     codes = range(1_000_000, 1_080_000)
     streets = "".join(f"{cep}@SP@1@10@@Número {cep}@@{cep}@Rua@S@R\r\n" for cep in codes)
     content = streets.encode("latin-1")
-    archives = frame(spark, "release_archives", [archive_row("big", download(with_street(content)))])
+    archive = archive_row("big", download(with_street(content)))
+    archives = frame(spark, "release_archives", [archive])
 
     rows = ingest.ingest_archives(archives, str(tmp_path)).select("cep", "logradouro")
     assert_same_rows(rows, [(cep, f"Rua Número {cep}") for cep in codes])

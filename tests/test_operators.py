@@ -166,7 +166,10 @@ def test_nearest_values_are_found_across_slices(spark, many_partitions):
     def nearest(group: int, numbers: range) -> str | None:
         return next((known[group, n] for n in numbers if (group, n) in known), None)
 
-    expected = [(g, n, v, nearest(g, range(n, -1, -1)), nearest(g, range(n, 300))) for g, n, v in rows]
+    expected = [
+        (group, n, value, nearest(group, range(n, -1, -1)), nearest(group, range(n, 300)))
+        for group, n, value in rows
+    ]
     assert_same_rows(ordered.add_nearest("value", "before", "after", ["g"]).rows, expected)
 
 

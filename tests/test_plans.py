@@ -85,14 +85,15 @@ def test_unpacking_reads_each_archive_once(spark, data_root, tmp_path):
     archives = read_table(spark, str(data_root / "sf0.01"), "release_archives")
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda content: reads.add(1) or content, "binary")
-    unpack_archives(archives.withColumn("archive_bytes", counted("archive_bytes")), str(tmp_path)).count()
+    watched = archives.withColumn("archive_bytes", counted("archive_bytes"))
+    unpack_archives(watched, str(tmp_path)).collect()
     assert reads.value == archives.count()
 
 
 def test_stray_files_are_not_decoded(spark):
     files = frame(spark, "release_files", file_rows("one", release_files()))
     is_stray = F.col("file_path").rlike(r"\.bak$|/antigo/")
-    guarded = F.when(is_stray, F.raise_error("a stray file was read")).otherwise(F.col("file_bytes"))
+    guarded = F.when(is_stray, F.raise_error("read a stray file")).otherwise(F.col("file_bytes"))
     blocks = table_blocks(materialize(files).withColumn("file_bytes", guarded), Layout())
     assert len({block.path for block in blocks.collect()}) == files.count()
 

@@ -61,7 +61,8 @@ TOWN = {
         (6, "SP", "Um", "Rua Sol", 100.0, "09000-000"),
     ),
 }
-ABBREVIATED = [("Doutor", "Dr")] * 6 + [("Dourado", "Dr")] * 2 + [("Doutor", "Rd")] * 5
+NAMES = [("Doutor", "Dr")] * 6 + [("Dourado", "Dr")] * 2 + [("Doutor", "Rd")] * 5
+ABBREVIATED = [(str(log_nu), *names) for log_nu, names in enumerate(NAMES)]
 DIGEST_A, DIGEST_B = (hashlib.sha256(content).hexdigest() for content in (b"a", b"b"))
 
 # For each job, its input tables and its whole result.
@@ -159,11 +160,7 @@ EXAMPLES = {
         ],
     ),
     "mine_abbreviations": (
-        {
-            "streets": rows(
-                "log_nu log_no log_no_abrev", *((str(n), *pair) for n, pair in enumerate(ABBREVIATED))
-            )
-        },
+        {"streets": rows("log_nu log_no log_no_abrev", *ABBREVIATED)},
         [("dr", "doutor", 6, 0.75)],
     ),
     "detect_unchanged_releases": (
