@@ -7,5 +7,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The functions that run in tasks travel with them, so executors need not have the library installed.
+# Functions travel with the tasks that run them, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

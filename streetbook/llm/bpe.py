@@ -2,7 +2,7 @@
 
 Each task runs its texts through one streaming encoder or decoder, a fragment at a time, so the
 memory for the work does not depend on the length of a text or of a word. Results equal those of
-the ``tokenizers`` library, except for characters so new that its Unicode tables and Python's differ.
+the ``tokenizers`` library, except for recent characters on which their Unicode tables differ.
 """
 
 from __future__ import annotations

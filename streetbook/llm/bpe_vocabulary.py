@@ -95,10 +95,11 @@ def parse_vocabulary(tokenizer_json: str) -> Vocabulary:
 def sufficient_lookahead(merges: Iterable[tuple[int, int, int]], lengths: Sequence[int]) -> int:
     """How many bytes back from the end of a word further bytes can change its tokens.
 
-    ``merges`` are ``(left, right, merged)`` by rank. Further bytes first put the token at the end in
-    doubt. A merge whose right token is in doubt puts its left token in doubt too, and with it all
-    that later merges make of that token. Doubt thus moves left at most one token per merge, along
-    a chain of rising ranks, and the longest chain bounds it (Berglund and van der Merwe, NCMA 2023).
+    ``merges`` are ``(left, right, merged)`` by rank. Further bytes first put the token at the end
+    in doubt. A merge whose right token is in doubt puts its left token in doubt too, and with it
+    all that later merges make of that token. Doubt thus moves left at most one token per merge,
+    along a chain of rising ranks, and the longest chain bounds it (Berglund and van der Merwe,
+    NCMA 2023).
     """
     reach: dict[int, int] = defaultdict(int)
     used: set[int] = set()

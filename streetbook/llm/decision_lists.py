@@ -116,7 +116,10 @@ def _best_splits(
         return []
     n_below = np.cumsum(np.bincount(level_of))[:-1]
     right_below = np.cumsum(np.bincount(level_of, target))[:-1]
-    sides = {True: (target.sum() - right_below, len(target) - n_below), False: (right_below, n_below)}
+    sides = {
+        True: (target.sum() - right_below, len(target) - n_below),
+        False: (right_below, n_below),
+    }
     splits = []
     for above, (n_right, n_covered) in sides.items():
         gains = n_right * np.log2(np.maximum(n_right, 1) / n_covered / target.mean())
@@ -129,7 +132,8 @@ def _between(low: float, high: float) -> float:
     """A number near the middle of the gap, with as few digits as will do."""
     middle = (low + high) / 2
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 17))
-    return next((x for x in rounded if abs(x - middle) <= (high - low) / 4 and x < high), float(low))
+    near = (value for value in rounded if abs(value - middle) <= (high - low) / 4 and value < high)
+    return next(near, float(low))
 
 
 def _prune(

@@ -17,11 +17,11 @@ _NO_TEMPLATES = "[]"
 
 
 def induce_wrappers(pages: DataFrame, pages_per_host: int = 16) -> DataFrame:
-    """The ``templates`` of each ``host`` whose pages share a layout, as JSON of bounded size.
+    """The ``templates`` of each ``host`` whose pages share a layout, as JSON.
 
-    They are fitted on at most ``pages_per_host`` pages, chosen by a hash of their ``url``. Each task
-    chooses before the shuffle, so a host with most of the pages costs no more than another. Pages
-    without a host or without ``html`` teach nothing, and copies of an article count once.
+    They are fitted on at most ``pages_per_host`` pages, chosen by a hash of their ``url``. Each
+    task chooses before the shuffle, so a host with most of the pages costs no more than another.
+    Pages without a host or without ``html`` teach nothing, and copies of an article count once.
     """
     pages = pages.select(url_host("url").alias("host"), "url", whole_text("html").alias("html"))
     usable = pages.where((F.col("host") != "") & (F.col("html") != ""))
@@ -31,7 +31,7 @@ def induce_wrappers(pages: DataFrame, pages_per_host: int = 16) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Add the main ``text`` of each whole ``html``, by default with wrappers induced from ``pages``.
+    """Add the main ``text`` of each whole ``html``, by default with the wrappers of ``pages``.
 
     The text is what the content slot of the host's template holds, without the template's constant
     texts and without what the markup itself calls menus, adverts, forms, comments and the like.

@@ -1,4 +1,4 @@
-"""The corpus jobs. Each is a function of ``(spark, data_dir)`` that runs one operator on a table."""
+"""The corpus jobs: functions of ``(spark, data_dir)`` that each run one operator on a table."""
 
 from __future__ import annotations
 
@@ -78,11 +78,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with a classifier that heuristic labellers teach."""
     documents = read_corpus(spark, data_dir, "documents")
-    return score_quality(documents, train_quality_scorer(documents)).select("doc_id", "score", "kept")
+    scorer = train_quality_scorer(documents)
+    return score_quality(documents, scorer).select("doc_id", "score", "kept")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode each document, and give its number of tokens and digests of both results."""
+    """Encode and decode each document, count its tokens, and digest both results."""
     vocabulary = read_vocabulary(tokenizer or default_tokenizer())
     encoded = encode_texts(read_corpus(spark, data_dir, "documents"), vocabulary, decoded=True)
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
@@ -97,13 +98,14 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of each page."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that come from benchmark items, and digest these items."""
-    documents, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_leaks(documents, benchmark).select(
+    documents = read_corpus(spark, data_dir, "documents")
+    return find_leaks(documents, read_corpus(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -133,7 +133,8 @@ def infer_mixtures(
         trial_shares, likelihood = fit(growing, trial)
         pays = likelihood > best[growing] + cost[growing]
         grown = growing[pays]
-        chosen[grown], shares[grown], best[grown] = trial[pays], trial_shares[pays], likelihood[pays]
+        chosen[grown], shares[grown] = trial[pays], trial_shares[pays]
+        best[grown] = likelihood[pays]
         growing = grown[(best[grown] + cost[grown] < 0) & ~chosen[grown].all(axis=1)]
     return shares, alone
 

@@ -44,7 +44,7 @@ class _Totals:
     """The size of the training texts."""
 
     n_documents: int
-    n_tokens: int
+    n_tokens: int | np.ndarray
     n_distinct: int
 
 
@@ -75,7 +75,8 @@ def score_with_ngrams(
         totals = _Totals(*training, *_sums(by_order[0], "n_distinct"))
         counts = union_parts(by_order)
 
-        cells = map_blocks(blocks, counts, partial(_held_out_cells, totals), "cell bigint, n bigint")
+        tally = partial(_held_out_cells, totals)
+        cells = map_blocks(blocks, counts, tally, "cell bigint, n bigint")
         weights = _fit_weights(cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow(), order)
 
         schema = (
@@ -91,11 +92,12 @@ def _sums(rows: DataFrame, *columns: str) -> list[int]:
 
 
 def _estimates(
-    block: Block, counts: list[np.ndarray], n_tokens: np.ndarray, n_documents: int, n_distinct: int
+    totals: _Totals, block: Block, counts: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each token's bucket, and its probability by each order from 0; zero for unseen contexts."""
-    contexts = [n_tokens, *(block.previous(shorter, n_documents) for shorter in counts[:-1])]
-    estimates = np.full((len(counts) + 1, len(block.tokens)), 1 / (n_distinct + 1))
+    contexts = [totals.n_tokens]
+    contexts += [block.previous(shorter, totals.n_documents) for shorter in counts[:-1]]
+    estimates = np.full((len(counts) + 1, len(block.tokens)), 1 / (totals.n_distinct + 1))
     buckets = np.zeros(len(block.tokens), np.int64)
     for length, (count, context) in enumerate(zip(counts, contexts)):
         estimates[length + 1] = count / np.maximum(context, 1)
@@ -116,7 +118,8 @@ def _held_out_cells(totals: _Totals, block: Block, counts: list[np.ndarray]) ->
         for order, count in enumerate(counts, 1)
     ]
     other_tokens = totals.n_tokens - block.lengths[block.owners]
-    buckets, ratios = _estimates(block, rest, other_tokens, totals.n_documents - 1, totals.n_distinct)
+    others = _Totals(totals.n_documents - 1, other_tokens, totals.n_distinct)
+    buckets, ratios = _estimates(others, block, rest)
     ratios /= ratios.max(axis=0)
     levels = np.rint(-np.log2(np.maximum(ratios, 2.0 ** (1 - _RATIO_LEVELS)), dtype=np.float32))
     cells = np.ravel_multi_index((buckets, *levels.astype(np.int8)), _histogram_shape(len(counts)))
@@ -125,14 +128,16 @@ def _held_out_cells(totals: _Totals, block: Block, counts: list[np.ndarray]) ->
 
 
 def _fit_weights(histogram: pa.Table, order: int) -> np.ndarray:
-    """The weights by bucket and order. One token's worth of prior keeps each usable one positive."""
+    """The weights by bucket and order. A prior of one token keeps each usable one positive."""
     histogram = histogram.sort_by("cell")
     shape = _histogram_shape(order)
     buckets, *levels = np.unravel_index(histogram["cell"].to_numpy(), shape)
     levels, sizes = np.stack(levels), histogram["n"].to_numpy()
     ratios = np.where(levels < _RATIO_LEVELS - 1, 0.5**levels, 0)
 
-    usable = np.arange(order + 1)[:, None] <= np.arange(shape[0]) // _COUNT_BUCKETS + bool(len(sizes))
+    # Without any training token, even the unigram estimate is undefined.
+    highest_order = np.arange(shape[0]) // _COUNT_BUCKETS + (len(sizes) > 0)
+    usable = np.arange(order + 1)[:, None] <= highest_order
     weights = prior = usable / usable.sum(axis=0)
     for _ in range(_EM_STEPS):
         joint = weights[:, buckets] * ratios
@@ -142,10 +147,10 @@ def _fit_weights(histogram: pa.Table, order: int) -> np.ndarray:
     return weights.T
 
 
-def _score(totals: _Totals, weights: np.ndarray, block: Block, counts: list[np.ndarray]) -> pa.Table:
-    buckets, estimates = _estimates(
-        block, counts, np.array(totals.n_tokens), totals.n_documents, totals.n_distinct
-    )
+def _score(
+    totals: _Totals, weights: np.ndarray, block: Block, counts: list[np.ndarray]
+) -> pa.Table:
+    buckets, estimates = _estimates(totals, block, counts)
     mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
     base = (counts[0] + 0.5) / (totals.n_tokens + 0.5 * (totals.n_distinct + 1))
     return pa.table(

@@ -92,8 +92,8 @@ def _classified(
 
     links = _verified(_pivot_pairs(members, similarity), sequences, similarity)
     labels = connected_components(links).select("node", "component")
-    further = _remaining_links(_blocks_to_search(members, labels, block_words), sequences, similarity)
-    labels = connected_components(further.union(labels))
+    placed = _blocks_to_search(members, labels, block_words)
+    labels = connected_components(_remaining_links(placed, sequences, similarity).union(labels))
 
     labelled = _with_label(texts.select("digest", "node"), labels)
     classified = lookup(rows.select("doc_id", "row_key", "digest"), labelled, "digest")
@@ -185,8 +185,11 @@ def _blocks_to_search(members: DataFrame, labels: DataFrame, block_words: int) -
         F.col("n_mixed") + F.pmod(lot, F.col("n_blocks") - F.col("n_mixed"))
     )
     place = F.struct("bucket", block.alias("block"), "n_mixed", "n_blocks")
-    placed = lookup(members, buckets, "bucket", "inner")
-    return placed.groupBy("node").agg(F.min("label").alias("label"), F.collect_list(place).alias("places"))
+    return (
+        lookup(members, buckets, "bucket", "inner")
+        .groupBy("node")
+        .agg(F.min("label").alias("label"), F.collect_list(place).alias("places"))
+    )
 
 
 def _remaining_links(placed: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
@@ -206,14 +209,14 @@ def _remaining_links(placed: DataFrame, sequences: DataFrame, similarity: float)
 def _search_blocks(texts: pa.Table, similarity: float) -> pa.Table:
     nodes, labels, blocks = (texts[name].to_numpy() for name in ("node", "label", "block"))
     sketches = texts["sketches"].combine_chunks().flatten().to_numpy().reshape(len(texts), -1)
-    bucket, n_sketches = texts["bucket"][0].as_py(), sketches.shape[1]
-    lots = (mix(nodes) >> 48).astype(np.int32)
+    sketch_numbers = np.arange(sketches.shape[1], dtype=np.int32)
+    bucket, lots = texts["bucket"][0].as_py(), (mix(nodes) >> 48).astype(np.int32)
     # The pairs within a mixed block are due when it meets the first block of the largest class.
     within_block = texts["second"][0] == texts["n_mixed"][0]
 
     def is_due(text: int, others: np.ndarray) -> np.ndarray:
         """Of all buckets and blocks that two texts share, one is drawn by lot to compare them."""
-        turns = (np.arange(n_sketches, dtype=np.int32) + lots[text] + lots[others, None]) % n_sketches
+        turns = (sketch_numbers + lots[text] + lots[others, None]) % len(sketch_numbers)
         drawn = ((sketches[others] == sketches[text]) * (turns + 1)).argmax(axis=1)
         return (sketches[text, drawn] == bucket) & (within_block | (blocks[others] != blocks[text]))
 

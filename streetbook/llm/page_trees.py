@@ -196,7 +196,7 @@ def _continues(run: Node, node: Node) -> bool:
 
 
 def _unmark_frames(node: Node, n_outside: int) -> None:
-    """What has the title and most of the text, as a form around a whole page has, is no furniture."""
+    """What holds the title and most of the text, like a form around a page, is no furniture."""
     for child in node.children:
         if child.furniture and any(inner.tag in ("main", "h1") for inner in child.walk()):
             child.furniture = child.tag == "header" or _unmarked_chars(child) <= 2 * n_outside

@@ -1,8 +1,8 @@
 """Joining up the similar texts among those that one task holds, by prefix filtering.
 
 With each text's numbered words sorted from rare to common, two similar texts must share one of
-their first few (Xiao et al., WWW 2008). Only texts that do, that share enough words in all, and that
-are not yet connected are aligned.
+their first few (Xiao et al., WWW 2008). Only texts that do, that share enough words in all, and
+that are not yet connected are aligned.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def connecting_links(
 ) -> Iterator[tuple[int, int]]:
     """As few pairs of ``texts`` as connect all similar ones among the pairs for which ``is_due``.
 
-    Texts of equal ``labels`` are connected already. Those of the commonest label are only looked up.
+    Texts of equal ``labels`` are connected already. Those of the commonest are only looked up.
     """
     index = _PrefixIndex(texts, similarity)
     classes = np.unique(labels, return_inverse=True)[1]
@@ -31,13 +31,18 @@ def connecting_links(
     for text in np.flatnonzero(~in_largest):
         others = index.sharing_prefix(text)
         others = others[(in_largest[others] | (others > text)) & (classes[others] != classes[text])]
-        for other in index.sharing_enough(text, others[is_due(text, others)]) if len(others) else ():
-            if classes[other] != classes[text] and are_similar(texts[text], texts[other], similarity):
+        if not len(others):
+            continue
+        for other in index.sharing_enough(text, others[is_due(text, others)]):
+            is_apart = classes[other] != classes[text]
+            if is_apart and are_similar(texts[text], texts[other], similarity):
                 classes[classes == classes[text]] = classes[other]
                 yield text, other
 
 
 class _PrefixIndex:
+    """The texts as sorted ranks of their numbered words, and the texts whose prefix has each."""
+
     def __init__(self, texts: list[np.ndarray], similarity: float) -> None:
         self._lengths = np.array([len(text) for text in texts])
         self._bounds = bounds_of(self._lengths)

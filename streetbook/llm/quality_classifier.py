@@ -35,6 +35,7 @@ logger = logging.getLogger(__name__)
 
 _FEATURE_BITS = 18
 _N_FEATURES = 1 << _FEATURE_BITS
+_SPARSE_VECTOR = "columns array<int>, values array<float>"
 _ROWS_PER_SHARD = 2500
 _GRADIENT_STEPS = 150
 _RIDGE = 1e-4
@@ -50,7 +51,7 @@ _KIND_OF_BYTE = np.array(
 
 @dataclass(frozen=True)
 class QualityScorer:
-    """A weight for each hashed feature and, last, the intercept, with the model that taught them."""
+    """A weight per hashed feature and, last, the intercept, with the model that taught them."""
 
     weights: np.ndarray
     label_model: LabelModel
@@ -87,7 +88,7 @@ def train_quality_scorer(
     n_rows = max(label_model.n_documents, 1)
     n_shards = math.ceil(min(n_rows, max_training_rows) / _ROWS_PER_SHARD)
     drawn = texts.where(F.pmod("lot", F.lit(n_rows)) < max_training_rows)
-    features = computed(_feature_lists, "columns array<int>, values array<float>", whole_text("text"))
+    features = computed(_feature_lists, _SPARSE_VECTOR, whole_text("text"))
     examples = drawn.select("lot", text_counts("text").alias("counts"), features.alias("features"))
     examples = examples.select("lot", label_model.posterior(votes).alias("label"), "features.*")
     shard = F.pmod(F.xxhash64("lot"), F.lit(n_shards))

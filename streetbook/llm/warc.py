@@ -36,7 +36,9 @@ CHUNK_BYTES = 1 << 20
 
 _PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 1 << 10
 _CHUNKS = (
@@ -66,7 +68,7 @@ def write_warc(
     only, so read through it: a lost task can leave others behind.
     """
     spark = pages.sparkSession
-    target = StoragePath(spark, f"{folder}/archives").uri()
+    target = StoragePath(spark, f"{folder}/archives").arrow_uri()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumns(

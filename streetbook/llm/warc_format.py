@@ -32,7 +32,7 @@ def write_record(
 
 
 def read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[dict[str, Any]]:
-    """The chunks of the payloads of all records of an uncompressed stream; at least one for each."""
+    """The payload chunks of all records of an uncompressed stream, at least one for each."""
     record_no = 0
     while version := archive.readline(64):
         if not version.strip():

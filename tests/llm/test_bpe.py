@@ -81,7 +81,8 @@ def test_the_lookahead_covers_merges_that_ripple_back_through_a_word():
     tokens = [token for token in made_up["model"]["vocab"] if len(token) == 1]
     tokens += map("".join, pairs)
     made_up["model"] |= {"vocab": {token: n for n, token in enumerate(tokens)}, "merges": pairs}
-    vocabulary, library = parse_vocabulary(json.dumps(made_up)), Tokenizer.from_str(json.dumps(made_up))
+    vocabulary = parse_vocabulary(json.dumps(made_up))
+    library = Tokenizer.from_str(json.dumps(made_up))
 
     assert vocabulary.lookahead == 25
     text = "".join(letters[: 26 - n % 7] for n in range(200))
@@ -117,5 +118,6 @@ def test_decoding_to_text_skips_null_and_unknown_ids(spark):
     vocabulary, _, _, library = tokenizers(WORD_ENDS)
     ids = library.encode("Olá,  Mundo 🏠", add_special_tokens=False).ids
     token_ids = F.when(F.col("id") == 0, F.lit([-1, *ids[:2], None, *ids[2:], 10**6]))
-    rows = decode_tokens(spark.range(2).withColumn("token_ids", token_ids), vocabulary, as_text=True)
+    rows = spark.range(2).withColumn("token_ids", token_ids)
+    rows = decode_tokens(rows, vocabulary, as_text=True)
     assert [row["decoded"] for row in in_order(rows, "id")] == ["olá , mundo 🏠", ""]

@@ -11,7 +11,15 @@ import pytest
 from streetbook.llm import decontamination
 from streetbook.llm.decontamination import decontaminate, find_leaks
 from streetbook.llm.words import ALPHANUMERIC, Words
-from tests.llm.corpora import SCHEMAS, bare_words, documents, in_order, odd_texts, with_clashes, words
+from tests.llm.corpora import (
+    SCHEMAS,
+    bare_words,
+    documents,
+    in_order,
+    odd_texts,
+    with_clashes,
+    words,
+)
 from tests.support import frame
 
 
@@ -38,14 +46,15 @@ def test_agrees_with_brute_force_in_one_pass_and_in_several(spark, max_index_byt
     items += [(100, items[9][1]), items[9], (None, "same line"), (7, None), (8, "?!"), (9, "X")]
     texts = odd_texts()
     for _ in range(120):
-        quoted = [chance.choice(passages)[chance.randint(0, 3) :] for _ in range(chance.randint(0, 3))]
+        chosen = chance.sample(passages, chance.randint(0, 3))
+        quoted = [passage[chance.randint(0, 3) :] for passage in chosen]
         parts = [word for part in quoted for word in part + words(chance, chance.randint(0, 2))]
         texts.append(chance.choice([" ", ", ", "\n"]).join(parts).title())
     # An item that runs from the end of one document into the next is in neither.
     texts += [" ".join(passages[0][:2]), " ".join(passages[0][2:9])]
 
     benchmark = frame(spark, SCHEMAS["benchmark"], items)
-    leaks = in_order(find_leaks(documents(spark, texts), benchmark, max_index_bytes=max_index_bytes))
+    leaks = in_order(find_leaks(documents(spark, texts), benchmark, 10, max_index_bytes))
     found = [(row["n_words"], row["n_hit"], row["items"]) for row in leaks]
     assert found == [brute_force(text, items) for text in texts]
     for row in leaks:
@@ -61,7 +70,8 @@ def test_equal_hashes_are_not_enough(monkeypatch):
 
 
 def test_removing_documents_or_spans_keeps_all_else(spark):
-    texts = ["É um: Two plus TWO? Four! — and two plus two", "two plus three", None, "", "two plus two"]
+    twice = "É um: Two plus TWO? Four! — and two plus two"
+    texts = [twice, "two plus three", None, "", "two plus two"]
     rows = with_clashes(documents(spark, texts), "leaks", "spans", "n_hit")
     rows, benchmark = rows.union(rows), frame(spark, SCHEMAS["benchmark"], [(1, "two plus two")])
 

@@ -26,8 +26,9 @@ LAYOUTS = {
     '<h1>{title}</h1><div class="w">{body}</div></div><div class="u"><div class="v"><p>{remark}'
     '</p></div></div></div><div class="e">We use cookies on this site.</div>',
     "named.test": '<header><h1>Site</h1></header><nav><a href="/">{ad}</a></nav><main><article>'
-    '<header><h1>{title}</h1></header><div class="ad-slot">{ad}</div>{body}<form>Mail <input></form>'
-    '<footer>Tags</footer></article><section id="comments"><article>{remark}</article></section>'
+    '<header><h1>{title}</h1></header><div class="ad-slot">{ad}</div>{body}'
+    "<form>Mail <input></form><footer>Tags</footer></article>"
+    '<section id="comments"><article>{remark}</article></section>'
     "</main><aside>{remark}</aside><footer>Imprint</footer>",
 }
 
@@ -68,6 +69,16 @@ def test_a_host_may_have_several_layouts():
     assert all(main_text(parse_page(html), templates) == article for html, article in pages)
 
 
+def test_a_part_that_a_page_lacks_does_not_shift_its_alignment():
+    chance, pages = random.Random(3), []
+    for n in range(12):
+        article, ad = " ".join(words(chance, 150)), " ".join(words(chance, 6))
+        parts = ["Welcome", *[ad] * (n % 2), article, "Goodbye for now"]
+        pages.append((parse_page("".join(f"<div>{part}</div>" for part in parts)), article))
+    templates = induce_templates(page for page, _ in pages)
+    assert all(main_text(page, templates) == article for page, article in pages)
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     [(html, article)] = site("named.test", 1)
     copies = [parse_page(html.replace("Imprint", f"Visitor {n}")) for n in range(10)]
@@ -92,8 +103,10 @@ def test_a_paragraph_is_template_only_if_many_pages_all_have_it():
         ("<p>1 < 2 <![if x]> 3 </q></div><p>cut <a href='", "1 < 2 3 cut"),
         ("<div>" * 5000 + "deep<p>down", "deep down"),
         ("<nav>menu</nav><footer>imprint</footer>", ""),
+        ('<div class="has-sidebar"><p id="x3ad4">a<p class="cookieBar">b<p id="ad1">c', "a"),
+        ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_of_a_single_page(html, text):
     assert read_alone(html) == text
@@ -127,8 +140,11 @@ def test_tree_matching_finds_the_largest_alignment():
 
 
 def test_hosts_odd_rows_and_clashing_columns(spark, many_partitions):
-    sizes = zip(LAYOUTS, (300, 2, 5, 1))
-    cases = [(f"http://{h}/{n}", *page) for h, size in sizes for n, page in enumerate(site(h, size))]
+    cases = [
+        (f"http://{host}/{n}", *page)
+        for host, n_pages in zip(LAYOUTS, (300, 2, 5, 1))
+        for n, page in enumerate(site(host, n_pages))
+    ]
     lines = prose(random.Random(2), 200_000).split("\n")
     cases += [
         ("http://bare.test/none", None, ""),

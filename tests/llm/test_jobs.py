@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import random
 import re
 import zlib
+from itertools import compress
 from statistics import mean
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from streetbook.llm import jobs
@@ -34,7 +37,8 @@ def sample(data_root) -> str:
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory) -> str:
     texts = odd_texts()[:-1] * 2
-    urls = [None, "", "org/", "HTTP://A.ORG/es/", "x://example.org/en/12", "x://b.com/de/?a", "x://org"]
+    urls = [None, "", "org/", "x://org", "HTTP://A.ORG/es/", "x://example.org/en/12"]
+    urls += ["x://b.com/de/?a", "x://free-bets.example.com/fr/", "x://m.free-bets.example.com/"]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[(n, text, [None, "aa"][n % 2], None, None) for n, text in enumerate(texts)],
@@ -47,7 +51,8 @@ def odd_corpus(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", ["url_verdicts", "warc_round_trip", "benchmark_leaks"])
 def test_job_matches_its_statement(spark, sample, odd_corpus, name):
     for data in (sample, odd_corpus):
-        result, expected = jobs.JOBS[name](spark, data), run_corpus_sql(sql_statements()[name], data)
+        result = jobs.JOBS[name](spark, data)
+        expected = run_corpus_sql(sql_statements()[name], data)
         assert result.columns == expected.column_names
         assert_same_rows(result, expected)
 
@@ -63,7 +68,8 @@ def test_languages_are_right_on_held_out_documents_whose_labels_are_unused(spark
     predicted = in_order(jobs.document_languages(spark, sample))
     held_out = [zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1 for row in rows]
     assert [row["held_out"] for row in predicted] == held_out
-    assert mean(p["lang_pred"] == r["lang"] for p, r in zip(predicted, rows) if p["held_out"]) > 0.99
+    is_right = [answer["lang_pred"] == row["lang"] for answer, row in zip(predicted, rows)]
+    assert mean(compress(is_right, held_out)) > 0.99
 
     relabelled = [row | {"lang": "xx"} if is_out else row for row, is_out in zip(rows, held_out)]
     data = write_corpus(tmp_path, documents=relabelled)
@@ -89,6 +95,23 @@ def test_page_texts_are_the_articles_of_the_sample(spark, sample):
     assert_same_rows(jobs.page_texts(spark, sample), expected)
 
 
+def test_token_digests_are_those_of_the_tokenizers_library(spark, sample):
+    library, expected = Tokenizer.from_file(jobs.default_tokenizer()), []
+    for row in table_rows(sample, "documents"):
+        ids = library.encode(row["text"], add_special_tokens=False).ids
+        texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in texts)
+        expected.append((row["doc_id"], len(ids), *digests))
+    assert_same_rows(jobs.token_digests(spark, sample), expected)
+
+
+def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample):
+    rows = jobs.language_model_scores(spark, sample).collect()
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 1) for row in rows)
+    assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
+    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
 def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path):
     chance = random.Random(1)
     clean, question = [prose(chance, 80) for _ in range(40)], prose(chance, 14)
@@ -128,5 +151,10 @@ def test_stages_take_nulls_repeats_long_texts_and_clashing_columns(spark, odd_co
     assert [row.doc_id for row in tokenize(spark, docs, odd_corpus).collect()] == [9]
 
 
+def test_without_any_known_language_no_document_is_rejected(spark, odd_corpus):
+    docs = frame(spark, SCHEMAS["documents"], [(1, "kata mina", None, None, None)])
+    assert_same_rows(corpus_pipeline.filter_by_language(spark, docs, odd_corpus), docs)
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []

@@ -29,7 +29,8 @@ def profiles(spark):
 
 def test_proportions_and_language_sets(spark, profiles):
     chance = random.Random(2)
-    mixes = [{"aa": 3}, {"bb": 400}, {"cc": 40}, {"aa": 500, "bb": 100}, dict.fromkeys(SYLLABLES, 300)]
+    mixes = [{"aa": 3}, {"bb": 400}, {"cc": 40}, {"aa": 500, "bb": 100}]
+    mixes.append(dict.fromkeys(SYLLABLES, 300))
     parts = [{language: prose(chance, n, language) for language, n in mix.items()} for mix in mixes]
     texts = [" ".join(part.values()) for part in parts]
 

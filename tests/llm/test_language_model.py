@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetbook.llm.language_model import score_with_ngrams
-from tests.llm.corpora import ascii_lower, documents, in_order, odd_texts, spaced_words, with_clashes
+from tests.llm.corpora import (
+    ascii_lower,
+    documents,
+    in_order,
+    odd_texts,
+    spaced_words,
+    with_clashes,
+)
 from tests.support import frame
 
 START, END = 0, 1
@@ -22,7 +29,8 @@ class CountedModel:
 
     def __init__(self, texts: list[str | None], order: int) -> None:
         self.order = order
-        self.ngrams = Counter(g[-n:] for t in texts for g in self.grams(t) for n in range(1, order + 1))
+        grams = (gram for text in texts for gram in self.grams(text))
+        self.ngrams = Counter(gram[skipped:] for gram in grams for skipped in range(order))
         self.contexts = Counter()
         for ngram, count in self.ngrams.items():
             self.contexts[ngram[:-1]] += count

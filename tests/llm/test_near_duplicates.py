@@ -121,11 +121,12 @@ def test_large_groups_of_copies_and_near_copies_are_whole(spark):
 def test_odd_texts_and_ids(spark):
     texts = odd_texts()
     long_copy = " ".join(edited(random.Random(5), bare_words(texts[-1]), 300))
-    rows = [*enumerate(texts), (10, long_copy), (11, "X!"), (11, "X!"), (None, "x"), (None, "alone")]
-    rows += [(12, "one id"), (12, "two texts"), (12, "two texts"), (None, None)]
-    clashing = with_clashes(frame(spark, "doc_id bigint, text string", rows), "row", "node", "row_key")
+    rows = [*enumerate(texts), (10, long_copy), (11, "X!"), (11, "X!"), (None, "x")]
+    rows += [(None, "alone"), (12, "one id"), (12, "two texts"), (12, "two texts"), (None, None)]
+    clashing = frame(spark, "doc_id bigint, text string", rows)
+    clashing = with_clashes(clashing, "row", "node", "row_key")
 
     class_ids = [0, 0, *range(2, 10), 9, 4, 4, 4, None, 12, 12, 12, 0]
     assert_same_rows(duplicate_classes(clashing), [(row[0], c) for row, c in zip(rows, class_ids)])
-    kept = [rows[0], *rows[2:10], *rows[14:17]]
-    assert_same_rows(drop_near_duplicates(clashing), [(*row, "mine", "mine", "mine") for row in kept])
+    kept = [(*row, "mine", "mine", "mine") for row in [rows[0], *rows[2:10], *rows[14:17]]]
+    assert_same_rows(drop_near_duplicates(clashing), kept)

@@ -37,7 +37,8 @@ def plain_counts(text: str | None) -> tuple:
     repeated = {start + n for start, w in enumerate(windows) if seen[w] > 1 for n in range(5)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 10 or 100 * len(repeated) > 20 * len(found)
-    return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), n_symbols, n_dup_lines, len(repeated), failed
 
 
 def mixed_corpus(n_texts: int, seed: int) -> list[str]:
@@ -101,8 +102,8 @@ def test_em_recovers_the_accuracies_of_labellers_and_beats_their_majority(spark)
     truth = np.where(chance.random(20_000) < 0.7, 1, -1)
     accuracies = {"a": 0.95, "b": 0.85, "c": 0.65, "d": 0.6, "e": 0.55}
     votes = {
-        name: np.where(chance.random(20_000) < accuracy, truth, -truth) * (chance.random(20_000) < 0.8)
-        for name, accuracy in accuracies.items()
+        name: truth * chance.choice([1, -1, 0], 20_000, p=[0.8 * right, 0.8 * (1 - right), 0.2])
+        for name, right in accuracies.items()
     }
     rows = spark.createDataFrame(pa.table({**votes, "truth": truth}))
     model = fit_label_model(rows.drop("truth"))
