@@ -10,7 +10,7 @@ from streetbook.functions.records import BLOCK_SIZE
 from streetbook.sources import zip_members
 from streetbook.sources.files import path_below
 from streetbook.sources.filesystem import StoragePath
-from streetbook.sources.listing import is_hidden, list_files, read_listed
+from streetbook.sources.listing import list_files, read_listed
 from streetbook.sources.streams import expand_rows
 
 # Executors need not have this package installed.
@@ -28,8 +28,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").alias("archive_bytes"),
     )
-    path = F.col("file_path")
-    passed_over = path.endswith(".zip") & (is_hidden(path) | (F.col("size_bytes") == 0))
+    passed_over = F.col("file_path").endswith(".zip") & F.col("uri").isNull()
     others = read_listed(list_files(spark, folder).where(passed_over), folder)
     return found.union(others.select("file_path", "modified_at", "content"))
 

@@ -12,11 +12,12 @@ from functools import partial
 
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetbook.functions.records import BLOCK_SIZE
 from streetbook.operators.partitioning import spread_by
+from streetbook.sources.files import path_below
 from streetbook.sources.filesystem import StoragePath
 from streetbook.sources.streams import expand_rows, read_blocks
 
@@ -24,26 +25,27 @@ from streetbook.sources.streams import expand_rows, read_blocks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRY = "file_path string, size_bytes bigint, modified_at timestamp"
-_HIDDEN_NAME = r"(?:\A|/)(?:\.|_(?!metadata|common_metadata)[^/=]*+(?:/|\z))"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``file_path`` within ``root``, ``size_bytes`` and ``modified_at`` of every file below it.
 
-    One task lists ``root`` itself, and its subfolders are shared out.
+    ``uri`` is what Spark's readers call the file, or null if they pass it over. One task lists
+    ``root`` itself, and its subfolders are shared out.
     """
-    uri = StoragePath(spark, root).arrow_uri()
+    location = StoragePath(spark, root)
+    entries = partial(_entries, location.arrow_uri())
     start = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
-    top = expand_rows(start, "folder", partial(_entries, uri, recursive=False), _ENTRY)
+    top = expand_rows(start, "folder", partial(entries, recursive=False), _ENTRY)
     folders = top.where(F.col("size_bytes").isNull()).select(F.col("file_path").alias("folder"))
-    descend = partial(_entries, uri, recursive=True)
+    descend = partial(entries, recursive=True)
     below = expand_rows(spread_by(folders, ["folder"]), "folder", descend, _ENTRY)
-    return top.union(below).where(F.col("size_bytes").isNotNull())
+    files = top.union(below).where(F.col("size_bytes").isNotNull())
 
-
-def is_hidden(file_path: Column) -> Column:
-    """Whether Spark's readers leave this file out when they read the folder above it."""
-    return file_path.rlike(_HIDDEN_NAME)
+    seen = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    uri = F.col("_metadata.file_path")
+    uris = seen.select(path_below(uri, location).alias("file_path"), uri.alias("uri"))
+    return files.join(uris, "file_path", "left")
 
 
 def read_listed(files: DataFrame, root: str, record_end: bytes | None = None) -> DataFrame:

@@ -48,6 +48,8 @@ class StoredTable:
 
     def append(self, updates: DataFrame) -> DataFrame:
         """Add ``updates``, in which a key has one version, and return them as stored."""
+        if StoragePath(self.spark, self._folder(self._next_number(), _SNAPSHOT)).exists():
+            self.compact(min_deltas=0)
         return self._write(updates, _DELTA)
 
     def newer(self, updates: DataFrame) -> DataFrame:
@@ -71,13 +73,18 @@ class StoredTable:
         snapshots = [place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)]
         return names[max(snapshots, default=0) :]
 
+    def _next_number(self) -> int:
+        return max((int(name.split("-")[0]) for name in self._current_folders()), default=-1) + 1
+
+    def _folder(self, number: int, kind: str) -> str:
+        return f"{self.path}/{number:010}-{kind}"
+
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        numbers = (int(name.partition("-")[0]) for name in self._current_folders())
-        number = max(numbers, default=-1) + 1
+        number = self._next_number()
         # Snapshot rows get no number, which ranks them below all deltas of the same version.
         delta = F.lit(number if kind == _DELTA else None).cast("bigint")
-        folder = f"{self.path}/{number:010}-{kind}"
-        return write_table(rows.withColumn("delta", delta), folder).drop("delta")
+        stored = write_table(rows.withColumn("delta", delta), self._folder(number, kind))
+        return stored.drop("delta")
 
     def _stored(self) -> DataFrame:
         folders = [f"{self.path}/{name}" for name in self._current_folders()]

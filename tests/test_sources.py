@@ -153,7 +153,11 @@ def test_an_update_that_was_stopped_counts_for_nothing_and_leaves_nothing(spark,
 
     table.append(updates(spark, ("a", 2, "new")))
     assert_same_rows(table.read(), [("a", 2, "new"), ("b", 1, "kept")])
-    assert len(list(tmp_path.iterdir())) == 2
+    table.compact(min_deltas=1)
+    (tmp_path / "0000000002-snapshot" / "_SUCCESS").unlink()
+    table.append(updates(spark, ("b", 2, None)))
+    assert_same_rows(table.read(), [("a", 2, "new")])
+    assert all((folder / "_SUCCESS").exists() for folder in tmp_path.iterdir())
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
