@@ -2,7 +2,8 @@
 
 Each task streams its own archives to or from shared storage, through Arrow's file systems. A
 payload of any size is read as numbered chunks that carry its digest so far, so no record is ever
-held whole, and its digest and length come with its last chunk, without any grouping.
+held whole, and its digest and length come with its last chunk, without any grouping. The table can
+be stored, filtered, and streamed into new archives.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -26,19 +29,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from streetbook.llm.batches import limit_batches, pieces
 from streetbook.llm.warc_format import MalformedArchive, read_chunks, write_record
 from streetbook.operators.relational import lookup
 from streetbook.sources.filesystem import StoragePath
 from streetbook.sources.scratch import materialize, temporary_tables, write_table
 
 RESPONSE, REVISIT = "response", "revisit"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 32 << 10
+ARCHIVE_BYTES = 256 << 20
 
 _PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
+_RECORDS_KEPT_TOGETHER = 1000
+_BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 1 << 10
 _CHUNKS = (
@@ -47,12 +54,14 @@ _CHUNKS = (
     "fields map<string, string>, http_head binary, error string"
 )
 
+Record = tuple[dict[str, str], Iterable[bytes]]
+
 
 def write_warc(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 0,
-    archive_bytes: int = 256 << 20,
+    archive_bytes: int = ARCHIVE_BYTES,
     captured_at: datetime | None = None,
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html``, and list the archives written.
@@ -67,23 +76,32 @@ def write_warc(
     is also stored as the table ``manifest`` in ``folder``. It names the files of successful tasks
     only, so read through it: a lost task can leave others behind.
     """
-    spark = pages.sparkSession
-    target = StoragePath(spark, f"{folder}/archives").arrow_uri()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")}
     )
+    with temporary_tables(pages.sparkSession):
+        revisits = materialize(_revisits(pages.where(F.col("size") >= min_revisit_bytes)))
+        marked = lookup(pages, revisits, ["page_id", "digest"])
+        return _write(marked, partial(_page_records, date=date), folder, archive_bytes)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive, n_records in _write_archives(_records(batches, date), target, archive_bytes):
-            yield pa.record_batch({"archive": [archive], "n_records": [n_records]})
 
-    with temporary_tables(spark):
-        revisits = materialize(_revisits(pages.where(F.col("size") >= min_revisit_bytes)))
-        records = lookup(pages, revisits, ["page_id", "digest"])
-        written = records.mapInArrow(write, "archive string, n_records bigint")
-        return write_table(written, f"{folder}/manifest")
+def write_warc_chunks(
+    chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES
+) -> DataFrame:
+    """As :func:`write_warc`, for rows of :func:`read_warc_chunks` in any order.
+
+    Each record is streamed from its sorted chunks. One that lacks or repeats a chunk fails the job.
+    """
+    neighbours = F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER)
+    ordered = (
+        chunks.where(F.col("error").isNull())
+        .select("archive", "record_no", "chunk_no", "fields", "http_head", "data")
+        .repartition("archive", neighbours)
+        .sortWithinPartitions("archive", "record_no", "chunk_no")
+    )
+    return _write(ordered, _chunked_records, folder, archive_bytes)
 
 
 def read_warc_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -91,8 +109,8 @@ def read_warc_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Dat
 
     A row has the ``archive``, ``record_no``, ``record_id`` and ``record_type``, its ``chunk_no``
     from 0, at most ``chunk_bytes`` of ``data``, and the length and base32 SHA-1 of the payload up
-    to its end. The chunk that ``is_last`` also has the record's ``fields``, by lower-case name, and
-    its ``http_head``. An empty payload is one empty chunk.
+    to its end, which are those of the whole if it ``is_last``. It also has the record's ``fields``,
+    by lower-case name, and its ``http_head``. An empty payload is one empty chunk.
 
     A damaged archive gives the chunks before the damage, and then a row with only ``archive`` and
     ``error``. Null and repeated URIs are passed over.
@@ -125,7 +143,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     """
     stated = F.col("fields")["warc-payload-digest"]
     differs = stated.startswith("sha1:") & (stated != F.concat(F.lit("sha1:"), "digest_so_far"))
-    wrong = F.when((F.col("record_type") == RESPONSE) & differs, "a payload has the wrong digest")
+    ends_response = F.col("is_last") & (F.col("record_type") == RESPONSE)
+    wrong = F.when(ends_response & differs, "a payload has the wrong digest")
     fault = F.concat("archive", F.lit(": "), F.coalesce("error", wrong))
     wanted = F.col("is_last") & F.col("record_type").isin(RESPONSE, REVISIT)
     records = materialize(
@@ -159,9 +178,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return lookup(digests, originals, "digest").where("page_id < original").distinct()
 
 
-def _records(
-    batches: Iterable[pa.RecordBatch], date: str
-) -> Iterator[tuple[dict[str, str], bytes, memoryview]]:
+def _page_records(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[Record]:
     for batch in batches:
         for page, payload in zip(batch.drop_columns("payload").to_pylist(), batch["payload"]):
             is_revisit = page["original"] is not None
@@ -179,24 +196,49 @@ def _records(
             if is_revisit:
                 fields["WARC-Profile"] = _REVISIT_PROFILE
                 fields["WARC-Refers-To"] = _record_id(page["original"], page["digest"])
-            body = memoryview(b"" if is_revisit else payload.as_buffer())
-            yield fields, _HTTP_HEAD.format(page["size"]).encode(), body
+            head = _HTTP_HEAD.format(page["size"]).encode()
+            body = b"" if is_revisit else payload.as_buffer()
+            fields["Content-Length"] = str(len(head) + len(body))
+            starts = range(0, len(body), CHUNK_BYTES)
+            yield fields, [head, *(body[start : start + CHUNK_BYTES] for start in starts)]
 
 
 def _record_id(page_id: int | None, digest: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest.hex()}').urn}>"
 
 
+def _chunked_records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
+    rows = (row for batch in batches for piece in pieces(batch) for row in piece.to_pylist())
+    for _, chunks in groupby(rows, itemgetter("archive", "record_no")):
+        first = next(chunks)
+        start = [first["http_head"] or b"", first["data"]]
+        yield dict(first["fields"]), chain(start, map(itemgetter("data"), chunks))
+
+
+def _write(
+    rows: DataFrame, to_records: Callable[..., Iterator[Record]], folder: str, archive_bytes: int
+) -> DataFrame:
+    limit_batches(rows.sparkSession)
+    target = StoragePath(rows.sparkSession, f"{folder}/archives").arrow_uri()
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive, n_records in _write_archives(to_records(batches), target, archive_bytes):
+            yield pa.record_batch({"archive": [archive], "n_records": [n_records]})
+
+    written = rows.mapInArrow(write, "archive string, n_records bigint")
+    return write_table(written, f"{folder}/manifest")
+
+
 def _write_archives(
-    records: Iterator[tuple], folder: str, archive_bytes: int
+    records: Iterator[Record], folder: str, archive_bytes: int
 ) -> Iterator[tuple[str, int]]:
     storage, path = FileSystem.from_uri(folder)
     for first in records:
         storage.create_dir(path)
         name, n_records = f"{uuid.uuid4().hex}.warc.gz", 0
-        with storage.open_output_stream(f"{path}/{name}.open", None, CHUNK_BYTES) as archive:
+        with storage.open_output_stream(f"{path}/{name}.open", None, _BUFFER_BYTES) as archive:
             for record in chain([first], records):
-                write_record(archive, *record, CHUNK_BYTES)
+                write_record(archive, *record)
                 n_records += 1
                 if archive.tell() >= archive_bytes:
                     break
@@ -207,7 +249,7 @@ def _write_archives(
 def _archive_chunks(uri: str, chunk_bytes: int) -> Iterator[dict[str, Any]]:
     storage, path = FileSystem.from_uri(uri)
     with storage.open_input_stream(path, compression=None) as stream:
-        archive: BinaryIO = io.BufferedReader(stream, CHUNK_BYTES)
+        archive: BinaryIO = io.BufferedReader(stream, _BUFFER_BYTES)
         if archive.peek(2).startswith(b"\x1f\x8b"):
             archive = gzip.GzipFile(fileobj=archive)
         try:

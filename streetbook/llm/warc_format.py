@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any, BinaryIO
 
 _LINE_END = b"\r\n"
@@ -18,16 +18,17 @@ class MalformedArchive(ValueError):
     """The bytes are not a sequence of whole WARC records."""
 
 
-def write_record(
-    archive: BinaryIO, fields: Mapping[str, str], head: bytes, payload: memoryview, chunk_bytes: int
-) -> None:
-    """Append a record whose block is ``head`` and ``payload``, as a gzip member of its own."""
-    fields = {**fields, "Content-Length": len(head) + len(payload)}
+def write_record(archive: BinaryIO, fields: Mapping[str, str], block: Iterable[bytes]) -> None:
+    """Append a record as a gzip member of its own. The parts of its ``block`` are never joined."""
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+    [missing] = (int(value) for name, value in fields.items() if name.lower() == "content-length")
     compressor = zlib.compressobj(_GZIP_LEVEL, wbits=_GZIP_MEMBER)
-    archive.write(compressor.compress(f"WARC/1.1\r\n{header}\r\n".encode() + head))
-    for start in range(0, len(payload), chunk_bytes):
-        archive.write(compressor.compress(payload[start : start + chunk_bytes]))
+    archive.write(compressor.compress(f"WARC/1.1\r\n{header}\r\n".encode()))
+    for part in block:
+        archive.write(compressor.compress(part))
+        missing -= len(part)
+    if missing:
+        raise MalformedArchive("a record does not have the length that it states")
     archive.write(compressor.compress(2 * _LINE_END) + compressor.flush())
 
 
@@ -73,8 +74,8 @@ def _block_chunks(
             "bytes_so_far": end,
             "digest_so_far": base64.b32encode(digest.digest()).decode(),
             "is_last": end == size,
-            "fields": fields if end == size else None,
-            "http_head": http_head if end == size else None,
+            "fields": fields,
+            "http_head": http_head,
         }
 
 

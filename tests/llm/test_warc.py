@@ -11,7 +11,7 @@ import zlib
 
 import pytest
 
-from streetbook.llm.warc import archived_pages, read_warc_chunks, write_warc
+from streetbook.llm.warc import archived_pages, read_warc_chunks, write_warc, write_warc_chunks
 from streetbook.llm.warc_format import read_chunks
 from tests.llm.corpora import SCHEMAS, prose, with_clashes
 from tests.support import assert_same_rows, frame
@@ -77,6 +77,18 @@ def test_chunks_reassemble_the_payload_and_carry_its_digest_so_far(spark, tmp_pa
     assert so_far == LONG.encode()
 
 
+def test_chosen_records_are_streamed_into_new_archives(spark, tmp_path):
+    pages = [(1, "a://keep", LONG), (2, "a://drop", "other"), (3, "a://keep", "")]
+    archives = write_warc(frame(spark, SCHEMAS["pages"], pages), f"{tmp_path}/all")
+    chosen = read_warc_chunks(archives).where("fields['warc-target-uri'] = 'a://keep'")
+    copies = write_warc_chunks(chosen.orderBy("digest_so_far"), f"{tmp_path}/chosen")
+
+    found = archived_pages(read_warc_chunks(copies)).select("page_id", "payload_digest")
+    assert_same_rows(found, [(1, sha1(LONG.encode())), (3, sha1(b""))])
+    with pytest.raises(Exception, match="length that it states"):
+        write_warc_chunks(chosen.where("chunk_no != 2"), f"{tmp_path}/torn")
+
+
 def test_a_huge_record_is_read_in_little_memory(tmp_path):
     path = tmp_path / "huge.warc.gz"
     path.write_bytes(gzip.compress(record(bytes(50_000_000)), 1))
