@@ -74,8 +74,8 @@ def decontaminate(
 ) -> DataFrame:
     """``documents`` without what :func:`find_leaks` finds, with their own columns.
 
-    Either the contaminated rows are removed, or only the spans from their ``text``. All other
-    rows stay as they are, those with a null text included.
+    Either the contaminated rows are removed, or only the spans from their ``text``, which leaves
+    their other columns as they were. All other rows stay, those with a null text included.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"cannot remove {remove!r}")

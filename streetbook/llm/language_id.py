@@ -24,6 +24,7 @@ from streetbook.llm.batches import computed, pieces, unused_name, whole_text, wi
 from streetbook.llm.words import ALPHABETIC, Words
 
 UNDETERMINED = "und"
+PENALTY = 4.0
 
 _ORDERS = (1, 2, 3, 4)
 _BUCKET_BITS = 16
@@ -67,7 +68,7 @@ def learn_languages(labelled: DataFrame, max_languages: int = 256) -> LanguagePr
 
 
 def identify_languages(
-    documents: DataFrame, profiles: LanguageProfiles, penalty: float = 4.0
+    documents: DataFrame, profiles: LanguageProfiles, penalty: float = PENALTY
 ) -> DataFrame:
     """Add the main language ``lang_pred`` of each whole ``text``, a ``score``, and its ``shares``.
 
@@ -86,19 +87,17 @@ def keep_languages(
     documents: DataFrame,
     profiles: LanguageProfiles,
     wanted: Sequence[str] | None = None,
-    min_share: float = 0.5,
-    penalty: float = 4.0,
+    min_score: float = 0.5,
+    penalty: float = PENALTY,
 ) -> DataFrame:
-    """The rows of which at least ``min_share`` is in ``wanted`` languages, with their own columns.
+    """The rows whose main language is ``wanted`` and reaches ``min_score``, with their own columns.
 
     By default all learned languages are wanted. Null texts and those without a letter go.
     """
-    name = unused_name(documents, "shares")
+    name = unused_name(documents, "language")
     accepted = list(profiles.languages if wanted is None else wanted)
-    shares = F.map_values(F.map_filter(name, lambda language, _: language.isin(accepted)))
-    share = F.aggregate(shares, F.lit(0.0), lambda total, part: total + part)
-    identified = documents.withColumn(name, _identified(profiles, penalty)["shares"])
-    return identified.where(share >= min_share).drop(name)
+    is_kept = F.col(name)["lang_pred"].isin(accepted) & (F.col(name)["score"] >= min_score)
+    return documents.withColumn(name, _identified(profiles, penalty)).where(is_kept).drop(name)
 
 
 def infer_mixtures(

@@ -142,7 +142,7 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path)
 def test_stages_take_nulls_repeats_long_texts_and_clashing_columns(spark, odd_corpus):
     rows = [(n or None, text, "aa", None, None) for n, text in enumerate(odd_texts())] * 2
     docs = frame(spark, SCHEMAS["documents"], rows)
-    docs = with_clashes(docs, "shares", "counts", "row", "rank", "leaks", "token_ids", "kept")
+    docs = with_clashes(docs, "language", "counts", "row", "rank", "leaks", "token_ids", "kept")
     *filters, (_, tokenize) = corpus_pipeline.STAGES
     for _, stage in filters:
         kept = spark.createDataFrame(stage(spark, docs, odd_corpus).toArrow())

@@ -71,10 +71,11 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, profiles):
     assert identified[-3]["lang_pred"] == "aa"
 
 
-def test_unknown_and_unwanted_languages_are_rejected(spark, profiles):
+def test_unknown_unwanted_and_evenly_mixed_languages_are_rejected(spark, profiles):
     chance = random.Random(4)
     texts = [prose(chance, 30), prose(chance, 30, "bb"), "χθες βράδυ φάγαμε ψωμί " * 9, None, "42"]
-    rows = with_clashes(documents(spark, texts), "shares")
+    texts.append(" ".join(prose(chance, 100, language) for language in SYLLABLES))
+    rows = with_clashes(documents(spark, texts), "language", "score")
     assert in_order(keep_languages(rows, profiles)) == in_order(rows)[:2]
     assert in_order(keep_languages(rows, profiles, wanted=["bb"])) == in_order(rows)[1:2]
 
