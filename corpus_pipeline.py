@@ -21,7 +21,7 @@ from streetbook.sources.scratch import output_folder, write_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are at least half in the languages that the ``lang`` column teaches.
+    """Keep the documents that are at least half in one language that the ``lang`` column teaches.
 
     Null texts and those without a letter go, while a null ``lang`` is no reason to. If no row
     teaches a language, there is nothing to judge by and all stay.
