@@ -68,7 +68,10 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each key among the distinct keys, and one position of each distinct key."""
+    """The number of each key among the distinct keys, and one position of each distinct key.
+
+    This hashes, and so beats ``np.unique``, which sorts, where most keys are repeats.
+    """
     encoded = pa.array(keys).dictionary_encode()
     numbers = encoded.indices.to_numpy().astype(np.int64)
     positions = np.empty(len(encoded.dictionary), np.int64)
@@ -78,8 +81,8 @@ def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def counts_within(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each hash, how often it occurs in its group."""
-    numbers, _ = number_distinct(combine(hashes, groups))
-    return np.bincount(numbers)[numbers]
+    _, numbers, counts = np.unique(combine(hashes, groups), return_inverse=True, return_counts=True)
+    return counts[numbers]
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetbook.llm.arrays import bounds_of, combine, number_distinct
-from streetbook.llm.batches import lists, pieces
+from streetbook.llm.batches import limit_batches, lists, pieces
 from streetbook.llm.words import LOWER_CASED, Words
 from streetbook.sources.scratch import materialize
 
@@ -55,6 +55,7 @@ class Block:
 
 def token_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """Store the rows of ``doc_id``, ``text`` and ``trains`` as numbered blocks of tokens."""
+    limit_batches(documents.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +107,8 @@ def map_blocks(
             by_order.append(totals[np.unique(block.ngrams(order), return_inverse=True)[1]])
         return compute(block, by_order)
 
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(with_counts, schema)
+    paired = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+    return paired.applyInArrow(with_counts, schema)
 
 
 def _block_row(documents: pa.RecordBatch) -> pa.RecordBatch:
@@ -145,7 +147,7 @@ def _questions(block: Block, order: int, n_shards: int) -> pa.RecordBatch:
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    numbers, _ = number_distinct(pc.list_flatten(questions["ngrams"]).to_numpy())
+    _, numbers = np.unique(pc.list_flatten(questions["ngrams"]).to_numpy(), return_inverse=True)
     totals = np.bincount(numbers, pc.list_flatten(questions["counts"]).to_numpy()).astype(np.int64)
     bounds = bounds_of(pc.list_value_length(questions["ngrams"]).to_numpy())
     return pa.table(
