@@ -9,17 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetbook.llm.bpe import encode_texts, read_vocabulary
-from streetbook.llm.decontamination import find_leaks
-from streetbook.llm.html_extraction import extract_main_text
-from streetbook.llm.language_id import identify_languages, learn_languages
-from streetbook.llm.language_model import score_with_ngrams
-from streetbook.llm.near_duplicates import duplicate_classes
-from streetbook.llm.quality_classifier import score_quality, train_quality_scorer
-from streetbook.llm.quality_rules import judge_quality, learn_quality_rules
+from streetbook.llm.language.language_id import identify_languages, learn_languages
+from streetbook.llm.language.language_model import score_with_ngrams
+from streetbook.llm.overlap.decontamination import find_leaks
+from streetbook.llm.overlap.near_duplicates import duplicate_classes
+from streetbook.llm.quality.quality_classifier import score_quality, train_quality_scorer
+from streetbook.llm.quality.quality_rules import judge_quality, learn_quality_rules
 from streetbook.llm.tables import read_corpus
-from streetbook.llm.url_filter import ALLOW, BLOCK, judge_urls
-from streetbook.llm.warc import archived_pages, read_warc_chunks, write_warc
+from streetbook.llm.tokens.bpe import encode_texts, read_vocabulary
+from streetbook.llm.web.html_extraction import extract_main_text
+from streetbook.llm.web.url_filter import ALLOW, BLOCK, judge_urls
+from streetbook.llm.web.warc import archived_pages, read_warc_chunks, write_warc
 from streetbook.sources.scratch import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"

@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import bounds_of, bytes_at, expand, mix, number_distinct
-from streetbook.llm.batches import computed, pieces, unused_name, whole_text, with_fields
-from streetbook.llm.words import ALPHABETIC, Words
+from streetbook.llm.text.arrays import bounds_of, bytes_at, expand, mix, number_distinct
+from streetbook.llm.text.batches import computed, pieces, unused_name, whole_text, with_fields
+from streetbook.llm.text.words import ALPHABETIC, Words
 
 UNDETERMINED = "und"
 PENALTY = 4.0

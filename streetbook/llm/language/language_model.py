@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import counts_within
-from streetbook.llm.batches import whole_text
-from streetbook.llm.ngram_counts import Block, count_ngrams, map_blocks, token_blocks
+from streetbook.llm.language.ngram_counts import Block, count_ngrams, map_blocks, token_blocks
 from streetbook.llm.tables import working_space
+from streetbook.llm.text.arrays import counts_within
+from streetbook.llm.text.batches import whole_text
 from streetbook.operators.relational import union_parts
 
 MAX_ORDER = 3

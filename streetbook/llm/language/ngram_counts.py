@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import bounds_of, combine, number_distinct
-from streetbook.llm.batches import limit_batches, lists, pieces
-from streetbook.llm.words import LOWER_CASED, Words
+from streetbook.llm.text.arrays import bounds_of, combine, number_distinct
+from streetbook.llm.text.batches import limit_batches, lists, pieces
+from streetbook.llm.text.words import LOWER_CASED, Words
 from streetbook.sources.scratch import materialize
 
 _START, _END = np.uint64(0), np.uint64(1)

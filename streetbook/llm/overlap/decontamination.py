@@ -16,10 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import count_between, covered, expand
-from streetbook.llm.batches import computed, lists, pieces, unused_name, whole_text, with_fields
-from streetbook.llm.urls import ascii_lower
-from streetbook.llm.words import ALPHANUMERIC, Words
+from streetbook.llm.text.arrays import count_between, covered, expand
+from streetbook.llm.text.batches import (
+    ascii_lower,
+    computed,
+    lists,
+    pieces,
+    unused_name,
+    whole_text,
+    with_fields,
+)
+from streetbook.llm.text.words import ALPHANUMERIC, Words
 from streetbook.sources.scratch import materialize
 
 WINDOW_WORDS = 10

@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import bounds_of, mix
-from streetbook.llm.batches import computed, lists, whole_text
-from streetbook.llm.order_minhash import OrderMinHash, are_similar
-from streetbook.llm.prefix_search import connecting_links
+from streetbook.llm.overlap.order_minhash import OrderMinHash, are_similar
+from streetbook.llm.overlap.prefix_search import connecting_links
 from streetbook.llm.tables import working_space
-from streetbook.llm.words import ALPHANUMERIC, Words
+from streetbook.llm.text.arrays import bounds_of, mix
+from streetbook.llm.text.batches import computed, lists, whole_text
+from streetbook.llm.text.words import ALPHANUMERIC, Words
 from streetbook.operators.graphs import connected_components
 from streetbook.operators.relational import lookup, top_rows
 from streetbook.sources.scratch import materialize

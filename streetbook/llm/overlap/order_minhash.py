@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from streetbook.llm.arrays import combine, mix, window_hashes
-from streetbook.llm.words import Words
+from streetbook.llm.text.arrays import combine, mix, window_hashes
+from streetbook.llm.text.words import Words
 
 _CELLS_AT_ONCE = 1 << 22
 _NARROW_SLACK = 14

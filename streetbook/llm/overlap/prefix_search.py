@@ -11,8 +11,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from streetbook.llm.arrays import bounds_of, combine, expand, mix, number_distinct
-from streetbook.llm.order_minhash import allowed_edits, are_similar, occurrence_numbers
+from streetbook.llm.overlap.order_minhash import allowed_edits, are_similar, occurrence_numbers
+from streetbook.llm.text.arrays import bounds_of, combine, expand, mix, number_distinct
 
 
 def connecting_links(

@@ -19,17 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import combine, counts_within, mix
-from streetbook.llm.batches import computed, lists, whole_text, with_fields
-from streetbook.llm.text_statistics import text_counts
-from streetbook.llm.weak_labels import (
+from streetbook.llm.quality.text_statistics import text_counts
+from streetbook.llm.quality.weak_labels import (
     Labellers,
     LabelModel,
     fit_label_model,
     prose_labellers,
     votes_on,
 )
-from streetbook.llm.words import LOWER_CASED, Words
+from streetbook.llm.text.arrays import combine, counts_within, mix
+from streetbook.llm.text.batches import computed, lists, whole_text, with_fields
+from streetbook.llm.text.words import LOWER_CASED, Words
 
 logger = logging.getLogger(__name__)
 

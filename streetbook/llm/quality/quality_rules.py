@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.batches import unused_name, with_fields
-from streetbook.llm.decision_lists import DecisionList, learn_decision_list
-from streetbook.llm.text_statistics import measures, text_counts
+from streetbook.llm.quality.decision_lists import DecisionList, learn_decision_list
+from streetbook.llm.quality.text_statistics import measures, text_counts
+from streetbook.llm.text.batches import unused_name, with_fields
 
 logger = logging.getLogger(__name__)
 

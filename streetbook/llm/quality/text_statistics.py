@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import (
+from streetbook.llm.text.arrays import (
     combine,
     count_between,
     counts_within,
@@ -17,8 +17,8 @@ from streetbook.llm.arrays import (
     number_distinct,
     span_hashes,
 )
-from streetbook.llm.batches import computed, whole_text
-from streetbook.llm.words import AS_WRITTEN, Words
+from streetbook.llm.text.batches import computed, whole_text
+from streetbook.llm.text.words import AS_WRITTEN, Words
 
 _REPEAT_WINDOW = 5
 _SHORT_WORD_BYTES = 3

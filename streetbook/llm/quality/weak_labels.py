@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.text_statistics import measures
+from streetbook.llm.quality.text_statistics import measures
 
 POOR, ABSTAIN, GOOD = -1, 0, 1
 

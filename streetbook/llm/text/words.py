@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from streetbook.llm.arrays import span_hashes, window_hashes
+from streetbook.llm.text.arrays import span_hashes, window_hashes
 
 SPACE = ord(" ")
 

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.arrays import bounds_of
-from streetbook.llm.batches import computed, lists, whole_text, with_fields
-from streetbook.llm.bpe_transducers import Decoder, Encoder
-from streetbook.llm.bpe_vocabulary import Vocabulary, parse_vocabulary
+from streetbook.llm.text.arrays import bounds_of
+from streetbook.llm.text.batches import computed, lists, whole_text, with_fields
+from streetbook.llm.tokens.bpe_transducers import Decoder, Encoder
+from streetbook.llm.tokens.bpe_vocabulary import Vocabulary, parse_vocabulary
 
 _FRAGMENT_LENGTH = 1 << 15
 

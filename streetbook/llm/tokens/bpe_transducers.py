@@ -10,7 +10,7 @@ from itertools import pairwise, repeat
 import numpy as np
 import regex
 
-from streetbook.llm.bpe_vocabulary import Vocabulary
+from streetbook.llm.tokens.bpe_vocabulary import Vocabulary
 
 # The word patterns look at most this many characters past a word to decide where it ends.
 _PATTERN_CONTEXT = 4

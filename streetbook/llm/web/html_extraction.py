@@ -6,10 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.batches import computed, unused_name, whole_text, with_fields
-from streetbook.llm.page_trees import parse_page
-from streetbook.llm.urls import url_host
-from streetbook.llm.wrappers import dump_templates, induce_templates, load_templates, main_text
+from streetbook.llm.text.batches import computed, unused_name, whole_text, with_fields
+from streetbook.llm.web.page_trees import parse_page
+from streetbook.llm.web.urls import url_host
+from streetbook.llm.web.wrappers import dump_templates, induce_templates, load_templates, main_text
 from streetbook.operators.relational import lookup, top_rows
 from streetbook.sources.scratch import materialize
 

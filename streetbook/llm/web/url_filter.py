@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
-from streetbook.llm.urls import ascii_lower, url_host, url_path
+from streetbook.llm.text.batches import ascii_lower
+from streetbook.llm.web.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
+from streetbook.llm.web.urls import url_host, url_path
 
 ALLOW, BLOCK = "allow", "block"
 

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-
+from streetbook.llm.text.batches import ascii_lower
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character as it is."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def url_host(url: Column | str) -> Column:

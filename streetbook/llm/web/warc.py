@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from streetbook.llm.batches import limit_batches, pieces
-from streetbook.llm.warc_format import MalformedArchive, read_chunks, write_record
+from streetbook.llm.text.batches import limit_batches, pieces
+from streetbook.llm.web.warc_format import MalformedArchive, read_chunks, write_record
 from streetbook.operators.relational import lookup
 from streetbook.sources.filesystem import StoragePath
 from streetbook.sources.scratch import materialize, temporary_tables, write_table

@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from streetbook.llm.page_trees import LISTS, RUNNING_TEXT, Node
+from streetbook.llm.web.page_trees import LISTS, RUNNING_TEXT, Node
 
 # Elements that hold any part of a page, so that two of them need not be parts of one thing.
 _LAYOUT_LABELS = frozenset(["div", "table", "tr", "td"])

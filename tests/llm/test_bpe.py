@@ -16,9 +16,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from streetbook.llm.bpe import decode_tokens, encode_texts, read_vocabulary
-from streetbook.llm.bpe_transducers import Decoder, Encoder
-from streetbook.llm.bpe_vocabulary import parse_vocabulary, sufficient_lookahead
+from streetbook.llm.tokens.bpe import decode_tokens, encode_texts, read_vocabulary
+from streetbook.llm.tokens.bpe_transducers import Decoder, Encoder
+from streetbook.llm.tokens.bpe_vocabulary import parse_vocabulary, sufficient_lookahead
 from tests.llm.corpora import documents, in_order, odd_texts, with_clashes
 
 WORD_ENDS, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from streetbook.llm import decontamination
-from streetbook.llm.decontamination import decontaminate, find_leaks
-from streetbook.llm.words import ALPHANUMERIC, Words
+from streetbook.llm.overlap import decontamination
+from streetbook.llm.overlap.decontamination import decontaminate, find_leaks
+from streetbook.llm.text.words import ALPHANUMERIC, Words
 from tests.llm.corpora import (
     SCHEMAS,
     bare_words,

@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streetbook.llm.html_extraction import extract_main_text, induce_wrappers
-from streetbook.llm.page_trees import Node, parse_page
-from streetbook.llm.wrappers import Slot, induce_templates, main_text, match_trees
+from streetbook.llm.web.html_extraction import extract_main_text, induce_wrappers
+from streetbook.llm.web.page_trees import Node, parse_page
+from streetbook.llm.web.wrappers import Slot, induce_templates, main_text, match_trees
 from tests.llm.corpora import SCHEMAS, in_order, prose, with_clashes, words
 from tests.support import frame
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from streetbook.llm.language_id import (
+from streetbook.llm.language.language_id import (
     identify_languages,
     infer_mixtures,
     keep_languages,

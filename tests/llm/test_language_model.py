@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streetbook.llm.language_model import score_with_ngrams
+from streetbook.llm.language.language_model import score_with_ngrams
 from tests.llm.corpora import (
     ascii_lower,
     documents,

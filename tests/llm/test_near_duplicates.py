@@ -11,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streetbook.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from streetbook.llm.order_minhash import OrderMinHash, are_similar
-from streetbook.llm.words import ALPHANUMERIC, Words
+from streetbook.llm.overlap.near_duplicates import drop_near_duplicates, duplicate_classes
+from streetbook.llm.overlap.order_minhash import OrderMinHash, are_similar
+from streetbook.llm.text.words import ALPHANUMERIC, Words
 from tests.llm.corpora import bare_words, documents, in_order, odd_texts, with_clashes, words
 from tests.support import assert_same_rows, frame
 

@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from streetbook.llm.decision_lists import learn_decision_list
-from streetbook.llm.quality_classifier import score_quality, train_quality_scorer
-from streetbook.llm.quality_rules import judge_quality, keep_quality, learn_quality_rules
-from streetbook.llm.weak_labels import fit_label_model
+from streetbook.llm.quality.decision_lists import learn_decision_list
+from streetbook.llm.quality.quality_classifier import score_quality, train_quality_scorer
+from streetbook.llm.quality.quality_rules import judge_quality, keep_quality, learn_quality_rules
+from streetbook.llm.quality.weak_labels import fit_label_model
 from tests.llm.corpora import (
     SCHEMAS,
     documents,

@@ -8,8 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from streetbook.llm.bloom_cascade import build_cascade
-from streetbook.llm.url_filter import judge_urls
+from streetbook.llm.web.bloom_cascade import build_cascade
+from streetbook.llm.web.url_filter import judge_urls
 from tests.llm.corpora import in_order, with_clashes
 from tests.support import assert_same_rows, final_plan, frame
 

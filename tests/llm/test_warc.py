@@ -11,8 +11,8 @@ import zlib
 
 import pytest
 
-from streetbook.llm.warc import archived_pages, read_warc_chunks, write_warc, write_warc_chunks
-from streetbook.llm.warc_format import read_chunks
+from streetbook.llm.web.warc import archived_pages, read_warc_chunks, write_warc, write_warc_chunks
+from streetbook.llm.web.warc_format import read_chunks
 from tests.llm.corpora import SCHEMAS, prose, with_clashes
 from tests.support import assert_same_rows, frame
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streetbook.llm.batches import pieces
-from streetbook.llm.words import ALPHANUMERIC, Words
+from streetbook.llm.text.batches import pieces
+from streetbook.llm.text.words import ALPHANUMERIC, Words
 from tests.llm.corpora import bare_words
 
 TEXTS = st.lists(st.text("aAb1é漢 \n.\x00", max_size=60), min_size=1, max_size=6)
