@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetbook.llm.bpe import encode_texts, read_vocabulary
-from streetbook.llm.decontamination import decontaminate
 from streetbook.llm.jobs import default_tokenizer
-from streetbook.llm.language_id import keep_languages, learn_languages
-from streetbook.llm.near_duplicates import drop_near_duplicates
-from streetbook.llm.quality_rules import keep_quality, learn_quality_rules
+from streetbook.llm.language.language_id import keep_languages, learn_languages
+from streetbook.llm.overlap.decontamination import decontaminate
+from streetbook.llm.overlap.near_duplicates import drop_near_duplicates
+from streetbook.llm.quality.quality_rules import keep_quality, learn_quality_rules
 from streetbook.llm.tables import read_corpus, working_space
+from streetbook.llm.tokens.bpe import encode_texts, read_vocabulary
 from streetbook.sources.scratch import output_folder, write_table
 
 
