@@ -37,8 +37,8 @@ _FURNITURE_WORDS = frozenset(
     "sponsored subscribe widget".split()
 )
 # Names such as "has-sidebar" describe an element, and do not say what it is.
-_DESCRIBING_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|[A-Z]+)(?=[0-9]?(?![a-z0-9]))")
+_DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
+_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|(?<![A-Z])[A-Z]+)(?=[0-9]?(?![a-z0-9]))")
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{4,}")
 # Python refuses to read thousands of digits, and eight are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -151,7 +151,8 @@ class _TreeBuilder(HTMLParser):
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = map(str.lower, _NAME_WORD.findall(_DESCRIBING_NAME.sub("", names)))
+        naming = (name for name in names.split() if not _DESCRIBING_NAME.search(name))
+        words = (word.lower() for name in naming for word in _NAME_WORD.findall(name))
         hints = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
         furniture = bool(hints - {"header"} if outer.in_article else hints)
         invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))

@@ -17,7 +17,8 @@ from streetbook.llm.web.page_trees import LISTS, RUNNING_TEXT, Node
 
 # Elements that hold any part of a page, so that two of them need not be parts of one thing.
 _LAYOUT_LABELS = frozenset(["div", "table", "tr", "td"])
-_MAX_SLOTS = 500
+# The size of a template. Nodes without a slot are read like any other, but have no constants.
+_MAX_SLOTS, _MAX_SIBLING_SLOTS = 500, 100
 _SAME_TEMPLATE_SHARE = 0.5
 _SAME_ARTICLE_SHARE = 0.5
 _SAME_PAGE_SHARE = 0.9
@@ -136,7 +137,8 @@ class _Induction:
         for node in queue:
             siblings, place = slots[node].children, 0
             for child in node.children:
-                if child not in slots and self._n_slots < _MAX_SLOTS:
+                has_room = self._n_slots < _MAX_SLOTS and len(siblings) < _MAX_SIBLING_SLOTS
+                if child not in slots and has_room:
                     slots[child] = Slot(child.label, n_chars=child.n_chars)
                     siblings.insert(place, slots[child])
                     self._n_slots += 1

@@ -79,6 +79,12 @@ def test_a_part_that_a_page_lacks_does_not_shift_its_alignment():
     assert all(main_text(page, templates) == article for page, article in pages)
 
 
+def test_an_article_with_more_parts_than_a_template_has_slots_is_whole():
+    articles = [[f"part {n} of {name}" for n in range(700)] for name in ("one", "two")]
+    pages = [parse_page("<div>" + "</div><div>".join(parts)) for parts in articles]
+    assert main_text(pages[0], induce_templates(pages)) == " ".join(articles[0])
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     [(html, article)] = site("named.test", 1)
     copies = [parse_page(html.replace("Imprint", f"Visitor {n}")) for n in range(10)]
@@ -105,8 +111,9 @@ def test_a_paragraph_is_template_only_if_many_pages_all_have_it():
         ("<nav>menu</nav><footer>imprint</footer>", ""),
         ('<div class="has-sidebar"><p id="x3ad4">a<p class="cookieBar">b<p id="ad1">c', "a"),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
+        (f'<p class="{"a" * 10**5} {"A-" * 10**5}">long names', "long names"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_markup_of_a_single_page(html, text):
     assert read_alone(html) == text
