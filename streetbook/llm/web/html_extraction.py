@@ -1,4 +1,9 @@
-"""Extracting the main text of web pages, through wrappers induced for each host."""
+"""Extracting the main text of web pages, through wrappers induced from the pages of each host.
+
+Pages are parsed where they are read, so that only their condensed trees are shuffled. The trees of
+a host then meet in groups of bounded size. Every page of a group takes part in inducing its
+templates, and is read through them by the same task.
+"""
 
 from __future__ import annotations
 
@@ -6,57 +11,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.text.batches import computed, unused_name, whole_text, with_fields
-from streetbook.llm.web.page_trees import parse_page
+from streetbook.llm.text.batches import computed, whole_text
+from streetbook.llm.web.page_trees import pack_tree, parse_page, unpack_tree
 from streetbook.llm.web.urls import url_host
-from streetbook.llm.web.wrappers import dump_templates, induce_templates, load_templates, main_text
-from streetbook.operators.relational import lookup, top_rows
+from streetbook.llm.web.wrappers import induce_templates, main_text
+from streetbook.operators.relational import lookup
 from streetbook.sources.scratch import materialize
 
-_NO_TEMPLATES = "[]"
 
+def extract_main_text(pages: DataFrame, pages_per_group: int = 100) -> DataFrame:
+    """Replace each whole ``html`` by its main ``text``.
 
-def induce_wrappers(pages: DataFrame, pages_per_host: int = 16) -> DataFrame:
-    """The ``templates`` of each ``host`` whose pages share a layout, as JSON.
+    That is what the content slot of its template holds, without the template's constant texts and
+    without what the markup itself calls menus, adverts, forms, comments and the like. Character
+    references are decoded, and blocks and words are joined by single spaces. A host with more than
+    ``pages_per_group`` pages is split into groups of about that size.
 
-    They are fitted on at most ``pages_per_host`` pages, chosen by a hash of their ``url``. Each
-    task chooses before the shuffle, so a host with most of the pages costs no more than another.
-    Pages without a host or without ``html`` teach nothing, and copies of an article count once.
+    A page whose ``url`` is null or has no host, or whose layout no other page has, is read on its
+    own. Copies of an article count once, and null html gives an empty text. Every row stays with
+    its other columns, except one named ``text``.
     """
-    pages = pages.select(url_host("url").alias("host"), "url", whole_text("html").alias("html"))
-    usable = pages.where((F.col("host") != "") & (F.col("html") != ""))
-    examples = top_rows(usable, ["host"], [F.xxhash64("url"), "html"], pages_per_host)
-    wrappers = examples.groupBy("host").applyInArrow(_induce, "host string, templates string")
-    return materialize(wrappers.where(F.col("templates") != _NO_TEMPLATES))
+    host = url_host("url").alias("host")
+    n_groups = F.ceil(F.count("*") / pages_per_group).alias("n_groups")
+    large_hosts = materialize(pages.groupBy(host).agg(n_groups).where("n_groups > 1"))
 
+    row = F.struct("*").withField("text", F.lit("")).dropFields("html", "text").alias("row")
+    tree = computed(_parse, "tree binary", whole_text("html"))["tree"].alias("tree")
+    trees = lookup(pages.select(row, host, tree), large_hosts, "host")
+    group = F.pmod(F.xxhash64(F.col("row").cast("string"), "tree"), F.coalesce("n_groups", F.lit(1)))
+    schema = trees.select("row").schema.add("text", "string")
+    grouped = trees.withColumn("group", group).groupBy("host", "group")
+    return grouped.applyInArrow(_extract, schema).select("row.*", "text")
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Add the main ``text`` of each whole ``html``, by default with the wrappers of ``pages``.
 
-    The text is what the content slot of the host's template holds, without the template's constant
-    texts and without what the markup itself calls menus, adverts, forms, comments and the like.
-    Character references are decoded, and blocks and words are joined by single spaces.
+def _parse(htmls: pa.StringArray) -> dict:
+    return {"tree": [pack_tree(parse_page(html)) for html in htmls.to_pylist()]}
 
-    A page whose ``url`` is null, or whose host has no template that fits, is read on its own. Null
-    html gives an empty text. Every row stays, and a column ``text`` is replaced.
-    """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    host, templates = unused_name(pages, "host"), unused_name(pages, "templates")
-    wrappers = wrappers.select(F.col("host").alias(host), F.col("templates").alias(templates))
-    wrapped = lookup(pages.withColumn(host, url_host("url")), wrappers, host)
-    known = F.coalesce(templates, F.lit(_NO_TEMPLATES))
-    extracted = computed(_extract, "text string", whole_text("html"), known)
-    return with_fields(wrapped, extracted).drop(host, templates)
-
-
-def _induce(examples: pa.Table) -> pa.Table:
-    pages = map(parse_page, examples.sort_by("rank")["html"].to_pylist())
-    templates = dump_templates(induce_templates(pages))
-    return pa.table({"host": examples["host"][:1], "templates": [templates]})
-
-
-def _extract(htmls: pa.StringArray, wrappers: pa.StringArray) -> dict:
-    wrappers = wrappers.dictionary_encode()
-    templates = [load_templates(text) for text in wrappers.dictionary.to_pylist()]
-    pages = zip(htmls.to_pylist(), wrappers.indices.to_pylist())
-    return {"text": [main_text(parse_page(html), templates[number]) for html, number in pages]}
+
+def _extract(group: pa.Table) -> pa.Table:
+    trees = group["tree"].to_pylist()
+    pages = {tree: unpack_tree(tree) for tree in sorted(set(trees))}
+    templates = induce_templates(pages.values()) if group["host"][0].as_py() else []
+    texts = {tree: main_text(page, templates) for tree, page in pages.items()}
+    return pa.table({"row": group["row"], "text": [texts[tree] for tree in trees]})

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -38,7 +40,10 @@ _FURNITURE_WORDS = frozenset(
 )
 # Names such as "has-sidebar" describe an element, and do not say what it is.
 _DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
-_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|(?<![A-Z])[A-Z]+)(?=[0-9]?(?![a-z0-9]))")
+# A word of a name such as "ad-slot", "ad1" or "cookieBar", but not of a code such as "x3ad4".
+_NAME_WORD = re.compile(
+    r"(?:(?<![A-Za-z0-9])[a-z]+|[A-Z][a-z]+|(?<![A-Z])[A-Z]+)(?=[0-9]?(?![a-z0-9]))"
+)
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{4,}")
 # Python refuses to read thousands of digits, and eight are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -87,6 +92,20 @@ def parse_page(html: str) -> Node:
     return page
 
 
+def pack_tree(page: Node) -> bytes:
+    """``page`` in few bytes, for a shuffle."""
+    return zlib.compress(json.dumps(page, default=vars, ensure_ascii=False).encode(), 1)
+
+
+def unpack_tree(packed: bytes) -> Node:
+    """The inverse of :func:`pack_tree`."""
+
+    def node(fields: dict) -> Node:
+        return Node(**fields | {"blocks": [Block(*block) for block in fields["blocks"]]})
+
+    return json.loads(zlib.decompress(packed), object_hook=node)
+
+
 @dataclass
 class _Element:
     tag: str

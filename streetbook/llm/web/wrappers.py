@@ -1,4 +1,4 @@
-"""Inducing the templates of a site from some of its pages, and reading pages through them.
+"""Inducing the templates of a site from its pages, and reading the pages through them.
 
 The trees of the pages are aligned by simple tree matching (Yang, 1991) into one tree of slots. A
 text that most pages have in the same slot is template. The content is the innermost slot that holds
@@ -7,10 +7,9 @@ most of the text that varies from page to page.
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from streetbook.llm.web.page_trees import LISTS, RUNNING_TEXT, Node
@@ -24,8 +23,8 @@ _SAME_ARTICLE_SHARE = 0.5
 _SAME_PAGE_SHARE = 0.9
 _CONSTANT_SHARE = 0.6
 _CONTENT_SHARE = 0.6
-# A plain paragraph may recur by chance, so it is template only if this many pages all have it.
-_MIN_PAGES_FOR_PROSE = 6
+# A plain paragraph may recur by chance, so it is template only on nearly all of several pages.
+_CONSTANT_PROSE_SHARE, _MIN_PAGES_FOR_PROSE = 0.9, 6
 
 
 @dataclass(eq=False)
@@ -35,12 +34,9 @@ class Slot:
     label: str
     children: list[Slot] = field(default_factory=list)
     n_chars: int = 0
-    constants: Collection[int] = ()
+    constants: set[int] = field(default_factory=set)
     is_content: bool = False
 
-    def __post_init__(self) -> None:
-        self.constants = set(self.constants)
-
 
 Alignment = list[tuple[Slot, Node]]
 
@@ -101,21 +97,6 @@ def main_text(page: Node, templates: Sequence[Slot]) -> str:
     return " ".join(text for _, text in sorted(_varying_blocks(content, slots)))
 
 
-def dump_templates(templates: Sequence[Slot]) -> str:
-    """``templates`` as JSON."""
-
-    def fields(slot: Slot) -> dict:
-        values = vars(slot) | {"constants": sorted(slot.constants)}
-        return {name: value for name, value in values.items() if value}
-
-    return json.dumps(templates, default=fields, separators=(",", ":"))
-
-
-def load_templates(text: str) -> list[Slot]:
-    """The inverse of :func:`dump_templates`."""
-    return json.loads(text, object_hook=lambda fields: Slot(**fields))
-
-
 class _Induction:
     """A template in the making: the union of the pages added so far, with their alignments."""
 
@@ -155,7 +136,7 @@ class _Induction:
         )
         for (slot, text_hash), n_pages in support.items():
             if slot.label in RUNNING_TEXT:
-                needed = max(_MIN_PAGES_FOR_PROSE, self.n_pages)
+                needed = max(_MIN_PAGES_FOR_PROSE, _CONSTANT_PROSE_SHARE * self.n_pages)
             else:
                 needed = max(2, _CONSTANT_SHARE * self.n_pages)
             if n_pages >= needed:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from streetbook.llm.web.html_extraction import extract_main_text, induce_wrappers
+from streetbook.llm.web.html_extraction import extract_main_text
 from streetbook.llm.web.page_trees import Node, parse_page
 from streetbook.llm.web.wrappers import Slot, induce_templates, main_text, match_trees
 from tests.llm.corpora import SCHEMAS, in_order, prose, with_clashes, words
@@ -160,9 +160,8 @@ def test_hosts_odd_rows_and_clashing_columns(spark, many_partitions):
         (None, *site("named.test", 1)[0]),
     ]
     rows = [(n, url, html) for n, (url, html, _) in enumerate(cases)]
-    pages = with_clashes(frame(spark, SCHEMAS["pages"], rows + rows[-1:]), "host", "rank", "text")
+    pages = with_clashes(frame(spark, SCHEMAS["pages"], rows + rows[-1:]), "host", "row", "text")
 
     extracted = in_order(extract_main_text(pages), "page_id")
     assert [row["text"] for row in extracted] == [text for *_, text in cases + cases[-1:]]
-    assert {(row["host"], row["rank"]) for row in extracted} == {("mine", "mine")}
-    assert {row.host for row in induce_wrappers(pages).collect()} == set(LAYOUTS) - {"named.test"}
+    assert {(row["host"], row["row"]) for row in extracted} == {("mine", "mine")}
