@@ -38,7 +38,8 @@ def extract_main_text(pages: DataFrame, pages_per_group: int = 100) -> DataFrame
     row = F.struct("*").withField("text", F.lit("")).dropFields("html", "text").alias("row")
     tree = computed(_parse, "tree binary", whole_text("html"))["tree"].alias("tree")
     trees = lookup(pages.select(row, host, tree), large_hosts, "host")
-    group = F.pmod(F.xxhash64(F.col("row").cast("string"), "tree"), F.coalesce("n_groups", F.lit(1)))
+    lot = F.xxhash64(F.col("row").cast("string"), "tree")
+    group = F.pmod(lot, F.coalesce("n_groups", F.lit(1)))
     schema = trees.select("row").schema.add("text", "string")
     grouped = trees.withColumn("group", group).groupBy("host", "group")
     return grouped.applyInArrow(_extract, schema).select("row.*", "text")
