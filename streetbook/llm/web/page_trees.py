@@ -15,6 +15,8 @@ _NO_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+# The end of one of these, which is often misplaced, does not end the blocks opened within it.
+_FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
 RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption".split())
 LISTS = frozenset("ul ol dl".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -147,6 +149,8 @@ class _TreeBuilder(HTMLParser):
             return
         place = self._places[tag][-1]
         if self._open[place - 1].node is not self._open[-1].node:
+            if tag in _FORMATTING and not self._open[place].silent:
+                return
             self._end_block()
         while len(self._open) > place:
             self._places[self._open.pop().tag].pop()
@@ -218,8 +222,10 @@ def _continues(run: Node, node: Node) -> bool:
 def _unmark_frames(node: Node, n_outside: int) -> None:
     """What holds the title and most of the text, like a form around a page, is no furniture."""
     for child in node.children:
-        if child.furniture and any(inner.tag in ("main", "h1") for inner in child.walk()):
-            child.furniture = child.tag == "header" or _unmarked_chars(child) <= 2 * n_outside
+        # A real header has a title too, and real comments may be articles.
+        signs = {"main", "h1", "article"} - {"h1" if child.tag == "header" else "article"}
+        if child.furniture and any(inner.tag in signs for inner in child.walk()):
+            child.furniture = _unmarked_chars(child) <= 2 * n_outside
         if not child.furniture:
             _unmark_frames(child, n_outside)
 

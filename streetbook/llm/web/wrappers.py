@@ -23,6 +23,7 @@ _SAME_ARTICLE_SHARE = 0.5
 _SAME_PAGE_SHARE = 0.9
 _CONSTANT_SHARE = 0.6
 _CONTENT_SHARE = 0.6
+_SENTENCE_CHARS = 40
 # A plain paragraph may recur by chance, so it is template only on nearly all of several pages.
 _CONSTANT_PROSE_SHARE, _MIN_PAGES_FOR_PROSE = 0.9, 6
 
@@ -185,6 +186,9 @@ def _content_of(page: Node, weights: _Weights) -> Node:
         others = [child for child in node.children if child is not inner and weights[child]]
         if weights[inner] <= _CONTENT_SHARE * weights[node] or _is_one_part(inner, others):
             break
+        own_chars = weights[node] - sum(map(weights.get, node.children))
+        if node is not page and own_chars >= _SENTENCE_CHARS:
+            break
         node = inner
     return node
 

@@ -112,8 +112,11 @@ def test_a_paragraph_is_template_only_if_many_pages_all_have_it():
         ('<div class="has-sidebar"><p id="x3ad4">a<p class="cookieBar">b<p id="ad1">c', "a"),
         ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
         (f'<p class="{"a" * 10**5} {"A-" * 10**5}">long names', "long names"),
+        ("<b><article><h1>Title</h1></b><p>goes on</article>", "Title goes on"),
+        ("<header><h1>Site</h1><article><h1>Title</h1><p>left open", "Title left open"),
+        (f"<div>{'lead ' * 9}<div>{'body ' * 90}", ("lead " * 9 + "body " * 90).strip()),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_markup_of_a_single_page(html, text):
     assert read_alone(html) == text
