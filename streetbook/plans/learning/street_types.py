@@ -18,7 +18,7 @@ from streetbook.sources.scratch import keeps_only_result, materialize, output_fo
 from streetbook.sources.tables import read_table
 
 # Each clue is credited with this many streets of the usual mix of types, so rare ones say little.
-SMOOTHING_STREETS = 50
+SMOOTHING_STREETS = 20
 
 
 @dataclass(frozen=True)
@@ -84,19 +84,23 @@ class TypeModel:
 
 def street_clues(streets: DataFrame) -> DataFrame:
     """Each ``log_nu`` with every distinct ``clue`` that any of its rows gives, the type aside."""
-    texts = {"short": "log_no_abrev", "name": "log_no", "complement": "log_complemento"}
-    # Any number is the same clue.
-    words = {
-        tag: F.coalesce(F.split(F.regexp_replace(fold(column), "[0-9]+", "9"), " "), F.array())
-        for tag, column in texts.items()
-    }
+
+    def plain(column: str) -> Column:
+        """The folded text, in which any number is the same."""
+        return F.regexp_replace(fold(column), "[0-9]+", "9")
+
+    names = {"short": "log_no_abrev", "name": "log_no"}
+    rows = streets.where(F.col("log_nu").isNotNull()).withColumns(
+        {name: F.coalesce(F.split(plain(column), " "), F.array()) for name, column in names.items()}
+    )
     # A short name tends to begin with the abbreviated type, unless the flag says it is not used.
     bare = F.when(F.col("log_sta_tlo") == "N", "bare")
     opening = F.concat_ws("=", F.lit("opening"), F.get("short", 0), bare)
-    # A word that both names have is one clue, not two.
-    names = F.concat("name", F.filter("short", lambda _, place: place > 0))
-    clues = F.concat(F.array(opening), _tagged("name", names), _tagged("note", F.col("complement")))
-    rows = streets.where(F.col("log_nu").isNotNull()).withColumns(words)
+    # Clues count as independent, so a set phrase is one clue, and so is a word in both names.
+    note = F.concat_ws("=", F.lit("note"), plain("log_complemento"))
+    words = F.concat("name", F.filter("short", lambda _, place: place > 0))
+    tagged_words = F.transform(words, lambda word: F.concat(F.lit("word="), word))
+    clues = F.concat(F.array(opening, note), tagged_words)
     return rows.select("log_nu", F.explode(clues).alias("clue")).distinct()
 
 
@@ -129,7 +133,3 @@ def predict_street_type(
     """Learn the street type from names, short names and complements, and predict it everywhere."""
     folder = output_folder(spark, output, "predict_street_type")
     return predicted_types(read_table(spark, data_dir, "streets"), folder, seed)
-
-
-def _tagged(tag: str, words: Column) -> Column:
-    return F.transform(words, lambda word: F.concat(F.lit(f"{tag}="), word))

@@ -66,7 +66,8 @@ class StoredTable:
         The folders before a snapshot are no longer read, and may be deleted at any time.
         """
         if sum(name.endswith(_DELTA) for name in self._current_folders()) >= min_deltas:
-            self.create(self._resolved())
+            # A deletion must be remembered only where an older version can still arrive.
+            self.create(self._resolved().where(F.col("live") | bool(self.version)))
 
     def _current_folders(self) -> list[str]:
         names = sorted(StoragePath(self.spark, self.path).complete_folders())
