@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Nothing else in the library imports this package.
+Every operator reads whole texts of any length, takes a null text as an empty one, and gives an
+empty table for an empty table. Nothing else in the library imports this package.
 """
 
 import sys

@@ -79,6 +79,7 @@ def identify_languages(
 
     A null text or one without a letter is ``und`` with score 0 and no shares, and so is every text
     if no language was learned. Every row stays, and columns of the three names are replaced.
+    Repeated rows get equal answers, and no rows give no rows.
     """
     return with_fields(documents, _identified(profiles, penalty))
 

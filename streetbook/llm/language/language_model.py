@@ -61,7 +61,7 @@ def score_with_ngrams(
     ``n_tokens``, ``n_known``, the ``train_tokens`` of the corpus, the log10 probability ``score``,
     and for comparison the ``base_score`` of unigram counts with a half added. Repeated rows count
     repeatedly, ids may be null or repeat, and other columns are ignored. Without training rows
-    every token is unknown and has probability one.
+    every token is unknown and has probability one, and no rows give no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")

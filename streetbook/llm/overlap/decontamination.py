@@ -64,8 +64,11 @@ def find_leaks(
     the windows, sorted as text.
 
     Null texts have no words. An item with a null id hits words but is not listed. Every row stays,
-    and columns of the four names are replaced. The hash set is measured before it is fetched; one
-    over ``max_index_bytes`` is cut into shares of that size, and each takes a pass over the corpus.
+    repeated or not, and columns of the four names are replaced. No documents give no rows, and an
+    empty benchmark hits nothing.
+
+    The hash set is measured before it is fetched. One over ``max_index_bytes`` is cut into shares
+    of that size, and each takes a pass over the corpus.
     """
     name = unused_name(documents, "leaks")
     scanned = _scan(documents, name, _item_windows(benchmark, window_words), max_index_bytes)

@@ -49,7 +49,8 @@ def duplicate_classes(
 
     A null text is empty, and texts without words are linked only to equal texts. A repeated row is
     repeated in the result. A null id is never the smallest unless the class has no other, and other
-    columns are ignored. ``block_words`` bounds what a task holds, and does not affect the result.
+    columns are ignored. No rows give no rows. ``block_words`` bounds what a task holds, and does
+    not affect the result.
     """
     with working_space(documents.sparkSession) as keep:
         rows = _classified(documents, similarity, minhash, block_words)

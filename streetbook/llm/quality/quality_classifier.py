@@ -108,8 +108,8 @@ def train_quality_scorer(
 def score_quality(documents: DataFrame, scorer: QualityScorer, min_score: float = 0.5) -> DataFrame:
     """Add the probability ``score`` that each whole ``text`` is good, and whether it is ``kept``.
 
-    A text that is null or has no words scores 0. Every row stays, and columns of the two names are
-    replaced.
+    A text that is null or has no words scores 0, and one of exactly ``min_score`` is kept. Every
+    row stays, repeated or not, and columns of the two names are replaced. No rows give no rows.
     """
     weights = scorer.weights
 

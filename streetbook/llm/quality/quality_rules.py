@@ -55,8 +55,8 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
 
     Whatever was learned, a text is ``base_failed`` if it has under ten words, as a null or empty
     one has, or over a fifth of its words in repeated runs. ``rule`` is the first learned rule that
-    rejects the text, or null, and the text is ``kept`` if neither does. Every row stays, and
-    columns of these names are replaced.
+    rejects the text, or null, and the text is ``kept`` if neither does. Every row stays, repeated
+    or not, and columns of these names are replaced. No rows give no rows.
     """
     name = unused_name(documents, "counts")
     counted = with_fields(documents.withColumn(name, text_counts("text")), F.col(name))

@@ -33,8 +33,9 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, decoded: bool = F
     """Add the ``token_ids`` of each whole ``text``; none for a null or empty one.
 
     No special tokens are added, but those spelled out in a text become their ids. With ``decoded``
-    the same pass adds that column as :func:`decode_tokens` would. Every row stays, and columns of
-    these names are replaced.
+    the same pass adds that column as :func:`decode_tokens` would. Of equal merges the leftmost is
+    made first. Every row stays, repeated or not, and columns of these names are replaced. No rows
+    give no rows.
     """
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary, vocabulary.decodes_bytes)
 

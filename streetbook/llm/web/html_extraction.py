@@ -28,8 +28,8 @@ def extract_main_text(pages: DataFrame, pages_per_group: int = 100) -> DataFrame
     ``pages_per_group`` pages is split into groups of about that size.
 
     A page whose ``url`` is null or has no host, or whose layout no other page has, is read on its
-    own. Copies of an article count once, and null html gives an empty text. Every row stays with
-    its other columns, except one named ``text``.
+    own. Copies of an article count once, and null html gives an empty text. Every row stays,
+    repeated or not, with its other columns except one named ``text``. No rows give no rows.
     """
     host = url_host("url").alias("host")
     n_groups = F.ceil(F.count("*") / pages_per_group).alias("n_groups")

@@ -34,6 +34,7 @@ def judge_urls(
 
     A URL that nothing fits is allowed. That includes null and text without ``://``, whose host and
     path are empty. Every row stays, repeated or not, and columns of the five names are replaced.
+    No pages give no rows, and with empty lists all pages are allowed.
     """
     pages = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
     domains = _keyed(blocklist.select(F.col("domain").alias("host"), F.lit("").alias("path")))

@@ -14,6 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from streetbook import cli
 from streetbook.llm import jobs
 from streetbook.sql import sql_statements
 from tests.llm.corpora import (
@@ -63,6 +64,13 @@ def test_job_gives_a_row_for_each_odd_row_and_none_for_none(spark, odd_corpus, t
     assert jobs.JOBS[name](spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_the_command_line_runs_a_job_with_its_parameters(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    policy = ["--set", 'blocklist=["com", "net", "org"]', "--set", "rules=[]"]
+    cli.main(["run", "url_verdicts", sample, *policy, "--result", f"{tmp_path}/out"], jobs.JOBS)
+    assert {row.verdict for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {"block"}
+
+
 def test_languages_are_right_on_held_out_documents_whose_labels_are_unused(spark, sample, tmp_path):
     rows = sorted(table_rows(sample, "documents"), key=lambda row: row["doc_id"])
     predicted = in_order(jobs.document_languages(spark, sample))
