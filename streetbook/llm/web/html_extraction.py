@@ -10,6 +10,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from streetbook.llm.text.batches import computed, whole_text
 from streetbook.llm.web.page_trees import pack_tree, parse_page, unpack_tree
@@ -42,7 +43,10 @@ def extract_main_text(pages: DataFrame, pages_per_group: int = 100) -> DataFrame
     group = F.pmod(lot, F.coalesce("n_groups", F.lit(1)))
     schema = trees.select("row").schema.add("text", "string")
     grouped = trees.withColumn("group", group).groupBy("host", "group")
-    return grouped.applyInArrow(_extract, schema).select("row.*", "text")
+    # Spark hands timestamps over in the session's zone, but takes them back only in UTC.
+    types = to_arrow_schema(schema)
+    extracted = grouped.applyInArrow(lambda rows: _extract(rows).cast(types), schema)
+    return extracted.select("row.*", "text")
 
 
 def _parse(htmls: pa.StringArray) -> dict:

@@ -13,7 +13,7 @@ from streetbook.llm.web.html_extraction import extract_main_text
 from streetbook.llm.web.page_trees import Node, parse_page
 from streetbook.llm.web.wrappers import Slot, induce_templates, main_text, match_trees
 from tests.llm.corpora import SCHEMAS, in_order, prose, with_clashes, words
-from tests.support import frame
+from tests.support import assert_same_rows, frame, hour
 
 TERMS = "Everything on this site is ours, and nothing on it is advice of any kind. " * 12
 LAYOUTS = {
@@ -168,3 +168,8 @@ def test_hosts_odd_rows_and_clashing_columns(spark, many_partitions):
     extracted = in_order(extract_main_text(pages), "page_id")
     assert [row["text"] for row in extracted] == [text for *_, text in cases + cases[-1:]]
     assert {(row["host"], row["row"]) for row in extracted} == {("mine", "mine")}
+
+
+def test_a_timestamp_column_is_carried_along(spark):
+    pages = frame(spark, "url string, html string, fetched_at timestamp", [("a://b", "c", hour(1))])
+    assert_same_rows(extract_main_text(pages), [("a://b", hour(1), "c")])
