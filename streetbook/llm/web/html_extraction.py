@@ -2,7 +2,8 @@
 
 Pages are parsed where they are read, so that only their condensed trees are shuffled. The trees of
 a host then meet in groups of bounded size. Every page of a group takes part in inducing its
-templates, and is read through them by the same task.
+templates, and is read through them by the same task. A large host is grouped by layout, for which
+its pages are parsed once before; that spares storing their trees beside the shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from streetbook.llm.text.batches import computed, whole_text
+from streetbook.llm.web.layouts import group_number, page_shape, plan_groups
 from streetbook.llm.web.page_trees import pack_tree, parse_page, unpack_tree
 from streetbook.llm.web.urls import url_host
 from streetbook.llm.web.wrappers import induce_templates, main_text
@@ -26,31 +28,45 @@ def extract_main_text(pages: DataFrame, pages_per_group: int = 100) -> DataFrame
     That is what the content slot of its template holds, without the template's constant texts and
     without what the markup itself calls menus, adverts, forms, comments and the like. Character
     references are decoded, and blocks and words are joined by single spaces. A host with more than
-    ``pages_per_group`` pages is split into groups of about that size.
+    ``pages_per_group`` pages is split by layout, and each layout into groups of about that size.
 
     A page whose ``url`` is null or has no host, or whose layout no other page has, is read on its
     own. Copies of an article count once, and null html gives an empty text. Every row stays,
     repeated or not, with its other columns except one named ``text``. No rows give no rows.
     """
     host = url_host("url").alias("host")
-    n_groups = F.ceil(F.count("*") / pages_per_group).alias("n_groups")
-    large_hosts = materialize(pages.groupBy(host).agg(n_groups).where("n_groups > 1"))
+    hosts = pages.groupBy(host).agg(F.count("*").alias("host_pages"))
+    large_hosts = materialize(hosts.where(F.col("host_pages") > pages_per_group))
+    crowded = lookup(pages.select(host, "html"), large_hosts.where("host != ''"), "host", "inner")
+    shape = computed(_shapes, "shape binary", whole_text("html"))["shape"].alias("shape")
+    plan = plan_groups(crowded.select("host", "host_pages", shape), pages_per_group)
 
     row = F.struct("*").withField("text", F.lit("")).dropFields("html", "text").alias("row")
-    tree = computed(_parse, "tree binary", whole_text("html"))["tree"].alias("tree")
-    trees = lookup(pages.select(row, host, tree), large_hosts, "host")
+    parsed = computed(_parse, "tree binary, shape binary", whole_text("html")).alias("parsed")
+    shape_id = F.xxhash64("parsed.shape").alias("shape_id")
+    trees = pages.select(row, host, parsed).select("row", "host", "parsed.tree", shape_id)
+    trees = lookup(lookup(trees, large_hosts, "host"), plan, ["host", "shape_id"])
     lot = F.xxhash64(F.col("row").cast("string"), "tree")
-    group = F.pmod(lot, F.coalesce("n_groups", F.lit(1)))
+    # Pages without a host have no plan, and are only spread out.
+    by_lot = F.pmod(lot, F.ceil(F.col("host_pages") / pages_per_group))
+    group = F.coalesce(group_number(lot), by_lot)
     schema = trees.select("row").schema.add("text", "string")
-    grouped = trees.withColumn("group", group).groupBy("host", "group")
+    placed = trees.select("row", "tree", "host", "layout", group.alias("group"))
+    grouped = placed.groupBy("host", "layout", "group")
     # Spark hands timestamps over in the session's zone, but takes them back only in UTC.
     types = to_arrow_schema(schema)
     extracted = grouped.applyInArrow(lambda rows: _extract(rows).cast(types), schema)
     return extracted.select("row.*", "text")
 
 
+def _shapes(htmls: pa.StringArray) -> dict:
+    return {"shape": [page_shape(parse_page(html)) for html in htmls.to_pylist()]}
+
+
 def _parse(htmls: pa.StringArray) -> dict:
-    return {"tree": [pack_tree(parse_page(html)) for html in htmls.to_pylist()]}
+    pages = map(parse_page, htmls.to_pylist())
+    trees, shapes = zip(*((pack_tree(page), page_shape(page)) for page in pages))
+    return {"tree": trees, "shape": shapes}
 
 
 def _extract(group: pa.Table) -> pa.Table:

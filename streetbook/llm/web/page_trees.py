@@ -94,6 +94,14 @@ def parse_page(html: str) -> Node:
     return page
 
 
+def label_paths(page: Node) -> list[tuple[Node, int]]:
+    """Each node, outer ones first, with a hash of the labels on the way down to it."""
+    paths = [(page, 0)]
+    for node, path in paths:
+        paths += [(child, zlib.crc32(f" {child.label}".encode(), path)) for child in node.children]
+    return paths
+
+
 def pack_tree(page: Node) -> bytes:
     """``page`` in few bytes, for a shuffle."""
     return zlib.compress(json.dumps(page, default=vars, ensure_ascii=False).encode(), 1)

@@ -170,6 +170,33 @@ def test_hosts_odd_rows_and_clashing_columns(spark, many_partitions):
     assert {(row["host"], row["row"]) for row in extracted} == {("mine", "mine")}
 
 
+def texts_on_one_host(spark, pages: list[tuple[str, str]]) -> list[str]:
+    rows = [(n, f"http://one.test/{n}", html) for n, (html, _) in enumerate(pages)]
+    extracted = extract_main_text(frame(spark, SCHEMAS["pages"], rows))
+    return [row["text"] for row in in_order(extracted, "page_id")]
+
+
+def test_a_rare_layout_is_read_alike_alone_and_on_a_large_host(spark):
+    pages = site("bare.test", 10) + site("table.test", 10_000, seed=1)
+    articles = [article for _, article in pages]
+    among_others = texts_on_one_host(spark, pages)
+    assert among_others[:10] == texts_on_one_host(spark, pages[:10])
+    assert among_others == articles
+
+
+def test_pages_of_a_layout_meet_although_each_has_parts_of_its_own(spark):
+    def with_parts(html: str, names: list[str]) -> str:
+        return html + "".join(f'<aside class="{name}">More</aside>' for name in names)
+
+    rare, common = site("bare.test", 10), site("coded.test", 6000, seed=1)
+    pages = [(with_parts(html, [f"x{n}"]), text) for n, (html, text) in enumerate(rare + common)]
+    assert texts_on_one_host(spark, pages) == [article for _, article in pages]
+
+    (html, article), *others = site("bare.test", 300)
+    outsized = with_parts(html, [f"x{n}" for n in range(30)]), article
+    assert texts_on_one_host(spark, [outsized, *others])[0] == article
+
+
 def test_a_timestamp_column_is_carried_along(spark):
     pages = frame(spark, "url string, html string, fetched_at timestamp", [("a://b", "c", hour(1))])
     assert_same_rows(extract_main_text(pages), [("a://b", hour(1), "c")])
