@@ -12,11 +12,12 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from streetbook.llm.web.page_trees import LISTS, RUNNING_TEXT, Node
+from streetbook.llm.web.page_trees import LISTS, RUNNING_TEXT, Node, label_paths
 
 # Elements that hold any part of a page, so that two of them need not be parts of one thing.
 _LAYOUT_LABELS = frozenset(["div", "table", "tr", "td"])
-# The size of a template. Nodes without a slot are read like any other, but have no constants.
+# How much of a template is aligned, which takes quadratic work. All other nodes are matched by
+# their label paths.
 _MAX_SLOTS, _MAX_SIBLING_SLOTS = 500, 100
 _SAME_TEMPLATE_SHARE = 0.5
 _SAME_ARTICLE_SHARE = 0.5
@@ -30,13 +31,19 @@ _CONSTANT_PROSE_SHARE, _MIN_PAGES_FOR_PROSE = 0.9, 6
 
 @dataclass(eq=False)
 class Slot:
-    """A node of a template: its usual ``n_chars``, and hashes of the texts that never change."""
+    """A node of a template: its usual ``n_chars``, and hashes of the texts that never change.
+
+    The root also has the slots ``by_path``, each of which takes all nodes of one label path. Such
+    a slot tells the content among them by the texts that are ``recurring`` on several pages.
+    """
 
     label: str
     children: list[Slot] = field(default_factory=list)
     n_chars: int = 0
     constants: set[int] = field(default_factory=set)
     is_content: bool = False
+    by_path: dict[int, Slot] = field(default_factory=dict)
+    recurring: set[int] = field(default_factory=set)
 
 
 Alignment = list[tuple[Slot, Node]]
@@ -90,9 +97,13 @@ def main_text(page: Node, templates: Sequence[Slot]) -> str:
     only page of its site.
     """
     slots = {node: slot for slot, node in _best_alignment(templates, page)}
-    content = next((node for node, slot in slots.items() if slot.is_content), None)
-    if content is None or content.tag != "article":
+    if slots:
+        slots |= _slots_by_path(slots[page], page)
+    contents = [node for node, slot in slots.items() if slot.is_content]
+    content = next(iter(contents), None)
+    if len(contents) != 1 or content.tag != "article":
         weights = _Weights(page, slots, Counter())
+        content = max(contents, key=lambda node: weights.get(node, 0), default=None)
         alone = _content_of(page, weights)
         content = content if weights.get(content) and alone.tag != "article" else alone
     return " ".join(text for _, text in sorted(_varying_blocks(content, slots)))
@@ -112,7 +123,7 @@ class _Induction:
         return len(self._pages)
 
     def add(self, alignment: Alignment) -> None:
-        """Add an aligned page. Its other nodes get slots while there is room, outer ones first."""
+        """Add an aligned page. Its other nodes get slots in the tree, or by path if it is full."""
         page, slots = alignment[0][1], {node: slot for slot, node in alignment}
         self._pages[page] = slots
         queue = [page]
@@ -127,15 +138,24 @@ class _Induction:
                 if child in slots:
                     place = siblings.index(slots[child], place) + 1
                     queue.append(child)
+        if len(slots) < _size(page):
+            for node, path in label_paths(page):
+                if node not in slots:
+                    self.root.by_path.setdefault(path, Slot(node.label))
 
     def template(self) -> Slot:
+        for page, slots in self._pages.items():
+            slots |= _slots_by_path(self.root, page)
         support = Counter(
             (slot, text_hash)
             for slots in self._pages.values()
             for node, slot in slots.items()
             for text_hash in {_hash(text) for _, text, _ in node.blocks}
         )
+        shared = set(self.root.by_path.values())
         for (slot, text_hash), n_pages in support.items():
+            if n_pages > 1 and slot in shared:
+                slot.recurring.add(text_hash)
             if slot.label in RUNNING_TEXT:
                 needed = max(_MIN_PAGES_FOR_PROSE, _CONSTANT_PROSE_SHARE * self.n_pages)
             else:
@@ -169,7 +189,8 @@ class _Weights(dict):
         return self[node]
 
     def _recurs(self, slot: Slot, text: str) -> bool:
-        return (text_hash := _hash(text)) in slot.constants or self._support[slot, text_hash] > 1
+        is_known = (text_hash := _hash(text)) in slot.constants or text_hash in slot.recurring
+        return is_known or self._support[slot, text_hash] > 1
 
 
 def _content_of(page: Node, weights: _Weights) -> Node:
@@ -230,6 +251,12 @@ def _best_alignment(templates: Sequence[Slot], page: Node) -> Alignment:
     return alignment if len(alignment) > _SAME_TEMPLATE_SHARE * smaller else []
 
 
+def _slots_by_path(root: Slot, page: Node) -> dict[Node, Slot]:
+    """Aligned nodes are among these, since one page may have room for a part and the next none."""
+    paths = label_paths(page) if root.by_path else []
+    return {node: root.by_path[path] for node, path in paths if path in root.by_path}
+
+
 def _size(tree: Slot | Node) -> int:
     return 1 + sum(map(_size, tree.children))
 

@@ -85,6 +85,26 @@ def test_an_article_with_more_parts_than_a_template_has_slots_is_whole():
     assert main_text(pages[0], induce_templates(pages)) == " ".join(articles[0])
 
 
+@pytest.mark.parametrize(("n_sections", "n_parts"), [(1, 150), (30, 20)])
+def test_a_constant_notice_is_found_at_the_end_of_a_very_large_page(n_sections, n_parts):
+    chance, pages = random.Random(6), []
+    for n in range(3):
+        sections = [[" ".join(words(chance, 5)) for _ in range(n_parts)] for _ in range(n_sections)]
+        article = " ".join([f"Title {n}", *map(" ".join, sections)])
+        sections[-1].append("Tell your friends about us")
+        body = "".join(f"<section><div>{'</div><div>'.join(s)}</div></section>" for s in sections)
+        pages.append((parse_page(f"<article><h1>Title {n}</h1>{body}"), article))
+    templates = induce_templates(page for page, _ in pages)
+    assert all(main_text(page, templates) == article for page, article in pages)
+
+
+def test_the_content_slot_is_found_after_very_many_menus():
+    menus = '<nav><a href="/">Go</a></nav>' * 120
+    pages = [(parse_page(menus + html), article) for html, article in site("bare.test", 4)]
+    templates = induce_templates(page for page, _ in pages[:3])
+    assert all(main_text(page, templates) == article for page, article in pages)
+
+
 def test_copies_of_an_article_do_not_make_it_template():
     [(html, article)] = site("named.test", 1)
     copies = [parse_page(html.replace("Imprint", f"Visitor {n}")) for n in range(10)]
