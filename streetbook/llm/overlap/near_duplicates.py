@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from streetbook.llm.overlap.order_minhash import OrderMinHash, are_similar
 from streetbook.llm.overlap.prefix_search import connecting_links
 from streetbook.llm.tables import working_space
-from streetbook.llm.text.arrays import bounds_of, mix
+from streetbook.llm.text.arrays import bounds_of, expand, mix
 from streetbook.llm.text.batches import computed, lists, whole_text
 from streetbook.llm.text.words import ALPHANUMERIC, Words
 from streetbook.operators.graphs import connected_components
@@ -94,7 +94,8 @@ def _classified(
     links = _verified(_pivot_pairs(members, similarity), sequences, similarity)
     labels = connected_components(links).select("node", "component")
     placed = _blocks_to_search(members, labels, block_words)
-    labels = connected_components(_remaining_links(placed, sequences, similarity).union(labels))
+    remaining = _remaining_links(placed, sequences, similarity, 2 * minhash.n_sketches)
+    labels = connected_components(remaining.union(labels))
 
     labelled = _with_label(texts.select("digest", "node"), labels)
     classified = lookup(rows.select("doc_id", "row_key", "digest"), labelled, "digest")
@@ -119,9 +120,10 @@ def _rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _sketched_rows(documents: DataFrame, minhash: OrderMinHash) -> DataFrame:
     def sketch(texts: pa.StringArray) -> dict:
         words = Words(texts, ALPHANUMERIC)
-        bounds = bounds_of(minhash.n_sketches * (words.counts > 0))
-        sketches = minhash.sketches(words).view(np.int64).ravel()
-        return {"n_words": words.counts, "sketches": lists(bounds, sketches)}
+        n_halves = (words.counts > 0) * (1 + (words.counts <= minhash.short_words))
+        sizes = minhash.n_sketches * n_halves
+        sketches = minhash.sketches(words).view(np.int64)[expand(sizes[sizes > 0])]
+        return {"n_words": words.counts, "sketches": lists(bounds_of(sizes), sketches)}
 
     sketched = computed(sketch, "n_words bigint, sketches array<bigint>", whole_text("text"))
     rows = documents.select("doc_id", _row_key(), sketched.alias("sketched"))
@@ -193,7 +195,9 @@ def _blocks_to_search(members: DataFrame, labels: DataFrame, block_words: int) -
     )
 
 
-def _remaining_links(placed: DataFrame, sequences: DataFrame, similarity: float) -> DataFrame:
+def _remaining_links(
+    placed: DataFrame, sequences: DataFrame, similarity: float, width: int
+) -> DataFrame:
     """Search each mixed block together with each later block of its bucket."""
     n_met = F.when(F.col("block") < F.col("n_mixed"), F.col("n_blocks")).otherwise(F.col("n_mixed"))
     met = F.array_remove(F.sequence(F.lit(0), n_met - 1), F.col("block"))
@@ -203,14 +207,17 @@ def _remaining_links(placed: DataFrame, sequences: DataFrame, similarity: float)
         .withColumn("met", F.explode(met))
         .withColumns({"first": F.least("block", "met"), "second": F.greatest("block", "met")})
         .groupBy("bucket", "first", "second")
-        .applyInArrow(lambda texts: _search_blocks(texts, similarity), "a bigint, b bigint")
+        .applyInArrow(lambda texts: _search_blocks(texts, similarity, width), "a bigint, b bigint")
     )
 
 
-def _search_blocks(texts: pa.Table, similarity: float) -> pa.Table:
+def _search_blocks(texts: pa.Table, similarity: float, width: int) -> pa.Table:
     nodes, labels, blocks = (texts[name].to_numpy() for name in ("node", "label", "block"))
-    sketches = texts["sketches"].combine_chunks().flatten().to_numpy().reshape(len(texts), -1)
-    sketch_numbers = np.arange(sketches.shape[1], dtype=np.int32)
+    stored, sketch_numbers = texts["sketches"].combine_chunks(), np.arange(width, dtype=np.int32)
+    # A long text's sketches are repeated to the full width, so that all tasks draw the same lots.
+    sizes = stored.value_lengths().to_numpy()
+    places = bounds_of(sizes)[:-1, None] + sketch_numbers % sizes[:, None]
+    sketches = stored.flatten().to_numpy()[places]
     bucket, lots = texts["bucket"][0].as_py(), (mix(nodes) >> 48).astype(np.int32)
     # The pairs within a mixed block are due when it meets the first block of the largest class.
     within_block = texts["second"][0] == texts["n_mixed"][0]

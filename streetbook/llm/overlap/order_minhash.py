@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from streetbook.llm.text.arrays import combine, mix, window_hashes
+from streetbook.llm.text.arrays import combine, expand, mix, window_hashes
 from streetbook.llm.text.words import Words
 
 _CELLS_AT_ONCE = 1 << 22
@@ -24,19 +24,32 @@ class OrderMinHash:
     """Each text gets ``n_sketches`` sketches of ``n_minima`` shingles of ``shingle_words`` words.
 
     With the defaults, two long texts share a sketch about nine times in ten if a fifth of their
-    words differ at random places, and all but always if a tenth do.
+    words differ at random places, and all but always if a tenth do. In a short text a few edits can
+    touch every shingle, so one of up to ``short_words`` words gets as many sketches again, of its
+    pairs of words.
     """
 
     shingle_words: int = 5
     n_minima: int = 2
     n_sketches: int = 64
+    short_words: int = 64
 
     def sketches(self, words: Words) -> np.ndarray:
-        """A row of 64-bit sketch hashes for each text that has words."""
-        shingles, owners = self._shingles(words)
+        """A row of 64-bit sketch hashes for each text that has words.
+
+        The second half has the sketches of pairs, and for a long text repeats the first.
+        """
+        seeds = mix(np.arange(2 * self.n_sketches)).reshape(2, -1)
+        sketches = np.tile(self._sketches_of(*self._shingles(words), seeds[0]), 2)
+        is_short = words.counts[words.counts > 0] <= self.short_words
+        sketches[is_short, self.n_sketches :] = self._sketches_of(*self._pairs(words), seeds[1])
+        return sketches
+
+    def _sketches_of(
+        self, shingles: np.ndarray, owners: np.ndarray, seeds: np.ndarray
+    ) -> np.ndarray:
         labelled = combine(shingles, occurrence_numbers(combine(shingles, owners)))
         lots = (labelled >> 32).astype(np.uint32)
-        seeds = mix(np.arange(self.n_sketches))
         permutations = seeds.astype(np.uint32)[:, None] | 1
 
         bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
@@ -66,6 +79,15 @@ class OrderMinHash:
             present[first] = True
         return shingles[present], words.owners[present]
 
+    def _pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of words in short texts, with their texts. Both ends count as words."""
+        is_short = (words.counts > 0) & (words.counts <= self.short_words)
+        owners, gaps = expand((words.counts + 1) * is_short)
+        after = words.bounds[owners] + gaps
+        left = words.hashes.take(after - 1, mode="clip") * (gaps > 0)
+        right = words.hashes.take(after, mode="clip") * (gaps < words.counts[owners])
+        return combine(left, right), owners
+
 
 def occurrence_numbers(keys: np.ndarray) -> np.ndarray:
     """For each key, how often it has occurred before."""

@@ -89,6 +89,22 @@ def test_recall_of_the_sketches_up_to_the_threshold(n_edits, recall):
     assert (sketches(originals) == sketches(copies)).any(axis=1).mean() >= recall
 
 
+@pytest.mark.parametrize("n_words", [5, 10, 20, 50])
+def test_recall_of_short_texts_at_the_threshold(n_words):
+    chance = random.Random(6)
+    originals = [words(chance, n_words) for _ in range(300)]
+    copies = [edited(chance, original, n_words // 5) for original in originals]
+    assert (sketches(originals) == sketches(copies)).any(axis=1).all()
+
+
+def test_short_texts_are_linked_although_edits_touch_their_shingles(spark):
+    chance = random.Random(7)
+    originals = [words(chance, n_words) for n_words in (5, 10, 25, 60, 10)]
+    copies = [["x" if n % 5 == 2 else word for n, word in enumerate(text)] for text in originals]
+    copies[-1] = [*originals[-1][:4], "x", *originals[-1][5:]]
+    assert found_classes(spark, originals + copies) == [0, 1, 2, 3, 4] * 2
+
+
 @pytest.mark.parametrize("block_words", [1_000_000, 800])
 def test_no_link_is_lost_in_buckets_that_unrelated_texts_crowd(spark, many_partitions, block_words):
     chance = random.Random(3)
