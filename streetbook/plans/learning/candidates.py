@@ -3,7 +3,8 @@
 Any one part of an address may be wrong, so it is looked up by three anchors: its code, its name in
 its locality, and its name in its state. Every street under an anchor is compared with the address
 on the other parts and on the house number. A street is a candidate unless another one agrees on all
-the same parts and more, and it stands for others only if they agree on exactly the same parts.
+the same parts and more. Streets that agree on the same parts are all candidates, since one of them
+may come closer on the rest.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def typed_names(street: Column) -> Column:
 def candidate_entries(
     addresses: DataFrame, entries: DataFrame, direct_limit: int = 4 * DIRECT_JOIN_LIMIT
 ) -> DataFrame:
-    """``request_id`` and ``entry_id`` of each candidate, and ``n_alike``, how many it stands for.
+    """``request_id`` and ``entry_id`` of each candidate, and ``n_alike``, how many agree alike.
 
     ``addresses`` are normalised requests with the ``names`` of :func:`typed_names`. An anchor with
     at most ``direct_limit`` spellings of streets is joined to its addresses. A larger one is looked
@@ -94,10 +95,12 @@ def candidate_entries(
 
     crowded = crowded_groups(offers, ["anchor"], direct_limit)
     if crowded is None:
-        return _undominated(_agreements_by_join(probes, offers))
-    in_crowds = (lookup(rows, crowded, "anchor", "left_semi") for rows in (probes, offers))
-    joined = _agreements_by_join(probes, lookup(offers, crowded, "anchor", "left_anti"))
-    return _undominated(joined.unionByName(_agreements_by_subset(*in_crowds)))
+        found = _candidates_by_join(probes, offers)
+    else:
+        in_crowds = (lookup(rows, crowded, "anchor", "left_semi") for rows in (probes, offers))
+        joined = _candidates_by_join(probes, lookup(offers, crowded, "anchor", "left_anti"))
+        found = joined.unionByName(_candidates_by_subset(*in_crowds))
+    return found.groupBy("request_id", "entry_id").agg(F.min("n_values").alias("n_alike"))
 
 
 def _readings(addresses: DataFrame, named_entries: DataFrame) -> DataFrame:
@@ -124,20 +127,23 @@ def _per_anchor(rows: DataFrame, parts_name: str, *carried: str) -> DataFrame:
     return rows.select(*carried, F.inline(F.array(*anchors))).dropna(subset="anchor").distinct()
 
 
-def _agreements_by_join(probes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each probe with each ``agreement`` that some streets have, their number, and the first."""
+def _candidates_by_join(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each street that has one of a probe's best agreements, with the number of those that do."""
     tests = [F.col("typed")[part] == F.col("listed")[part] for part in range(_N_PARTS)]
     tests.append(F.coalesce(stretch_holds(F.col("stretch"), F.col("house_number")), F.lit(True)))
     agreement = reduce(add, (F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(tests)))
-    return (
+    agreements = (
         lookup(probes, offers, "anchor", "inner")
         .groupBy(*_PROBE, agreement.alias("agreement"))
-        .agg(F.count_distinct("entry_id").alias("n_values"), F.min("entry_id").alias("min_value"))
+        .agg(F.collect_set("entry_id").alias("entry_ids"))
     )
+    n_values = F.size("entry_ids").cast("bigint").alias("n_values")
+    best = _undominated(agreements, "entry_ids")
+    return best.select("request_id", n_values, F.explode("entry_ids").alias("entry_id"))
 
 
-def _agreements_by_subset(probes: DataFrame, offers: DataFrame) -> DataFrame:
-    """As :func:`_agreements_by_join`, but a street counts under each subset of its agreement."""
+def _candidates_by_subset(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """As :func:`_candidates_by_join`, but a street counts under each subset of its agreement."""
     agreement = F.col("agreement")
 
     def if_chosen(part: Column, bit: Column) -> Column:
@@ -153,26 +159,29 @@ def _agreements_by_subset(probes: DataFrame, offers: DataFrame) -> DataFrame:
     at = place_on_street(F.when(agreement >= _NUMBER_FITS, F.col("house_number")))
     points = materialize(per_subset(probes, "typed", 2 * _NUMBER_FITS).withColumn("at", at))
     spans = per_subset(offers, "listed", _NUMBER_FITS).withColumn("value", F.col("entry_id"))
-    covered = with_covering_values(points, served_intervals(spans), ["subset"])
-    return covered.where("n_values > 0").select(*_PROBE, "agreement", "n_values", "min_value")
+    spans = served_intervals(spans).select("subset", "start", "end", "value")
+    covered = with_covering_values(points, spans, ["subset"]).where("n_values > 0")
+    best = materialize(_undominated(covered, "subset", "at", "n_values", "min_value"))
 
+    # Only ties need their streets listed, and each place once, however many addresses ask for it.
+    places = best.where("n_values > 1").select("subset", "at").distinct()
+    covers = (F.col("start") <= F.col("at")) & (F.col("at") < F.col("end"))
+    tied = lookup(spans, places, "subset", "inner", covers).select("subset", "at", "value")
+    listed = lookup(best, tied.distinct(), ["subset", "at"])
+    entry_id = F.coalesce("value", "min_value").alias("entry_id")
+    return listed.select("request_id", "n_values", entry_id)
 
-def _undominated(agreements: DataFrame) -> DataFrame:
+
+def _undominated(agreements: DataFrame, *carried: str) -> DataFrame:
     def is_dominated(one: Column) -> Column:
         bits = one["agreement"]
         others = F.col("found")["agreement"]
         return F.exists(others, lambda other: (other != bits) & (other.bitwiseAND(bits) == bits))
 
     # A probe has at most 64 agreements.
-    found = F.collect_list(F.struct("agreement", "n_values", "min_value")).alias("found")
+    found = F.collect_list(F.struct("agreement", *carried)).alias("found")
     best = F.inline(F.filter("found", lambda one: ~is_dominated(one)))
-    return (
-        agreements.groupBy(*_PROBE)
-        .agg(found)
-        .select("request_id", best)
-        .groupBy("request_id", F.col("min_value").alias("entry_id"))
-        .agg(F.min("n_values").alias("n_alike"))
-    )
+    return agreements.groupBy(*_PROBE).agg(found).select("request_id", best)
 
 
 def _after_first_word(text: Column) -> Column:

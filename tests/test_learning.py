@@ -118,6 +118,29 @@ def test_namesakes_are_told_apart_by_their_type(spark, tmp_path):
     assert_same_rows(matches, meant)
 
 
+@pytest.mark.parametrize("direct_limit", [10**9, 2])
+def test_namesakes_that_only_a_near_miss_tells_apart_are_candidates(spark, tmp_path, direct_limit):
+    towns = ["Campinas", "Sorocaba", "Limeira", "Franca"]
+    street = {"ufe_sg": "SP", "tlo_tx": "Rua", "log_no": "Nova"}
+    typed = {"typed_uf": "SP", "typed_street": "Rua Nova"}
+    # The typos in the towns and in the codes are made up for the test.
+    typos = [{"typed_locality": f"{town}x"} for town in towns]
+    typos += [{"typed_cep": "9" + str(n) * 7} for n in range(1, 5)]
+    data = write_tables(
+        tmp_path,
+        streets=[{"log_nu": n, "loc_nu": n, "cep": n * 8, **street} for n in "1234"],
+        localities=[{"loc_nu": n, "loc_no": town} for n, town in zip("1234", towns)],
+        neighbourhoods=[{"bai_nu": "10", "bai_no": "Centro"}],
+        address_requests=[{"request_id": n, **typed, **typo} for n, typo in enumerate(typos)],
+    )
+    entries = materialize(street_entries(*read_release(spark, data)))
+    addresses = normalize_addresses(spark, data)
+    addresses = materialize(addresses.withColumn("names", typed_names(addresses.street)))
+    found = candidate_entries(addresses, entries, direct_limit).join(entries, "entry_id")
+    expected = list(product(range(8), "1234", [4]))
+    assert_same_rows(found.select("request_id", "log_nu", "n_alike"), expected)
+
+
 def test_crowded_anchors_give_the_same_candidates(spark, odd_data):
     entries = materialize(street_entries(*read_release(spark, odd_data)))
     addresses = normalize_addresses(spark, odd_data)
