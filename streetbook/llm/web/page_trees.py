@@ -52,6 +52,10 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper elements give their text to the element at this depth.
 _MAX_DEPTH = 100
+# Pages repeat their names, so the reading of all but very long ones is remembered. Unlike a
+# function under lru_cache, a plain dict can be sent to the executors by value.
+_REMEMBERED_CHARS, _REMEMBERED_NAMES = 500, 4096
+_readings: dict[tuple[str, str], tuple[str, frozenset[str]]] = {}
 
 
 class Block(NamedTuple):
@@ -181,15 +185,12 @@ class _TreeBuilder(HTMLParser):
 
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        naming = (name for name in names.split() if not _DESCRIBING_NAME.search(name))
-        words = (word.lower() for name in naming for word in _NAME_WORD.findall(name))
-        hints = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
+        names = " ".join([attributes.get(name, "") for name in ("class", "id", "role")])
+        label, hints = _readings.get((tag, names)) or _read_names(tag, names)
         furniture = bool(hints - {"header"} if outer.in_article else hints)
         invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         node, is_node = outer.node, tag in _BLOCKS and outer.depth < _MAX_DEPTH
         if is_node:
-            label = ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]])
             outer.node.children.append(node := Node(tag, label, furniture))
         return _Element(
             tag,
@@ -208,6 +209,19 @@ class _TreeBuilder(HTMLParser):
         self._text, self._link_chars = [], 0
 
 
+def _read_names(tag: str, names: str) -> tuple[str, frozenset[str]]:
+    """The label of an element, and the words by which its tag and ``names`` call it furniture."""
+    naming = (name for name in names.split() if not _DESCRIBING_NAME.search(name))
+    words = (word.lower() for name in naming for word in _NAME_WORD.findall(name))
+    hints = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
+    reading = ".".join([tag, *_SERIAL_NUMBER.sub("", names).split()[:1]]), hints
+    if len(_readings) >= _REMEMBERED_NAMES:
+        _readings.clear()
+    if len(tag) + len(names) <= _REMEMBERED_CHARS:
+        _readings[tag, names] = reading
+    return reading
+
+
 def _condensed(node: Node) -> Node:
     """Drop empty elements and fold runs of like ones, so that long and short articles align."""
     children, node.children = map(_condensed, node.children), []
