@@ -12,12 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of a few hundred bytes are sorted within the memory of one task.
+ROWS_PER_SORT = 1_000_000
+
 
 def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Hash-partition ``rows`` over all shuffle partitions."""
     return rows.repartition(_shuffle_partitions(rows), *columns)
 
 
+def spread_to_sort(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+    """As :func:`spread_by`, with more partitions if sorting ``n_rows`` in them would spill."""
+    return rows.repartition(max(_shuffle_partitions(rows), n_rows // ROWS_PER_SORT), *columns)
+
+
 def cluster_for_writing(rows: DataFrame, folder_by: Sequence[str]) -> DataFrame:
     """Arrange ``rows`` so that a folder gets few files, yet a large one has many writers.
 

@@ -7,11 +7,15 @@ close to its place. Texts are compared only if they share such a segment.
 Street names share long parts (``avenida professor``), so one segment can still gather a crowd. Two
 texts stay within ``k`` edits when their shared segment is taken out, so a crowded block is cut
 again by what is left of its texts, until every block is small. No candidate is ever dropped.
+
+Every cut multiplies the rows to shuffle, so a small group is not cut at all. Within a block, most
+pairs are ruled out by their lengths and letters, for a fraction of the cost of an edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, digits
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from streetbook.operators.relational import lookup, union_parts
 from streetbook.sources.scratch import materialize
 
-COMPARISONS_PER_TEXT = 64
+COMPARISONS_PER_TEXT = 512
 
 # A segment's number, how much longer the text is than the target, and how far it has moved.
 Alignment = tuple[int, int, int]
@@ -48,7 +52,6 @@ def near_matches(
     in_target = [(segment, 0, 0) for segment in range(max_distance + 1)]
     pairs = []
     while True:
-        sides = [_split(rows, a, max_distance) for rows, a in zip(sides, (in_probe, in_target))]
         crowded = materialize(_crowded_blocks(*sides, max_distance, comparisons_per_text))
         if crowded.isEmpty():
             pairs.append(_candidates(*sides, by, max_distance))
@@ -56,6 +59,7 @@ def near_matches(
         settled = (lookup(rows, crowded, "block", "left_anti") for rows in sides)
         pairs.append(_candidates(*settled, by, max_distance))
         sides = [materialize(lookup(rows, crowded, "block", "left_semi")) for rows in sides]
+        sides = [_split(rows, a, max_distance) for rows, a in zip(sides, (in_probe, in_target))]
     distance = F.levenshtein("probe", "target", max_distance)
     return union_parts(pairs).distinct().withColumn("distance", distance).where("distance >= 0")
 
@@ -125,7 +129,23 @@ def _crowded_blocks(probes: DataFrame, targets: DataFrame, k: int, per_text: int
 
 def _candidates(probes: DataFrame, targets: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The pairs of a block whose rests, shorter than the texts, are within ``k`` edits."""
-    # The planner does not know that splitting multiplied both sides, and might broadcast one.
-    others = targets.withColumnRenamed("rest", "other_rest").hint("merge")
+    others = _with_outline(targets).withColumnsRenamed(
+        {name: f"other_{name}" for name in ("rest", "size", "letters")}
+    )
+    # An edit takes away at most one letter, and brings at most one.
+    either = F.col("letters").bitwiseOR(F.col("other_letters"))
+    unshared = (F.bit_count(either - F.col(own)) for own in ("letters", "other_letters"))
+    fewest_edits = F.greatest(F.abs(F.col("size") - F.col("other_size")), *unshared)
     is_near = (F.col("rest") == F.col("other_rest")) | (F.levenshtein("rest", "other_rest", k) >= 0)
-    return probes.join(others, "block").where(is_near).select(*by, "probe", "target")
+    # The planner does not know that splitting multiplied both sides, and might broadcast one.
+    pairs = _with_outline(probes).join(others.hint("merge"), "block")
+    return pairs.where((fewest_edits <= k) & is_near).select(*by, "probe", "target")
+
+
+def _with_outline(texts: DataFrame) -> DataFrame:
+    """Add the ``size`` of each rest, and its ``letters``: a bit for each of a-z and 0-9 in it."""
+    bits = (
+        f"if(contains(rest, '{letter}'), {1 << bit}L, 0L)"
+        for bit, letter in enumerate(ascii_lowercase + digits)
+    )
+    return texts.withColumns({"size": F.length("rest"), "letters": F.expr(" | ".join(bits))})

@@ -34,7 +34,11 @@ def requested_codes(requests: DataFrame) -> DataFrame:
 
 
 def folded_postal_rows(
-    streets: DataFrame, neighbourhoods: DataFrame, localities: DataFrame, carry: Sequence[str] = ()
+    streets: DataFrame,
+    neighbourhoods: DataFrame,
+    localities: DataFrame,
+    carry: Sequence[str] = (),
+    keep_street_repeats: bool = False,
 ) -> DataFrame:
     """The postal table with its names folded, under the column names of a normalised request.
 
@@ -42,7 +46,10 @@ def folded_postal_rows(
     """
     neighbourhoods = neighbourhoods.withColumn("bai_no", fold("bai_no"))
     localities = localities.withColumn("loc_no", fold("loc_no"))
-    return postal_rows(streets, neighbourhoods, localities, carry=carry).select(
+    rows = postal_rows(
+        streets, neighbourhoods, localities, carry=carry, keep_street_repeats=keep_street_repeats
+    )
+    return rows.select(
         *carry,
         "cep",
         fold("logradouro").alias("street"),

@@ -19,23 +19,27 @@ from streetbook.functions.stretches import stretch_holds
 from streetbook.functions.text import fold
 from streetbook.operators.crowds import crowded_groups
 from streetbook.operators.intervals import DIRECT_JOIN_LIMIT, with_covering_values
-from streetbook.operators.relational import lookup
+from streetbook.operators.partitioning import spread_to_sort
+from streetbook.operators.relational import lookup, union_parts, with_group_size
 from streetbook.operators.similarity import with_closest_texts
 from streetbook.plans.addresses.by_code import CODES_PER_SECTOR
 from streetbook.plans.addresses.by_street import MAX_EDITS, place_on_street, served_intervals
 from streetbook.plans.addresses.requests import folded_postal_rows
 from streetbook.sources.scratch import materialize
 
-# Each anchor with the other parts that tell its streets apart.
+# Each anchor with the other parts that tell its streets apart, the most telling ones first.
 _ANCHORS = {
-    ("cep",): ("name", "kind", "neighbourhood", "locality", "uf"),
-    ("locality", "name"): ("cep", "sector", "kind", "neighbourhood", "uf"),
-    ("uf", "name"): ("cep", "sector", "kind", "neighbourhood", "locality"),
+    ("cep",): ("name", "neighbourhood", "locality", "uf", "kind"),
+    ("locality", "name"): ("cep", "sector", "neighbourhood", "uf", "kind"),
+    ("uf", "name"): ("cep", "sector", "locality", "neighbourhood", "kind"),
 }
 # An agreement has one bit for each of these parts, and then one for the house number.
 _N_PARTS = 5
 _NUMBER_FITS = 1 << _N_PARTS
-_PROBE = ["request_id", "anchor", "typed"]
+# Where the kind stands among the parts of every anchor.
+_KIND = 4
+_INTEGER_PARTS = ("cep", "sector")
+_PROBE = ["request_id", "probe"]
 # Words that people put in or leave out at will.
 _PARTICLES = r"\b(?:d|da|das|de|do|dos) "
 
@@ -46,11 +50,13 @@ def street_entries(
     """The folded postal rows with ``log_nu``, an ``entry_id``, and their ``names`` and ``kinds``.
 
     The names are the full and the short one, without the street type and without particles. The
-    kinds are the street type and its abbreviation.
+    kinds are the street type and its abbreviation. A repeated street repeats its entry.
     """
     carried = ["log_nu", "log_no", "log_no_abrev", "log_sta_tlo", "tlo_tx"]
     with_id = streets.where(F.col("log_nu").isNotNull())
-    rows = folded_postal_rows(with_id, neighbourhoods, localities, carried)
+    rows = folded_postal_rows(
+        with_id, neighbourhoods, localities, carried, keep_street_repeats=True
+    )
     short, has_kind = F.col("short"), ~F.col("log_sta_tlo").eqNullSafe("N")
     short_name = F.when(has_kind, _after_first_word(short)).otherwise(short)
     entries = rows.withColumn("short", fold("log_no_abrev")).select(
@@ -64,7 +70,7 @@ def street_entries(
         _without_particles(fold("log_no"), short_name).alias("names"),
         F.array(fold("tlo_tx"), F.when(has_kind, first_word(short))).alias("kinds"),
     )
-    return entries.distinct().withColumn("entry_id", F.xxhash64(*entries.columns))
+    return entries.withColumn("entry_id", F.xxhash64(*entries.columns))
 
 
 def first_word(text: Column) -> Column:
@@ -82,108 +88,184 @@ def candidate_entries(
     """``request_id`` and ``entry_id`` of each candidate, and ``n_alike``, how many agree alike.
 
     ``addresses`` are normalised requests with the ``names`` of :func:`typed_names`. An anchor with
-    at most ``direct_limit`` spellings of streets is joined to its addresses. A larger one is looked
-    up by each subset of the parts, which gives the same rows without pairing all with all.
+    at most ``direct_limit`` spellings of streets is joined to its addresses. A larger one is
+    divided by its other parts, which gives the same rows without pairing all with all.
     """
     named_entries = entries.withColumn("name", F.explode(F.array_distinct("names")))
-    spellings = named_entries.withColumn("kind", F.explode(F.array_distinct("kinds")))
-    probes = materialize(
-        _per_anchor(_readings(addresses, named_entries), "typed", "request_id", "house_number")
+    probes = _per_anchor(_readings(addresses, named_entries), "typed", "request_id", "house_number")
+    kinds = {"kind": F.col("kinds")[0], "short_kind": _hashed(F.col("kinds")[1])}
+    offers = _per_anchor(
+        named_entries.withColumns(kinds), "listed", "entry_id", "stretch", "short_kind"
     )
-    offers = _per_anchor(spellings, "listed", "entry_id", "stretch")
-    offers = materialize(lookup(offers, probes.select("anchor").distinct(), "anchor", "left_semi"))
 
+    n_rows = len(_ANCHORS) * (entries.count() + addresses.count())
     crowded = crowded_groups(offers, ["anchor"], direct_limit)
     if crowded is None:
-        found = _candidates_by_join(probes, offers)
+        found = _each_entry(_best_by_join(probes, offers, n_rows))
     else:
-        in_crowds = (lookup(rows, crowded, "anchor", "left_semi") for rows in (probes, offers))
-        joined = _candidates_by_join(probes, lookup(offers, crowded, "anchor", "left_anti"))
-        found = joined.unionByName(_candidates_by_subset(*in_crowds))
+        others, in_crowds = _set_apart(probes, offers, crowded)
+        joined = _each_entry(_best_by_join(*others, n_rows))
+        found = joined.unionByName(_candidates_in_crowds(*in_crowds, direct_limit, n_rows))
     return found.groupBy("request_id", "entry_id").agg(F.min("n_values").alias("n_alike"))
 
 
 def _readings(addresses: DataFrame, named_entries: DataFrame) -> DataFrame:
     """Each address with each typed ``name``, and with all closest ones if none is listed."""
     keys = ["locality", "name"]
-    typed = addresses.withColumn("kind", first_word(F.col("street")))
-    typed = typed.withColumn("name", F.explode(F.array_distinct("names")))
+
+    def per_name(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("name", F.explode(F.array_distinct("names")))
+        return named.withColumn("kind", first_word(F.col("street"))).drop("street", "names")
+
+    typed, anchor = per_name(addresses), F.xxhash64(*keys).alias("anchor")
     listed = materialize(named_entries.select(*keys).dropna().distinct())
-    exact = lookup(typed, listed, keys, "left_semi")
-    misspelt = materialize(typed.dropna(subset=keys).join(exact, "request_id", "left_anti"))
+    asked = typed.dropna(subset=keys).select("request_id", anchor)
+    exact = lookup(asked, listed.select(anchor), "anchor", "left_semi")
+    unlisted = per_name(addresses.join(exact, "request_id", "left_anti"))
+    misspelt = materialize(unlisted.dropna(subset=keys))
     corrected = with_closest_texts(misspelt, listed, ["locality"], "name", MAX_EDITS)
-    return typed.unionByName(corrected.withColumn("name", F.col("target")).select(*typed.columns))
+    corrected = corrected.withColumn("name", F.col("target")).select(*typed.columns)
+    return typed.unionByName(materialize(corrected))
 
 
 def _per_anchor(rows: DataFrame, parts_name: str, *carried: str) -> DataFrame:
-    """A distinct row per complete ``anchor``, with the array of its other parts, all as hashes."""
+    """A row per complete ``anchor``, with the array of its other parts. Texts become hashes."""
     rows = rows.withColumn("sector", F.floor(F.col("cep") / CODES_PER_SECTOR))
     anchors = []
     for keys, parts in _ANCHORS.items():
         complete = F.concat(*(F.col(key).cast("string") for key in keys)).isNotNull()
         anchor = F.when(complete, F.xxhash64(F.lit(" ".join(keys)), *keys))
-        values = F.array(*(F.when(F.col(part).isNotNull(), F.xxhash64(part)) for part in parts))
+        values = F.array(*(F.col(p) if p in _INTEGER_PARTS else _hashed(F.col(p)) for p in parts))
         anchors.append(F.struct(anchor.alias("anchor"), values.alias(parts_name)))
-    return rows.select(*carried, F.inline(F.array(*anchors))).dropna(subset="anchor").distinct()
-
-
-def _candidates_by_join(probes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each street that has one of a probe's best agreements, with the number of those that do."""
-    tests = [F.col("typed")[part] == F.col("listed")[part] for part in range(_N_PARTS)]
-    tests.append(F.coalesce(stretch_holds(F.col("stretch"), F.col("house_number")), F.lit(True)))
-    agreement = reduce(add, (F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(tests)))
-    agreements = (
-        lookup(probes, offers, "anchor", "inner")
-        .groupBy(*_PROBE, agreement.alias("agreement"))
-        .agg(F.collect_set("entry_id").alias("entry_ids"))
+    return rows.select(*carried, F.inline(F.array(*anchors))).dropna(subset="anchor")
+
+
+def _hashed(text: Column) -> Column:
+    return F.when(text.isNotNull(), F.xxhash64(text))
+
+
+def _set_apart(
+    probes: DataFrame, offers: DataFrame, crowded: DataFrame
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The probes and offers outside the ``crowded`` anchors, and those within them."""
+    outside = [lookup(rows, crowded, "anchor", "left_anti") for rows in (probes, offers)]
+    within = (lookup(rows, crowded, "anchor", "left_semi") for rows in (probes, offers))
+    return outside, [materialize(rows) for rows in within]
+
+
+def _best_by_join(probes: DataFrame, offers: DataFrame, n_rows: int) -> DataFrame:
+    """Each probe with each best ``agreement`` under its anchor, and the ``entry_ids`` that have it.
+
+    A probe meets the few offers of its anchor as one array, so the losers never become rows.
+    """
+
+    def agreement(offer: Column) -> Column:
+        tests = [F.col("typed")[part] == offer["listed"][part] for part in range(_N_PARTS)]
+        tests[_KIND] |= F.col("typed")[_KIND] == offer["short_kind"]
+        number_fits = stretch_holds(offer["stretch"], F.col("house_number"))
+        tests.append(F.coalesce(number_fits, F.lit(True)))
+        return reduce(add, (F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(tests)))
+
+    def is_best(bits: Column) -> Column:
+        return ~_is_dominated(bits, F.col("found"))
+
+    def streets_with(bits: Column) -> Column:
+        ids = F.col("offers")["entry_id"]
+        alike = F.array_distinct(F.filter(ids, lambda _, i: F.col("agreements")[i] == bits))
+        return F.struct(bits.alias("agreement"), alike.alias("entry_ids"))
+
+    probes, offers = (spread_to_sort(rows, ["anchor"], n_rows) for rows in (probes, offers))
+    gathered = F.collect_list(F.struct(*offers.drop("anchor").columns)).alias("offers")
+    by_anchor = offers.groupBy("anchor").agg(gathered)
+    return (
+        probes.join(by_anchor.hint("merge"), "anchor")
+        .withColumn("agreements", F.transform("offers", agreement))
+        .withColumn("found", F.array_distinct("agreements"))
+        .select(*probes.columns, F.inline(F.transform(F.filter("found", is_best), streets_with)))
     )
-    n_values = F.size("entry_ids").cast("bigint").alias("n_values")
-    best = _undominated(agreements, "entry_ids")
-    return best.select("request_id", n_values, F.explode("entry_ids").alias("entry_id"))
-
-
-def _candidates_by_subset(probes: DataFrame, offers: DataFrame) -> DataFrame:
-    """As :func:`_candidates_by_join`, but a street counts under each subset of its agreement."""
-    agreement = F.col("agreement")
-
-    def if_chosen(part: Column, bit: Column) -> Column:
-        return F.when(F.getbit(agreement, bit) == 1, part).otherwise(0)
-
-    def per_subset(rows: DataFrame, parts: str, n_subsets: int) -> DataFrame:
-        chosen = F.transform(parts, if_chosen)
-        subset = F.when(~F.exists(chosen, F.isnull), F.xxhash64("anchor", chosen))
-        each_subset = F.explode(F.sequence(F.lit(0), F.lit(n_subsets - 1)))
-        subsets = rows.withColumn("agreement", each_subset)
-        return subsets.withColumn("subset", subset).dropna(subset="subset")
-
-    at = place_on_street(F.when(agreement >= _NUMBER_FITS, F.col("house_number")))
-    points = materialize(per_subset(probes, "typed", 2 * _NUMBER_FITS).withColumn("at", at))
-    spans = per_subset(offers, "listed", _NUMBER_FITS).withColumn("value", F.col("entry_id"))
-    spans = served_intervals(spans).select("subset", "start", "end", "value")
-    covered = with_covering_values(points, spans, ["subset"]).where("n_values > 0")
-    best = materialize(_undominated(covered, "subset", "at", "n_values", "min_value"))
-
-    # Only ties need their streets listed, and each place once, however many addresses ask for it.
-    places = best.where("n_values > 1").select("subset", "at").distinct()
+
+
+def _each_entry(best: DataFrame) -> DataFrame:
+    """A row for each of the ``entry_ids``, with their number."""
+    counted = best.withColumn("n_values", F.size("entry_ids").cast("bigint"))
+    return counted.select("request_id", "n_values", F.explode("entry_ids").alias("entry_id"))
+
+
+def _candidates_in_crowds(
+    probes: DataFrame, offers: DataFrame, direct_limit: int, n_rows: int
+) -> DataFrame:
+    """Each street that has one of a probe's best agreements, with the number of those that do.
+
+    A crowd is divided by each further part, and so is every division that is still a crowd. The
+    streets of an agreement then either lie together in a small division, which is joined, or the
+    agreement is just that of a crowd, in which only the house number is left to look up.
+    """
+    probes = probes.withColumn("probe", F.xxhash64("anchor", F.col("typed").cast("string")))
+    small, crowds = [], [[rows.withColumn("agreed", F.lit(0)) for rows in (probes, offers)]]
+    while True:
+        probes, offers = crowds[-1]
+        probes, offers = _divided(probes, "typed"), _divided(offers, "listed", "short_kind")
+        crowded = crowded_groups(offers, ["anchor"], direct_limit)
+        if crowded is None:
+            small.append([probes, offers])
+            break
+        outside, within = _set_apart(probes, offers, crowded)
+        small.append(outside)
+        crowds.append(within)
+
+    joined = _best_by_join(*map(union_parts, zip(*small)), n_rows)
+    covered = _agreements_of_crowds(*map(union_parts, zip(*crowds)))
+    agreements = union_parts([joined.select(*_PROBE, "agreement", "entry_ids"), covered])
+    best = materialize(_undominated(agreements, "entry_ids", "anchor", "at"))
+
+    # The streets at each place are listed once, however many addresses ask for it.
+    by_place = best.dropna(subset="at")
+    places = by_place.select("anchor", "at").distinct()
+    spans = served_intervals(union_parts(offers for _, offers in crowds))
     covers = (F.col("start") <= F.col("at")) & (F.col("at") < F.col("end"))
-    tied = lookup(spans, places, "subset", "inner", covers).select("subset", "at", "value")
-    listed = lookup(best, tied.distinct(), ["subset", "at"])
-    entry_id = F.coalesce("value", "min_value").alias("entry_id")
-    return listed.select("request_id", "n_values", entry_id)
+    tied = lookup(spans, places, "anchor", "inner", covers).select("anchor", "at", "entry_id")
+    tied = with_group_size(materialize(tied.distinct()), ["anchor", "at"], "n_values")
+    listed = lookup(by_place, tied, ["anchor", "at"], "inner")
+    return _each_entry(best).unionByName(listed.select("request_id", "n_values", "entry_id"))
 
 
-def _undominated(agreements: DataFrame, *carried: str) -> DataFrame:
-    def is_dominated(one: Column) -> Column:
-        bits = one["agreement"]
-        others = F.col("found")["agreement"]
-        return F.exists(others, lambda other: (other != bits) & (other.bitwiseAND(bits) == bits))
+def _divided(rows: DataFrame, parts: str, *other_kinds: str) -> DataFrame:
+    """A row for each part after those already ``agreed`` on, with that part added to its anchor."""
+    values = [(bit, F.col(parts)[bit]) for bit in range(_N_PARTS)]
+    values += [(_KIND, F.col(kind)) for kind in other_kinds]
+
+    def division(bit: int, value: Column) -> Column:
+        anchor, agreed = F.xxhash64("anchor", F.lit(bit), value), F.col("agreed")
+        finer = F.struct(anchor.alias("anchor"), (agreed + (1 << bit)).alias("agreed"))
+        return F.when(value.isNotNull() & (agreed < (1 << bit)), finer)
 
-    # A probe has at most 64 agreements.
+    divisions = F.inline(F.array(*(division(bit, value) for bit, value in values)))
+    return rows.select(*rows.drop("anchor", "agreed").columns, divisions).dropna(subset="anchor")
+
+
+def _agreements_of_crowds(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    """The agreement of each probe's crowd, and again with the number if a street serves that."""
+    agreement = F.explode(F.array("agreed", F.col("agreed") + _NUMBER_FITS))
+    at = place_on_street(F.when(F.col("agreement") >= _NUMBER_FITS, F.col("house_number")))
+    points = probes.withColumn("agreement", agreement)
+    points = points.select(*_PROBE, "anchor", "agreement", at.alias("at"))
+    spans = served_intervals(offers.withColumn("value", F.lit(0)))
+    covered = with_covering_values(points, spans, ["anchor"]).where("n_values > 0")
+    return covered.select(*points.columns)
+
+
+def _undominated(agreements: DataFrame, *carried: str) -> DataFrame:
+    # A probe lies in at most 32 divisions, and has at most 64 agreements in each.
     found = F.collect_list(F.struct("agreement", *carried)).alias("found")
-    best = F.inline(F.filter("found", lambda one: ~is_dominated(one)))
+    others = F.col("found")["agreement"]
+    best = F.inline(F.filter("found", lambda one: ~_is_dominated(one["agreement"], others)))
     return agreements.groupBy(*_PROBE).agg(found).select("request_id", best)
 
 
+def _is_dominated(bits: Column, others: Column) -> Column:
+    return F.exists(others, lambda other: (other != bits) & (other.bitwiseAND(bits) == bits))
+
+
 def _after_first_word(text: Column) -> Column:
     return F.substr(text, F.instr(text, " ") + 1)
 

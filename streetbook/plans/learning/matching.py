@@ -140,8 +140,10 @@ def _edits(a: Column, b: Column, up_to: int) -> Column:
 def _compared(candidates: DataFrame, addresses: DataFrame, entries: DataFrame) -> DataFrame:
     """``request_id``, ``log_nu`` and the struct of ``signals``; one that cannot be told is zero."""
     typed = addresses.select("request_id", F.struct("*").alias("typed"))
+    # One shuffle of the entries serves both to drop their repeats and to join them.
+    entries = entries.repartition("entry_id").distinct()
     listed = entries.select("entry_id", F.struct("*").alias("listed"))
-    pairs = lookup(candidates.join(typed, "request_id"), listed, "entry_id", "inner")
+    pairs = candidates.join(typed, "request_id").join(listed, "entry_id")
     signals = (F.zeroifnull(value.cast("double")).alias(name) for name, value in _signals().items())
     return pairs.select("request_id", "listed.log_nu", F.struct(*signals).alias("signals"))
 

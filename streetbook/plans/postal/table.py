@@ -75,6 +75,7 @@ def postal_rows(
     cep_as_text: bool = False,
     scope: Sequence[str] = (),
     carry: Sequence[str] = (),
+    keep_street_repeats: bool = False,
 ) -> DataFrame:
     """The postal table of three raw tables, as one lazy plan.
 
@@ -86,13 +87,17 @@ def postal_rows(
     :param cep_as_text: write the postal code with its leading zeros.
     :param scope: columns of all three tables that name a release; keys match within one only.
     :param carry: further columns of ``streets`` to keep.
+    :param keep_street_repeats: exempt the streets from ``dedupe``, which saves a shuffle where the
+        rows are grouped afterwards anyway.
     """
-    inputs = (
-        typed_streets(streets, scope=[*scope, *carry]),
+    typed = typed_streets(streets, scope=[*scope, *carry])
+    places = (
         typed_neighbourhoods(neighbourhoods, scope=scope),
         typed_localities(localities, scope=scope),
     )
-    rows = joined_rows(*(rows.distinct() if dedupe else rows for rows in inputs), scope, carry)
+    if dedupe and not keep_street_repeats:
+        typed = typed.distinct()
+    rows = joined_rows(typed, *(p.distinct() if dedupe else p for p in places), scope, carry)
     return rows.withColumn("cep", postal_code_text("cep")) if cep_as_text else rows
 
 

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from streetbook.sources import scratch
 from streetbook.sources.tables import SCHEMAS
 
 # Settings that keep small inputs spread over tasks and joined by shuffle, as large ones would be.
@@ -120,6 +122,33 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled(
+    compute: Callable[[], DataFrame], metric: str = "shuffleRecordsWritten"
+) -> tuple[DataFrame, int]:
+    """A result, and the sum of a ``metric`` over its shuffles, materialized steps included."""
+    totals, write_table = [], scratch.write_table
+
+    def add(node: Any) -> None:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            add(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            add(node.plan())
+        elif kind == "Exchange":
+            totals.append(node.metrics().apply(metric).value())
+        for child in range(children.size()):
+            add(children.apply(child))
+
+    def measured(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        add(rows._jdf.queryExecution().executedPlan())
+        return rows
+
+    with patch.object(scratch, "write_table", lambda rows, *to: write_table(measured(rows), *to)):
+        result = measured(compute())
+    return result, sum(totals)
+
+
 @contextmanager
 def run_ahead(request: pytest.FixtureRequest, compute: Callable) -> Iterator[dict[Any, Future]]:
     """Start ``compute`` for the ``case`` of each selected test in the module, several at a time.
