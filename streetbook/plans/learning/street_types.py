@@ -6,13 +6,15 @@ every type and every clue that occurs, however many there are.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streetbook.functions.text import fold
-from streetbook.operators.relational import lookup
+from streetbook.operators.partitioning import spread_to_sort
+from streetbook.operators.relational import lookup, union_parts
 from streetbook.plans.learning.evaluation import is_held_out, report_accuracy
 from streetbook.sources.scratch import keeps_only_result, materialize, output_folder, write_table
 from streetbook.sources.tables import read_table
@@ -20,6 +22,11 @@ from streetbook.sources.tables import read_table
 # Each clue is credited with this many streets of the usual mix of types, so rare ones say little.
 SMOOTHING_STREETS = 20
 
+# A row of evidence holds a block of up to this many types side by side.
+_TYPES_PER_BLOCK = 12
+# The commonest clues, up to this many such rows, are sent to every task. The others are shuffled.
+BROADCAST_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class TypeModel:
@@ -34,7 +41,8 @@ class TypeModel:
         known = known.select("log_nu", F.col("known_type").alias("type"))
         share = (F.count("*") / max(known.count(), 1)).alias("share")
         types = write_table(known.groupBy("type").agg(share), f"{path}/types")
-        counts = lookup(clues, known, "log_nu", "inner").groupBy("clue", "type").count()
+        seen = clues.join(known, "log_nu").withColumn("clue", F.explode("clues"))
+        counts = seen.groupBy("clue", "type").count()
         evidence = F.log1p(F.col("count") / (SMOOTHING_STREETS * F.col("share"))).alias("evidence")
         weighed = lookup(counts, types, "type").select("clue", "type", evidence)
         return cls(types, write_table(weighed, f"{path}/evidence"))
@@ -47,19 +55,17 @@ class TypeModel:
         """The type with the largest share, and that share."""
         return self.types.orderBy(F.desc("share"), "type").first() or (None, 0.0)
 
-    def predict(self, streets: DataFrame, clues: DataFrame) -> DataFrame:
+    def predict(
+        self, streets: DataFrame, clues: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+    ) -> DataFrame:
         """Add to each ``log_nu`` its likeliest ``predicted_type`` and that type's ``confidence``.
 
         A type that was seen with none of a street's clues has only its share. Of these types just
         the commonest can win, and together they weigh what the others' shares leave.
         """
-        sums = (
-            lookup(clues, lookup(self.evidence, self.types, "type"), "clue", "inner")
-            .groupBy("log_nu", "type", "share")
-            .agg((F.sum("evidence") + F.log("share")).alias("score"))
-        )
-        scored = sums.groupBy("log_nu").agg(
-            F.max(F.struct("score", "type")).alias("best"),
+        blocks = self._scored_blocks(clues, broadcast_rows)
+        scored = blocks.groupBy("log_nu").agg(
+            F.max("best").alias("best"),
             F.collect_list("score").alias("scores"),
             F.sum("share").alias("seen_share"),
         )
@@ -81,9 +87,66 @@ class TypeModel:
             )
         )
 
+    def _scored_blocks(self, clues: DataFrame, broadcast_rows: int) -> DataFrame:
+        """Per street and block, the ``best`` seen type, and the ``score`` and ``share`` of all."""
+        n_types = max(self.types.count(), 1)
+        slots = [f"slot_{n}" for n in range(min(n_types, _TYPES_PER_BLOCK))]
+
+        def side_by_side(value: Column, prefix: str = "") -> list[Column]:
+            in_slot = (F.max(F.when(F.col("slot") == n, value)) for n in range(len(slots)))
+            return [column.alias(prefix + slot) for column, slot in zip(in_slot, slots)]
+
+        number = F.row_number().over(Window.orderBy(F.desc("share"), "type")) - 1
+        places = {"block": F.floor(number / len(slots)), "slot": number % len(slots)}
+        types = materialize(self.types.withColumns(places))
+        names = types.groupBy("block").agg(*side_by_side(F.struct("type", "share"), "in_"))
+        evidence = materialize(
+            lookup(self.evidence, types, "type")
+            .groupBy("clue", "block")
+            .agg(
+                F.sum(F.expm1("evidence") * F.col("share")).alias("frequency"),
+                *side_by_side(F.col("evidence")),
+            )
+        )
+        found = _with_evidence(clues, evidence, broadcast_rows // math.ceil(n_types / len(slots)))
+        sums = found.groupBy("log_nu", "block").agg(*(F.sum(slot).alias(slot) for slot in slots))
+        scores = lookup(sums, F.broadcast(names), "block", "inner").withColumns(
+            {slot: F.col(slot) + F.log(f"in_{slot}.share") for slot in slots}
+        )
+        rated = [F.struct(F.col(slot).alias("score"), f"in_{slot}.type") for slot in slots]
+        top = F.col("best.score")
+        total = sum(F.zeroifnull(F.exp(F.col(slot) - top)) for slot in slots)
+        shares = (F.nvl2(slot, f"in_{slot}.share", F.lit(0.0)) for slot in slots)
+        return scores.withColumn("best", F.array_max(F.array(*rated))).select(
+            "log_nu", "best", (top + F.log(total)).alias("score"), sum(shares).alias("share")
+        )
+
+
+def _with_evidence(clues: DataFrame, evidence: DataFrame, n_common: int) -> DataFrame:
+    """Each ``log_nu`` with the rows of ``evidence`` for its clues, partitioned by street.
+
+    Most streets share a few clues, such as having no note, and a join by clue would bring them into
+    one task. So the ``n_common`` commonest are looked up only once the rows are with their street.
+    """
+    by_frequency = evidence.groupBy("clue").agg(F.sum("frequency").alias("frequency"))
+    common = by_frequency.orderBy(F.desc("frequency"), "clue").limit(n_common).select("clue")
+    common = F.broadcast(materialize(common))
+    values = evidence.drop("clue", "frequency").columns
+    of_common = evidence.join(common, "clue").select("clue", F.struct(*values).alias("common"))
+
+    each = clues.select("log_nu", F.explode("clues").alias("clue"))
+    rare = lookup(each.join(common, "clue", "left_anti"), evidence, "clue", "inner")
+    both = union_parts([rare.select("log_nu", *values), clues])
+    both = spread_to_sort(both, ["log_nu"], each.count())
+    both = both.withColumn("clue", F.explode_outer("clues"))
+    found = both.join(F.broadcast(of_common), "clue", "left").select(
+        "log_nu", *(F.coalesce(name, f"common.{name}").alias(name) for name in values)
+    )
+    return found.dropna(subset="block")
+
 
 def street_clues(streets: DataFrame) -> DataFrame:
-    """Each ``log_nu`` with every distinct ``clue`` that any of its rows gives, the type aside."""
+    """Each ``log_nu`` with the distinct ``clues`` that any of its rows gives, the type aside."""
 
     def plain(column: str) -> Column:
         """The folded text, in which any number is the same."""
@@ -101,7 +164,8 @@ def street_clues(streets: DataFrame) -> DataFrame:
     words = F.concat("name", F.filter("short", lambda _, place: place > 0))
     tagged_words = F.transform(words, lambda word: F.concat(F.lit("word="), word))
     clues = F.concat(F.array(opening, note), tagged_words)
-    return rows.select("log_nu", F.explode(clues).alias("clue")).distinct()
+    by_street = rows.select("log_nu", clues.alias("clues")).repartition("log_nu").groupBy("log_nu")
+    return by_street.agg(F.array_distinct(F.flatten(F.collect_set("clues"))).alias("clues"))
 
 
 @keeps_only_result
