@@ -11,9 +11,15 @@ from streetbook.functions.numbers import MAX_POSTAL_CODE
 from streetbook.functions.text import fold
 from streetbook.operators.intervals import with_covering_values
 from streetbook.operators.relational import lookup
-from streetbook.plans.addresses.by_street import closest_streets, place_on_street, served_intervals
-from streetbook.plans.addresses.requests import folded_postal_rows, normalized_requests
-from streetbook.plans.postal.code_lookup import code_lookup
+from streetbook.plans.addresses.by_street import (
+    closest_streets,
+    place_key,
+    place_on_street,
+    served_intervals,
+)
+from streetbook.plans.addresses.requests import fold_joined_rows, normalized_requests
+from streetbook.plans.postal.code_lookup import code_lookup_of_rows
+from streetbook.plans.postal.table import postal_rows
 from streetbook.sources.scratch import keeps_only_result, materialize, output_folder, write_table
 from streetbook.sources.tables import read_release, read_table
 
@@ -22,6 +28,7 @@ logger = logging.getLogger(__name__)
 UNRESOLVED = "unresolved"
 
 _PLACE = ["uf", "locality"]
+_STREET = [*_PLACE, "street"]
 _DOOR = ["cep", "street", "house_number"]
 
 
@@ -36,13 +43,18 @@ def cleansed_addresses(
     single code; the typed one is ``plausible``, as it lies in the typed locality; or there is none.
     Requests for one door share a ``point_id``, the smallest of their ids.
     """
-    folded = materialize(folded_postal_rows(streets, neighbourhoods, localities))
-    typed = materialize(normalized_requests(requests))
-    corrected = typed.join(closest_streets(typed, folded), "request_id", "left").withColumn(
+    postal = materialize(postal_rows(streets, neighbourhoods, localities, keep_street_repeats=True))
+    folded = fold_joined_rows(postal.withColumn("nome_localidade", fold("nome_localidade")))
+    folded = materialize(folded.drop("neighbourhood"))
+    typed = materialize(normalized_requests(requests).select("request_id", *_PLACE, *_DOOR))
+    corrections = closest_streets(typed, folded).where("edit_distance > 0")
+    corrected = typed.join(corrections, "request_id", "left").withColumn(
         "street", F.coalesce("matched_street", "street")
     )
-    addresses = _with_street_codes(corrected.select("request_id", *_PLACE, *_DOOR), folded)
-    addresses = _with_place_codes(addresses, code_lookup(streets, neighbourhoods, localities))
+    corrected = materialize(corrected.select(*typed.columns))
+    by_street = _street_codes(corrected, folded)
+    by_place = _place_codes(typed, code_lookup_of_rows(postal, localities))
+    addresses = corrected.join(by_street, "request_id", "left").join(by_place, "request_id", "left")
 
     sources = ["confirmed", "found", "town", "plausible"]
     outcome = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in sources))
@@ -78,33 +90,42 @@ def cleanse_address_book(
     return cleansed
 
 
-def _with_street_codes(addresses: DataFrame, folded: DataFrame) -> DataFrame:
-    """Add the typed code if the street has it at that number, and the street's code if it has one.
+def _street_codes(addresses: DataFrame, folded: DataFrame) -> DataFrame:
+    """The typed code if the street has it at that number, and the street's code if it has one.
 
-    Each address is looked up twice in one join: among all codes, and ``only`` under its own.
+    Each address is looked up twice in one join: among all codes, and ``only`` under its own. A
+    street travels as 96 bits of hash instead of its three names, which keeps shuffled rows narrow.
     """
-    only = F.explode(F.array_distinct(F.array(F.lit(0), F.zeroifnull("cep"))))
-    listed = folded.where(F.col("cep").between(1, MAX_POSTAL_CODE))
+    only = F.explode(F.array_distinct(F.array(F.lit(0), F.zeroifnull("cep")))).alias("only")
+    hashes = F.xxhash64(*_STREET).alias("street_hash"), F.hash(*_STREET).alias("street_check")
+    key = ["street_hash", "street_check", "only"]
+    at = place_on_street(F.col("house_number")).alias("at")
+    asked = addresses.dropna(subset=_STREET).select("request_id", "cep", at, *hashes)
+    listed = folded.where(F.col("cep").between(1, MAX_POSTAL_CODE)).dropna(subset=_STREET)
+    wanted = asked.select("street_hash").distinct()
+    listed = lookup(listed.select("cep", "stretch", *hashes), wanted, "street_hash", "left_semi")
     fitting = with_covering_values(
-        addresses.withColumn("at", place_on_street(F.col("house_number"))).withColumn("only", only),
-        served_intervals(listed.withColumn("value", F.col("cep")).withColumn("only", only)),
-        [*_PLACE, "street", "only"],
+        asked.select("*", only).drop("cep"),
+        served_intervals(listed.select("*", F.col("cep").alias("value"), only)),
+        key,
     )
-    single = F.when(F.col("n_values") == 1, F.col("min_value"))
-    return fitting.groupBy(*addresses.columns).agg(
-        F.max(F.when(F.col("only") > 0, single)).alias("confirmed"),
-        F.max(F.when(F.col("only") == 0, single)).alias("found"),
+    single = fitting.where(F.col("n_values") == 1)
+    return single.groupBy("request_id").agg(
+        F.max(F.when(F.col("only") > 0, F.col("min_value"))).alias("confirmed"),
+        F.max(F.when(F.col("only") == 0, F.col("min_value"))).alias("found"),
     )
 
 
-def _with_place_codes(addresses: DataFrame, by_code: DataFrame) -> DataFrame:
-    """Add the code of a single-code town, and the typed code if it lies in the typed locality."""
-    place = fold("uf").alias("uf"), fold("nome_localidade").alias("locality")
-    places = materialize(by_code.select("cep", "code_level", *place)).dropna()
+def _place_codes(addresses: DataFrame, by_code: DataFrame) -> DataFrame:
+    """The code of a single-code town, and the typed code if it lies in the typed locality."""
+    places = by_code.withColumns({"uf": fold("uf"), "locality": fold("nome_localidade")})
+    places = materialize(places.select("cep", "code_level", place_key())).dropna()
     towns = (
         places.where(F.col("code_level") == "locality")
-        .groupBy(*_PLACE)
+        .groupBy("place")
         .agg(F.when(F.count("*") == 1, F.min("cep")).alias("town"))
     )
-    codes = places.select("cep", *_PLACE, F.col("cep").alias("plausible"))
-    return lookup(lookup(addresses, towns, _PLACE), codes, ["cep", *_PLACE])
+    codes = places.select("cep", "place", F.col("cep").alias("plausible"))
+    asked = addresses.select("request_id", "cep", place_key())
+    answered = lookup(lookup(asked, towns, "place"), codes, ["cep", "place"])
+    return answered.select("request_id", "town", "plausible")

@@ -32,6 +32,11 @@ def number_ranges(streets: DataFrame) -> DataFrame:
     return parsed.dropna(subset="stretch").select("log_nu", "log_complemento", "stretch.*")
 
 
+def place_key() -> Column:
+    """``uf`` and ``locality`` as one 64-bit ``place``, which keeps shuffled rows narrow."""
+    return F.when(F.concat(*_PLACE).isNotNull(), F.xxhash64(*_PLACE)).alias("place")
+
+
 def place_on_street(number: Column) -> Column:
     """Where a house number, or the lack of one, lies on the axis of :func:`served_intervals`."""
     offset = F.when(number % 2 == 0, _SIDE_OFFSETS["even"]).otherwise(_SIDE_OFFSETS["odd"])
@@ -81,16 +86,17 @@ def closest_streets(
     addresses: DataFrame, folded: DataFrame, max_edits: int = MAX_EDITS
 ) -> DataFrame:
     """Each normalised request with the closest street of ``folded`` in its locality. Exact."""
-    listed = materialize(folded.select(*_STREET).distinct()).dropna()
-    exact = listed.withColumns({"matched_street": F.col("street"), "edit_distance": F.lit(0)})
-    typed = addresses.select("request_id", *_STREET)
-    typed = materialize(lookup(typed, exact, _STREET)).dropna(subset=_STREET)
+    key = ["place", "street"]
+    listed = materialize(folded.select(place_key(), "street").distinct()).dropna()
+    exact = listed.withColumn("edit_distance", F.lit(0))
+    typed = addresses.select("request_id", place_key(), "street")
+    typed = materialize(lookup(typed, exact, key)).dropna(subset=key)
 
     # Only the spellings that are not listed go through the similarity join.
-    misspelt = typed.where(F.col("matched_street").isNull())
-    corrected = with_closest_texts(misspelt, listed, _PLACE, "street", max_edits, keep_ties=False)
-    as_typed = typed.select("request_id", "matched_street", "edit_distance").dropna()
-    return as_typed.union(corrected.select("request_id", "target", "distance"))
+    misspelt = typed.where(F.col("edit_distance").isNull())
+    closest = with_closest_texts(misspelt, listed, ["place"], "street", max_edits, keep_ties=False)
+    as_typed = typed.withColumnRenamed("street", "matched_street").drop("place").dropna()
+    return as_typed.union(closest.select("request_id", "target", "distance"))
 
 
 def street_number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ def folded_postal_rows(
     rows = postal_rows(
         streets, neighbourhoods, localities, carry=carry, keep_street_repeats=keep_street_repeats
     )
+    return fold_joined_rows(rows, carry)
+
+
+def fold_joined_rows(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`folded_postal_rows` of postal rows whose place names are already folded."""
     return rows.select(
         *carry,
         "cep",

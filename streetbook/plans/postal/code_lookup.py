@@ -31,6 +31,12 @@ def code_lookup(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
     Small towns have a single code and no streets in the release. Such a code gives a row at the
     level ``locality``, unless some street carries it too.
     """
+    listed = postal_rows(streets, neighbourhoods, localities, keep_street_repeats=True)
+    return code_lookup_of_rows(listed, localities)
+
+
+def code_lookup_of_rows(listed: DataFrame, localities: DataFrame) -> DataFrame:
+    """:func:`code_lookup` of postal rows that are already joined. They may repeat."""
     towns = typed_localities(localities, scope=["cep", "ufe_sg"]).select(
         postal_code("cep").alias("cep"),
         "nome_localidade",
@@ -40,7 +46,7 @@ def code_lookup(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
     )
     candidates = union_parts(
         [
-            postal_rows(streets, neighbourhoods, localities).withColumn("is_town", F.lit(False)),
+            listed.withColumn("is_town", F.lit(False)),
             sentinel_to_null(towns).withColumn("is_town", F.lit(True)),
         ]
     )
