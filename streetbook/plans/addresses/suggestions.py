@@ -5,36 +5,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetbook.operators.relational import top_rows, union_parts
+from streetbook.operators.crowds import crowded_groups
+from streetbook.operators.partitioning import spread_to_sort
+from streetbook.operators.relational import lookup, top_rows, union_parts
 from streetbook.plans.addresses.requests import folded_postal_rows, normalize_addresses
-from streetbook.sources.scratch import output_folder, write_table
+from streetbook.sources.scratch import materialize, output_folder, temporary_tables, write_table
 from streetbook.sources.tables import read_release
 
 MIN_TYPED_LENGTH = 3
+LOCAL_RANKING_LIMIT = 50_000
 
-_STREET = ["uf", "locality", "street"]
+_PLACE = ["uf", "locality"]
+_STREET = [*_PLACE, "street"]
 
 
-def street_suggestions(addresses: DataFrame, folded: DataFrame, per_text: int) -> DataFrame:
+def street_suggestions(
+    addresses: DataFrame, folded: DataFrame, per_text: int, local_limit: int = LOCAL_RANKING_LIMIT
+) -> DataFrame:
     """For each locality and ``typed_text``, the ``per_text`` most requested matching streets.
 
     A text of three or more characters matches a street if it starts one of its words, and a shorter
     one if it is a whole word. ``addresses`` are the normalised requests that are counted.
+
+    A street matches a dozen texts or more, so they are spelled out only after the last shuffle. A
+    locality of at most ``local_limit`` streets is ranked by one task. A larger one is divided by
+    ``stem``, the first three characters of a word.
     """
     both = union_parts([folded.select(*_STREET), addresses.select(*_STREET, "request_id")])
     n_requests, is_listed = F.count("request_id"), F.bool_or(F.col("request_id").isNull())
     is_entry = is_listed & F.concat(*_STREET).isNotNull()
     entries = both.groupBy(*_STREET).agg(F.when(is_entry, n_requests).alias("n_requests"))
+    entries = materialize(entries.dropna(subset="n_requests"))
+    max_texts = entries.agg(F.sum(F.length("street"))).first()[0] or 0
+
+    words = F.split("street", " ")
+    crowded = crowded_groups(entries, _PLACE, local_limit)
+    in_towns = entries if crowded is None else lookup(entries, crowded, _PLACE, "left_anti")
+    ranked = _ranked(in_towns, words, _PLACE, max_texts, per_text)
+    if crowded is None:
+        return ranked
+
+    # A street that is not among the first for a word is not among them for its beginnings either.
+    in_cities = lookup(entries, crowded, _PLACE, "left_semi")
+    by_word = in_cities.withColumn("word", F.explode(F.array_distinct(words)))
+    leading = _most_requested(by_word, [*_PLACE, "word"], per_text)
+    by_stem = leading.select(*entries.columns, _stem(F.col("word")).alias("stem")).distinct()
+    with_stem = F.filter(words, lambda word: _stem(word) == F.col("stem"))
+    return ranked.union(_ranked(by_stem, with_stem, [*_PLACE, "stem"], max_texts, per_text))
+
+
+def _ranked(
+    entries: DataFrame, words: Column, by: list[str], max_texts: int, per_text: int
+) -> DataFrame:
+    """The suggestions for the beginnings of ``words``, with each ``by`` group in one task."""
 
     def beginnings(word: Column) -> Column:
         lengths = F.sequence(F.least(F.length(word), F.lit(MIN_TYPED_LENGTH)), F.length(word))
         return F.transform(lengths, lambda length: F.left(word, length))
 
-    texts = F.array_distinct(F.flatten(F.transform(F.split("street", " "), beginnings)))
-    matches = entries.dropna(subset="n_requests").withColumn("typed_text", F.explode(texts))
-    key = ["uf", "locality", "typed_text"]
-    ranked = top_rows(matches, key, [F.desc("n_requests"), "street"], per_text)
-    return ranked.select(*key, F.col("rank").alias("suggestion_rank"), "street", "n_requests")
+    texts = F.array_distinct(F.flatten(F.transform(words, beginnings)))
+    matches = spread_to_sort(entries, by, max_texts).withColumn("typed_text", F.explode(texts))
+    rank = F.col("rank").alias("suggestion_rank")
+    ranked = _most_requested(matches, [*by, "typed_text"], per_text)
+    return ranked.select(*_PLACE, "typed_text", rank, "street", "n_requests")
+
+
+def _most_requested(entries: DataFrame, by: list[str], k: int) -> DataFrame:
+    return top_rows(entries, by, [F.desc("n_requests"), "street"], k)
+
+
+def _stem(word: Column) -> Column:
+    return F.left(word, F.lit(MIN_TYPED_LENGTH))
 
 
 def publish_street_suggestions(
@@ -44,7 +85,8 @@ def publish_street_suggestions(
 
     The table replaces ``output/street_suggestions``.
     """
-    folded = folded_postal_rows(*read_release(spark, data_dir))
-    suggestions = street_suggestions(normalize_addresses(spark, data_dir), folded, per_text)
+    folded = folded_postal_rows(*read_release(spark, data_dir), keep_street_repeats=True)
     folder = output_folder(spark, output, "publish_street_suggestions")
-    return write_table(suggestions, f"{folder}/street_suggestions")
+    with temporary_tables(spark):
+        suggestions = street_suggestions(normalize_addresses(spark, data_dir), folded, per_text)
+        return write_table(suggestions, f"{folder}/street_suggestions")
