@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from streetbook.llm.language.ngram_counts import Block, count_ngrams, map_blocks, token_blocks
 from streetbook.llm.tables import working_space
-from streetbook.llm.text.arrays import counts_within
 from streetbook.llm.text.batches import whole_text
 from streetbook.operators.relational import union_parts
 
@@ -113,10 +112,7 @@ def _histogram_shape(order: int) -> tuple[int, ...]:
 
 def _held_out_cells(totals: _Totals, block: Block, counts: list[np.ndarray]) -> pa.Table:
     """The histogram of the training tokens, each predicted without its own document."""
-    rest = [
-        np.maximum(count - counts_within(block.owners, block.ngrams(order)), 0)
-        for order, count in enumerate(counts, 1)
-    ]
+    rest = [np.maximum(count - block.own_counts(order), 0) for order, count in enumerate(counts, 1)]
     other_tokens = totals.n_tokens - block.lengths[block.owners]
     others = _Totals(totals.n_documents - 1, other_tokens, totals.n_distinct)
     buckets, ratios = _estimates(others, block, rest)

@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetbook.llm.text.arrays import bounds_of, combine, number_distinct
+from streetbook.llm.text.arrays import (
+    bounds_of,
+    combine,
+    number_distinct,
+    run_bounds,
+    sort_hashes,
+    unsort_runs,
+)
 from streetbook.llm.text.batches import limit_batches, lists, pieces
 from streetbook.llm.text.words import LOWER_CASED, Words
 from streetbook.sources.scratch import materialize
@@ -39,12 +46,27 @@ class Block:
         self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
         vocabulary = np.frombuffer(row["vocabulary"][0].as_buffer(), np.uint64)
         self.tokens = vocabulary[_unpack(row["tokens"][0].as_buffer(), len(self.owners))]
+        self._ngrams = {1: self.tokens}
+        self._sorted: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def ngrams(self, order: int) -> np.ndarray:
         """The hash of the n-gram that ends at each token. Start marks precede a document."""
-        if order == 1:
-            return self.tokens
-        return combine(self.previous(self.ngrams(order - 1), _START), self.tokens)
+        if order not in self._ngrams:
+            contexts = self.previous(self.ngrams(order - 1), _START)
+            self._ngrams[order] = combine(contexts, self.tokens)
+        return self._ngrams[order]
+
+    def sorted_ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens' positions by n-gram and then by document, and the n-gram at each."""
+        if order not in self._sorted:
+            self._sorted[order] = sort_hashes(self.ngrams(order))
+        return self._sorted[order]
+
+    def own_counts(self, order: int) -> np.ndarray:
+        """For each token, how often its document has the n-gram that ends there."""
+        positions, ngrams = self.sorted_ngrams(order)
+        bounds = run_bounds(ngrams, self.owners[positions])
+        return unsort_runs(np.diff(bounds), bounds, positions)
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token, the value of the token before it in its document."""
@@ -104,7 +126,8 @@ def map_blocks(
         for order in sorted(answers["order"].unique().to_pylist()):
             in_order = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
             totals = pc.list_flatten(in_order["totals"]).to_numpy()
-            by_order.append(totals[np.unique(block.ngrams(order), return_inverse=True)[1]])
+            positions, ngrams = block.sorted_ngrams(order)
+            by_order.append(unsort_runs(totals, run_bounds(ngrams), positions))
         return compute(block, by_order)
 
     paired = blocks.groupBy("block").cogroup(counts.groupBy("block"))
@@ -132,10 +155,13 @@ def _block_row(documents: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _questions(block: Block, order: int, n_shards: int) -> pa.RecordBatch:
-    ngrams, numbers = np.unique(block.ngrams(order), return_inverse=True)
-    counts = np.bincount(numbers[block.trains[block.owners]], minlength=len(ngrams))
-    shards, firsts = np.unique((ngrams >> 32) * np.uint64(n_shards) >> 32, return_index=True)
-    bounds = np.append(firsts, len(ngrams))
+    positions, ordered = block.sorted_ngrams(order)
+    runs = run_bounds(ordered)
+    ngrams = ordered[runs[:-1]]
+    counts = np.diff(bounds_of(np.repeat(block.trains, block.lengths)[positions])[runs])
+    homes = (ngrams >> 32) * np.uint64(n_shards) >> 32
+    bounds = run_bounds(homes)
+    shards = homes[bounds[:-1]]
     return pa.record_batch(
         {
             "block": np.full(len(shards), block.number),
@@ -147,14 +173,16 @@ def _questions(block: Block, order: int, n_shards: int) -> pa.RecordBatch:
 
 
 def _answers(questions: pa.Table) -> pa.Table:
-    _, numbers = np.unique(pc.list_flatten(questions["ngrams"]).to_numpy(), return_inverse=True)
-    totals = np.bincount(numbers, pc.list_flatten(questions["counts"]).to_numpy()).astype(np.int64)
+    asked = pc.list_flatten(questions["ngrams"]).to_numpy().view(np.uint64)
+    positions, ordered = sort_hashes(asked)
+    runs = run_bounds(ordered)
+    totals = np.diff(bounds_of(pc.list_flatten(questions["counts"]).to_numpy()[positions])[runs])
     bounds = bounds_of(pc.list_value_length(questions["ngrams"]).to_numpy())
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": lists(bounds, totals[numbers]),
+            "totals": lists(bounds, unsort_runs(totals, runs, positions)),
             "n_distinct": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
         }
     )

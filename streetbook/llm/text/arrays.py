@@ -79,6 +79,41 @@ def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, positions
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of unsigned ``hashes`` in stable ascending order, and the hashes in that order.
+
+    Sorting values is several times as fast as ``np.argsort``, so each position rides in the low
+    bits of its hash. Hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    positions = packed.view(np.int64)
+    ordered = hashes[positions]
+    if (ordered[1:] < ordered[:-1]).any():
+        moves = np.argsort(ordered, kind="stable")
+        return positions[moves], ordered[moves]
+    return positions, ordered
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of items that are equal in all ``columns`` starts, and where the last ends."""
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[[0, -1]] = True
+    for column in columns:
+        is_bound[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def unsort_runs(values: np.ndarray, bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Give each sorted item the value of its run, back at the position that it came from."""
+    spread = np.empty(len(positions), values.dtype)
+    spread[positions] = np.repeat(values, np.diff(bounds))
+    return spread
+
+
 def counts_within(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each hash, how often it occurs in its group."""
     _, numbers, counts = np.unique(combine(hashes, groups), return_inverse=True, return_counts=True)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetbook.llm.language.language_model import score_with_ngrams
+from streetbook.llm.text.arrays import mix, run_bounds, sort_hashes, unsort_runs
 from tests.llm.corpora import (
     ascii_lower,
     documents,
@@ -107,6 +108,19 @@ def test_weights_are_those_of_em_on_deleted_documents(spark):
     assert score > 0.75 * base
 
 
+@pytest.mark.parametrize("size", [0, 1, 1024, 5000])
+@pytest.mark.parametrize("n_endings", [1, 50])
+def test_packed_sorting_tells_apart_hashes_that_differ_only_in_low_bits(size, n_endings):
+    chance = np.random.default_rng(size)
+    hashes = mix(chance.integers(40, size=size)) ^ chance.integers(0, n_endings, size, np.uint64)
+    positions, ordered = sort_hashes(hashes)
+    assert positions.tolist() == np.argsort(hashes, kind="stable").tolist()
+
+    bounds, counts = run_bounds(ordered), Counter(hashes.tolist())
+    found = unsort_runs(np.diff(bounds), bounds, positions)
+    assert found.tolist() == [counts[value] for value in hashes.tolist()]
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = frame(spark, "doc_id bigint, text string", [(1, "a b"), (1, "a b"), (None, "A c")])
     scored = score_with_ngrams(with_clashes(rows, "trains", "block", "score"), F.col("doc_id") > 0)
